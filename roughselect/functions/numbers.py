@@ -1,15 +1,12 @@
-"""Missing values, finite values and the position of a value among bin edges."""
+"""Missing and finite values."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roughselect.functions.literals import constant
-
 
 def is_missing(value: Column) -> Column:
     """True for null and NaN."""
@@ -19,32 +16,3 @@ def is_missing(value: Column) -> Column:
 def finite_or_null(value: Column) -> Column:
     """The value if it is finite, else null. Spark orders NaN above infinity."""
     return F.when(F.abs(value) < math.inf, value)
-
-
-def with_width(values: Column, width: int) -> Column:
-    """An array of doubles with exactly ``width`` entries; absent ones become null."""
-    padding = F.array_repeat(F.lit(None).cast("double"), width)
-    return F.coalesce(F.slice(F.concat(values.cast("array<double>"), padding), 1, width), padding)
-
-
-def edges_below(value: Column, edges: Column) -> Column:
-    """How many of a short array of edges lie strictly below ``value``.
-
-    Intervals are therefore closed on the right, unlike those of ``width_bucket`` and
-    ``Bucketizer``. Dividing by the bin width instead would misplace values that lie on an edge.
-    """
-    return F.size(F.filter(edges, lambda edge: value > edge))
-
-
-def bisect_edges(value: Column, edge_at: Callable[[Column], Column], n_edges: int) -> Column:
-    """As :func:`edges_below`, by binary search over ascending edges that need not be stored.
-
-    ``edge_at`` maps a position to its edge, or to null past the last one.
-    """
-    strides = [1 << power for power in reversed(range(n_edges.bit_length()))]
-
-    def advance(last_below: Column, stride: Column) -> Column:
-        probe = last_below + stride
-        return F.when(value > edge_at(probe), probe).otherwise(last_below)
-
-    return F.aggregate(constant(strides, "array<int>"), F.lit(-1), advance) + 1

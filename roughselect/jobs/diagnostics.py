@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roughselect.functions.binning import MISSING
 from roughselect.functions.feature_sets import as_text, comma_joined
 from roughselect.functions.literals import literal_table
 from roughselect.jobs.datasets import (
@@ -21,7 +22,7 @@ from roughselect.jobs.datasets import (
     spectra_table,
 )
 from roughselect.operators import measures, pairs, search
-from roughselect.operators.bins import MISSING, EqualWidthBins
+from roughselect.operators.bins import EqualWidthBins
 from roughselect.operators.blocks import DEFAULT_SEED, Block, cut_blocks, with_blocks
 from roughselect.operators.decision_table import DecisionTable
 from roughselect.operators.ensemble import intersect_selections
@@ -69,7 +70,7 @@ def bucket_count_sweep(
     variants = [
         F.struct(
             F.lit(count).alias("n_buckets"),
-            replace(finest, n_buckets=count).codes(F.col("reals")).alias("features"),
+            replace(finest, n_buckets=count).codes().alias("features"),
         )
         for count in bucket_counts
     ]

@@ -81,7 +81,7 @@ def discretize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit equal-width bins on all spectra and replace every band by its code."""
     records = spectra_records(spark, data_dir)
     fitted = EqualWidthBins.fit(records, N_BANDS, DEFAULT_BUCKETS)
-    return records.select("sample_id", fitted.codes(F.col("reals")).alias("codes"))
+    return records.select("sample_id", fitted.codes().alias("codes"))
 
 
 def apply_saved_encoding(

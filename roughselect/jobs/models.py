@@ -8,9 +8,9 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roughselect.functions.arrays import with_width
 from roughselect.functions.feature_sets import as_text
 from roughselect.functions.literals import literal_table
-from roughselect.functions.numbers import with_width
 from roughselect.jobs.datasets import N_BANDS, TEXT_FORMATS, coded_table, is_held_out
 from roughselect.ml import RoughSetSelector, RoughSetSelectorModel
 from roughselect.ml.classifier import predict_from

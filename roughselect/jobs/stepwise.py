@@ -6,19 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roughselect.functions.feature_sets import FeatureSet, as_text, comma_joined
 from roughselect.functions.literals import literal_table
-from roughselect.jobs.datasets import (
-    READINGS,
-    coded_table,
-    reading_cuts,
-    reading_records,
-    spectra_table,
-)
+from roughselect.jobs.datasets import READINGS, coded_table, reading_cuts, spectra_table
 from roughselect.operators import greedy, measures
 from roughselect.operators.bins import Bins
-from roughselect.operators.records import labelled
+from roughselect.operators.records import NamedColumns, labelled
 from roughselect.operators.selection import select_recursively
 from roughselect.plans.reuse import cached
 from roughselect.sources.filesystem import output_folder
+from roughselect.sources.tables import read_table
 from roughselect.sources.versions import publish
 
 
@@ -65,15 +60,16 @@ def recursive_block_selection(
 def greedy_cut_selection(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_cuts: int = 8
 ) -> DataFrame:
-    """Choose the few cut points that best tell verdicts apart, and save them as ``bins``."""
-    records = labelled(reading_records(spark, data_dir))
-    cuts = greedy.select_cuts(records, reading_cuts(spark, data_dir), max_cuts)
-    edges = [sorted(cut.edge for cut in cuts if cut.feature == i) for i in range(len(READINGS))]
+    """Choose the few cut points that best tell verdicts apart, and save them as ``bins``.
+
+    Ties go to the alphabetically first reading, then to the lower edge.
+    """
+    names = sorted(READINGS)
+    records = NamedColumns(names, (), "label").records(read_table(spark, data_dir, "inspections"))
+    cuts = greedy.select_cuts(labelled(records), reading_cuts(spark, data_dir, names), max_cuts)
+    edges = [sorted(cut.edge for cut in cuts if names[cut.feature] == name) for name in READINGS]
     folder = output_folder(spark, output_dir, "greedy_cut_selection")
     publish(Bins(edges).table(spark), f"{folder}/bins")
-    rows = [
-        (step, READINGS[cut.feature], cut.edge, cut.pairs_left)
-        for step, cut in enumerate(cuts, start=1)
-    ]
+    rows = [(step, names[cut.feature], *cut[1:]) for step, cut in enumerate(cuts, start=1)]
     schema = f"step int, reading string, edge double, pairs_left {measures.PAIR_COUNT}"
     return literal_table(spark, rows, schema)

@@ -6,7 +6,7 @@ the same ``output_dir``, it takes up only the files that are new.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roughselect.functions.feature_sets import comma_joined
@@ -34,8 +34,11 @@ def _coded_stream(spark: SparkSession, data_dir: str) -> DecisionTable:
     return DecisionTable.of(stream_table(spark, data_dir, "coded_rows"), N_CODED_FEATURES)
 
 
-def _reading_codes(spark: SparkSession, data_dir: str, *readings: str) -> Column:
-    return reading_cuts(spark, data_dir, readings).codes(F.array(*readings))
+def _judged_inspections(spark: SparkSession, data_dir: str, *readings: str) -> DataFrame:
+    """The stream of labelled inspections, with the ``codes`` of ``readings`` at the cut points."""
+    inspections = labelled(stream_table(spark, data_dir, "inspections"))
+    codes = reading_cuts(spark, data_dir, readings).codes()
+    return inspections.withColumn("reals", F.array(*readings)).withColumn("codes", codes)
 
 
 def stream_ingest_lines(
@@ -98,11 +101,11 @@ def stream_weekly_dependency(
     """
     folder = output_folder(spark, output_dir, "stream_weekly_dependency")
     table = VersionedTable(spark, f"{folder}/weeks")
-    inspections = labelled(stream_table(spark, data_dir, "inspections"))
+    inspections = _judged_inspections(spark, data_dir, "temperature", "vibration", "clearance")
     rows = inspections.where(F.col("measured_at").isNotNull()).select(
         "inspection_id",
         F.trunc(F.col("measured_at").cast("date"), "week").alias("week_start"),
-        _reading_codes(spark, data_dir, "temperature", "vibration", "clearance").alias("codes"),
+        "codes",
         "alarm",
         "label",
     )
@@ -116,10 +119,9 @@ def stream_conflict_alerts(
     """Alert when a machine gets another verdict for the same temperature, vibration and alarm."""
     folder = output_folder(spark, output_dir, "stream_conflict_alerts")
     table = VersionedTable(spark, f"{folder}/alerts")
-    codes = comma_joined(_reading_codes(spark, data_dir, "temperature", "vibration"))
-    sightings = labelled(stream_table(spark, data_dir, "inspections")).select(
+    sightings = _judged_inspections(spark, data_dir, "temperature", "vibration").select(
         # The alarm comes last, so any text is safe there, and null differs from the empty text.
-        F.concat_ws(":", "machine_id", codes, "alarm").alias("class_key"),
+        F.concat_ws(":", "machine_id", comma_joined("codes"), "alarm").alias("class_key"),
         F.col("arrived_at").alias("seen_at"),
         F.col("inspection_id").alias("id"),
         "label",

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roughselect.errors import InputError
-from roughselect.functions.feature_sets import FeatureSet, take
+from roughselect.functions.arrays import take
+from roughselect.functions.feature_sets import FeatureSet
 
 _HASHED_TERMS = 1 << 14
 # Smoothing applies to the empty hash slots too, so it has to be light.

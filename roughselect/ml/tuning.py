@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roughselect.errors import InputError, SettingsError
-from roughselect.functions.feature_sets import FeatureSet, take
+from roughselect.functions.arrays import take
+from roughselect.functions.feature_sets import FeatureSet
 from roughselect.ml.classifier import fit_classifier, naive_bayes
 from roughselect.ml.selector import RoughSetSelector
 from roughselect.operators.decision_table import DecisionTable

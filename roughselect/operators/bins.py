@@ -14,18 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roughselect.errors import SettingsError
+from roughselect.functions.arrays import with_width
+from roughselect.functions.binning import MISSING, bin_codes, equal_width_codes
 from roughselect.functions.literals import constant, literal_table
-from roughselect.functions.numbers import (
-    bisect_edges,
-    edges_below,
-    finite_or_null,
-    is_missing,
-    with_width,
-)
+from roughselect.functions.numbers import finite_or_null, is_missing
 from roughselect.plans.bounds import collect_settings
 
-MISSING = -1
-_MAX_SCANNED_EDGES = 24
+_MAX_LISTED_BUCKETS = 100
 
 
 def feature_values(records: DataFrame, n_features: int) -> DataFrame:
@@ -50,10 +45,6 @@ def feature_ranges(records: DataFrame, n_features: int) -> DataFrame:
     )
 
 
-def _code(value: Column, position: Column) -> Column:
-    return F.when(is_missing(value), MISSING).otherwise(position)
-
-
 @dataclass(frozen=True)
 class Bins:
     """Ascending edges for each numeric feature. A feature without edges has the single code 0."""
@@ -92,21 +83,14 @@ class Bins:
         """The bins of the listed features."""
         return Bins([self.edges[feature] for feature in features])
 
-    def codes(self, reals: Column) -> Column:
-        """The code of every feature; -1 where the value is null, NaN or absent."""
-        longest = max(self.top_codes, default=0)
-
-        def code(value: Column, edges: Column) -> Column:
-            if longest <= _MAX_SCANNED_EDGES:
-                return _code(value, edges_below(value, edges))
-            return _code(value, bisect_edges(value, lambda k: F.get(edges, k), longest))
-
-        return F.zip_with(with_width(reals, len(self.edges)), self._literal(), code)
+    def codes(self, reals: str = "reals") -> Column:
+        """The codes of an array column; -1 where a value is null, NaN or absent."""
+        return bin_codes(reals, self.edges)
 
     def intervals(self, records: DataFrame) -> DataFrame:
         """One row for each present value: its ``feature`` and its interval ``(low, high]``."""
-        coded = records.select("*", F.posexplode(self.codes(F.col("reals"))).alias("feature", "code"))
-        edges, code = self._literal()[F.col("feature")], F.col("code")
+        coded = records.select("*", F.posexplode(self.codes()).alias("feature", "code"))
+        edges, code = constant(self.edges, "array<array<double>>")[F.col("feature")], F.col("code")
         bounds = {
             "low": F.coalesce(F.get(edges, code - 1), F.lit(-math.inf)),
             "high": F.coalesce(F.get(edges, code), F.lit(math.inf)),
@@ -115,7 +99,7 @@ class Bins:
 
     def occupancy(self, records: DataFrame) -> DataFrame:
         """One row for each edge ``k`` of each feature, with ``n_above``, the values beyond it."""
-        codes = records.select(F.posexplode(self.codes(F.col("reals"))).alias("feature", "code"))
+        codes = records.select(F.posexplode(self.codes()).alias("feature", "code"))
         histogram = codes.where(F.col("code") > 0).groupBy("feature", "code").count()
         passed = histogram.withColumn("k", F.explode(F.sequence(F.lit(0), F.col("code") - 1)))
         edges = self.table(records.sparkSession).select(
@@ -127,9 +111,6 @@ class Bins:
             .agg(F.max("edge").alias("edge"), F.sum("count").alias("n_above"))
         )
 
-    def _literal(self) -> Column:
-        return constant(self.edges, "array<array<double>>")
-
 
 @dataclass(frozen=True)
 class EqualWidthBins:
@@ -156,7 +137,7 @@ class EqualWidthBins:
         """The same bins with every edge spelled out."""
         return Bins(
             [
-                [grid["lo"] + grid["width"] * k for k in range(self.n_buckets)] if grid else []
+                [grid[0] + grid[1] * k for k in range(self.n_buckets)] if grid else []
                 for grid in self._grids()
             ]
         )
@@ -174,22 +155,12 @@ class EqualWidthBins:
         """The bins of the listed features."""
         return EqualWidthBins([self.ranges[feature] for feature in features], self.n_buckets)
 
-    def codes(self, reals: Column) -> Column:
+    def codes(self, reals: str = "reals") -> Column:
         """As :meth:`Bins.codes`. Many buckets are searched without listing their edges."""
-        if self.n_buckets <= _MAX_SCANNED_EDGES:
+        if self.n_buckets <= _MAX_LISTED_BUCKETS:
             return self.explicit().codes(reals)
+        return equal_width_codes(reals, self._grids(), self.n_buckets)
 
-        def code(value: Column, grid: Column) -> Column:
-            def edge_at(k: Column) -> Column:
-                return F.when(k < self.n_buckets, grid["lo"] + grid["width"] * k)
-
-            return _code(value, bisect_edges(value, edge_at, self.n_buckets))
-
-        grids = constant(self._grids(), "array<struct<lo:double,width:double>>")
-        return F.zip_with(with_width(reals, len(self.ranges)), grids, code)
-
-    def _grids(self) -> list[dict[str, float] | None]:
-        return [
-            {"lo": span[0], "width": (span[1] - span[0]) / self.n_buckets} if span else None
-            for span in self.ranges
-        ]
+    def _grids(self) -> list[tuple[float, float] | None]:
+        """Each feature's first edge and bin width."""
+        return [span and (span[0], (span[1] - span[0]) / self.n_buckets) for span in self.ranges]

@@ -100,21 +100,17 @@ class DecisionTable:
         """
         if self.is_packed:
             return self
-        fields, words, used = [], [[]], 0
+        fields, words, used = [], [["0L"]], 0
         for feature, (lowest, highest) in enumerate(self.code_ranges or self._measure_codes()):
+            # The low bits are enough to tell consecutive codes apart, negative ones included.
             bits = (highest - lowest).bit_length()
             if used + bits > _WORD_BITS:
                 words.append([])
                 used = 0
-            words[-1].append({"feature": feature, "lowest": lowest, "scale": (1 << used) if bits else 0})
-            fields.append(Field(len(words) - 1, ((1 << bits) - 1) << used))
+            words[-1].append(f"shiftleft(features[{feature}] & {2**bits - 1}L, {used})")
+            fields.append(Field(len(words) - 1, (2**bits - 1) << used))
             used += bits
-
-        def add(word: Column, part: Column) -> Column:
-            return word + (F.col("features")[part["feature"]] - part["lowest"]) * part["scale"]
-
-        recipe = constant(words, "array<array<struct<feature:int,lowest:bigint,scale:bigint>>>")
-        packed = F.transform(recipe, lambda parts: F.aggregate(parts, F.lit(0).cast("long"), add))
+        packed = F.array(*(F.expr(" | ".join(parts)) for parts in words))
         return DecisionTable(self.rows.withColumn("features", packed), fields)
 
     def plain(self) -> DecisionTable:

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from roughselect.functions.binning import MISSING
 from roughselect.functions.literals import constant, literal_table
-from roughselect.operators.bins import MISSING
 from roughselect.plans.joins import lookup_join
 from roughselect.plans.numbering import number_rows
 from roughselect.plans.reuse import checkpoint

@@ -7,9 +7,11 @@ from dataclasses import astuple, dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roughselect.functions.feature_sets import FeatureSet, take
+from roughselect.functions.arrays import take
+from roughselect.functions.binning import MISSING
+from roughselect.functions.feature_sets import FeatureSet
 from roughselect.functions.literals import literal_table
-from roughselect.operators.bins import MISSING, Bins, EqualWidthBins
+from roughselect.operators.bins import Bins, EqualWidthBins
 from roughselect.operators.decision_table import DecisionTable
 from roughselect.operators.dictionaries import UNSEEN, Dictionaries
 from roughselect.operators.records import Layout, labelled
@@ -70,9 +72,9 @@ class Encoding:
         texts = {_name(f): F.get(cats, f - n_numeric) for f in features if f >= n_numeric}
         columns = {f"_{name}": text for name, text in texts.items()}
         coded = self.dictionaries.encode(rows.withColumns(columns), list(texts), prefix="_")
-        values = reals if len(numeric) == n_numeric else take(reals, numeric)
-        codes = F.concat(self.bins.only(numeric).codes(values), F.array(*columns).cast("array<int>"))
-        return coded.withColumn(output, codes).drop(*columns)
+        coded = coded.withColumn("_reals", reals if len(numeric) == n_numeric else take(reals, numeric))
+        codes = F.concat(self.bins.only(numeric).codes("_reals"), F.array(*columns).cast("array<int>"))
+        return coded.withColumn(output, codes).drop("_reals", *columns)
 
     def encode_features(self, records: DataFrame) -> DataFrame:
         """Replace ``reals`` and ``cats`` by ``features``, their codes. Other columns stay."""

@@ -160,7 +160,7 @@ def select_cuts(records: DataFrame, offered: Bins, max_cuts: int) -> list[Cut]:
     cuts = [(feature, k) for feature, edges in enumerate(offered.edges) for k in range(len(edges))]
     if not cuts:
         return []
-    cells = records.groupBy(offered.codes(F.col("reals")).alias("cell"), "label").count()
+    cells = records.groupBy(offered.codes().alias("cell"), "label").count()
     literal = constant([{"feature": f, "k": k} for f, k in cuts], "array<struct<feature:int,k:int>>")
     above = F.transform(literal, lambda cut: (F.col("cell")[cut["feature"]] > cut["k"]).cast("int"))
     sides = cells.select(above.alias("features"), "label", F.col("count").alias("n_rows"))

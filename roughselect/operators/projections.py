@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roughselect.functions.feature_sets import FeatureSet, take
+from roughselect.functions.arrays import take
+from roughselect.functions.feature_sets import FeatureSet
 from roughselect.operators.decision_table import DecisionTable, check_features
 from roughselect.operators.measures import with_subsets
 

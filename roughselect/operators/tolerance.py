@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roughselect.functions.binning import MISSING
 from roughselect.functions.feature_sets import FeatureSet
 from roughselect.functions.literals import constant
-from roughselect.operators.bins import MISSING
 from roughselect.operators.decision_table import DecisionTable, sole_label
 from roughselect.operators.search import check_budget
 from roughselect.plans.joins import lookup_join

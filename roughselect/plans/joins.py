@@ -35,7 +35,9 @@ def lookup_join(
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     twins = {key: f"_lookup_{position}" for position, key in enumerate(keys)}
-    lookup = checkpoint(lookup.withColumnsRenamed(twins))
+    # Equal keys must hash alike on both sides, so they need the same type.
+    alike = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
+    lookup = checkpoint(lookup.withColumns(alike).withColumnsRenamed(twins))
     matches = [F.col(key) == F.col(twin) for key, twin in twins.items()]
     if condition is not None:
         matches.append(condition)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roughselect.errors import InputError
-from roughselect.functions.feature_sets import take
+from roughselect.functions.arrays import take
 from roughselect.operators.encoding import DEFAULT_BUCKETS, Encoding
 from roughselect.operators.records import (
     OK,

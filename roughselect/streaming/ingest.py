@@ -39,7 +39,7 @@ def encode_rows(records: DataFrame, bins: Bins, table: VersionedTable) -> DataSt
 
     The records must have an id column, so that only true copies are equal.
     """
-    coded = records.withColumn("codes", bins.codes(F.col("reals"))).drop("reals")
+    coded = records.withColumn("codes", bins.codes()).drop("reals")
 
     def append(batch: DataFrame, _batch_id: int, folder: str) -> None:
         batch.write.parquet(folder)
