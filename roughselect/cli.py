@@ -55,7 +55,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     run = reduce_lines if args.write_reduced else select_from_lines
     spark = SparkSession.builder.appName("roughselect").getOrCreate()
     try:
-        selection = run(read_lines(spark, args.input), text_format, settings, args.output, args.input)
+        lines = read_lines(spark, args.input)
+        selection = run(lines, text_format, settings, args.output, run=args.input)
     except (InputError, SettingsError) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return REFUSED

@@ -13,8 +13,8 @@ from roughselect.sources.versions import VersionedTable
 
 
 def _usable_changes(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    quarantine = VersionedTable(spark, f"{folder}/quarantine")
-    return screen_changes(read_table(spark, data_dir, "coded_changes"), N_CODED_FEATURES, quarantine)
+    changes = read_table(spark, data_dir, "coded_changes")
+    return screen_changes(changes, N_CODED_FEATURES, VersionedTable(spark, f"{folder}/quarantine"))
 
 
 def merge_coded_changes(

@@ -81,9 +81,15 @@ def spectra_table(spark: SparkSession, data_dir: str) -> DecisionTable:
     return fitted_table(spectra_records(spark, data_dir), SPECTRA_LAYOUT)
 
 
-def coded_table(spark: SparkSession, data_dir: str) -> DecisionTable:
+def coded_rows(spark: SparkSession, data_dir: str) -> DecisionTable:
     """The decision table that callers have coded already."""
-    return DecisionTable.of(spread(read_table(spark, data_dir, "coded_rows")), N_CODED_FEATURES)
+    return DecisionTable.of(read_table(spark, data_dir, "coded_rows"), N_CODED_FEATURES)
+
+
+def coded_table(spark: SparkSession, data_dir: str) -> DecisionTable:
+    """:func:`coded_rows` on all cores, for jobs that score many feature sets on each row."""
+    table = coded_rows(spark, data_dir)
+    return table.with_rows(spread(table.rows))
 
 
 def listed_candidates(spark: SparkSession, data_dir: str) -> Candidates:

@@ -34,7 +34,7 @@ def line_records(table: str, separator: str, n_numeric: str, width: int | None =
 
 
 def binned(fitting: str = "true", bucket_counts: str = "SELECT 10") -> str:
-    """``decisions``: the ``records`` with equal-width bins fitted on those that meet ``fitting``."""
+    """``decisions``: the ``records`` under bins fitted on those that meet ``fitting``."""
     return f"""
     ranges AS (
         SELECT i, min(x) FILTER (isfinite(x)) AS lo, max(x) FILTER (isfinite(x)) AS hi

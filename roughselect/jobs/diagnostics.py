@@ -38,10 +38,9 @@ def feature_blocks(
     spark: SparkSession, data_dir: str, n_blocks: int = 5, n_iterations: int = 10
 ) -> DataFrame:
     """Score each whole block of a seeded shuffle, and the leftover features that go unsearched."""
-    plan = []
+    features, width, plan = range(N_CODED_FEATURES), N_CODED_FEATURES // n_blocks, []
     for iteration in range(n_iterations):
-        width = N_CODED_FEATURES // n_blocks
-        blocks, leftover = cut_blocks(range(N_CODED_FEATURES), n_blocks, width, DEFAULT_SEED, iteration)
+        blocks, leftover = cut_blocks(features, n_blocks, width, DEFAULT_SEED, iteration)
         plan += blocks
         if leftover:
             plan.append(Block(DEFAULT_SEED, iteration, n_blocks, leftover))
@@ -108,7 +107,7 @@ def block_count_sweep(
 def selection_seed_stability(
     spark: SparkSession, data_dir: str, seeds: Sequence[int] = (42, 43, 44, 45, 46)
 ) -> DataFrame:
-    """Repeat the selection of bands under several seeds, in one search, to see which are reliable."""
+    """Select bands under several seeds, all in one search, to see which are chosen reliably."""
     plan = [block for seed in seeds for block in Settings(n_blocks=12, seed=seed).plan(N_BANDS)]
     selections = iteration_selections(spectra_table(spark, data_dir), plan)
     return (

@@ -22,7 +22,7 @@ from roughselect.operators.dictionaries import Dictionaries
 from roughselect.operators.encoding import DEFAULT_BUCKETS, Encoding
 from roughselect.operators.records import labelled, unlabelled
 from roughselect.sources.filesystem import output_folder
-from roughselect.sources.tables import read_table, spread
+from roughselect.sources.tables import read_table
 from roughselect.sources.versions import VersionedTable, publish
 
 
@@ -85,7 +85,10 @@ def discretize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_saved_encoding(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, fit_before: str = "2025-04-01"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fit_before: str = "2025-04-01",
 ) -> DataFrame:
     """Fit an ``encoding`` on the early inspections, save it, and code the rest from that copy.
 
@@ -93,7 +96,8 @@ def apply_saved_encoding(
     """
     inspections = read_table(spark, data_dir, "inspections")
     early = F.col("arrived_at") < F.lit(fit_before).cast("timestamp_ntz")
-    fitted = Encoding.fit(INSPECTION_COLUMNS.records(inspections.where(early)), INSPECTION_COLUMNS.layout)
+    fitting = INSPECTION_COLUMNS.records(inspections.where(early))
+    fitted = Encoding.fit(fitting, INSPECTION_COLUMNS.layout)
     folder = output_folder(spark, output_dir, "apply_saved_encoding")
     with VersionedTable(spark, f"{folder}/encoding").commit() as saved:
         fitted.save(spark, saved)

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roughselect.functions.feature_sets import FeatureSet, comma_joined
-from roughselect.jobs.datasets import coded_table, inspection_table, listed_candidates, reading_records
+from roughselect.jobs.datasets import (
+    coded_rows,
+    coded_table,
+    inspection_table,
+    listed_candidates,
+    reading_records,
+)
 from roughselect.operators import approximations, measures, neighborhoods, tolerance
 from roughselect.sources.tables import spread
 
@@ -20,13 +26,13 @@ def indiscernibility_classes(
     spark: SparkSession, data_dir: str, features: FeatureSet = (0, 3, 6, 12, 20)
 ) -> DataFrame:
     """Assign every coded row to its class: the rows that ``features`` cannot tell from it."""
-    rows = approximations.indiscernibility_classes(coded_table(spark, data_dir), features, "row_id")
+    rows = approximations.indiscernibility_classes(coded_rows(spark, data_dir), features, "row_id")
     return rows.select("row_id", "class_id", "class_size")
 
 
 def decision_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every coded row to the class of all rows with its label."""
-    rows = approximations.decision_classes(coded_table(spark, data_dir), "row_id")
+    rows = approximations.decision_classes(coded_rows(spark, data_dir), "row_id")
     return rows.select("row_id", "label", "class_id", "class_size")
 
 
@@ -34,7 +40,7 @@ def lower_approximation(
     spark: SparkSession, data_dir: str, features: FeatureSet = (0, 1, 3, 6, 8, 12)
 ) -> DataFrame:
     """Extract the coded rows whose label ``features`` give with certainty."""
-    rows = approximations.lower_approximation(coded_table(spark, data_dir), features, "row_id")
+    rows = approximations.lower_approximation(coded_rows(spark, data_dir), features, "row_id")
     return rows.select("row_id", "label", "class_id")
 
 
@@ -77,7 +83,9 @@ def cross_validate_candidates(spark: SparkSession, data_dir: str, n_folds: int =
     candidates = listed_candidates(spark, data_dir)
     fold = F.pmod("row_id", F.lit(n_folds))
     counts = measures.cross_validate(coded_table(spark, data_dir), candidates.sets, fold, n_folds)
-    return candidates.attach(counts).select("candidate_id", "fold", "n_rows", "n_covered", "n_correct")
+    return candidates.attach(counts).select(
+        "candidate_id", "fold", "n_rows", "n_covered", "n_correct"
+    )
 
 
 def conflicting_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +121,7 @@ def missing_value_dependency(
     spark: SparkSession, data_dir: str, features: FeatureSet = (0, 2, 3, 6, 10, 12)
 ) -> DataFrame:
     """Count each label's certain rows when an unknown is a code, and when it may be any code."""
-    return tolerance.tolerant_dependency(coded_table(spark, data_dir), features)
+    return tolerance.tolerant_dependency(coded_rows(spark, data_dir), features)
 
 
 def neighborhood_dependency(

@@ -55,7 +55,8 @@ DISCERNIBILITY_COUNTS = f"""
 WITH {_LABEL_COUNTS},
 labels AS (SELECT label, count(*) AS n FROM coded_rows GROUP BY label),
 everything AS (
-    SELECT coalesce(sum(a.n * b.n), 0) AS n_pairs FROM labels AS a JOIN labels AS b ON a.label < b.label)
+    SELECT coalesce(sum(a.n * b.n), 0) AS n_pairs
+    FROM labels AS a JOIN labels AS b ON a.label < b.label)
 SELECT candidate_id, (n_pairs - sum(n * (class_size - n)) // 2)::DECIMAL(38, 0) AS pairs_discerned,
        (sum(n * (class_size - n)) // 2)::DECIMAL(38, 0) AS pairs_confused
 FROM shares, everything GROUP BY candidate_id, n_pairs
@@ -80,7 +81,8 @@ FROM judged GROUP BY ALL
 
 CONFLICTING_CLASSES = f"""
 WITH {INSPECTIONS},
-shares AS (SELECT features, label, min(inspection_id) AS id, count(*) AS n FROM decisions GROUP BY ALL)
+shares AS (
+    SELECT features, label, min(inspection_id) AS id, count(*) AS n FROM decisions GROUP BY ALL)
 SELECT min(id) AS class_id, sum(n)::BIGINT AS n_rows, count(*)::INTEGER AS n_labels,
        first(label ORDER BY n DESC, label) AS top_label, (sum(n) - max(n))::BIGINT AS n_dissenting
 FROM shares GROUP BY features HAVING count(*) > 1
@@ -129,7 +131,8 @@ WITH points AS MATERIALIZED (
       AND isfinite(pressure) AND isfinite(clearance)),
 disputed AS (
     SELECT DISTINCT a.id
-    FROM points AS a JOIN points AS b ON b.temperature BETWEEN a.temperature - 4 AND a.temperature + 4
+    FROM points AS a JOIN points AS b
+      ON b.temperature BETWEEN a.temperature - 4 AND a.temperature + 4
     WHERE a.label <> b.label
       AND abs(a.temperature - b.temperature) <= 3.25::DOUBLE
       AND abs(a.vibration - b.vibration) <= 0.505::DOUBLE

@@ -24,7 +24,7 @@ from roughselect.sources.versions import VersionedTable, publish
 
 
 def selector_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit bins and selection on the training spectra, and reduce the others with the saved ``model``."""
+    """Fit and save a ``model`` of bins and selection, and reduce the held-out spectra with it."""
     spectra = read_table(spark, data_dir, "spectra")
     spectra = spectra.withColumn("bands", with_width(F.col("bands"), N_BANDS))
     held_out = is_held_out("sample_id")

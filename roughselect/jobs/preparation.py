@@ -103,4 +103,5 @@ def project_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = block_plan(spark, data_dir)
     blocks = [block.features for block in plan]
     counts = with_blocks(projections.project_blocks(coded_table(spark, data_dir), blocks), plan)
-    return counts.select("iteration", "block", comma_joined("codes").alias("codes"), "label", "n_rows")
+    codes = comma_joined("codes").alias("codes")
+    return counts.select("iteration", "block", codes, "label", "n_rows")

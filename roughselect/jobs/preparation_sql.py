@@ -2,7 +2,9 @@
 
 from roughselect.jobs.datasets_sql import MIXED_RECORDS, binned, is_number, line_records, split
 
-SCAN_DELIMITED = f"SELECT *, len(fields)::INTEGER AS n_fields FROM ({split('category_lines', '[;|]')})"
+SCAN_DELIMITED = f"""
+SELECT *, len(fields)::INTEGER AS n_fields FROM ({split("category_lines", "[;|]")})
+"""
 
 
 def _field_profile(table: str, separator: str, is_numeric: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roughselect.functions.feature_sets import FeatureSet
 from roughselect.functions.literals import literal_table
-from roughselect.jobs.datasets import coded_table, is_held_out
+from roughselect.jobs.datasets import coded_rows, coded_table, is_held_out
 from roughselect.operators import rules
 from roughselect.operators.rules import RuleClassifier
 from roughselect.sources.filesystem import output_folder
@@ -23,7 +23,7 @@ def decision_rules(
     features: FeatureSet = SELECTION,
 ) -> DataFrame:
     """Write the certain and possible ``rules`` of a selection, with support and confidence."""
-    found = rules.decision_rules(coded_table(spark, data_dir), features)
+    found = rules.decision_rules(coded_rows(spark, data_dir), features)
     return publish(found, f"{output_folder(spark, output_dir, 'decision_rules')}/rules")
 
 
@@ -34,7 +34,7 @@ def minimal_rules(
     features: FeatureSet = WIDER_SELECTION,
 ) -> DataFrame:
     """Write all certain ``rules`` over a selection that have no condition to spare."""
-    found = rules.minimal_rules(coded_table(spark, data_dir), features)
+    found = rules.minimal_rules(coded_rows(spark, data_dir), features)
     return publish(found, f"{output_folder(spark, output_dir, 'minimal_rules')}/rules")
 
 
@@ -53,7 +53,7 @@ def rule_classifier(
     features: FeatureSet = WIDER_SELECTION,
 ) -> DataFrame:
     """Learn rules from the training rows, save the ``model``, and classify the held-out rows."""
-    table, held_out = coded_table(spark, data_dir), is_held_out("row_id")
+    table, held_out = coded_rows(spark, data_dir), is_held_out("row_id")
     learned = RuleClassifier.fit(table.where(~held_out), features)
     folder = output_folder(spark, output_dir, "rule_classifier")
     with VersionedTable(spark, f"{folder}/model").commit() as saved:

@@ -30,7 +30,8 @@ parts AS (
            ) AS part
     FROM (SELECT conditions, unnest(range(1, (1 << n_conditions) - 1)) AS mask FROM certain))
 SELECT * FROM certain
-WHERE conditions NOT IN (SELECT conditions FROM parts WHERE part IN (SELECT conditions FROM certain))
+WHERE conditions NOT IN (
+    SELECT conditions FROM parts WHERE part IN (SELECT conditions FROM certain))
 """
 
 RULE_CLASSIFIER = f"""
@@ -39,7 +40,8 @@ shares AS (SELECT key, label, count(*) AS n FROM keyed WHERE row_id % 5 <> 0 GRO
 rules AS (
     SELECT key, first(label ORDER BY n DESC, label) AS verdict, count(*) AS n_labels
     FROM shares GROUP BY key),
-fallback AS (SELECT label AS commonest FROM shares GROUP BY label ORDER BY sum(n) DESC, label LIMIT 1)
+fallback AS (
+    SELECT label AS commonest FROM shares GROUP BY label ORDER BY sum(n) DESC, label LIMIT 1)
 SELECT row_id, label, coalesce(verdict, commonest) AS predicted,
        CASE WHEN n_labels = 1 THEN 'certain' WHEN n_labels > 1 THEN 'majority'
             ELSE 'default' END AS basis

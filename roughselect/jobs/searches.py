@@ -112,7 +112,21 @@ def variable_precision_reducts(
 def reducts_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the reducts of every plant at once, with bins that all plants share."""
     table = inspection_table(spark, data_dir, keep=["site"]).where(F.col("site").isNotNull())
-    return search.reducts_per_group(table, ["site"]).select("site", _subset(), "pos_count", "n_rows")
+    found = search.reducts_per_group(table, ["site"])
+    return found.select("site", _subset(), "pos_count", "n_rows")
+
+
+def candidate_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List and score every non-empty proper subset of each planned block.
+
+    The searches skip most of these. The full list shows how close the runners-up came, and which
+    high scores merely reflect a large number of classes.
+    """
+    plan = block_plan(spark, data_dir)
+    blocks = [block.features for block in plan]
+    scores = search.score_all_subsets(coded_table(spark, data_dir), blocks)
+    placed = with_blocks(scores, plan, "block_id")
+    return placed.select("iteration", "block", _subset(), "n_features", "n_classes", "pos_count")
 
 
 def best_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +134,7 @@ def best_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = block_plan(spark, data_dir)
     blocks = [feature_set(block.features) for block in plan]
     found = search.leading_subsets(coded_table(spark, data_dir).classes(blocks), blocks)
-    placed = with_blocks(found.withColumnRenamed("block_id", "set_id"), plan)
+    placed = with_blocks(found, plan, "block_id")
     return placed.select("iteration", "block", _subset(), "n_features", "pos_count")
 
 
@@ -173,7 +187,7 @@ def union_reducts(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def union_reducts_complement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """As :func:`union_reducts`, ranked by complement score: each block's least informative subset."""
+    """As :func:`union_reducts`, ranked by complement score: the least informative subsets."""
     folder = output_folder(spark, output_dir, "union_reducts_complement")
     plan = _screened_plan(spark, data_dir, folder)
     return _united(ensemble.complement_block_reducts(coded_table(spark, data_dir), plan), plan)

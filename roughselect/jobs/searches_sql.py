@@ -90,6 +90,11 @@ SELECT site, {_SUBSET}, pos_count, n_rows FROM scores WHERE site IS NOT NULL
 QUALIFY rank() OVER (PARTITION BY site ORDER BY pos_count DESC, n_features) = 1
 """
 
+CANDIDATE_SUBSETS = f"""
+WITH {_PLANNED_SEARCH}
+SELECT iteration, block, {_SUBSET}, n_features, n_classes, pos_count FROM ranked
+"""
+
 BEST_SUBSETS = f"""
 WITH {_PLANNED_SEARCH}
 SELECT iteration, block, {_SUBSET}, n_features, pos_count FROM ranked

@@ -68,8 +68,9 @@ def select_features_named_columns(
     """
     folder = output_folder(spark, output_dir, "select_features_named_columns")
     inspections = spark.read.parquet(f"{data_dir}/inspections.parquet")
-    settings = Settings(n_blocks=2)
-    selection = select_from_columns(inspections, INSPECTION_COLUMNS, settings, folder, "inspections")
+    selection = select_from_columns(
+        inspections, INSPECTION_COLUMNS, Settings(n_blocks=2), folder, run="inspections"
+    )
     name = constant(INSPECTION_COLUMNS.features, "array<string>")[F.col("feature")]
     return selection.table(spark).select("feature", name.alias("column_name"), "votes", "selected")
 
@@ -107,7 +108,9 @@ def select_features_resumed(
     )
 
 
-def selection_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def selection_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Default and check the arguments of each requested run on the spectra, and run the sound ones.
 
     A refused request has a null selection here, and its reason in the report.
@@ -125,7 +128,8 @@ def selection_report(spark: SparkSession, data_dir: str, output_dir: str | None
     for request_id, settings in requests.items():
         outcome = outcomes[settings]
         selection = None if isinstance(outcome, Refusal) else as_text(outcome.features)
-        rows.append((request_id, settings.n_blocks, settings.n_iterations, settings.n_buckets, selection))
+        counts = settings.n_blocks, settings.n_iterations, settings.n_buckets
+        rows.append((request_id, *counts, selection))
     schema = "request_id bigint, n_blocks int, n_iterations int, n_buckets int, selection string"
     return literal_table(spark, rows, schema)
 

@@ -50,8 +50,8 @@ GROUP BY iteration
 
 
 def _argument(name: str, default: int) -> str:
-    integer = f"CASE WHEN regexp_full_match({name}, '[+-]?[0-9]+') THEN try_cast({name} AS INTEGER) END"
-    return f"coalesce({integer}, {default})"
+    digits = f"regexp_full_match({name}, '[+-]?[0-9]+')"
+    return f"coalesce(CASE WHEN {digits} THEN try_cast({name} AS INTEGER) END, {default})"
 
 
 SELECTION_REPORT = f"""
@@ -79,6 +79,7 @@ SELECT * FROM requests LEFT JOIN selections USING (request_id)
 WRITE_REDUCED_FILE = f"""
 WITH {MIXED_RECORDS}, {binned()}, {selection(n_blocks=3)},
 kept AS (SELECT list(feature ORDER BY feature) AS subset FROM votes WHERE selected)
-SELECT line_id, array_to_string(list_concat([fields[f + 1] FOR f IN subset], [label]), ',') AS reduced
+SELECT line_id,
+       array_to_string(list_concat([fields[f + 1] FOR f IN subset], [label]), ',') AS reduced
 FROM records, kept
 """

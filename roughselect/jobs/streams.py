@@ -24,14 +24,17 @@ from roughselect.operators.decision_table import DecisionTable
 from roughselect.operators.records import labelled, sound_lines
 from roughselect.operators.selection import Settings
 from roughselect.sources.filesystem import output_folder
-from roughselect.sources.tables import stream_table
+from roughselect.sources.tables import leaves_cores_idle, read_table, stream_table
 from roughselect.sources.versions import VersionedTable
 from roughselect.streaming import ingest, monitors, scoring
 from roughselect.streaming.running import drain
 
 
 def _coded_stream(spark: SparkSession, data_dir: str) -> DecisionTable:
-    return DecisionTable.of(stream_table(spark, data_dir, "coded_rows"), N_CODED_FEATURES)
+    stream = stream_table(spark, data_dir, "coded_rows")
+    if leaves_cores_idle(read_table(spark, data_dir, "coded_rows")):
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return DecisionTable.of(stream, N_CODED_FEATURES)
 
 
 def _judged_inspections(spark: SparkSession, data_dir: str, *readings: str) -> DataFrame:
@@ -88,7 +91,8 @@ def stream_select_features(
     """Keep a six-block ``selection`` current as coded rows arrive, reporting it for each batch."""
     folder = output_folder(spark, output_dir, "stream_select_features")
     table = VersionedTable(spark, f"{folder}/selection")
-    drain(spark, scoring.track_selection(_coded_stream(spark, data_dir), Settings(n_blocks=6), table))
+    stream = _coded_stream(spark, data_dir)
+    drain(spark, scoring.track_selection(stream, Settings(n_blocks=6), table))
     return table.latest("votes")
 
 

@@ -1,7 +1,13 @@
 """The final results of :mod:`roughselect.jobs.streams` in DuckDB SQL."""
 
 from roughselect.jobs.datasets import CATEGORIES, READINGS
-from roughselect.jobs.datasets_sql import CODED, SCORED_CANDIDATES, cut_code, line_records, selection
+from roughselect.jobs.datasets_sql import (
+    CODED,
+    SCORED_CANDIDATES,
+    cut_code,
+    line_records,
+    selection,
+)
 
 STREAM_INGEST_LINES = f"""
 WITH {line_records("numeric_lines", " ", "82", width=83)} SELECT line_id, reals, label FROM records
@@ -41,7 +47,8 @@ STREAM_SELECT_FEATURES = f"WITH {CODED}, {selection(n_blocks=6)} SELECT * FROM v
 
 STREAM_WEEKLY_DEPENDENCY = f"""
 WITH coded AS (
-    SELECT DISTINCT inspection_id, date_trunc('week', measured_at)::DATE AS week_start, alarm, label,
+    SELECT DISTINCT inspection_id, alarm, label,
+           date_trunc('week', measured_at)::DATE AS week_start,
            [{cut_code("temperature")}, {cut_code("vibration")}, {cut_code("clearance")}] AS codes
     FROM inspections WHERE label IS NOT NULL AND measured_at IS NOT NULL),
 classes AS (

@@ -113,7 +113,8 @@ class RoughSetSelectorModel(Model, _SelectorParams, MLReadable, MLWritable):
         return feature_set(self.getOrDefault(self.selection))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.encoding.with_codes(dataset, self.getOutputCol(), *self._inputs(), self.features)
+        reals, cats = self._inputs()
+        return self.encoding.with_codes(dataset, self.getOutputCol(), reals, cats, self.features)
 
     def write(self) -> _ModelWriter:
         return _ModelWriter(self)

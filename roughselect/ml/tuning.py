@@ -70,7 +70,8 @@ def evaluate_settings(
     for settings in grid:
         settings.check(layout.n_features)
     spark = records.sparkSession
-    records = labelled(records).withColumn("fold", F.pmod(F.xxhash64("reals", "cats"), F.lit(n_folds)))
+    features_hash = F.xxhash64("reals", "cats")
+    records = labelled(records).withColumn("fold", F.pmod(features_hash, F.lit(n_folds)))
     folds = sorted(row.fold for row in records.select("fold").distinct().collect())
     if len(folds) < 2:
         raise InputError("there are too few distinct records to cross-validate")
@@ -106,7 +107,8 @@ def _score_fold(
             plan = settings.plan(training.n_features)
             steps = with_survivors(iteration_selections(training, plan, settings.include_full))
             for step in steps.collect():
-                selections[replace(settings, n_iterations=step.iteration + 1)] = tuple(step.surviving)
+                shorter_run = replace(settings, n_iterations=step.iteration + 1)
+                selections[shorter_run] = tuple(step.surviving)
 
     def score(features: FeatureSet) -> FoldScore:
         columns = take(F.col("features"), features).alias("codes"), "label"
@@ -121,6 +123,7 @@ def _score_fold(
 
 def fit_model(records: DataFrame, settings: Settings) -> PipelineModel:
     """A selector and a classifier fitted on all ``records``: from a record to ``predicted``."""
-    selector = RoughSetSelector.from_settings(settings, realsCol="reals", catsCol="cats").fit(records)
+    estimator = RoughSetSelector.from_settings(settings, realsCol="reals", catsCol="cats")
+    selector = estimator.fit(records)
     classifier = fit_classifier(selector.transform(labelled(records)))
     return PipelineModel([selector, *classifier.stages])

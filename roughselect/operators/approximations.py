@@ -51,7 +51,8 @@ def rough_membership(table: DecisionTable, features: FeatureSet) -> DataFrame:
     shares = with_class_size(keyed.merged(by=["label"]))
     key = [*keyed.codes, "label"]
     membership = (F.col("n_rows") / F.col("class_size")).alias("membership")
-    return lookup_join(keyed.rows, shares.select(*key, "class_size", membership), key).drop(*keyed.key)
+    grades = shares.select(*key, "class_size", membership)
+    return lookup_join(keyed.rows, grades, key).drop(*keyed.key)
 
 
 def conflicting_classes(table: DecisionTable, row_id: str) -> DataFrame:

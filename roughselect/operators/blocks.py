@@ -42,7 +42,7 @@ def shuffled(features: Iterable[int], seed: int, iteration: int) -> FeatureSet:
 def cut_blocks(
     features: Iterable[int], n_blocks: int, width: int, seed: int, iteration: int
 ) -> tuple[list[Block], FeatureSet]:
-    """``n_blocks`` consecutive blocks of ``width`` shuffled features, and the features left over."""
+    """``n_blocks`` consecutive blocks of ``width`` shuffled features, and those left over."""
     order = shuffled(features, seed, iteration)
     blocks = [
         Block(seed, iteration, block, order[block * width : (block + 1) * width])
@@ -65,8 +65,8 @@ def read_plan(plan: DataFrame, seed: int = DEFAULT_SEED) -> list[Block]:
     return sorted({Block(seed, row.iteration, row.block, tuple(row.features)) for row in rows})
 
 
-def with_blocks(rows: DataFrame, plan: Sequence[Block]) -> DataFrame:
-    """Add the ``iteration`` and ``block`` at position ``set_id`` of ``plan``."""
+def with_blocks(rows: DataFrame, plan: Sequence[Block], position: str = "set_id") -> DataFrame:
+    """Add the ``iteration`` and ``block`` that the column ``position`` points to in ``plan``."""
     places = [{"iteration": block.iteration, "block": block.block} for block in plan]
-    place = constant(places, "array<struct<iteration:bigint,block:bigint>>")[F.col("set_id")]
+    place = constant(places, "array<struct<iteration:bigint,block:bigint>>")[F.col(position)]
     return rows.withColumns({"iteration": place["iteration"], "block": place["block"]})

@@ -49,4 +49,5 @@ class Candidates:
     def attach(self, scores: DataFrame) -> DataFrame:
         """Repeat each row of ``scores`` for every candidate that proposed its ``set_id``."""
         proposer_type = "array<array<struct<candidate_id:bigint,list_name:string>>>"
-        return scores.select("*", F.inline(constant(self.proposers, proposer_type)[F.col("set_id")]))
+        proposers = constant(self.proposers, proposer_type)[F.col("set_id")]
+        return scores.select("*", F.inline(proposers))

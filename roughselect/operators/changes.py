@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from roughselect.errors import SettingsError
 from roughselect.functions.feature_sets import FeatureSet
 from roughselect.functions.literals import literal_table
-from roughselect.operators.decision_table import DecisionTable, KeyedRows
-from roughselect.operators.measures import score_classes
+from roughselect.operators.decision_table import DecisionTable
 from roughselect.plans.joins import lookup_join
 from roughselect.plans.reuse import checkpoint
 from roughselect.sources.versions import VersionedTable
 
 _ROW = ["row_id", "features", "label"]
+_CLASS = ["set_id", "codes"]
+_SCORES_SCHEMA = "set_id int, subset array<int>, pos_count bigint"
 
 
 def screen_changes(changes: DataFrame, n_features: int, quarantine: VersionedTable) -> DataFrame:
@@ -56,7 +57,7 @@ def _effective(changes: DataFrame, applied: DataFrame | None) -> DataFrame:
     winner = F.max_by(F.struct(*content), _recency()).alias("winner")
     winners = changes.groupBy("row_id").agg(winner).select("row_id", "winner.*")
     if applied is not None:
-        newest = applied.groupBy(F.col("row_id").alias("applied_row")).agg(F.max(_recency()).alias("newest"))
+        newest = applied.groupBy("row_id").agg(F.max(_recency())).toDF("applied_row", "newest")
         outdated = (F.col("row_id") == F.col("applied_row")) & (_recency() <= F.col("newest"))
         winners = winners.join(newest, outdated, "left_anti")
     return checkpoint(winners)
@@ -110,8 +111,7 @@ class IncrementalScores:
     def update(self, changes: DataFrame) -> list[int]:
         """Take in usable ``changes`` and return the scores. Only touched classes are regrouped."""
         if not self.stored.versions():
-            counts = self._counts(self.base)
-            self._commit(counts.rows, changes.limit(0), self._score(counts))
+            self._commit(self.base, changes.limit(0), [0] * len(self.sets))
         scores = self.scores()
         changed_before = len(self.stored.versions()) > 1
         applied = self.stored.upserted(["row_id"], "applied") if changed_before else None
@@ -123,32 +123,38 @@ class IncrementalScores:
         rows = _apply(rows, applied) if changed_before else rows
         leaving = lookup_join(rows, effective.select("row_id"), ["row_id"], "left_semi")
         entering = effective.where(F.col("op") == "upsert").select(*_ROW)
-        moves = self._counts(
-            leaving.withColumn("n_rows", F.lit(-1)).union(entering.withColumn("n_rows", F.lit(1)))
-        )
-        touched = moves.rows.select(*moves.key).distinct()
-        old = checkpoint(lookup_join(self.stored.appended("counts"), touched, moves.key, "left_semi"))
-        lost = self._score(moves.with_rows(old))
-        gained = self._score(moves.with_rows(old.unionByName(moves.rows)))
-        scores = [score - out + back for score, out, back in zip(scores, lost, gained)]
-        self._commit(moves.rows, effective.select(*changes.columns), scores)
+        moves = leaving.selectExpr("*", "-1 AS n_rows").union(entering.selectExpr("*", "1"))
+        return self._commit(moves, effective.select(*changes.columns), scores)
+
+    def _commit(self, moves: DataFrame, applied: DataFrame, scores: Sequence[int]) -> list[int]:
+        """Add ``moves``, whose weights may be negative, as a version, and return its scores."""
+        spark = self.stored.spark
+        # Keys are spelled out, not packed, because later changes may bring codes never seen before.
+        shares = DecisionTable.of(moves, self.n_features).classes(self.sets, by=["label"])
+        codes = F.concat_ws(",", *shares.codes).alias("codes")
+        counts = shares.rows.where(F.col("n_rows") != 0).select("set_id", codes, "label", "n_rows")
+        with self.stored.commit() as folder:
+            counts.write.parquet(f"{folder}/counts")
+            gains = self._gains(spark.read.schema(counts.schema).parquet(f"{folder}/counts"))
+            scores = [score + gains.get(set_id, 0) for set_id, score in enumerate(scores)]
+            rows = zip(range(len(scores)), self.sets, scores)
+            literal_table(spark, rows, _SCORES_SCHEMA).write.parquet(f"{folder}/scores")
+            applied.write.parquet(f"{folder}/applied")
         return scores
 
-    def _counts(self, rows: DataFrame) -> KeyedRows:
-        # Keys are left unpacked, because later changes may bring codes that were never seen.
-        counts = DecisionTable.of(rows, self.n_features).classes(self.sets, by=["label"])
-        return counts.with_rows(checkpoint(counts.rows.where(F.col("n_rows") != 0)))
+    def _gains(self, differences: DataFrame) -> dict[int, int]:
+        """By how much adding ``differences`` to the stored counts changes each set's score."""
+        counts = differences.withColumn("n_before", F.lit(0))
+        if self.stored.versions():
+            touched = differences.select(*_CLASS).distinct()
+            stored = lookup_join(self.stored.appended("counts"), touched, _CLASS, "left_semi")
+            counts = counts.unionByName(stored.withColumn("n_before", F.col("n_rows")))
 
-    def _score(self, counts: KeyedRows) -> list[int]:
-        present = counts.merged(by=["label"]).rows.where(F.col("n_rows") > 0)
-        scored = score_classes(counts.with_rows(present).merged())
-        found = dict(scored.select("set_id", "pos_count").collect())
-        return [found.get(set_id, 0) for set_id in range(len(self.sets))]
+        def certain(size: str) -> Column:
+            return F.when(F.count_if(F.col(size) > 0) == 1, F.sum(size)).otherwise(0)
 
-    def _commit(self, counts: DataFrame, applied: DataFrame, scores: Sequence[int]) -> None:
-        rows = zip(range(len(scores)), self.sets, scores)
-        table = literal_table(self.stored.spark, rows, "set_id int, subset array<int>, pos_count bigint")
-        with self.stored.commit() as folder:
-            counts.write.parquet(f"{folder}/counts")
-            applied.write.parquet(f"{folder}/applied")
-            table.write.parquet(f"{folder}/scores")
+        shares = counts.groupBy(*_CLASS, "label").agg(
+            F.sum("n_rows").alias("n_after"), F.sum("n_before").alias("n_before")
+        )
+        gain = (certain("n_after") - certain("n_before")).alias("gain")
+        return dict(shares.groupBy(*_CLASS).agg(gain).groupBy("set_id").sum("gain").collect())

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roughselect.errors import SettingsError
+from roughselect.errors import InputError, SettingsError
 from roughselect.functions.feature_sets import FeatureSet
 from roughselect.functions.literals import constant
 
@@ -157,8 +157,12 @@ class DecisionTable:
 
     def _measure_codes(self) -> list[tuple[int, int]]:
         codes = self.rows.select(F.posexplode("features").alias("feature", "code"))
-        extremes = codes.groupBy("feature").agg(F.min("code"), F.max("code")).collect()
-        ranges = {feature: (lowest, highest) for feature, lowest, highest in extremes}
+        summaries = F.min("code"), F.max("code"), F.bool_or(F.col("code").isNull())
+        ranges = {}
+        for feature, low, high, has_null in codes.groupBy("feature").agg(*summaries).collect():
+            if has_null:
+                raise InputError(f"feature {feature} has null codes; use -1 for an unknown value")
+            ranges[feature] = (low, high)
         return [ranges.get(feature, (0, 0)) for feature in self.all_features]
 
 

@@ -87,7 +87,7 @@ class Dictionaries:
             column = prefix + name
             unknown = F.when(F.col(column).isNull(), MISSING).otherwise(UNSEEN)
             if name in self.inline or name not in self.sizes:
-                codes = constant(self.inline.get(name, {}), "map<string,bigint>")
+                codes = _map_literal(self.inline.get(name, {}))
                 inline[column] = F.coalesce(F.try_element_at(codes, F.col(column)), unknown)
             else:
                 codes = self._of(name).select(F.col("value").alias(column), "_code")
@@ -122,6 +122,11 @@ def _split_by_size(entries: DataFrame) -> tuple[dict[str, int], dict[str, list[R
     return {column: size for column, size, _ in measured}, small
 
 
+def _map_literal(codes: Mapping[str, int]) -> Column:
+    values = constant(list(codes), "array<string>")
+    return F.map_from_arrays(values, constant(list(codes.values()), "array<bigint>"))
+
+
 def _as_maps(entries: Sequence[Row]) -> dict[str, dict[str, int]]:
     maps: dict[str, dict[str, int]] = {}
     for row in sorted(entries, key=lambda row: -row.n_rows):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from dataclasses import astuple, dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from roughselect.operators.bins import Bins, EqualWidthBins
 from roughselect.operators.decision_table import DecisionTable
 from roughselect.operators.dictionaries import UNSEEN, Dictionaries
 from roughselect.operators.records import Layout, labelled
+from roughselect.plans.reuse import map_concurrently
 
 DEFAULT_BUCKETS = 10
 _LAYOUT_SCHEMA = "n_numeric int, n_categorical int"
@@ -34,13 +37,13 @@ class Encoding:
     @classmethod
     def fit(cls, records: DataFrame, layout: Layout, n_buckets: int = DEFAULT_BUCKETS) -> Encoding:
         """Fit on all ``records``: one aggregation over the numbers and one over the text."""
-        categories = [F.get("cats", i).alias(name) for i, name in enumerate(_category_names(layout))]
-        texts = records.select(*categories, "label")
-        return cls(
-            layout,
-            EqualWidthBins.fit(records, layout.n_numeric, n_buckets),
-            Dictionaries.fit(texts, texts.columns),
+        categories = [F.get("cats", position) for position in range(layout.n_categorical)]
+        texts = records.select(*categories, "label").toDF(*_category_names(layout), "label")
+        fits = (
+            partial(EqualWidthBins.fit, records, layout.n_numeric, n_buckets),
+            partial(Dictionaries.fit, texts, texts.columns),
         )
+        return cls(layout, *map_concurrently(records.sparkSession, operator.call, fits))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Encoding:
@@ -51,7 +54,8 @@ class Encoding:
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        literal_table(spark, [astuple(self.layout)], _LAYOUT_SCHEMA).write.parquet(f"{folder}/layout")
+        layout = literal_table(spark, [astuple(self.layout)], _LAYOUT_SCHEMA)
+        layout.write.parquet(f"{folder}/layout")
         self.bins.save(spark, f"{folder}/bins")
         self.dictionaries.save(f"{folder}/dictionaries")
 
@@ -72,9 +76,10 @@ class Encoding:
         texts = {_name(f): F.get(cats, f - n_numeric) for f in features if f >= n_numeric}
         columns = {f"_{name}": text for name, text in texts.items()}
         coded = self.dictionaries.encode(rows.withColumns(columns), list(texts), prefix="_")
-        coded = coded.withColumn("_reals", reals if len(numeric) == n_numeric else take(reals, numeric))
-        codes = F.concat(self.bins.only(numeric).codes("_reals"), F.array(*columns).cast("array<int>"))
-        return coded.withColumn(output, codes).drop("_reals", *columns)
+        values = reals if len(numeric) == n_numeric else take(reals, numeric)
+        category_codes = F.array(*columns).cast("array<int>")
+        codes = F.concat(self.bins.only(numeric).codes("_reals"), category_codes)
+        return coded.withColumn("_reals", values).withColumn(output, codes).drop("_reals", *columns)
 
     def encode_features(self, records: DataFrame) -> DataFrame:
         """Replace ``reals`` and ``cats`` by ``features``, their codes. Other columns stay."""

@@ -74,7 +74,8 @@ def _for_each_use(rows: DataFrame, position: str, uses: Sequence[Sequence[Block]
 def mark_picks(tied: DataFrame) -> DataFrame:
     """Add ``picked``, true for one reduct of each block: an even choice that can be repeated."""
     lot = F.md5(F.concat_ws(":", *BLOCK, comma_joined("subset")))
-    return tied.withColumn("picked", F.row_number().over(Window.partitionBy(*BLOCK).orderBy(lot)) == 1)
+    draw = Window.partitionBy(*BLOCK).orderBy(lot)
+    return tied.withColumn("picked", F.row_number().over(draw) == 1)
 
 
 def union_reducts(tied: DataFrame, plan: Sequence[Block]) -> DataFrame:
@@ -113,7 +114,8 @@ def with_survivors(selections: DataFrame) -> DataFrame:
         "n_iterations", F.row_number().over(Window.partitionBy("seed").orderBy("iteration"))
     )
     votes = F.row_number().over(Window.partitionBy("seed", "feature").orderBy("iteration"))
-    counted = numbered.withColumn("feature", F.explode_outer("selection")).withColumn("votes", votes)
+    chosen = numbered.withColumn("feature", F.explode_outer("selection"))
+    counted = chosen.withColumn("votes", votes)
     unanimous = F.when(F.col("votes") == F.col("n_iterations"), F.col("feature"))
     surviving = F.array_sort(F.collect_list(unanimous))
     return counted.groupBy(*ITERATION, "selection").agg(surviving.alias("surviving"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +21,19 @@ from roughselect.plans.joins import lookup_join
 _SKETCH_BITS = 14
 # Quantile sketches then misplace an edge by at most a thousandth of the values.
 _QUANTILE_ACCURACY = 1000
+_MAX_NOMINATIONS = 1_500_000
 
 
-def _distinct_estimate(hashed: Column) -> Column:
+def _distinct_estimate(*columns: str) -> Column:
+    """Aggregate: the distinct combinations of ``columns``, where the first is not null."""
+    hashed = F.when(F.col(columns[0]).isNotNull(), F.xxhash64(*columns))
     return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
 
 
 def class_counts(table: DecisionTable, sets: Sequence[FeatureSet]) -> DataFrame:
     """``est_classes`` for each ``set_id``."""
     keyed = table.keyed(sets)
-    estimate = _distinct_estimate(F.xxhash64(*keyed.codes))
-    return keyed.rows.groupBy("set_id").agg(estimate.alias("est_classes"))
+    return keyed.rows.groupBy("set_id").agg(_distinct_estimate(*keyed.codes).alias("est_classes"))
 
 
 def domain_sizes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,7 +42,7 @@ def domain_sizes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("n_filled"),
-            _distinct_estimate(F.when(F.col(name).isNotNull(), F.xxhash64(name))).alias("est_values"),
+            _distinct_estimate(name).alias("est_values"),
         )
         for name in columns
     ]
@@ -47,7 +50,7 @@ def domain_sizes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def quantile_bins(records: DataFrame, n_features: int, n_buckets: int) -> tuple[Bins, list[int]]:
-    """Bins of about equal frequency, and the number of finite values behind each feature's edges."""
+    """Bins of about equal frequency, and each feature's number of finite values."""
     if n_buckets < 2:
         raise SettingsError(f"quantile bins need at least two buckets, not {n_buckets}")
     value = finite_or_null(F.col("value"))
@@ -72,13 +75,26 @@ def dependency(
     """
     n_draws = math.ceil(math.log(2 * max(1, len(sets)) / risk) / (2 * error**2))
     drawn = F.pmod(F.xxhash64(row_id), F.lit(max(1, table.rows.count()))) < n_draws
-    keyed = table.with_rows(table.rows.withColumn("drawn", drawn.cast("long"))).keyed(sets)
-    rows = keyed.rows.select("set_id", F.xxhash64(*keyed.key).alias("class_hash"), "label", "drawn")
+    table = table.with_rows(table.rows.withColumn("drawn", drawn.cast("long")))
+    # Sets are taken a batch at a time, so that the nominated classes are few enough to broadcast.
+    per_batch = max(1, _MAX_NOMINATIONS // n_draws)
+    batches = [
+        _certain_share(table, sets[first : first + per_batch], first)
+        for first in range(0, max(1, len(sets)), per_batch)
+    ]
+    return reduce(DataFrame.union, batches)
+
+
+def _certain_share(table: DecisionTable, sets: Sequence[FeatureSet], first_id: int) -> DataFrame:
+    keyed = table.keyed(sets)
+    rows = keyed.rows.withColumns(
+        {"set_id": F.col("set_id") + first_id, "class_hash": F.xxhash64(*keyed.key)}
+    )
     nominated = rows.where(F.col("drawn") == 1).select("class_hash").distinct()
     classes = (
         lookup_join(rows, nominated, ["class_hash"], "left_semi")
         .groupBy("set_id", "class_hash")
         .agg(sole_label().alias("label"), F.sum("drawn").alias("drawn"))
     )
-    certain_share = rows_where(F.col("label").isNotNull(), "drawn") / F.sum("drawn")
-    return classes.groupBy("set_id").agg(certain_share.alias("est_gamma"))
+    share = rows_where(F.col("label").isNotNull(), "drawn") / F.sum("drawn")
+    return classes.groupBy("set_id").agg(share.alias("est_gamma"))

@@ -6,11 +6,12 @@ without duplicates. One score per option is collected.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roughselect.functions.feature_sets import FeatureSet, feature_set, subsets_of, without
@@ -24,6 +25,9 @@ from roughselect.plans.reuse import cached, checkpoint
 # Up to about this many class keys per core, a job's time is mostly its fixed cost.
 _CHEAP_KEYS_PER_CORE = 150_000
 _MAX_LOOKAHEAD = 6
+_SHORTLIST = 12
+_FEW_OPEN_ROWS = 5_000
+_CONFLICT = -(2**63)
 
 
 class Addition(NamedTuple):
@@ -63,19 +67,20 @@ def _cheap_keys(table: DecisionTable) -> int:
 def forward_selection(table: DecisionTable) -> list[Addition]:
     """Add the best feature, the lowest on ties, until the score is that of all features."""
 
-    def score(open_rows: DecisionTable, sets: Sequence[FeatureSet]) -> DataFrame:
-        return score_classes(open_rows.classes(sets))
+    def highest_score(open_rows: DecisionTable, current: FeatureSet, _n_open: int) -> Addition:
+        options = [(*current, feature) for feature in table.all_features if feature not in current]
+        score = pos_counts(open_rows, options)
+        best = max(options, key=score.get)
+        return Addition(best[-1], score[best])
 
     with _working_copy(table) as work:
-        return _grow(work, score, cost=lambda option: -option.pos_count)
+        return _grow(work, highest_score)
 
 
 def _grow(
-    table: DecisionTable,
-    score: Callable[[DecisionTable, Sequence[FeatureSet]], DataFrame],
-    cost: Callable[[Row], int],
+    table: DecisionTable, choose: Callable[[DecisionTable, FeatureSet, int], Addition]
 ) -> list[Addition]:
-    """Add the extension of lowest ``cost`` until nothing is left to gain.
+    """Add the feature that ``choose`` names, given the number of uncertain rows, while any helps.
 
     A row whose class has one label stays certain whatever is added. Once such rows are the
     majority they are set aside, so late steps, whose classes are many, read only what is open.
@@ -87,14 +92,12 @@ def _grow(
     current: FeatureSet = ()
     additions, set_aside = [], 0
     while reached < target:
-        options = [feature for feature in table.all_features if feature not in current]
-        n_open = n_rows - set_aside
-        if 2 * (reached - set_aside) > n_open and 2 * n_open * len(options) > _cheap_keys(table):
+        n_open, n_certain = n_rows - reached, reached - set_aside
+        if n_certain > n_open and n_certain * table.n_features > _cheap_keys(table):
             table, set_aside = _uncertain_rows(table, current), reached
-        scores = score(table, [(*current, feature) for feature in options]).collect()
-        best = min(scores, key=lambda option: (cost(option), option.set_id))
-        current, reached = (*current, options[best.set_id]), set_aside + best.pos_count
-        additions.append(Addition(current[-1], reached))
+        feature, count = choose(table, current, n_open)
+        current, reached = (*current, feature), set_aside + count
+        additions.append(Addition(feature, reached))
     return additions
 
 
@@ -106,31 +109,24 @@ def _uncertain_rows(table: DecisionTable, features: FeatureSet) -> DecisionTable
 
 
 def backward_elimination(table: DecisionTable) -> list[Trial]:
-    """Try each feature once, from the last to the first, and drop it if the score stays whole."""
-    with _working_copy(table) as work:
-        return _shrink(work, work.all_features[::-1])
-
-
-def _shrink(table: DecisionTable, order: Sequence[int]) -> list[Trial]:
-    """Start from the features in ``order`` and try to drop each in turn.
+    """Try each feature once, from the last to the first, and drop it if the score stays whole.
 
     Every trial depends on those before it. While the table is small next to the cluster, one job
     scores all outcomes of the next few trials; a large table gets one trial per job.
     """
-    sets_per_job = _cheap_keys(table) // max(1, table.rows.count())
-    lookahead = max(1, min(sets_per_job.bit_length(), _MAX_LOOKAHEAD))
-    current = feature_set(order)
-    target = pos_counts(table, [current])[current]
-    trials = []
-    for start in range(0, len(order), lookahead):
-        upcoming = order[start : start + lookahead]
-        outcomes = subsets_of(upcoming, range(1, len(upcoming) + 1))
-        score = pos_counts(table, [feature_set({*current} - {*dropped}) for dropped in outcomes])
-        for feature in upcoming:
-            narrower = without(current, feature)
-            trials.append(Trial(feature, score[narrower], kept=score[narrower] < target))
-            if not trials[-1].kept:
-                current = narrower
+    current, order, trials = table.all_features, table.all_features[::-1], []
+    with _working_copy(table) as work:
+        sets_per_job = _cheap_keys(work) // max(1, work.rows.count())
+        lookahead = max(1, min(sets_per_job.bit_length(), _MAX_LOOKAHEAD))
+        target = pos_counts(work, [current])[current]
+        for upcoming in batched(order, lookahead):
+            outcomes = subsets_of(upcoming, range(1, len(upcoming) + 1))
+            score = pos_counts(work, [feature_set({*current} - {*gone}) for gone in outcomes])
+            for feature in upcoming:
+                narrower = without(current, feature)
+                trials.append(Trial(feature, score[narrower], kept=score[narrower] < target))
+                if not trials[-1].kept:
+                    current = narrower
     return trials
 
 
@@ -142,13 +138,47 @@ def small_reduct(table: DecisionTable) -> FeatureSet:
     conflict on all features need only be told from certain rows, so they count as one label.
     """
     table = table.packed()
-    verdict = F.coalesce(sole_label().cast("long"), F.lit(-(2**63)))
+    verdict = F.coalesce(sole_label().cast("long"), F.lit(_CONFLICT))
     distinct = table.rows.groupBy("features").agg(verdict.alias("label"))
     with cached(distinct.withColumn("n_rows", F.lit(1).cast("long"))) as rows:
         work = table.with_rows(rows)
-        grown = _grow(work, confused_pairs, cost=lambda option: option.pairs_confused)
-        trials = _shrink(work, [addition.feature for addition in grown])
-    return feature_set(trial.feature for trial in trials if trial.kept)
+        grown = _grow(work, _FewestConfusedPairs(table.all_features).choose)
+        return feature_set(_pruned(work, tuple(addition.feature for addition in grown)))
+
+
+class _FewestConfusedPairs:
+    """Chooses extensions, remembering what share of the pairs each feature left when last tried.
+
+    That share changes little between steps. So while many rows are uncertain, and a trial is
+    costly, only the most promising features are tried again.
+    """
+
+    def __init__(self, features: FeatureSet) -> None:
+        self.share_left = dict.fromkeys(features, 0.0)
+
+    def choose(self, table: DecisionTable, current: FeatureSet, n_open: int) -> Addition:
+        options = sorted(self.share_left, key=self.share_left.get)
+        if current and n_open > _FEW_OPEN_ROWS:
+            options = options[:_SHORTLIST]
+        sets = [current, *((*current, feature) for feature in options)]
+        now, *extended = sorted(confused_pairs(table, sets).collect())
+        scores = dict(zip(options, extended))
+        for feature, score in scores.items():
+            self.share_left[feature] = score.pairs_confused / now.pairs_confused
+        best = min(options, key=lambda feature: (scores[feature].pairs_confused, feature))
+        del self.share_left[best]
+        return Addition(best, scores[best].pos_count)
+
+
+def _pruned(table: DecisionTable, features: FeatureSet) -> FeatureSet:
+    """Drop features that the score does not need. One that is needed stays so as others go."""
+    spare = features
+    while spare:
+        score = pos_counts(table, [features, *(without(features, feature) for feature in spare)])
+        spare = tuple(f for f in spare if score[without(features, f)] == score[features])
+        if spare:
+            features, spare = without(features, spare[0]), spare[1:]
+    return features
 
 
 def select_cuts(records: DataFrame, offered: Bins, max_cuts: int) -> list[Cut]:
@@ -161,8 +191,9 @@ def select_cuts(records: DataFrame, offered: Bins, max_cuts: int) -> list[Cut]:
     if not cuts:
         return []
     cells = records.groupBy(offered.codes().alias("cell"), "label").count()
-    literal = constant([{"feature": f, "k": k} for f, k in cuts], "array<struct<feature:int,k:int>>")
-    above = F.transform(literal, lambda cut: (F.col("cell")[cut["feature"]] > cut["k"]).cast("int"))
+    above = F.transform(
+        constant(cuts, "array<array<int>>"), lambda cut: F.col("cell")[cut[0]] > cut[1]
+    ).cast("array<int>")
     sides = cells.select(above.alias("features"), "label", F.col("count").alias("n_rows"))
     table = DecisionTable.of(sides, len(cuts), [(0, 1)] * len(cuts)).packed()
     table = table.with_rows(checkpoint(table.rows))

@@ -92,8 +92,8 @@ def _compare(
     group = Window.partitionBy(*by, "n_rows")
     baseline_count = F.max(F.when(F.col("set_id") == 0, F.col("pos_count"))).over(group)
     feature = constant([None, *variants], "array<int>")[F.col("set_id")]
-    compared = scores.withColumns({"feature": feature, "difference": F.col("pos_count") - baseline_count})
-    return compared.where(F.col("set_id") > 0)
+    difference = F.col("pos_count") - baseline_count
+    return scores.withColumns({"feature": feature, "difference": difference}).where("set_id > 0")
 
 
 def approximation_quality(table: DecisionTable, sets: Sequence[FeatureSet]) -> DataFrame:

@@ -25,7 +25,7 @@ from roughselect.errors import SettingsError
 from roughselect.functions.numbers import finite_or_null
 from roughselect.operators.decision_table import sole_label
 from roughselect.operators.dictionaries import Dictionaries
-from roughselect.plans.joins import lookup_join
+from roughselect.plans.joins import exclude, lookup_join
 from roughselect.plans.reuse import checkpoint
 
 WITNESSES_PER_CELL = 64
@@ -44,7 +44,7 @@ def neighborhood_dependency(
     """For each label: ``n_rows`` and ``n_certain`` among the records whose reals are all finite."""
     if not 1 <= len(radii) <= MAX_DIMENSIONS or min(radii) <= 0:
         raise SettingsError(f"give a positive radius for each of 1 to {MAX_DIMENSIONS} features")
-    axes = [f"x{axis}" for axis in range(len(radii))]
+    axes = _axes(len(radii))
     coordinates = [finite_or_null(F.get("reals", i)).alias(name) for i, name in enumerate(axes)]
     shares = records.select(*coordinates, "label").dropna().groupBy(*axes, "label").count()
     shares = checkpoint(shares.withColumnRenamed("count", "n_rows"))
@@ -76,28 +76,29 @@ def _without_rivals(
 ) -> DataFrame:
     """The ``undecided`` points that have no neighbor of another label among ``points``."""
     n_axes = len(radii)
-    columns = [*points.columns, "cell"]
 
     def wide_cells(axis: int, x: Column) -> Column:
         return F.floor(x / (2 * radii[axis]))
 
-    members = _place(points, n_axes, wide_cells)
-    visits = _visit(undecided, radii, wide_cells)
+    members, visitors, grid = _place(points, n_axes, wide_cells), undecided, wide_cells
+    refuted = []
     while True:
         sample = _witnesses(members, n_axes, witnesses)
-        refuted = lookup_join(visits, sample, ["cell"], "left_semi", _rival_within(radii, "w", "w"))
-        undecided = checkpoint(undecided.join(refuted.select("point_id").distinct().hint("merge"), "point_id", "left_anti"))
+        rival = _rival_within(radii, "w", "w")
+        hits = lookup_join(_visit(visitors, radii, grid), sample, ["cell"], "left_semi", rival)
+        refuted.append(checkpoint(hits.select("point_id").distinct()))
 
         crowded = checkpoint(_boxes(members, n_axes).where(F.col("n_points") > witnesses))
         if crowded.isEmpty():
-            return undecided
-        visits = lookup_join(visits, crowded, ["cell"], "inner", _rival_within(radii, "lo", "hi"))
-        visits = checkpoint(visits.join(undecided.select("point_id").hint("merge"), "point_id", "left_semi"))
-        if visits.isEmpty():
-            return undecided
-        visited = visits.select(*crowded.columns).distinct()
-        members = checkpoint(_place(lookup_join(members, visited, ["cell"]), n_axes, _halves).select(columns))
-        visits = _visit(visits, radii, _halves).select(columns)
+            break
+        visits = _visit(exclude(visitors, refuted[-1], "point_id"), radii, grid)
+        rival = _rival_within(radii, "lo", "hi")
+        visitors = checkpoint(lookup_join(visits, crowded, ["cell"], "inner", rival))
+        if visitors.isEmpty():
+            break
+        visited = lookup_join(members, visitors.select(*crowded.columns).distinct(), ["cell"])
+        members, grid = checkpoint(_place(visited, n_axes, _halves)), _halves
+    return exclude(undecided, reduce(DataFrame.union, refuted), "point_id")
 
 
 def _halves(axis: int, x: Column) -> Column:
@@ -107,16 +108,23 @@ def _halves(axis: int, x: Column) -> Column:
     return (x > F.when(middle < hi, middle).otherwise(lo)).cast("long")
 
 
-def _cell_id(rows: DataFrame, indices: Iterable[Column | str]) -> Column:
-    """One number for a cell. Cells whose hashes collide act as one larger cell, which is harmless."""
-    parent = ["cell"] if "cell" in rows.columns else []
-    return F.xxhash64(*parent, *indices)
+def _in_cell(points: DataFrame, indices: Sequence[Column | str]) -> DataFrame:
+    """The points with one number for their ``cell``, without the box of the cell they came from.
+
+    Cells whose hashes collide act as one larger cell, which is harmless.
+    """
+    parent = ["cell"] if "cell" in points.columns else []
+    cell = F.xxhash64(*parent, *indices).alias("cell")
+    return points.select("point_id", "label", "n_rows", *_axes(len(indices)), cell)
+
+
+def _axes(n_axes: int) -> list[str]:
+    return [f"x{axis}" for axis in range(n_axes)]
 
 
 def _place(points: DataFrame, n_axes: int, grid: Grid) -> DataFrame:
     """Each point with the ``cell`` that it lies in."""
-    indices = [grid(axis, F.col(f"x{axis}")) for axis in range(n_axes)]
-    return points.withColumn("cell", _cell_id(points, indices))
+    return _in_cell(points, [grid(axis, F.col(f"x{axis}")) for axis in range(n_axes)])
 
 
 def _visit(points: DataFrame, radii: Sequence[float], grid: Grid) -> DataFrame:
@@ -126,7 +134,7 @@ def _visit(points: DataFrame, radii: Sequence[float], grid: Grid) -> DataFrame:
         x, reach = F.col(f"x{axis}"), radius * _REACH
         span = F.sequence(grid(axis, x - reach), grid(axis, x + reach))
         points = points.withColumn(indices[axis], F.explode(span))
-    return points.withColumn("cell", _cell_id(points, indices)).drop(*indices)
+    return _in_cell(points, indices)
 
 
 def _boxes(members: DataFrame, n_axes: int) -> DataFrame:
@@ -142,7 +150,7 @@ def _boxes(members: DataFrame, n_axes: int) -> DataFrame:
 def _witnesses(members: DataFrame, n_axes: int, limit: int) -> DataFrame:
     """Up to ``limit`` scattered points of each cell. Spark applies the limit before the shuffle."""
     scattered = Window.partitionBy("cell").orderBy(F.xxhash64("point_id"), "point_id")
-    sample = members.withColumn("draw", F.row_number().over(scattered)).where(F.col("draw") <= limit)
+    sample = members.withColumn("draw", F.row_number().over(scattered)).where(f"draw <= {limit}")
     coordinates = [F.col(f"x{axis}").alias(f"w{axis}") for axis in range(n_axes)]
     return sample.select("cell", F.col("label").alias("cell_label"), *coordinates)
 

@@ -31,7 +31,7 @@ def _two_sided(classes: DataFrame, pairs: list[FeatureSet]) -> DataFrame:
 
 
 def pair_synergy(table: DecisionTable) -> DataFrame:
-    """For each pair: its ``pos_count``, and ``joint_only``, the rows neither feature settles alone."""
+    """For each pair: ``pos_count``, and ``joint_only``, the rows that neither settles alone."""
     pairs = feature_pairs(table.plain())
     singles = table.classes(subsets_of(table.all_features, [1])).rows
     settling = checkpoint(singles.where(F.col("label").isNotNull()).select("set_id", "key_0"))

@@ -23,4 +23,5 @@ def project_blocks(table: DecisionTable, blocks: Sequence[FeatureSet]) -> DataFr
     """A weighted decision table for each block: ``set_id``, ``codes``, ``label`` and ``n_rows``."""
     counts = table.plain().classes(blocks, by=["label"])
     codes = F.slice(F.array(*counts.codes), 1, F.col("n_features")).cast("array<int>")
-    return with_subsets(counts.rows, blocks).select("set_id", codes.alias("codes"), "label", "n_rows")
+    named = with_subsets(counts.rows, blocks)
+    return named.select("set_id", codes.alias("codes"), "label", "n_rows")

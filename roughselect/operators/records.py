@@ -56,7 +56,7 @@ class TextFormat:
         n_numeric = n_features if self.n_numeric is None else self.n_numeric
         if not 0 <= n_numeric <= n_features:
             raise SettingsError(
-                f"{n_numeric} numeric columns declared, but the first line has {n_features} features"
+                f"{n_numeric} numeric columns do not fit a first line of {n_features} features"
             )
         return Layout(n_numeric, n_features - n_numeric)
 
@@ -73,7 +73,8 @@ def parse_lines(lines: DataFrame, separator: str, layout: Layout) -> DataFrame:
     fits = F.size(fields) == layout.width
     numbers = F.when(fits, parse_numbers(F.slice(fields, 1, layout.n_numeric)))
     status = F.when(~fits, RAGGED).when(all_finite(F.col("numbers")), OK).otherwise(BAD_NUMBER)
-    judged = split_lines(lines, separator).withColumn("numbers", numbers).withColumn("status", status)
+    split = split_lines(lines, separator)
+    judged = split.withColumn("numbers", numbers).withColumn("status", status)
     sound = F.col("status") == OK
     return judged.select(
         *lines.columns,
@@ -143,9 +144,11 @@ class NamedColumns:
         for name in names:
             if name not in types:
                 raise InputError(f"the table has no column {name!r}")
-            wanted, role = (NumericType, "numeric") if name in self.numeric else (AtomicType, "scalar")
-            if not isinstance(types[name], wanted):
-                raise InputError(f"column {name!r} must be {role}, not {types[name].simpleString()}")
+            found = types[name].simpleString()
+            if name in self.numeric and not isinstance(types[name], NumericType):
+                raise InputError(f"column {name!r} must be numeric, not {found}")
+            if not isinstance(types[name], AtomicType):
+                raise InputError(f"column {name!r} must be scalar, not {found}")
 
     def records(self, table: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
         """The record of every row, labelled or not, after the columns in ``keep``."""

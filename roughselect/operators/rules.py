@@ -6,10 +6,11 @@ A rule's conditions are written ``feature=code``, ascending by feature and joine
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from roughselect.errors import InputError
@@ -19,12 +20,12 @@ from roughselect.operators.decision_table import DecisionTable, KeyedRows
 from roughselect.operators.measures import with_class_size, with_subsets
 from roughselect.operators.pairs import feature_pairs
 from roughselect.operators.search import check_budget, count_candidates
-from roughselect.plans.joins import lookup_join
+from roughselect.plans.joins import exclude, lookup_join
 from roughselect.plans.reuse import cached, checkpoint
 
 
 def _conditions(features: Column, keyed: KeyedRows) -> Column:
-    """The text of a rule. Key columns whose entry in ``features`` is null or absent are left out."""
+    """The text of a rule, without the key columns for which ``features`` has no feature."""
     terms = [F.concat(F.get(features, i), F.lit("="), code) for i, code in enumerate(keyed.codes)]
     return F.concat_ws(",", *terms).alias("conditions")
 
@@ -69,18 +70,17 @@ def minimal_rules(table: DecisionTable, features: FeatureSet) -> DataFrame:
 
     dropped = F.col("dropped")
     bits = [1 << i for i in range(len(features))]
+    remaining = {
+        code: F.when(dropped == bit, 0).otherwise(F.col(code))
+        for bit, code in zip(bits, classes.codes)
+    }
     shorter = (
         certain.withColumn("dropped", F.explode(constant(bits, "array<int>")))
         .where(mask.bitwiseAND(dropped) > 0)
-        .select(
-            "rule_id",
-            (mask - dropped).alias("set_id"),
-            *(F.when(dropped == bit, 0).otherwise(F.col(code)).alias(code) for bit, code in zip(bits, classes.codes)),
-        )
+        .withColumns({"set_id": mask - dropped, **remaining})
     )
     reducible = lookup_join(shorter, certain.select(*classes.key), classes.key, "left_semi")
-    reducible = reducible.select("rule_id").distinct().hint("merge")
-    return certain.join(reducible, "rule_id", "left_anti").select(
+    return exclude(certain, reducible.select("rule_id").distinct(), "rule_id").select(
         _conditions(constant(slots, "array<array<int>>")[mask], classes),
         F.bit_count(mask).alias("n_conditions"),
         "label",
@@ -104,32 +104,47 @@ def covering_rules(table: DecisionTable, max_rules: int) -> list[CoveringRule]:
     step only subtracts the rows that its rule has newly covered, so no row is counted again.
     """
     sets = [*subsets_of(table.all_features, [1]), *feature_pairs(table.plain())]
-    chosen: list[CoveringRule] = []
+    classes = table.classes(sets)
+    # From here on a rule's n_rows counts only the rows that are not covered yet.
+    rules = classes.rows.where(F.col("label").isNotNull()).withColumn("support", F.col("n_rows"))
+    chosen: list[Row] = []
     with cached(table.rows):
-        classes = table.classes(sets)
-        rules = classes.rows.where(F.col("label").isNotNull()).withColumn("support", F.col("n_rows"))
-        uncovered = table
         while len(chosen) < max_rules:
             rules = checkpoint(rules)
             described = with_subsets(rules, sets).select("*", _conditions(F.col("subset"), classes))
             best = described.sort(F.desc("n_rows"), "n_features", "conditions").first()
             if best is None:
                 break
-            chosen.append(CoveringRule(best.conditions, best.label, best.support, best.n_rows))
-
-            met = F.lit(True)
-            for feature, code in zip(best.subset, classes.codes):
-                met &= F.col("features")[feature] == best[code]
-            covered = uncovered.where(met).keyed(sets).rows
-            refunds = covered.select(*classes.key, (-F.col("n_rows")).alias("n_rows"))
-            uncovered = uncovered.where(~met)
-            rules = (
-                rules.unionByName(refunds, allowMissingColumns=True)
-                .groupBy(*classes.key)
-                .agg(*(F.max(name).alias(name) for name in ("label", "support")), F.sum("n_rows").alias("n_rows"))
-                .where(F.col("n_rows") > 0)
-            )
-    return chosen
+            chosen.append(best)
+            covered = table.where(_met_only_by_last(chosen)).keyed(sets).rows
+            rules = _subtract(rules, covered.select(*classes.key, "n_rows"), classes.key)
+    return [CoveringRule(rule.conditions, rule.label, rule.support, rule.n_rows) for rule in chosen]
+
+
+def _met_only_by_last(rules: Sequence[Row]) -> Column:
+    """Whether a row meets the last of ``rules`` and none before it."""
+    conditions = [
+        [(feature, rule[f"key_{i}"]) for i, feature in enumerate(rule.subset)] for rule in rules
+    ]
+    met = F.transform(
+        constant(conditions, "array<array<array<int>>>"),
+        lambda rule: F.forall(rule, lambda term: F.col("features")[term[0]] == term[1]),
+    )
+    return met == constant([False] * (len(rules) - 1) + [True], "array<boolean>")
+
+
+def _subtract(rules: DataFrame, covered: DataFrame, key: Sequence[str]) -> DataFrame:
+    refunds = covered.withColumn("n_rows", -F.col("n_rows"))
+    return (
+        rules.unionByName(refunds, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            F.max("label").alias("label"),
+            F.max("support").alias("support"),
+            F.sum("n_rows").alias("n_rows"),
+        )
+        .where(F.col("n_rows") > 0)
+    )
 
 
 @dataclass(frozen=True)
@@ -168,7 +183,7 @@ class RuleClassifier:
         literal_table(self.rules.sparkSession, default, schema).write.parquet(f"{folder}/default")
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted`` and its ``basis``: a ``certain`` or ``majority`` rule, or ``default``."""
+        """Add ``predicted`` and its ``basis``: ``certain``, ``majority`` or ``default``."""
         codes = {f"key_{i}": F.col("features")[feature] for i, feature in enumerate(self.features)}
         key = {name: code.cast("long") for name, code in (codes or {"key_0": F.lit(0)}).items()}
         matched = lookup_join(rows.withColumns(key), self.rules.drop("support"), list(key), "left")

@@ -11,6 +11,7 @@ whole blocks; every subset is rolled up from those.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable, Container, Iterable, Sequence
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roughselect.errors import SettingsError
-from roughselect.functions.feature_sets import FeatureSet, subsets_of
+from roughselect.functions.feature_sets import FeatureSet, feature_set, subsets_of
 from roughselect.functions.literals import constant, literal_table
 from roughselect.operators.decision_table import DecisionTable, KeyedRows
 from roughselect.operators.measures import rows_where, score_classes, with_subsets
@@ -26,8 +27,11 @@ from roughselect.plans.reuse import cached, checkpoint
 
 MAX_CANDIDATES = 1 << 22
 
-# A pass has a fixed cost, so it takes as many levels of a block as fit its allowance of subsets.
-_FIRST_ALLOWANCE = 16
+# The first pass scores a narrow block whole, and of any other only the widest candidates, which
+# usually settles it. Later passes are mostly fixed cost, so each takes as many levels of a block
+# as fit a growing allowance of subsets.
+_NARROW_BLOCK = 4
+_SECOND_ALLOWANCE = 64
 _ALLOWANCE_GROWTH = 4
 
 Candidate = tuple[int, FeatureSet]
@@ -152,8 +156,7 @@ def reducts_per_group(table: DecisionTable, by: Sequence[str]) -> DataFrame:
     leaders: list[DataFrame] = []
 
     def keep_leaders(candidates: Sequence[Candidate]) -> set[Candidate]:
-        scores = score_classes(classes.rolled_up(candidates, by), by)
-        scores = with_subsets(scores, [subset for _, subset in candidates]).drop("set_id")
+        scores = _with_candidates(score_classes(classes.rolled_up(candidates, by), by), candidates)
         if leaders:
             scores = scores.unionByName(leaders.pop())
         tied = F.col("pos_count") == F.max("pos_count").over(Window.partitionBy(*by))
@@ -176,12 +179,13 @@ def _descend(
         for block_id, block in enumerate(blocks)
         if count_candidates(len(block), include_full)
     }
-    allowance = _FIRST_ALLOWANCE
+    allowance = 0
     while levels:
         candidates: list[Candidate] = []
         for block_id, level in levels.items():
-            offered = list(level)
-            while (lower := _enclosed(level, blocks[block_id])) and len(offered + lower) <= allowance:
+            block, offered = blocks[block_id], list(level)
+            room = math.inf if len(block) <= _NARROW_BLOCK else max(allowance, len(block) + 1)
+            while (lower := _enclosed(level, block)) and len(offered) + len(lower) <= room:
                 offered += lower
                 level = lower
             levels[block_id] = level
@@ -192,7 +196,7 @@ def _descend(
             alive = [subset for subset in level if (block_id, subset) in survivors]
             levels[block_id] = _enclosed(alive, blocks[block_id])
         levels = {block_id: level for block_id, level in levels.items() if level}
-        allowance *= _ALLOWANCE_GROWTH
+        allowance = allowance * _ALLOWANCE_GROWTH or _SECOND_ALLOWANCE
 
 
 def _enclosed(level: Iterable[FeatureSet], block: FeatureSet) -> list[FeatureSet]:
@@ -203,35 +207,55 @@ def _enclosed(level: Iterable[FeatureSet], block: FeatureSet) -> list[FeatureSet
 
 def all_subset_classes(
     table: DecisionTable,
+    blocks: Sequence[FeatureSet] | None = None,
     *,
     include_full: bool = False,
     by: Sequence[str] = (),
     limit: int = MAX_CANDIDATES,
-) -> tuple[KeyedRows, list[FeatureSet]]:
-    """The classes of every non-empty proper subset of the features, and the list of those subsets.
+) -> tuple[KeyedRows, list[Candidate]]:
+    """The classes of every candidate of ``blocks``, or of all features, and those candidates.
 
-    The roll-up takes two steps: first every subset of one half of the features, each with the whole
-    other half, then the subsets of that half. A distinct row is thus copied ``2^(m/2)`` times
+    The roll-up takes two steps: first every subset of one half of a block, each with the whole
+    other half, then the subsets of that half. A class of the block is thus copied ``2^(m/2)`` times
     rather than ``2^m`` times before it is merged with others.
     """
-    check_budget(count_candidates(table.n_features, include_full), limit)
-    table = table.packed()
-    # Features with many codes go first, since dropping them merges the most classes.
-    ranked = sorted(table.all_features, key=lambda feature: -table.fields[feature].mask.bit_count())
-    first, second = ranked[: len(ranked) // 2], ranked[len(ranked) // 2 :]
-    heads = {head: position for position, head in enumerate(subsets_of(first, range(len(first) + 1)))}
-    subsets = subsets_of(ranked, range(1, len(ranked) + include_full))
-    parents = [heads[tuple(feature for feature in subset if feature in first)] for subset in subsets]
-
-    distinct = table.classes([table.all_features], by).spread()
-    halfway = distinct.rolled_up([(0, (*head, *second)) for head in heads], by)
-    return halfway.rolled_up(list(zip(parents, subsets)), by), subsets
-
-
-def score_all_subsets(table: DecisionTable, *, by: Sequence[str] = (), **options) -> DataFrame:
-    """The score of every subset that :func:`all_subset_classes` lists."""
-    classes, subsets = all_subset_classes(table, by=by, **options)
-    return with_subsets(score_classes(classes, by), subsets)
+    widths = [table.n_features] if blocks is None else map(len, blocks)
+    check_budget(sum(count_candidates(width, include_full) for width in widths), limit)
+    if blocks is None:
+        table, blocks = table.packed(), [table.all_features]
+
+    halfway: dict[Candidate, int] = {}
+    candidates, final_steps = [], []
+    for block_id, block in enumerate(blocks):
+        # Features with few codes are dropped last, since dropping them merges the fewest classes.
+        tail = sorted(block, key=lambda f: table.fields[f].mask.bit_count())[: len(block) // 2]
+        for subset in subsets_of(block, range(1, len(block) + include_full)):
+            parent = halfway.setdefault((block_id, feature_set([*subset, *tail])), len(halfway))
+            candidates.append((block_id, subset))
+            final_steps.append((parent, subset))
+    classes = table.classes(blocks, by).spread().rolled_up(list(halfway), by)
+    return classes.rolled_up(final_steps, by), candidates
+
+
+def _with_candidates(scores: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
+    block_ids = constant([block_id for block_id, _ in candidates], "array<int>")
+    named = with_subsets(scores, [subset for _, subset in candidates])
+    return named.withColumn("block_id", block_ids[F.col("set_id")]).drop("set_id")
+
+
+def score_all_subsets(
+    table: DecisionTable,
+    blocks: Sequence[FeatureSet] | None = None,
+    *,
+    include_full: bool = False,
+    by: Sequence[str] = (),
+    limit: int = MAX_CANDIDATES,
+) -> DataFrame:
+    """The score of every candidate that :func:`all_subset_classes` lists."""
+    classes, candidates = all_subset_classes(
+        table, blocks, include_full=include_full, by=by, limit=limit
+    )
+    return _with_candidates(score_classes(classes, by), candidates)
 
 
 def variable_precision_reducts(table: DecisionTable, majority_pct: int) -> DataFrame:
@@ -240,14 +264,12 @@ def variable_precision_reducts(table: DecisionTable, majority_pct: int) -> DataF
     ``tolerant_count`` counts all rows of the classes whose commonest label holds ``majority_pct``
     percent of them. Adding a feature can lower it, so no subset can be skipped.
     """
-    shares, subsets = all_subset_classes(table, by=["label"])
+    shares, candidates = all_subset_classes(table, by=["label"])
     classes = shares.rows.groupBy(*shares.key).agg(
         F.sum("n_rows").alias("n_rows"), F.max("n_rows").alias("majority")
     )
     tolerable = 100 * F.col("majority") >= majority_pct * F.col("n_rows")
-    scores = classes.groupBy("set_id").agg(
-        F.sum("n_rows").alias("n_rows"), rows_where(tolerable).alias("tolerant_count")
-    )
-    # Every score has the table's n_rows, so that column groups all candidates together.
-    ranked = with_subsets(scores, subsets).withColumn("is_reduct", is_reduct(["n_rows"], "tolerant_count"))
-    return reducts(ranked, ["n_rows", "n_features"], "tolerant_count")
+    scores = classes.groupBy("set_id").agg(rows_where(tolerable).alias("tolerant_count"))
+    best_overall = is_reduct(["block_id"], "tolerant_count")
+    ranked = _with_candidates(scores, candidates).withColumn("is_reduct", best_overall)
+    return reducts(ranked, ["block_id", "n_features"], "tolerant_count")

@@ -69,7 +69,9 @@ class Settings:
             raise SettingsError(f"{shape}, more than the {max_width} allowed")
         n_wider = n_leftover if self.remainder == "spread" else 0
         per_iteration = (self.n_blocks + n_wider) * count_candidates(width, self.include_full)
-        check_budget(per_iteration * (self.n_iterations if self.n_blocks > 1 else 1))
+        # A single block is the same in every iteration, and is searched only once.
+        n_searches = self.n_iterations if self.n_blocks > 1 else 1
+        check_budget(max(per_iteration * n_searches, self.n_iterations))
 
     def plan(self, n_features: int, iterations: Iterable[int] | None = None) -> list[Block]:
         """The blocks of all iterations, or of the given ones."""
@@ -83,9 +85,9 @@ class Settings:
                 n_features,
                 self.n_blocks,
             )
-        plan = []
+        features, plan = range(n_features), []
         for iteration in range(self.n_iterations) if iterations is None else iterations:
-            blocks, leftover = cut_blocks(range(n_features), self.n_blocks, width, self.seed, iteration)
+            blocks, leftover = cut_blocks(features, self.n_blocks, width, self.seed, iteration)
             plan += deal_out(blocks, leftover) if self.remainder == "spread" else blocks
         return plan
 
@@ -98,15 +100,6 @@ class Selection:
     votes: Sequence[int]
     seconds: float
 
-    @classmethod
-    def tally(
-        cls, selections: DataFrame, n_features: int, settings: Settings, started: float
-    ) -> Selection:
-        """Count the iterations' selections; ``started`` is a reading of ``time.monotonic``."""
-        counted = intersect_selections(selections, n_features).select("feature", "votes")
-        votes = [votes for _, votes in sorted(counted.collect())]
-        return cls(settings, votes, time.monotonic() - started)
-
     @property
     def features(self) -> FeatureSet:
         """The features picked in every iteration, ascending. There may be none."""
@@ -127,12 +120,19 @@ def iteration_selections(
     return union_reducts(block_reducts(table, plan, include_full), plan)
 
 
+def count_votes(selections: DataFrame, n_features: int) -> list[int]:
+    """For each feature, how many of the iterations of one seed chose it."""
+    counted = intersect_selections(selections, n_features).select("feature", "votes")
+    return [votes for _, votes in sorted(counted.collect())]
+
+
 def select(table: DecisionTable, settings: Settings = Settings()) -> Selection:
     """Run the block ensemble on a decision table."""
     started = time.monotonic()
     plan = settings.plan(table.n_features)
     selections = iteration_selections(table, plan, settings.include_full)
-    return Selection.tally(selections, table.n_features, settings, started)
+    votes = count_votes(selections, table.n_features)
+    return Selection(settings, votes, time.monotonic() - started)
 
 
 def select_recursively(

@@ -33,7 +33,9 @@ def tolerant_dependency(table: DecisionTable, features: FeatureSet) -> DataFrame
     patterns = [row.pattern for row in classes.select("pattern").distinct().collect()]
 
     shared = F.col("pattern").bitwiseAND(F.col("other_pattern"))
-    visible = {f"seen_{i}": F.getbit(shared, F.lit(i)) * F.col(code) for i, code in enumerate(codes)}
+    visible = {
+        f"seen_{i}": F.getbit(shared, F.lit(i)) * F.col(code) for i, code in enumerate(codes)
+    }
     other_pattern = F.explode(constant(patterns, "array<int>"))
     views = classes.withColumn("other_pattern", other_pattern).withColumns(visible)
     counterparts = views.groupBy(

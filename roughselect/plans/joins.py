@@ -15,6 +15,7 @@ from roughselect.plans.reuse import checkpoint
 BROADCAST_BYTES_SETTING = "spark.roughselect.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _BUCKETS_PER_PARTITION = 16
+_MAX_BUCKETS = 1 << 17
 
 
 def lookup_join(
@@ -54,6 +55,15 @@ def lookup_join(
     return joined.drop("_salt", "_lookup_salt", *twins.values())
 
 
+def exclude(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose evenly spread ``key`` is not among ``ids``.
+
+    The join is always shuffled, since Spark underestimates tables that come from an ``explode``
+    and could otherwise try to broadcast a huge one.
+    """
+    return rows.join(ids.select(key).hint("merge"), key, "left_anti")
+
+
 def _bucket(keys: Sequence[str], n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
 
@@ -66,10 +76,10 @@ def _salts_per_bucket(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Over how many tasks each hash bucket of keys must spread to stay within a fair share.
 
     Counting buckets instead of keys keeps the answer small however many keys there are. Only the
-    lookup rows of crowded buckets are copied, which adds about a sixteenth to that table at most.
+    lookup rows of crowded buckets are copied, and with many buckets per task those are few.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = partitions * _BUCKETS_PER_PARTITION
+    n_buckets = min(partitions * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
     loads = dict(rows.groupBy(_bucket(keys, n_buckets)).count().collect())
     fair_share = max(1, sum(loads.values()) / partitions)
     return [math.ceil(loads.get(bucket, 1) / fair_share) for bucket in range(n_buckets)]

@@ -22,7 +22,7 @@ _INTEGER = re.compile(r"([+-]?)0*([0-9]{1,10})")
 
 
 def integer_or_default(text: str | None, default: int | None) -> int | None:
-    """``text`` as a 32-bit integer: an optional sign and digits. Anything else gives ``default``."""
+    """``text`` as a 32-bit integer of optional sign and digits, or else ``default``."""
     if text is None:
         return default
     match = _INTEGER.fullmatch(text)

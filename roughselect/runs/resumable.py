@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import time
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from roughselect.functions.literals import literal_table
 from roughselect.operators.encoding import Encoding
 from roughselect.operators.ensemble import with_survivors
 from roughselect.operators.records import Layout, labelled
-from roughselect.operators.selection import Selection, Settings, iteration_selections
+from roughselect.operators.selection import Selection, Settings, count_votes, iteration_selections
 from roughselect.runs.report import RunReport
 from roughselect.sources.tables import spread
 from roughselect.sources.versions import VersionedTable
@@ -46,16 +47,14 @@ class ResumableSelection:
         table = self._encoding().decision_table(spread(self.records))
         saved = self._table("iterations")
         done = saved.appended().count() if saved.versions() else 0
-        goal = settings.n_iterations if stop_after is None else min(stop_after, settings.n_iterations)
-        while done < goal:
+        pending = range(settings.n_iterations)[done:stop_after]
+        for iterations in batched(pending, self.iterations_per_pass):
             started = time.monotonic()
-            iterations = range(done, min(done + self.iterations_per_pass, goal))
             plan = settings.plan(n_features, iterations)
             selections = iteration_selections(table, plan, settings.include_full)
             seconds = (time.monotonic() - started) / len(iterations)
             saved.write(selections.withColumn("seconds", F.lit(seconds)))
-            done = iterations.stop
-        return self._finish() if done == settings.n_iterations else None
+        return self._finish() if done + len(pending) == settings.n_iterations else None
 
     def progress(self) -> DataFrame:
         """Each saved ``iteration`` with its ``selection`` and the features ``surviving`` so far."""
@@ -82,8 +81,8 @@ class ResumableSelection:
 
     def _finish(self) -> Selection:
         iterations = self._table("iterations").appended().coalesce(1)
-        tallied = Selection.tally(iterations, self.layout.n_features, self.settings, time.monotonic())
-        selection = replace(tallied, seconds=iterations.agg(F.sum("seconds")).first()[0])
+        votes = count_votes(iterations, self.layout.n_features)
+        selection = Selection(self.settings, votes, iterations.agg(F.sum("seconds")).first()[0])
         report = RunReport(iterations.sparkSession, self.output_dir)
         if not report.has(_RUN_NAME):
             report.append(_RUN_NAME, selection)

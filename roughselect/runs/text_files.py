@@ -75,14 +75,14 @@ def reduce_lines(
     """As :func:`select_from_lines`, and write the file again with only the selection and the label.
 
     A new version of ``reduced`` takes the place of the one before. It holds the ``text`` files, the
-    same ``lines`` as a table with their ids, and the ``selection``. Fields keep their original text.
+    same ``lines`` as a table with their ids, and the ``selection``. Fields keep their text.
     """
-    spark = lines.rows.sparkSession
+    spark, separator = lines.rows.sparkSession, text_format.separator
     layout = text_format.layout_of(lines)
     settings.check(layout.n_features)
-    with parsed_records(lines, text_format.separator, layout, output_dir, keep_text=True) as records:
+    with parsed_records(lines, separator, layout, output_dir, keep_text=True) as records:
         selection = _select(records, layout, settings)
-        kept = take(F.split("line", text_format.separator), [*selection.features, layout.n_features])
+        kept = take(F.split("line", separator), [*selection.features, layout.n_features])
         reduced = records.select("line_id", F.array_join(kept, delimiter).alias("reduced"))
         with VersionedTable(spark, f"{output_dir}/reduced").commit() as folder:
             reduced.write.parquet(f"{folder}/lines")
@@ -96,7 +96,7 @@ def reduce_lines(
 def store_decision_table(
     lines: Lines, text_format: TextFormat, output_dir: str, n_buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
-    """Code and number the sound lines, and store the ``rows`` with their ``encoding`` beside them."""
+    """Code and number the sound lines, and store the ``rows`` with their ``encoding``."""
     spark = lines.rows.sparkSession
     stored = VersionedTable(spark, f"{output_dir}/decision_table")
     layout = text_format.layout_of(lines)

@@ -48,7 +48,7 @@ class TextFiles(Lines):
             F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("counter"),
         )
-        return cls(spark.read.text(path).select(position.alias("line_id"), F.col("value").alias("line")))
+        return cls(spark.read.text(path).select(position, "value").toDF("line_id", "line"))
 
     def _first(self) -> str | None:
         spark = self.rows.sparkSession

@@ -1,6 +1,6 @@
 """Structured Streaming: ingestion, and scores that stay current while rows arrive.
 
 Each function here returns a ``DataStreamWriter`` that has its checkpoint and its tables in one
-folder. :func:`roughselect.streaming.running.drain` runs it over the files that have arrived; running
-it again later, or after a failure, carries on from there.
+folder. :func:`roughselect.streaming.running.drain` runs it over the files that have arrived.
+Running it again later, or after a failure, carries on from there.
 """

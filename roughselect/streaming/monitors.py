@@ -72,14 +72,15 @@ def track_conflicts(sightings: DataFrame, table: VersionedTable) -> DataStreamWr
         earlier = table.before(batch_id)
         if earlier.versions():
             remembered = F.explode(F.array_compact(F.array("first", "conflict"))).alias("sighting")
-            seen = seen.union(_history(earlier, "", batch, "class_key").select("class_key", remembered))
+            history = _history(earlier, "", batch, "class_key")
+            seen = seen.union(history.select("class_key", remembered))
         firsts = seen.groupBy("class_key", "sighting.label").agg(F.min("sighting").alias("first"))
         # A window holds one row for each label of a class.
         in_order = Window.partitionBy("class_key").orderBy("first")
         ranked = firsts.withColumns(
             {"conflict": F.lead("first").over(in_order), "place": F.row_number().over(in_order)}
         )
-        ranked.where(F.col("place") == 1).select("class_key", "first", "conflict").write.parquet(folder)
+        ranked.where("place = 1").select("class_key", "first", "conflict").write.parquet(folder)
 
     return commit_batches(sightings, "append", table, upsert)
 

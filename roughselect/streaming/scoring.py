@@ -16,7 +16,7 @@ from roughselect.operators.decision_table import DecisionTable
 from roughselect.operators.ensemble import distinct_blocks, reducts_of_classes, union_reducts
 from roughselect.operators.measures import score_classes, with_subsets
 from roughselect.operators.search import is_reduct
-from roughselect.operators.selection import Selection, Settings
+from roughselect.operators.selection import Selection, Settings, count_votes
 from roughselect.runs.report import report_rows
 from roughselect.sources.versions import VersionedTable
 from roughselect.streaming.running import commit_batches
@@ -30,8 +30,8 @@ def track_reducts(
 
     def rank(state: DataFrame, _batch_id: int, folder: str) -> None:
         scores = with_subsets(score_classes(classes.with_rows(state)), candidates.sets)
-        ranked = candidates.attach(scores.coalesce(1)).withColumn("is_reduct", is_reduct(["list_name"]))
-        ranked.drop("set_id").write.parquet(folder)
+        ranked = candidates.attach(scores).withColumn("is_reduct", is_reduct(["list_name"]))
+        ranked.drop("set_id").coalesce(1).write.parquet(folder)
 
     return commit_batches(classes.rows, "complete", table, rank)
 
@@ -46,8 +46,10 @@ def track_selection(
     def select(state: DataFrame, batch_id: int, folder: str) -> None:
         started = time.monotonic()
         tied = reducts_of_classes(classes.with_rows(state), plan, settings.include_full)
-        selection = Selection.tally(union_reducts(tied, plan), stream.n_features, settings, started)
+        votes = count_votes(union_reducts(tied, plan), stream.n_features)
+        selection = Selection(settings, votes, time.monotonic() - started)
+        report = report_rows(table.spark, [(f"batch {batch_id}", selection)])
         selection.table(table.spark).write.parquet(f"{folder}/votes")
-        report_rows(table.spark, [(f"batch {batch_id}", selection)]).write.parquet(f"{folder}/report")
+        report.write.parquet(f"{folder}/report")
 
     return commit_batches(classes.rows, "complete", table, select)

@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 _LATE_ID = 9 * 10**15
-_NUMBERS = [".5", "5.", "-0", " +1e1 ", "1d", "0x1p3", "1_0", "١", "1 2", "\t1", "e", ".", "-1e999"]
-_TEXTS = ["", " ", "?", "null", "é", "é", "￿", "😀", "a:b", '"', "\\", "x" * 5000]
+_NUMBERS = [".5", "5.", "-0", " +1e1 ", "1d", "0x1p3", "١", "1 2", "\t1", "e", ".", "-1e999"]
+_TEXTS = ["", " ", "?", "null", "é", "é", "\uffff", "😀", "a:b", '"', "\\", "x" * 5000]
 
 
 def _lines(rows, separator):
@@ -34,15 +34,14 @@ def _with_nulls(rows, columns, rng):
 
 def _inspections(rows, rng):
     required = ("inspection_id", "machine_id", "arrived_at")
-    added = _with_nulls(rng.sample(rows, 150), [name for name in rows[0] if name not in required], rng)
+    optional = [name for name in rows[0] if name not in required]
+    added = _with_nulls(rng.sample(rows, 150), optional, rng)
     model = next(row for row in rows if row["label"] and row["measured_at"])
     added += [model | {"alarm": text, "label": text, "site": text} for text in _TEXTS]
     added += [model | {"material": f"alloy {i}"} for i in range(300)]
     added += [model | {"temperature": x} for x in (0.0, -0.0, 75.0, math.inf, -math.inf, math.nan)]
-    added += [
-        model | {"measured_at": moment, "arrived_at": moment, "label": "scrap"}
-        for moment in (datetime(2025, 4, 1), datetime(2025, 3, 30, 23, 59, 59), datetime(1999, 12, 31))
-    ]
+    moments = datetime(2025, 4, 1), datetime(2025, 3, 30, 23, 59, 59), datetime(1999, 12, 31)
+    added += [model | {"measured_at": at, "arrived_at": at, "label": "scrap"} for at in moments]
     added = [row | {"inspection_id": _LATE_ID - i} for i, row in enumerate(added)]
     return rows + added + [model] * len(rows)
 
@@ -51,7 +50,7 @@ def _spectra(rows, rng):
     model = next(row for row in rows if row["label"] and len(row["bands"] or []) == 50)
     shapes = [None, [], [1.0], [None] * 50, [math.nan] * 50, [math.inf] * 50, [-math.inf] * 50]
     added = [{"bands": bands, "label": label} for bands in shapes for label in ("", "😀", None)]
-    added += [model | {"label": rng.choice(["￿", model["label"]])} for _ in range(80)]
+    added += [model | {"label": rng.choice(["\uffff", model["label"]])} for _ in range(80)]
     return rows + [row | {"sample_id": -i} for i, row in enumerate(added)]
 
 
@@ -85,7 +84,8 @@ def _requests(rows):
 def write_awkward_tables(source, target):
     rng = random.Random(7)
     odd_edges = [{"reading": "vibration", "edge": x} for x in (math.nan, math.inf, -math.inf)]
-    odd_edges += [{"reading": "Temperature", "edge": 60.0}, {"reading": "temperature", "edge": -0.0}]
+    odd_edges += [{"reading": "Temperature", "edge": 60.0}]
+    odd_edges += [{"reading": "temperature", "edge": -0.0}]
     everything = {"candidate_id": -1, "list_name": "", "features": list(range(23, -1, -1))}
     odd_blocks = [
         {"iteration": 20, "block": 3, "features": [14, 4, 9]},

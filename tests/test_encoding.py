@@ -61,7 +61,8 @@ def test_every_way_of_binning_counts_the_edges_below(spark, n_features, n_bucket
     bins = EqualWidthBins([None] + [(lo, hi)] * (n_features - 1), n_buckets)
     arrays = [[value] * (n_features + 1) for value in values] + [None, [], [math.nan, None]]
     expected = [
-        [0] + [bisect_left(range(n_buckets), value, key=edge)] * (n_features - 1) for value in values
+        [0] + [bisect_left(range(n_buckets), value, key=edge)] * (n_features - 1)
+        for value in values
     ]
     assert codes(numeric(spark, arrays), bins) == expected + [[-1] * n_features] * 3
 
@@ -90,7 +91,8 @@ def test_a_mixed_table_and_its_saved_encoding(spark, out):
     records = literal_table(spark, [(i, *row) for i, row in enumerate(rows)], RECORDS)
     Encoding.fit(records, Layout(2, 2), n_buckets=2).save(spark, out)
     new = literal_table(spark, [(6, [99, None], ["pink", None], "maybe")], RECORDS)
-    assert tuples(Encoding.load(spark, out).encode(records.union(new)), "id", "features", "label") == [
+    coded = Encoding.load(spark, out).encode(records.union(new))
+    assert tuples(coded, "id", "features", "label") == [
         (0, (0, 0, 2, 1), 0),
         (1, (1, 1, 2, 0), 0),
         (2, (1, 2, 0, 1), 1),
@@ -103,7 +105,8 @@ def test_a_mixed_table_and_its_saved_encoding(spark, out):
 
 @pytest.mark.parametrize("n_extra", [0, MAX_INLINE_VALUES])
 def test_codes_follow_byte_order_whether_inline_or_joined(spark, n_extra):
-    values = ["", "1", "1.0", "B", "a", "￿", "😀", *(f"v{i}" for i in range(n_extra))]
+    values = ["", "1", "1.0", "B", "a", "\uffff", "😀", "x" * 70_000]
+    values += [f"v{i}" for i in range(n_extra)]
     rows = literal_table(spark, [(v, v) for v in values * 2], "text string, column string")
     fitted = Dictionaries.fit(rows.repartition(3), ["column"])
     assert bool(fitted.inline) == (n_extra == 0)
@@ -116,7 +119,8 @@ def test_codes_follow_byte_order_whether_inline_or_joined(spark, n_extra):
 def test_text_in_another_encoding_stays_distinct(spark):
     latin1 = F.unhex(F.concat(F.lit("E"), F.col("id").cast("string"))).cast("string")
     rows = spark.range(3).withColumn("column", latin1)
-    assert tuples(Dictionaries.fit(rows, ["column"]).encode(rows, ["column"])) == [(0, 0), (1, 1), (2, 2)]
+    coded = Dictionaries.fit(rows, ["column"]).encode(rows, ["column"])
+    assert tuples(coded) == [(0, 0), (1, 1), (2, 2)]
 
 
 def test_extending_dictionaries_keeps_given_codes_and_is_idempotent(spark, out):
@@ -140,7 +144,8 @@ def test_extending_dictionaries_keeps_given_codes_and_is_idempotent(spark, out):
 
 
 def test_named_columns_are_checked(spark):
-    table = literal_table(spark, [(1, "a", [1], 2)], "`x.y` int, kind string, list array<int>, y int")
+    schema = "`x.y` int, kind string, list array<int>, y int"
+    table = literal_table(spark, [(1, "a", [1], 2)], schema)
     assert tuples(NamedColumns(["x.y"], ["kind"], "y").records(table)) == [((1.0,), ("a",), "2")]
     with pytest.raises(InputError, match="no column 'z'"):
         NamedColumns(["z"], [], "y").check(table)

@@ -10,6 +10,7 @@ from roughselect.jobs import estimates as jobs
 from roughselect.jobs.measures_sql import DEPENDENCY
 from roughselect.operators import estimates, measures
 from roughselect.operators.bins import Bins
+from roughselect.sources.tables import read_table
 from tests import brute_force
 from tests.support import coded_pairs, read_rows, run_sql, tuples
 
@@ -25,12 +26,10 @@ def close_to(count):
 
 def test_class_counts(spark, data_dir):
     rows = coded_pairs(data_dir)
-    expected = [
-        (iteration, block, 2 ** len(features) - 2, close_to(len(brute_force.classes(rows, features))))
-        for iteration, block, features in sorted(
-            tuple(row.values()) for row in read_rows(data_dir, "block_plans")
-        )
-    ]
+    expected = []
+    for iteration, block, features in tuples(read_table(spark, data_dir, "block_plans")):
+        n_classes = len(brute_force.classes(rows, features))
+        expected.append((iteration, block, 2 ** len(features) - 2, close_to(n_classes)))
     assert tuples(jobs.approx_class_counts(spark, data_dir)) == expected
 
 
@@ -50,7 +49,8 @@ def test_quantile_edges(spark, data_dir, out):
         for f in range(50)
     ]
     found = tuples(jobs.approx_quantile_edges(spark, data_dir, out))
-    assert [row[:2] for row in found] == [(f, k) for f in range(50) if finite[f] for k in range(1, 10)]
+    keys = [(feature, k) for feature in range(50) if finite[feature] for k in range(1, 10)]
+    assert [row[:2] for row in found] == keys
     for feature, k, n_finite, edge in found:
         values = finite[feature]
         assert n_finite == len(values) and edge in values
@@ -62,7 +62,9 @@ def test_quantile_edges(spark, data_dir, out):
 
 def test_dependency_of_the_listed_candidates(spark, data_dir):
     exact = sorted(run_sql(DEPENDENCY, data_dir).to_pylist(), key=lambda row: row["candidate_id"])
-    expected = [(r["candidate_id"], r["subset"], pytest.approx(r["gamma"], abs=0.03)) for r in exact]
+    expected = [
+        (row["candidate_id"], row["subset"], pytest.approx(row["gamma"], abs=0.03)) for row in exact
+    ]
     assert tuples(jobs.approx_dependency(spark, data_dir)) == expected
 
 

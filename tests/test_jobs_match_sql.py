@@ -27,7 +27,7 @@ JOBS = list(_jobs_with_sql())
 
 
 def test_all_statements_are_found():
-    assert len(JOBS) == 75
+    assert len(JOBS) == 76
 
 
 @pytest.mark.parametrize(("job", "sql"), JOBS)

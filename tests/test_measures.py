@@ -32,7 +32,8 @@ INFLUENZA = [
 
 def test_scores_and_complements(spark):
     table = decision_table(spark, INFLUENZA)
-    scores = measures.with_complement(measures.dependency(table, subsets_of(range(3), [1, 2])), table)
+    sets = subsets_of(range(3), [1, 2])
+    scores = measures.with_complement(measures.dependency(table, sets), table)
     assert tuples(scores, "subset", "pos_count", "complement") == [
         ((0,), 0, 12),
         ((0, 1), 1, 11),
@@ -65,7 +66,8 @@ def test_packing_is_exact_for_wide_tables_and_extreme_codes(spark):
     rng = random.Random(3)
     domains = [[7], [0, 1], [-1, 6], [-(2**31), -1, 2**31 - 1], [1000, 1016]] * 30
     base = [domain[0] for domain in domains]
-    rows = [(base, 0)] + [([*base[:f], rng.choice(d), *base[f + 1 :]], f) for f, d in enumerate(domains)]
+    rows = [(base, 0)]
+    rows += [([*base[:f], rng.choice(d), *base[f + 1 :]], f) for f, d in enumerate(domains)]
     sets = [tuple(range(150)), *(tuple(rng.sample(range(150), 70)) for _ in range(5))]
     expected = {subset: brute_force.pos_count(rows, subset) for subset in sets}
     assert measures.pos_counts(decision_table(spark, rows), sets) == expected
@@ -91,8 +93,8 @@ def test_features_outside_the_table_are_refused(spark):
 def test_unsound_candidates_are_skipped_with_a_reason(spark):
     lists = [[1, 0], [0, 1], None, [], [0, None], [3], [-1], [1, 1]]
     schema = "candidate_id bigint, list_name string, features array<int>"
-    proposals = literal_table(spark, [(i, "a", features) for i, features in enumerate(lists)], schema)
-    candidates = Candidates.screen(proposals, 3)
+    proposals = [(i, "a", features) for i, features in enumerate(lists)]
+    candidates = Candidates.screen(literal_table(spark, proposals, schema), 3)
     assert candidates.sets == [(0, 1)]
     assert tuples(candidates.skipped, "candidate_id", "reason") == [
         (2, "no_features"),
@@ -115,10 +117,11 @@ def test_compatibility_is_not_transitive(spark):
 @pytest.mark.parametrize("witnesses", [3, 64])
 def test_neighborhoods_are_exact_however_points_pile_up(spark, witnesses):
     rng = random.Random(5)
-    # Two dense clouds about one radius apart, a grid of points exactly one radius apart, and outliers.
+    # Two dense clouds about a radius apart, a grid with steps of exactly a radius, and outliers.
     rows = [([rng.gauss(0, 0.02), rng.gauss(0, 0.02)], "a") for _ in range(150)]
     rows += [([rng.gauss(1.07, 0.02), rng.gauss(0.3, 0.02)], "b") for _ in range(150)]
-    rows += [([rng.randint(5, 14) * 1.0, rng.randint(0, 9) * 0.3], rng.choice("aaab")) for _ in range(50)]
+    grid = [[rng.randint(5, 14) * 1.0, rng.randint(0, 9) * 0.3] for _ in range(50)]
+    rows += [(point, rng.choice("aaab")) for point in grid]
     rows += [([1e300, 0.0], "a"), ([1.5e300, 0.0], "b"), ([-9.0, 0.0], "c"), ([-9.0, -0.0], "a")]
     rows += [([30.0, 30.0], "c")] * 100
     ignored = [([math.nan, 0.0], "b"), ([0.0, math.inf], "b"), ([0.0], "b"), ([0.0, 0.0], None)]

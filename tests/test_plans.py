@@ -58,8 +58,8 @@ def test_a_hot_key_is_joined_by_several_tasks(spark):
 
 @pytest.mark.usefixtures("fixed_partitions")
 def test_numbering_spans_partitions_and_restarts_in_each_group(spark):
-    rows = spark.range(1000).selectExpr("-id AS key", "if(id < 700, 'a', 'b') AS kind").repartition(5)
-    numbered = number_rows(rows, ["key"], "number", within="kind")
+    rows = spark.range(1000).selectExpr("-id AS key", "if(id < 700, 'a', 'b') AS kind")
+    numbered = number_rows(rows.repartition(5), ["key"], "number", within="kind")
     assert numbered.select(F.spark_partition_id()).distinct().count() > 2
     expected = [("a", i - 699, i) for i in range(700)] + [("b", i - 999, i) for i in range(300)]
     assert tuples(numbered, "kind", "key", "number") == expected

@@ -94,14 +94,15 @@ def test_a_file_without_a_sound_line_is_refused(spark, file, out):
 def test_a_rerun_replaces_the_reduced_file(spark, file, out, tmp_path):
     def reduced_text():
         folder = VersionedTable(spark, f"{out}/reduced").latest_folder()
-        return [row.line for row in read_lines(spark, f"{folder}/text").rows.sort("line_id").collect()]
+        return [line for _, line in tuples(read_lines(spark, f"{folder}/text").rows)]
 
     reduce_lines(read_lines(spark, file), FORMAT, Settings(), out, delimiter=";")
     assert reduced_text() == [line.replace(";3", "").replace(";4", "") for line in SOUND]
     (tmp_path / "other.txt").write_text("1;3;red;no\n1;4;red;yes\n")
     reduce_lines(read_lines(spark, f"{tmp_path}/other.txt"), FORMAT, Settings(), out)
     assert reduced_text() == ["3,no", "4,yes"]
-    assert tuples(latest(spark, f"{out}/reduced", "selection").where("selected"), "feature") == [(1,)]
+    saved = latest(spark, f"{out}/reduced", "selection")
+    assert tuples(saved.where("selected"), "feature") == [(1,)]
 
 
 def test_a_stopped_selection_resumes_without_redoing_work(spark, small_data, out, monkeypatch):
@@ -120,7 +121,8 @@ def test_a_stopped_selection_resumes_without_redoing_work(spark, small_data, out
     with pytest.raises(InterruptedError):
         run.run()
     assert run.run(stop_after=3) is None
-    assert run.run().votes == run.run().votes == select(spectra_table(spark, small_data), settings).votes
+    unbroken = select(spectra_table(spark, small_data), settings)
+    assert run.run().votes == run.run().votes == unbroken.votes
     assert searched == [[0, 1], [2, 3], [2], [3, 4]]
     assert RunReport(spark, out).read().count() == 1
     with pytest.raises(SettingsError, match="was started with"):

@@ -30,7 +30,9 @@ def test_the_whole_block_is_a_candidate_only_on_request(spark):
 def test_leading_subsets(spark, include_full, within_pct, rows):
     blocks = [tuple(range(9)), (0, 1, 2, 3, 4), (7, 8), (5,)]
     classes = decision_table(spark, rows).classes(blocks)
-    found = search.leading_subsets(classes, blocks, include_full=include_full, within_pct=within_pct)
+    found = search.leading_subsets(
+        classes, blocks, include_full=include_full, within_pct=within_pct
+    )
     expected = []
     for block_id, block in enumerate(blocks):
         scores = brute_force.scored_subsets(rows, block, include_full)
@@ -45,7 +47,9 @@ def test_reducts_per_group(spark, rows):
     table = decision_table(spark, rows)
     grouped = table.with_rows(table.rows.withColumn("plant", F.col("row_id") % 3))
     expected = [
-        (plant, subset) for plant in range(3) for subset in brute_force.reducts(rows[plant::3], range(6))
+        (plant, subset)
+        for plant in range(3)
+        for subset in brute_force.reducts(rows[plant::3], range(6))
     ]
     assert tuples(search.reducts_per_group(grouped, ["plant"]), "plant", "subset") == expected
 
@@ -62,7 +66,7 @@ def test_irreducible_reducts(spark, rows):
 @pytest.mark.parametrize("n_features", [1, 2, 5])
 def test_scoring_all_subsets(spark, n_features):
     rng = random.Random(n_features)
-    rows = [([rng.randrange(2 + f) for f in range(n_features)], rng.randrange(2)) for _ in range(20)]
+    rows = [([rng.randrange(2 + f) for f in range(n_features)], i % 2) for i in range(20)]
     scores = search.score_all_subsets(decision_table(spark, rows), include_full=True)
     expected = brute_force.scored_subsets(rows, range(n_features), include_full=True)
     assert dict(tuples(scores, "subset", "pos_count")) == expected

@@ -32,8 +32,9 @@ def test_more_iterations_only_remove_features(spark, small_data):
 
 def test_row_order_and_the_names_of_codes_do_not_matter(spark, small_data):
     rows = coded_pairs(small_data)
-    renamed = [([100 - 3 * code for code in features], -label) for features, label in reversed(rows)]
-    first, second = (select(decision_table(spark, r), Settings(n_blocks=4)) for r in (rows, renamed))
+    renamed = [([100 - 3 * code for code in codes], -label) for codes, label in reversed(rows)]
+    settings = Settings(n_blocks=4)
+    first, second = (select(decision_table(spark, pairs), settings) for pairs in (rows, renamed))
     assert first.votes == second.votes
 
 
@@ -80,4 +81,4 @@ def test_arguments_that_are_not_integers_take_their_defaults():
     assert settings_from_text("+16", "-3", "007") == Settings(16, -3, 7)
     assert settings_from_text("0", None, "") == Settings(1, 10, 10)
     assert settings_from_text(" 7", "2.5", "2147483648") == Settings(1, 10, 10)
-    assert settings_from_text("9" * 5000, "٣", "4\n") == Settings(1, 10, 10)
+    assert settings_from_text("9" * 5000, "\u0663", "4\n") == Settings(1, 10, 10)

@@ -61,7 +61,8 @@ def test_greedy_searches(spark, rows):
 
 @pytest.mark.parametrize("rows", [ONE_LABEL, ALL_IN_CONFLICT, PARITY + ONE_LABEL])
 def test_covering_stops_when_no_rule_covers_a_new_row(spark, rows):
-    assert rules.covering_rules(decision_table(spark, rows), 10) == brute_force.covering_rules(rows, 10)
+    chosen = rules.covering_rules(decision_table(spark, rows), 10)
+    assert chosen == brute_force.covering_rules(rows, 10)
 
 
 def test_greedy_forward_reduct(spark, data_dir):
@@ -88,7 +89,8 @@ def test_wide_table_reduct(spark, data_dir):
 
 
 def test_greedy_cut_selection(spark, data_dir):
-    rows = [(row, row["label"]) for row in read_rows(data_dir, "inspections") if row["label"] is not None]
+    inspections = read_rows(data_dir, "inspections")
+    rows = [(row, row["label"]) for row in inspections if row["label"] is not None]
     cuts = {
         (cut["reading"], cut["edge"])
         for cut in read_rows(data_dir, "cut_points")

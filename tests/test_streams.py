@@ -39,9 +39,10 @@ def crash_at_commit(monkeypatch, run, after_marker):
             touch(spark, path)
         raise InterruptedError("stopped by the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="by the test"):
+    with monkeypatch.context() as patch:
         patch.setattr(filesystem, "touch", crash)
-        run()
+        with pytest.raises(StreamingQueryException, match="by the test"):
+            run()
 
 
 @pytest.mark.parametrize(
@@ -55,7 +56,9 @@ def crash_at_commit(monkeypatch, run, after_marker):
         ("stream_select_features", "coded_rows"),
     ],
 )
-def test_crashes_neither_lose_nor_double_rows(spark, awkward_data, tmp_path, out, monkeypatch, name, table):
+def test_crashes_neither_lose_nor_double_rows(
+    spark, awkward_data, tmp_path, out, monkeypatch, name, table
+):
     inbox = Inbox(awkward_data, tmp_path / "inbox", table)
 
     def run():

@@ -36,7 +36,8 @@ def test_splitting(spark, line, separator, fields):
 
 def test_only_finite_decimals_are_numbers(spark):
     numbers = {"1": 1.0, " -2.5 ": -2.5, "+.5": 0.5, "5.": 5.0, "1E2": 100.0, "1e-999": 0.0}
-    others = ["", " ", "?", "NaN", "Infinity", "1e999", "1d", "0x10", "1 2", "--1", "e5", "\t1", "١"]
+    others = ["", " ", "?", "NaN", "Infinity", "1e999", "1d", "0x10"]
+    others += ["1_0", "1 2", "--1", "e5", "\t1", "\u0661"]
     lines = lines_of(spark, *(f"{text},a,yes" for text in [*numbers, *others]))
     parsed = parse_lines(lines, ",", Layout(1, 1)).sort("line_id").collect()
     assert [row.reals for row in parsed] == [[x] for x in numbers.values()] + [None] * len(others)
@@ -46,7 +47,8 @@ def test_only_finite_decimals_are_numbers(spark):
 def test_width_is_judged_before_numbers(spark):
     lines = lines_of(spark, "x,a", "1,a,", "1,a,yes,,", "1,a,b,yes", "")
     parsed = parse_lines(lines, ",", Layout(1, 1)).sort("line_id")
-    assert [row.status for row in parsed.collect()] == ["ragged", "ragged", "ok", "ragged", "ragged"]
+    statuses = [row.status for row in parsed.collect()]
+    assert statuses == ["ragged", "ragged", "ok", "ragged", "ragged"]
 
 
 def test_layout_follows_the_first_line(spark):
