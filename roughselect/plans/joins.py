@@ -16,6 +16,8 @@ BROADCAST_BYTES_SETTING = "spark.roughselect.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _BUCKETS_PER_PARTITION = 16
 _MAX_BUCKETS = 1 << 17
+# Salted slices land on tasks by hash, so they are cut well below a task's fair share.
+_BUCKETS_PER_SLICE = 4
 
 
 def lookup_join(
@@ -73,7 +75,7 @@ def _salts_of(keys: Sequence[str], salts: list[int]) -> Column:
 
 
 def _salts_per_bucket(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Over how many tasks each hash bucket of keys must spread to stay within a fair share.
+    """Over how many tasks each hash bucket of keys is spread, in proportion to its rows.
 
     Counting buckets instead of keys keeps the answer small however many keys there are. Only the
     lookup rows of crowded buckets are copied, and with many buckets per task those are few.
@@ -81,5 +83,5 @@ def _salts_per_bucket(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = min(partitions * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
     loads = dict(rows.groupBy(_bucket(keys, n_buckets)).count().collect())
-    fair_share = max(1, sum(loads.values()) / partitions)
-    return [math.ceil(loads.get(bucket, 1) / fair_share) for bucket in range(n_buckets)]
+    slice_size = max(1, _BUCKETS_PER_SLICE * sum(loads.values()) / n_buckets)
+    return [math.ceil(loads.get(bucket, 1) / slice_size) for bucket in range(n_buckets)]
