@@ -26,6 +26,7 @@ from roughselect.operators.bins import EqualWidthBins
 from roughselect.operators.blocks import DEFAULT_SEED, Block, cut_blocks, with_blocks
 from roughselect.operators.decision_table import DecisionTable
 from roughselect.operators.ensemble import intersect_selections
+from roughselect.operators.losses import feature_losses
 from roughselect.operators.records import labelled
 from roughselect.operators.selection import Settings, information_loss, iteration_selections, select
 from roughselect.plans.reuse import map_concurrently
@@ -127,15 +128,15 @@ def monthly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     month = F.trunc(F.col("measured_at").cast("date"), "month").alias("month_start")
     table = inspection_table(spark, data_dir, keep=[month]).where(F.col("month_start").isNotNull())
-    losses = measures.feature_losses(table.packed(), by=["month_start"])
-    place = F.rank().over(Window.partitionBy("month_start", "n_rows").orderBy(F.desc("loss")))
+    losses = feature_losses(table, by=["month_start"])
+    place = F.rank().over(Window.partitionBy("month_start").orderBy(F.desc("loss")))
     return losses.select("month_start", "feature", "n_rows", "loss", place.alias("place"))
 
 
 def core_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the coded features that no lossless selection can do without, and what each is worth."""
-    losses = measures.feature_losses(coded_table(spark, data_dir))
-    return losses.selectExpr("feature", "pos_count AS pos_without", "loss", "loss > 0 AS in_core")
+    losses = feature_losses(coded_table(spark, data_dir))
+    return losses.selectExpr("feature", "pos_without", "loss", "loss > 0 AS in_core")
 
 
 def feature_pair_synergy(spark: SparkSession, data_dir: str) -> DataFrame:

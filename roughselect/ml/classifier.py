@@ -22,8 +22,9 @@ _SMOOTHING = 0.01
 
 
 def naive_bayes(label_index: str) -> Pipeline:
-    """Predicts ``prediction`` from ``codes``; ``label_index`` holds labels numbered from 0."""
-    terms = "SELECT *, transform(codes, (code, i) -> xxhash64(i, code)) AS terms FROM __THIS__"
+    """Predicts ``prediction`` from the non-null ``codes``; ``label_index`` counts labels from 0."""
+    term = "if(code IS NULL, NULL, xxhash64(i, code))"
+    terms = f"SELECT *, array_compact(transform(codes, (code, i) -> {term})) AS terms FROM __THIS__"
     return Pipeline(
         stages=[
             SQLTransformer(statement=terms),

@@ -2,7 +2,7 @@
 
 Every fold fits its own encoding, selection and classifier. Within a fold the settings share what
 they can, which ``CrossValidator`` cannot: one fit serves all bucket counts, one search all
-iteration counts, and settings that select the same features share a classifier.
+iteration counts, and one classifier all selections.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roughselect.errors import InputError, SettingsError
-from roughselect.functions.arrays import take
 from roughselect.functions.feature_sets import FeatureSet
+from roughselect.functions.literals import constant
 from roughselect.ml.classifier import fit_classifier, naive_bayes
 from roughselect.ml.selector import RoughSetSelector
 from roughselect.operators.decision_table import DecisionTable
@@ -101,24 +101,36 @@ def evaluate_settings(
 def _score_fold(
     training: DecisionTable, held_out: DataFrame, grid: Sequence[Settings]
 ) -> dict[Settings, FoldScore]:
+    """Select and train on ``training``, and test all of ``grid`` in one pass over ``held_out``.
+
+    Naive Bayes learns each feature by itself, so hiding features from a model of all of them
+    stands in for training on the rest; only the smoothing differs slightly.
+    """
+    selections = _select_for_each(training, grid)
+    model = naive_bayes("label").fit(training.rows.withColumnRenamed("features", "codes"))
+    masks = [[feature in chosen for feature in training.all_features] for chosen in selections]
+    each_mask = F.posexplode(constant(masks, "array<array<boolean>>")).alias("position", "mask")
+    visible = F.zip_with("mask", "features", lambda shown, code: F.when(shown, code))
+    predictions = model.transform(held_out.select("*", each_mask).withColumn("codes", visible))
+    right = F.col("prediction") == F.col("label")
+    counts = predictions.groupBy("position").agg(F.count("*"), F.count_if(right))
+    return {
+        grid[position]: FoldScore(n_rows, n_correct, len(selections[position]))
+        for position, n_rows, n_correct in counts.collect()
+    }
+
+
+def _select_for_each(table: DecisionTable, grid: Sequence[Settings]) -> list[FeatureSet]:
+    """The selection under each of ``grid``. A long run also answers for all shorter ones."""
     selections: dict[Settings, FeatureSet] = {}
     for settings in sorted(grid, key=lambda settings: -settings.n_iterations):
         if settings not in selections:
-            plan = settings.plan(training.n_features)
-            steps = with_survivors(iteration_selections(training, plan, settings.include_full))
+            plan = settings.plan(table.n_features)
+            steps = with_survivors(iteration_selections(table, plan, settings.include_full))
             for step in steps.collect():
                 shorter_run = replace(settings, n_iterations=step.iteration + 1)
                 selections[shorter_run] = tuple(step.surviving)
-
-    def score(features: FeatureSet) -> FoldScore:
-        columns = take(F.col("features"), features).alias("codes"), "label"
-        model = naive_bayes("label").fit(training.rows.select(*columns))
-        predictions = model.transform(held_out.select(*columns))
-        counts = predictions.agg(F.count("*"), F.count_if(F.col("prediction") == F.col("label")))
-        return FoldScore(*counts.first(), len(features))
-
-    scores = {features: score(features) for features in {selections[settings] for settings in grid}}
-    return {settings: scores[selections[settings]] for settings in grid}
+    return [selections[settings] for settings in grid]
 
 
 def fit_model(records: DataFrame, settings: Settings) -> PipelineModel:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from roughselect.errors import InputError, SettingsError
 from roughselect.functions.feature_sets import FeatureSet
 from roughselect.functions.literals import constant
+from roughselect.plans.reuse import checkpoint
 
 _ALL_BITS = -1
 _WORD_BITS = 63
@@ -149,7 +150,7 @@ class DecisionTable:
             "*", *(f"features[_entries[{i}]] & _masks[{i}] AS key_{i}" for i in range(width))
         )
         entries = [list(layout) for layout in layouts]
-        return KeyedRows(rows.drop("features", "_entries", "_masks"), self.fields, entries, width)
+        return KeyedRows(rows.drop("_entries", "_masks"), self.fields, entries, width)
 
     def classes(self, sets: Sequence[FeatureSet], by: Sequence[str] = ()) -> KeyedRows:
         """The classes of each feature set, within each group of the columns ``by``."""
@@ -192,6 +193,10 @@ class KeyedRows:
     def with_rows(self, rows: DataFrame) -> KeyedRows:
         return replace(self, rows=rows)
 
+    def checkpointed(self) -> KeyedRows:
+        """Computed now, to be read several times."""
+        return self.with_rows(checkpoint(self.rows))
+
     def spread(self) -> KeyedRows:
         """Dealt out to all cores, ahead of a roll-up that multiplies a few bytes many times."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
@@ -217,21 +222,27 @@ class KeyedRows:
         """
         recipes: list[list[dict]] = [[] for _ in self.entries]
         for subset_id, (parent, subset) in enumerate(subsets):
-            layout = _masks_by_entry(self.fields, subset)
-            masks = [layout.get(entry, 0) for entry in self.entries[parent]]
-            recipes[parent].append({"_subset_id": subset_id, "_masks": _padded(masks, self.width)})
+            recipes[parent].append({"_subset_id": subset_id, "_masks": self.masks(parent, subset)})
         recipe_type = "array<array<struct<_subset_id:int,_masks:array<bigint>>>>"
-        narrowed = {code: F.expr(f"{code} & _masks[{i}]") for i, code in enumerate(self.codes)}
         rows = (
             self.rows.select("*", F.inline(constant(recipes, recipe_type)[F.col("set_id")]))
-            .withColumns({"set_id": F.col("_subset_id"), **narrowed})
+            .withColumns(dict(zip(self.key, [F.col("_subset_id"), *self.masked_codes("_masks")])))
             .drop("_subset_id", "_masks")
         )
         entries = [self.entries[parent] for parent, _ in subsets]
         return replace(self, rows=rows, entries=entries).merged(by)
 
+    def masks(self, set_id: int, subset: Iterable[int]) -> list[int]:
+        """For each key column of a feature set, the bits that belong to ``subset`` of it."""
+        layout = _masks_by_entry(self.fields, subset)
+        return _padded((layout.get(entry, 0) for entry in self.entries[set_id]), self.width)
+
+    def masked_codes(self, masks: str) -> list[Column]:
+        """The key columns narrowed to a subset, whose :meth:`masks` are in the column ``masks``."""
+        return [F.expr(f"{code} & {masks}[{i}]") for i, code in enumerate(self.codes)]
+
 
-def _masks_by_entry(fields: Sequence[Field], features: FeatureSet) -> dict[int, int]:
+def _masks_by_entry(fields: Sequence[Field], features: Iterable[int]) -> dict[int, int]:
     masks: dict[int, int] = {}
     for feature in features:
         entry, mask = fields[feature]

@@ -102,10 +102,10 @@ def _grow(
 
 
 def _uncertain_rows(table: DecisionTable, features: FeatureSet) -> DecisionTable:
-    keyed = table.with_rows(table.rows.withColumn("vector", F.col("features"))).keyed([features])
+    keyed = table.keyed([features])
     mixed = keyed.merged().rows.where(F.col("label").isNull()).select(*keyed.codes)
     rows = lookup_join(keyed.rows, mixed, keyed.codes, "left_semi")
-    return table.with_rows(checkpoint(rows.selectExpr("vector AS features", "label", "n_rows")))
+    return table.with_rows(checkpoint(rows.drop(*keyed.key)))
 
 
 def backward_elimination(table: DecisionTable) -> list[Trial]:

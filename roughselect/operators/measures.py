@@ -12,11 +12,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roughselect.functions.feature_sets import FeatureSet, feature_set, without
+from roughselect.functions.feature_sets import FeatureSet, feature_set
 from roughselect.functions.literals import constant
 from roughselect.operators.decision_table import DecisionTable, KeyedRows
 from roughselect.plans.joins import lookup_join
-from roughselect.plans.reuse import checkpoint
 
 PAIR_COUNT = "decimal(38,0)"
 
@@ -69,31 +68,12 @@ def with_complement(scores: DataFrame, table: DecisionTable) -> DataFrame:
 def score_extensions(table: DecisionTable, current: FeatureSet) -> DataFrame:
     """For each ``feature`` outside ``current``: the extended subset, its score and its ``gain``."""
     features = [feature for feature in table.all_features if feature not in current]
-    variants = {feature: feature_set([*current, feature]) for feature in features}
-    return _compare(table, current, variants).withColumnRenamed("difference", "gain")
-
-
-def feature_losses(table: DecisionTable, by: Sequence[str] = ()) -> DataFrame:
-    """For each ``feature``: the score of all the others, and the ``loss`` from dropping it."""
-    everything = table.all_features
-    variants = {feature: without(everything, feature) for feature in everything}
-    compared = _compare(table, everything, variants, by)
-    return compared.withColumn("loss", -F.col("difference")).drop("difference")
-
-
-def _compare(
-    table: DecisionTable,
-    baseline: FeatureSet,
-    variants: dict[int, FeatureSet],
-    by: Sequence[str] = (),
-) -> DataFrame:
-    scores = dependency(table, [baseline, *variants.values()], by)
-    # A window holds one score per feature. All of them have the group's n_rows.
-    group = Window.partitionBy(*by, "n_rows")
-    baseline_count = F.max(F.when(F.col("set_id") == 0, F.col("pos_count"))).over(group)
-    feature = constant([None, *variants], "array<int>")[F.col("set_id")]
-    difference = F.col("pos_count") - baseline_count
-    return scores.withColumns({"feature": feature, "difference": difference}).where("set_id > 0")
+    scores = dependency(table, [current, *(feature_set([*current, added]) for added in features)])
+    # The window holds one score per feature, all of which have the table's n_rows.
+    current_count = F.first("pos_count").over(Window.partitionBy("n_rows").orderBy("set_id"))
+    feature = constant([None, *features], "array<int>")[F.col("set_id")]
+    gain = F.col("pos_count") - current_count
+    return scores.withColumns({"feature": feature, "gain": gain}).where("set_id > 0")
 
 
 def approximation_quality(table: DecisionTable, sets: Sequence[FeatureSet]) -> DataFrame:
@@ -177,8 +157,7 @@ def cross_validate(
 
 def local_and_global_dependency(table: DecisionTable, features: FeatureSet, by: str) -> DataFrame:
     """For each group: its rows whose class has one label within it, and in the whole table."""
-    local = table.classes([features], by=[by])
-    local = local.with_rows(checkpoint(local.rows))
+    local = table.classes([features], by=[by]).checkpointed()
     certain = local.merged().rows.where(F.col("label").isNotNull())
     marks = certain.select(*local.key, F.lit(True).alias("certain_everywhere"))
     return (

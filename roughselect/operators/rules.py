@@ -36,8 +36,7 @@ def decision_rules(table: DecisionTable, features: FeatureSet) -> DataFrame:
     ``confidence`` is the rule's ``support`` as a share of its class, ``coverage`` of its label.
     """
     features = feature_set(features)
-    shares = table.plain().classes([features], by=["label"])
-    shares = shares.with_rows(checkpoint(shares.rows))
+    shares = table.plain().classes([features], by=["label"]).checkpointed()
     label_sizes = shares.rows.groupBy("label").agg(F.sum("n_rows").alias("label_size"))
     support = F.col("n_rows")
     return lookup_join(with_class_size(shares), label_sizes, ["label"]).select(
@@ -158,13 +157,12 @@ class RuleClassifier:
     @classmethod
     def fit(cls, table: DecisionTable, features: FeatureSet) -> RuleClassifier:
         """Learn one rule per class of ``features``. Refuses an empty table."""
-        shares = table.plain().classes([features], by=["label"])
-        counts = checkpoint(shares.rows)
-        label_sizes = counts.groupBy("label").agg(F.sum("n_rows").alias("n_rows"))
+        shares = table.plain().classes([features], by=["label"]).checkpointed()
+        label_sizes = shares.rows.groupBy("label").agg(F.sum("n_rows").alias("n_rows"))
         commonest = label_sizes.sort(F.desc("n_rows"), "label").first()
         if commonest is None:
             raise InputError("there are no training rows")
-        rules = counts.groupBy(*shares.codes).agg(
+        rules = shares.rows.groupBy(*shares.codes).agg(
             F.min_by("label", F.struct(-F.col("n_rows"), "label")).alias("predicted"),
             F.when(F.count("*") == 1, "certain").otherwise("majority").alias("basis"),
             F.max("n_rows").alias("support"),

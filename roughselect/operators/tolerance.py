@@ -25,8 +25,7 @@ def tolerant_dependency(table: DecisionTable, features: FeatureSet) -> DataFrame
     once from every pattern that occurs, the views are merged, and an equi-join does the rest.
     """
     check_budget(2 ** len(features))
-    shares = table.plain().classes([features], by=["label"])
-    shares = shares.with_rows(checkpoint(shares.rows))
+    shares = table.plain().classes([features], by=["label"]).checkpointed()
     codes = shares.codes
     known = sum((F.col(code) != MISSING).cast("int") * (1 << i) for i, code in enumerate(codes))
     classes = checkpoint(shares.merged().rows.withColumn("pattern", known))

@@ -12,6 +12,7 @@ from roughselect.functions.feature_sets import subsets_of
 from roughselect.functions.literals import literal_table
 from roughselect.operators import approximations, measures
 from roughselect.operators.candidates import Candidates
+from roughselect.operators.losses import feature_losses
 from roughselect.operators.neighborhoods import neighborhood_dependency
 from roughselect.operators.projections import project_features
 from roughselect.operators.tolerance import tolerant_dependency
@@ -73,6 +74,17 @@ def test_packing_is_exact_for_wide_tables_and_extreme_codes(spark):
     assert measures.pos_counts(decision_table(spark, rows), sets) == expected
 
 
+@pytest.mark.parametrize("spacing", [1, 300, 2**29], ids=["one_group", "several", "key_like"])
+@few_examples
+@given(rows=tables(n_features=4))
+def test_feature_losses(spark, spacing, rows):
+    rows = [([a, b * spacing, 5, c * spacing, d * spacing], label) for (a, b, c, d), label in rows]
+    full = brute_force.pos_count(rows, range(5))
+    scores = [brute_force.pos_count(rows, set(range(5)) - {feature}) for feature in range(5)]
+    expected = [(feature, len(rows), score, full - score) for feature, score in enumerate(scores)]
+    assert tuples(feature_losses(decision_table(spark, rows))) == expected
+
+
 def test_pair_counts_are_exact_beyond_64_bits(spark):
     many = 10**12 + 1
     rows = [([0], 0, many), ([0], 1, many), ([1], 1, many + 2)]
