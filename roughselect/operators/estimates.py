@@ -11,42 +11,56 @@ from pyspark.sql import functions as F
 
 from roughselect.errors import SettingsError
 from roughselect.functions.feature_sets import FeatureSet
+from roughselect.functions.literals import constant
 from roughselect.functions.numbers import finite_or_null
 from roughselect.operators.bins import Bins, feature_values
-from roughselect.operators.decision_table import DecisionTable, sole_label
+from roughselect.operators.decision_table import DecisionTable, KeyedRows, check_features
 from roughselect.operators.measures import rows_where
 from roughselect.plans.joins import lookup_join
+from roughselect.plans.reuse import checkpoint
 
 # 2^14 HyperLogLog registers have a standard error of about 0.8%.
 _SKETCH_BITS = 14
+_MERGE_FAN_IN = 512
 # Quantile sketches then misplace an edge by at most a thousandth of the values.
 _QUANTILE_ACCURACY = 1000
-_MAX_NOMINATIONS = 1_500_000
+_MAX_NOMINATIONS = 1_000_000
 
 
-def _distinct_estimate(*columns: str) -> Column:
-    """Aggregate: the distinct combinations of ``columns``, where the first is not null."""
-    hashed = F.when(F.col(columns[0]).isNotNull(), F.xxhash64(*columns))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
+def _sketch(rows: DataFrame, hashes: Sequence[Column]) -> DataFrame:
+    """For each ``position`` in ``hashes``: ``n_filled`` rows and an ``estimate`` of distinct ones.
+
+    The sketches are merged in two steps, so that no task has to read one from every other task.
+    """
+    summaries = [
+        F.struct(F.count(value).alias("n"), F.hll_sketch_agg(value, _SKETCH_BITS).alias("sketch"))
+        for value in hashes
+    ]
+    packed = F.array(*summaries).cast("array<struct<n:bigint,sketch:binary>>").alias("summaries")
+    partial = rows.groupBy(F.spark_partition_id() % _MERGE_FAN_IN).agg(packed)
+    return (
+        partial.select(F.posexplode("summaries").alias("position", "summary"))
+        .groupBy("position")
+        .agg(
+            F.sum("summary.n").alias("n_filled"),
+            F.hll_sketch_estimate(F.hll_union_agg("summary.sketch")).alias("estimate"),
+        )
+    )
 
 
 def class_counts(table: DecisionTable, sets: Sequence[FeatureSet]) -> DataFrame:
-    """``est_classes`` for each ``set_id``."""
-    keyed = table.keyed(sets)
-    return keyed.rows.groupBy("set_id").agg(_distinct_estimate(*keyed.codes).alias("est_classes"))
+    """``est_classes`` for the ``set_id`` of each of the non-empty ``sets``."""
+    check_features({feature for features in sets for feature in features}, table.n_features)
+    codes = [", ".join(f"features[{feature}]" for feature in features) for features in sets]
+    sketched = _sketch(table.plain().rows, [F.expr(f"xxhash64({listed})") for listed in codes])
+    return sketched.selectExpr("position AS set_id", "estimate AS est_classes")
 
 
 def domain_sizes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each of ``columns``: its exact ``n_filled`` rows and ``est_values`` distinct values."""
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n_filled"),
-            _distinct_estimate(name).alias("est_values"),
-        )
-        for name in columns
-    ]
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    hashes = [F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in columns]
+    name = constant(columns, "array<string>")[F.col("position")].alias("column_name")
+    return _sketch(rows, hashes).select(name, "n_filled", F.col("estimate").alias("est_values"))
 
 
 def quantile_bins(records: DataFrame, n_features: int, n_buckets: int) -> tuple[Bins, list[int]]:
@@ -69,32 +83,36 @@ def dependency(
     """``est_gamma`` for each ``set_id``, all within ``error`` except with probability ``risk``.
 
     Scoring a sample would flatter a set, since a class looks pure when its dissenters were not
-    drawn. Here the sample only nominates classes; the whole table then says which of them are
-    pure. That makes the estimate an unbiased share of independent draws, so Hoeffding's bound
-    fixes the sample size whatever the table's size and skew. ``row_id`` must be unique.
+    drawn. Here the sample only nominates classes, and the whole table is searched for dissenters.
+    That makes the estimate an unbiased share of independent draws, so Hoeffding's bound fixes the
+    sample size whatever the table's size and skew. ``row_id`` must be unique.
     """
     n_draws = math.ceil(math.log(2 * max(1, len(sets)) / risk) / (2 * error**2))
+    table = table.suited_to(sets)
     drawn = F.pmod(F.xxhash64(row_id), F.lit(max(1, table.rows.count()))) < n_draws
-    table = table.with_rows(table.rows.withColumn("drawn", drawn.cast("long")))
+    sample = table.with_rows(checkpoint(table.rows.where(drawn)))
     # Sets are taken a batch at a time, so that the nominated classes are few enough to broadcast.
     per_batch = max(1, _MAX_NOMINATIONS // n_draws)
-    batches = [
-        _certain_share(table, sets[first : first + per_batch], first)
-        for first in range(0, max(1, len(sets)), per_batch)
-    ]
+    batches = []
+    for first in range(0, max(1, len(sets)), per_batch):
+        shares = _certain_share(table, sample, sets[first : first + per_batch])
+        batches.append(shares.withColumn("set_id", F.col("set_id") + first))
     return reduce(DataFrame.union, batches)
 
 
-def _certain_share(table: DecisionTable, sets: Sequence[FeatureSet], first_id: int) -> DataFrame:
-    keyed = table.keyed(sets)
-    rows = keyed.rows.withColumns(
-        {"set_id": F.col("set_id") + first_id, "class_hash": F.xxhash64(*keyed.key)}
-    )
-    nominated = rows.where(F.col("drawn") == 1).select("class_hash").distinct()
-    classes = (
-        lookup_join(rows, nominated, ["class_hash"], "left_semi")
-        .groupBy("set_id", "class_hash")
-        .agg(sole_label().alias("label"), F.sum("drawn").alias("drawn"))
-    )
-    share = rows_where(F.col("label").isNotNull(), "drawn") / F.sum("drawn")
-    return classes.groupBy("set_id").agg(share.alias("est_gamma"))
+def _certain_share(
+    table: DecisionTable, sample: DecisionTable, sets: Sequence[FeatureSet]
+) -> DataFrame:
+    def hashed(keyed: KeyedRows) -> DataFrame:
+        return keyed.rows.withColumn("class_hash", F.xxhash64(*keyed.key))
+
+    drawn = checkpoint(hashed(sample.classes(sets)).withColumnRenamed("label", "drawn_label"))
+    looks_pure = F.col("drawn_label").isNotNull()
+    nominated = drawn.where(looks_pure).select("class_hash", "drawn_label")
+    dissents = F.col("label") != F.col("drawn_label")
+    rows = hashed(table.keyed(sets))
+    dissenters = lookup_join(rows, nominated, ["class_hash"], "left_semi", dissents)
+    refuted = dissenters.select("class_hash", F.lit(True).alias("refuted")).distinct()
+    share = rows_where(looks_pure & F.col("refuted").isNull()) / F.sum("n_rows")
+    verified = lookup_join(drawn, refuted, ["class_hash"], "left")
+    return verified.groupBy("set_id").agg(share.alias("est_gamma"))

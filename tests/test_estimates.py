@@ -68,7 +68,10 @@ def test_dependency_of_the_listed_candidates(spark, data_dir):
     assert tuples(jobs.approx_dependency(spark, data_dir)) == expected
 
 
-def test_one_stray_label_in_a_huge_class_is_not_missed(spark):
+@pytest.mark.parametrize("in_batches", [False, True])
+def test_one_stray_label_in_a_huge_class_is_not_missed(spark, monkeypatch, in_batches):
+    if in_batches:
+        monkeypatch.setattr(estimates, "_MAX_NOMINATIONS", 20_000)
     row_id = F.col("id")
     # Feature 0 has three huge classes, feature 1 classes of two rows and feature 2 of one.
     features = F.array(row_id % 3, row_id / 2, row_id).cast("array<int>")
