@@ -88,7 +88,7 @@ def tune_selection_settings(
     layout = text_format.layout_of(lines)
     grid = [Settings(*counts) for counts in product(block_counts, iteration_counts, bucket_counts)]
     with parsed_records(lines, text_format.separator, layout, folder) as records:
-        best, *others = evaluate_settings(records.drop("line_id"), layout, grid)
+        best, *others = evaluate_settings(records, layout, grid)
         model = fit_model(records, best.settings)
         with VersionedTable(spark, f"{folder}/model").commit() as saved:
             model.save(saved)

@@ -63,7 +63,7 @@ def split_roles(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     folder = output_folder(spark, output_dir, "split_roles")
     lines = find_lines(spark, data_dir, "mixed_lines")
     separator, layout = TEXT_FORMATS["mixed_lines"].separator, DECLARED_LAYOUTS["mixed_lines"]
-    with parsed_records(lines, separator, layout, folder) as records:
+    with parsed_records(lines, separator, layout, folder, keep=["line_id"]) as records:
         sound = publish(records, f"{folder}/records")
     rejected = VersionedTable(spark, f"{folder}/quarantine").latest()
     return sound.select("line_id", F.lit(OK).alias("status"), "reals", "cats", "label").unionByName(

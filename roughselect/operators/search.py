@@ -11,9 +11,7 @@ whole blocks; every subset is rolled up from those.
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Callable, Container, Iterable, Sequence
+from collections.abc import Callable, Container, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,18 +20,12 @@ from roughselect.errors import SettingsError
 from roughselect.functions.feature_sets import FeatureSet, feature_set, subsets_of
 from roughselect.functions.literals import constant, literal_table
 from roughselect.operators.decision_table import DecisionTable, KeyedRows
+from roughselect.operators.frontier import Frontier
 from roughselect.operators.measures import rows_where, score_classes, with_subsets
 from roughselect.plans.reuse import cached, checkpoint
 
 MAX_CANDIDATES = 1 << 22
 
-# The first pass scores a narrow block whole, and of any other only the widest candidates, which
-# usually settles it. Later passes are mostly fixed cost, so each takes as many levels of a block
-# as fit a growing allowance of subsets.
-_NARROW_BLOCK = 4
-_SECOND_ALLOWANCE = 64
-_ALLOWANCE_GROWTH = 4
-
 Candidate = tuple[int, FeatureSet]
 
 
@@ -46,7 +38,7 @@ def check_budget(n_candidates: int, limit: int = MAX_CANDIDATES) -> None:
     """Refuse a search that could have to score more than ``limit`` candidates."""
     if n_candidates > limit:
         raise SettingsError(
-            f"the search has about 2^{n_candidates.bit_length()} candidates, more than the "
+            f"the search has up to 2^{n_candidates.bit_length()} candidates, more than the "
             f"{limit:,} allowed; use more blocks, so that each has fewer features"
         )
 
@@ -92,7 +84,7 @@ def leading_subsets(
         return kept
 
     with cached(block_classes.rows):
-        _descend(blocks, include_full, keep_leaders)
+        _explore([Frontier(block, include_full, smallest_only) for block in blocks], keep_leaders)
 
     records = []
     for block_id, (block, found) in enumerate(zip(blocks, leaders)):
@@ -110,11 +102,22 @@ def leading_subsets(
     return literal_table(block_classes.rows.sparkSession, records, schema)
 
 
-def search_table(table: DecisionTable, **options) -> DataFrame:
+def search_table(
+    table: DecisionTable,
+    *,
+    include_full: bool = False,
+    within_pct: int = 100,
+    smallest_only: bool = False,
+) -> DataFrame:
     """:func:`leading_subsets` for one block of all features."""
-    everything = [table.all_features]
-    check_budget(count_candidates(table.n_features))
-    return leading_subsets(table.packed().classes(everything), everything, **options)
+    check_budget(count_candidates(table.n_features, include_full))
+    return leading_subsets(
+        table.packed().classes([table.all_features]),
+        [table.all_features],
+        include_full=include_full,
+        within_pct=within_pct,
+        smallest_only=smallest_only,
+    )
 
 
 def near_reducts(table: DecisionTable, targets_pct: Sequence[int]) -> DataFrame:
@@ -153,56 +156,32 @@ def reducts_per_group(table: DecisionTable, by: Sequence[str]) -> DataFrame:
         raise SettingsError("a search needs at least two features")
     everything = [table.all_features]
     classes = table.packed().classes(everything, by)
-    leaders: list[DataFrame] = []
+    leaders: DataFrame | None = None
 
     def keep_leaders(candidates: Sequence[Candidate]) -> set[Candidate]:
+        nonlocal leaders
         scores = _with_candidates(score_classes(classes.rolled_up(candidates, by), by), candidates)
-        if leaders:
-            scores = scores.unionByName(leaders.pop())
+        if leaders is not None:
+            scores = scores.unionByName(leaders)
         tied = F.col("pos_count") == F.max("pos_count").over(Window.partitionBy(*by))
-        leaders.append(checkpoint(scores.withColumn("_tied", tied).where("_tied").drop("_tied")))
-        return {(0, tuple(row.subset)) for row in leaders[0].select("subset").distinct().collect()}
+        leaders = checkpoint(scores.withColumn("_tied", tied).where("_tied").drop("_tied"))
+        return {(0, tuple(row.subset)) for row in leaders.select("subset").distinct().collect()}
 
     with cached(classes.rows):
-        _descend(everything, False, keep_leaders)
-    return reducts(leaders[0], by)
+        _explore([Frontier(table.all_features)], keep_leaders)
+    return reducts(leaders, by)
 
 
-def _descend(
-    blocks: Sequence[FeatureSet],
-    include_full: bool,
+def _explore(
+    frontiers: Sequence[Frontier],
     survivors_among: Callable[[Sequence[Candidate]], Container[Candidate]],
 ) -> None:
-    """Offer candidates, widest first, for as long as all wider ones around them survive."""
-    levels = {
-        block_id: subsets_of(block, [len(block) - (not include_full)])
-        for block_id, block in enumerate(blocks)
-        if count_candidates(len(block), include_full)
-    }
-    allowance = 0
-    while levels:
-        candidates: list[Candidate] = []
-        for block_id, level in levels.items():
-            block, offered = blocks[block_id], list(level)
-            room = math.inf if len(block) <= _NARROW_BLOCK else max(allowance, len(block) + 1)
-            while (lower := _enclosed(level, block)) and len(offered) + len(lower) <= room:
-                offered += lower
-                level = lower
-            levels[block_id] = level
-            candidates += [(block_id, subset) for subset in offered]
-
-        survivors = survivors_among(candidates)
-        for block_id, level in levels.items():
-            alive = [subset for subset in level if (block_id, subset) in survivors]
-            levels[block_id] = _enclosed(alive, blocks[block_id])
-        levels = {block_id: level for block_id, level in levels.items() if level}
-        allowance = allowance * _ALLOWANCE_GROWTH or _SECOND_ALLOWANCE
-
-
-def _enclosed(level: Iterable[FeatureSet], block: FeatureSet) -> list[FeatureSet]:
-    """The non-empty sets whose one-feature extensions within ``block`` all lie in ``level``."""
-    extensions = Counter(lower for wider in level for lower in subsets_of(wider, [len(wider) - 1]))
-    return [lower for lower, n in extensions.items() if lower and n == len(block) - len(lower)]
+    """Advance the frontiers of all blocks together, with one Spark job for each pass."""
+    while unfinished := [i for i, frontier in enumerate(frontiers) if not frontier.done]:
+        offers = {i: frontiers[i].offer() for i in unfinished}
+        survivors = survivors_among([(i, subset) for i in offers for subset in offers[i]])
+        for i, subsets in offers.items():
+            frontiers[i].learn({subset for subset in subsets if (i, subset) in survivors})
 
 
 def all_subset_classes(

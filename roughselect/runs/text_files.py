@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -30,15 +30,18 @@ from roughselect.sources.versions import VersionedTable, publish
 
 @contextmanager
 def parsed_records(
-    lines: Lines, separator: str, layout: Layout, output_dir: str, keep_text: bool = False
+    lines: Lines, separator: str, layout: Layout, output_dir: str, keep: Container[str] = ()
 ) -> Iterator[DataFrame]:
-    """The records of the sound lines, parsed once and cached; the others go to ``quarantine``."""
-    parsed = parse_lines(spread(lines.rows), separator, layout)
-    if not keep_text:
-        parsed = parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line")))
+    """The records of the sound lines, parsed once and cached; the others go to ``quarantine``.
+
+    The records have ``line_id`` and ``line`` only if ``keep`` names them.
+    """
+    unwanted = [column for column in lines.rows.columns if column not in keep]
+    if_rejected = {column: F.when(F.col("status") != OK, F.col(column)) for column in unwanted}
+    parsed = parse_lines(spread(lines.rows), separator, layout).withColumns(if_rejected)
     with cached(parsed):
         publish(rejected_lines(parsed), f"{output_dir}/quarantine")
-        yield sound_lines(parsed) if keep_text else sound_lines(parsed).drop("line")
+        yield sound_lines(parsed).drop(*unwanted)
 
 
 def _fit(records: DataFrame, layout: Layout, n_buckets: int) -> Encoding:
@@ -80,7 +83,7 @@ def reduce_lines(
     spark, separator = lines.rows.sparkSession, text_format.separator
     layout = text_format.layout_of(lines)
     settings.check(layout.n_features)
-    with parsed_records(lines, separator, layout, output_dir, keep_text=True) as records:
+    with parsed_records(lines, separator, layout, output_dir, keep=["line_id", "line"]) as records:
         selection = _select(records, layout, settings)
         kept = take(F.split("line", separator), [*selection.features, layout.n_features])
         reduced = records.select("line_id", F.array_join(kept, delimiter).alias("reduced"))
@@ -100,7 +103,7 @@ def store_decision_table(
     spark = lines.rows.sparkSession
     stored = VersionedTable(spark, f"{output_dir}/decision_table")
     layout = text_format.layout_of(lines)
-    with parsed_records(lines, text_format.separator, layout, output_dir) as records:
+    with parsed_records(lines, text_format.separator, layout, output_dir, ["line_id"]) as records:
         encoding = _fit(records, layout, n_buckets)
         rows = encoding.encode(number_rows(records, ["line_id"], "row_id"))
         with stored.commit() as folder:

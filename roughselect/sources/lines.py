@@ -53,7 +53,8 @@ class TextFiles(Lines):
     def _first(self) -> str | None:
         spark = self.rows.sparkSession
         for file in sorted(self.rows.inputFiles(), key=unquote):
-            first = TextFiles.read(spark, filesystem.exact_path(file)).rows.sort("line_id").first()
+            lines = TextFiles.read(spark, filesystem.exact_path(file)).rows
+            first = lines.where(F.col("line_id.offset") == 0).first()
             if first is not None:
                 return first.line
         return None
