@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roughselect.functions.literals import constant
+
 
 def take(values: Column, indices: Sequence[int]) -> Column:
     """The entries of an array at ``indices``, in that order; null where it is too short."""
-    if not indices:
-        return F.slice(values, 1, 0)
-    return F.array(*(F.get(values, index) for index in indices))
+
+    def pick(array: Column) -> Column:
+        return F.transform(constant(list(indices), "array<int>"), lambda index: F.get(array, index))
+
+    # Mentioned inside the lambda, ``values`` would be computed again for every index.
+    return F.transform(F.array(values), pick)[0]
+
+
+def zip_to_width(
+    values: str, models: Column, width: int, apply: Callable[[Column, Column], Column]
+) -> Column:
+    """``apply(value, model)`` for each of ``width`` models; absent values are passed as null."""
+    return F.slice(F.zip_with(F.coalesce(values, F.array()), models, apply), 1, width)
 
 
 def with_width(values: Column, width: int) -> Column:

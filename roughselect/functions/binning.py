@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roughselect.functions.arrays import zip_to_width
 from roughselect.functions.literals import constant
 from roughselect.functions.numbers import is_missing
 
@@ -69,7 +70,7 @@ def _each_value(
     def code(value: Column, model: Column) -> Column:
         return F.when(is_missing(value), MISSING).otherwise(count_below(value, model))
 
-    return F.slice(F.zip_with(F.coalesce(reals, F.array()), models, code), 1, n_features)
+    return zip_to_width(reals, models, n_features, code)
 
 
 def _bisect(value: Column, edge_at: Callable[[Column], Column], n_edges: int) -> Column:

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from roughselect.functions.arrays import zip_to_width
 from roughselect.functions.binning import MISSING
 from roughselect.functions.literals import constant, literal_table
 from roughselect.plans.joins import lookup_join
@@ -21,89 +23,136 @@ from roughselect.sources.versions import VersionedTable
 
 UNSEEN = -2
 
-# A dictionary within both limits is written into the plan as a map; others are joined.
+# A dictionary within both limits is written into the plan; others are joined.
 MAX_INLINE_VALUES = 256
 MAX_INLINE_BYTES = 256 * 1024
+# Up to this many lookups are spelled out as generated code; more share one lambda.
+MAX_UNROLLED_COLUMNS = 16
 
 _ENTRY_SCHEMA = "column_name string, value string, code bigint, n_rows bigint"
-
-
-def column_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row of ``column_name`` and ``value`` for each non-null cell of the text ``columns``."""
-    cells = rows.unpivot(list(keep), list(columns), "column_name", "value")
-    return cells.where(F.col("value").isNotNull())
+_INLINE_TYPE = "struct<known:array<string>,codes:array<bigint>>"
+
+
+def _distinct_values(
+    rows: DataFrame, texts: Column, names: Sequence[str], summary: Column
+) -> DataFrame:
+    """``column_name``, ``value`` and ``summary`` for the entries ``names`` of an array."""
+    cells = rows.select("*", F.posexplode(texts).alias("_position", "_value"))
+    name = constant(names, "array<string>")[F.col("_position")]
+    return (
+        cells.where(F.col("_value").isNotNull())
+        .groupBy("_position", "_value")
+        .agg(summary)
+        .withColumn("_position", name)
+        .withColumnsRenamed({"_position": "column_name", "_value": "value"})
+    )
 
 
 def category_domains(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct values of all ``columns`` with their ``n_rows``, from one scan."""
-    cells = column_values(rows, columns)
-    return cells.groupBy("column_name", "value").agg(F.count("*").alias("n_rows"))
+    """The distinct non-null values of the text ``columns`` with their ``n_rows``, from one scan."""
+    return _distinct_values(rows, F.array(*columns), columns, F.count("*").alias("n_rows"))
 
 
 @dataclass(frozen=True)
 class Dictionaries:
     """Rows of ``column_name``, ``value``, ``code`` and ``n_rows``, and how to apply them.
 
-    ``sizes`` has each column's number of values. ``inline`` has the small dictionaries, commonest
-    value first because Spark searches a map from its start.
+    ``sizes`` has each column's number of values, and ``inline`` the entries of the small ones.
+    Null is coded as -1, and a value that was never fitted as -2.
     """
 
     entries: DataFrame
     sizes: Mapping[str, int]
-    inline: Mapping[str, Mapping[str, int]]
+    inline: Mapping[str, Sequence[Row]]
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Dictionaries:
-        domains = checkpoint(category_domains(rows, columns))
+        """One dictionary for each of the text ``columns``."""
+        return cls.fit_array(rows, F.array(*columns), columns)
+
+    @classmethod
+    def fit_array(cls, rows: DataFrame, texts: Column, names: Sequence[str]) -> Dictionaries:
+        """One dictionary for each position of the array ``texts``, under the given ``names``."""
+        domains = checkpoint(_distinct_values(rows, texts, names, F.count("*").alias("n_rows")))
         sizes, small = _split_by_size(domains)
-        entries = [
-            Row(column_name=column, value=row.value, code=code, n_rows=row.n_rows)
-            for column, domain in small.items()
-            for code, row in enumerate(sorted(domain, key=lambda row: row.value))
-        ]
-        if len(small) == len(sizes):
-            table = literal_table(rows.sparkSession, entries, _ENTRY_SCHEMA)
+        inline = {
+            name: [
+                Row(column_name=name, value=row.value, code=code, n_rows=row.n_rows)
+                for code, row in enumerate(sorted(domain))
+            ]
+            for name, domain in small.items()
+        }
+        if len(inline) == len(sizes):
+            table = literal_table(rows.sparkSession, chain(*inline.values()), _ENTRY_SCHEMA)
         else:
             numbered = number_rows(domains, ["value"], "code", within="column_name")
             table = numbered.select("column_name", "value", "code", "n_rows")
-        return cls(table, sizes, _as_maps(entries))
+        return cls(table, sizes, inline)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Dictionaries:
         table = spark.read.schema(_ENTRY_SCHEMA).parquet(path)
-        sizes, small = _split_by_size(table)
-        return cls(table, sizes, _as_maps([row for rows in small.values() for row in rows]))
+        return cls(table, *_split_by_size(table))
 
     def save(self, path: str) -> None:
         self.entries.write.parquet(path)
 
-    def encode(self, rows: DataFrame, names: Sequence[str], prefix: str = "") -> DataFrame:
-        """Replace values by codes: -1 for null, -2 for a value that was never fitted.
-
-        The dictionary of each of ``names`` is applied to the column ``prefix + name``.
-        """
-        inline = {}
-        for name in names:
-            column = prefix + name
-            unknown = F.when(F.col(column).isNull(), MISSING).otherwise(UNSEEN)
-            if name in self.inline or name not in self.sizes:
-                codes = _map_literal(self.inline.get(name, {}))
-                inline[column] = F.coalesce(F.try_element_at(codes, F.col(column)), unknown)
+    def encode(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Replace each of ``columns`` by its codes."""
+        for column in columns:
+            if self._is_large(column):
+                rows = self._join(rows, column, column)
             else:
-                codes = self._of(name).select(F.col("value").alias(column), "_code")
-                rows = lookup_join(rows, codes, [column], "left")
-                rows = rows.withColumn(column, F.coalesce("_code", unknown)).drop("_code")
-        return rows.withColumns(inline)
+                dictionary = constant(self._inline(column), _INLINE_TYPE)
+                rows = rows.withColumn(column, _look_up(F.col(column), dictionary))
+        return rows
+
+    def encode_array(self, rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+        """Replace the array ``column`` by its codes, with a dictionary's name for each position."""
+        width = len(names)
+        dictionaries = constant([self._inline(name) for name in names], f"array<{_INLINE_TYPE}>")
+        if width <= MAX_UNROLLED_COLUMNS:
+            codes = F.array(*(_look_up(F.get(column, i), dictionaries[i]) for i in range(width)))
+        else:
+            codes = zip_to_width(column, dictionaries, width, _look_up)
+        rows = rows.withColumn("_codes", codes.cast("array<bigint>"))
+        for i, name in enumerate(names):
+            if self._is_large(name):
+                rows = self._join(rows.withColumn("_large", F.get(column, i)), "_large", name)
+                before, after = F.slice("_codes", 1, i), F.slice("_codes", i + 2, width)
+                rows = rows.withColumn("_codes", F.concat(before, F.array("_large"), after))
+        return rows.withColumn(column, F.col("_codes")).drop("_codes", "_large")
+
+    def decode(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace the codes in ``column`` by their values."""
+        values = self._of(column).select("code", "value").toDF(column, "_value")
+        decoded = lookup_join(rows, values, [column], "left")
+        return decoded.withColumn(column, F.col("_value")).drop("_value")
+
+    def _is_large(self, name: str) -> bool:
+        return name in self.sizes and name not in self.inline
+
+    def _inline(self, name: str) -> dict[str, list]:
+        """A small dictionary, commonest value first because it is searched from the start."""
+        entries = sorted(self.inline.get(name, ()), key=lambda row: -row.n_rows)
+        return {"known": [row.value for row in entries], "codes": [row.code for row in entries]}
 
-    def decode(self, rows: DataFrame, column: str, dictionary: str) -> DataFrame:
-        """Replace the codes in ``column`` by their values in the column ``dictionary``."""
-        values = self._of(dictionary).select(F.col("value").alias("_value"), "_code")
-        coded = rows.withColumn("_code", F.col(column).cast("long"))
-        decoded = lookup_join(coded, values, ["_code"], "left")
-        return decoded.withColumn(column, F.col("_value")).drop("_code", "_value")
+    def _join(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        codes = self._of(name).select("value", "code").toDF(column, "_code")
+        code = F.coalesce("_code", _unknown(F.col(column)))
+        return lookup_join(rows, codes, [column], "left").withColumn(column, code).drop("_code")
 
-    def _of(self, column: str) -> DataFrame:
-        return self.entries.where(F.col("column_name") == column).withColumnRenamed("code", "_code")
+    def _of(self, name: str) -> DataFrame:
+        return self.entries.where(F.col("column_name") == name)
+
+
+def _unknown(value: Column) -> Column:
+    return F.when(value.isNull(), MISSING).otherwise(UNSEEN)
+
+
+def _look_up(value: Column, dictionary: Column) -> Column:
+    position = F.array_position(dictionary["known"], value).cast("int") - 1
+    return F.coalesce(F.get(dictionary["codes"], position), _unknown(value))
 
 
 def _split_by_size(entries: DataFrame) -> tuple[dict[str, int], dict[str, list[Row]]]:
@@ -122,18 +171,6 @@ def _split_by_size(entries: DataFrame) -> tuple[dict[str, int], dict[str, list[R
     return {column: size for column, size, _ in measured}, small
 
 
-def _map_literal(codes: Mapping[str, int]) -> Column:
-    values = constant(list(codes), "array<string>")
-    return F.map_from_arrays(values, constant(list(codes.values()), "array<bigint>"))
-
-
-def _as_maps(entries: Sequence[Row]) -> dict[str, dict[str, int]]:
-    maps: dict[str, dict[str, int]] = {}
-    for row in sorted(entries, key=lambda row: -row.n_rows):
-        maps.setdefault(row.column_name, {})[row.value] = row.code
-    return maps
-
-
 def extend_dictionaries(
     stored: VersionedTable, batch: DataFrame, columns: Sequence[str], month: str
 ) -> None:
@@ -143,11 +180,8 @@ def extend_dictionaries(
     batch of several months gives the same codes as those months one by one. Stored entries are
     never rewritten, and a batch without new values writes nothing.
     """
-    arrivals = (
-        column_values(batch, columns, keep=[month])
-        .groupBy("column_name", "value")
-        .agg(F.min(month).alias("first_month"))
-    )
+    first_month = F.min(month).alias("first_month")
+    arrivals = _distinct_values(batch, F.array(*columns), columns, first_month)
     started = bool(stored.versions())
     taken = {}
     if started:

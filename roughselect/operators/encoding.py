@@ -37,11 +37,14 @@ class Encoding:
     @classmethod
     def fit(cls, records: DataFrame, layout: Layout, n_buckets: int = DEFAULT_BUCKETS) -> Encoding:
         """Fit on all ``records``: one aggregation over the numbers and one over the text."""
-        categories = [F.get("cats", position) for position in range(layout.n_categorical)]
-        texts = records.select(*categories, "label").toDF(*_category_names(layout), "label")
+        # The label goes first, so that its position does not depend on the length of ``cats``.
+        texts = F.array("label")
+        if layout.n_categorical:
+            categories = F.slice(F.coalesce("cats", F.array()), 1, layout.n_categorical)
+            texts = F.concat(texts, categories)
         fits = (
             partial(EqualWidthBins.fit, records, layout.n_numeric, n_buckets),
-            partial(Dictionaries.fit, texts, texts.columns),
+            partial(Dictionaries.fit_array, records, texts, ["label", *_category_names(layout)]),
         )
         return cls(layout, *map_concurrently(records.sparkSession, operator.call, fits))
 
@@ -73,13 +76,17 @@ class Encoding:
         """Add ``output``, the codes of the ascending ``features``. No other feature is coded."""
         n_numeric = self.layout.n_numeric
         numeric = [feature for feature in features if feature < n_numeric]
-        texts = {_name(f): F.get(cats, f - n_numeric) for f in features if f >= n_numeric}
-        columns = {f"_{name}": text for name, text in texts.items()}
-        coded = self.dictionaries.encode(rows.withColumns(columns), list(texts), prefix="_")
-        values = reals if len(numeric) == n_numeric else take(reals, numeric)
-        category_codes = F.array(*columns).cast("array<int>")
-        codes = F.concat(self.bins.only(numeric).codes("_reals"), category_codes)
-        return coded.withColumn("_reals", values).withColumn(output, codes).drop("_reals", *columns)
+        categorical = features[len(numeric) :]
+        if len(features) < self.layout.n_features:
+            reals = take(reals, numeric)
+            cats = take(cats, [feature - n_numeric for feature in categorical])
+        rows = rows.withColumn("_reals", reals)
+        codes = self.bins.only(numeric).codes("_reals")
+        if categorical:
+            names = [_name(feature) for feature in categorical]
+            rows = self.dictionaries.encode_array(rows.withColumn("_cats", cats), "_cats", names)
+            codes = F.concat(codes, F.col("_cats").cast("array<int>"))
+        return rows.withColumn(output, codes).drop("_reals", "_cats")
 
     def encode_features(self, records: DataFrame) -> DataFrame:
         """Replace ``reals`` and ``cats`` by ``features``, their codes. Other columns stay."""

@@ -58,7 +58,7 @@ def neighborhood_dependency(
 
     n_certain = certain.groupBy("label").agg(F.sum("n_rows").alias("n_certain"))
     tallies = shares.selectExpr("label", "n_rows", "0 AS n_certain").union(
-        labels.decode(n_certain, "label", "label").selectExpr("label", "0", "n_certain")
+        labels.decode(n_certain, "label").selectExpr("label", "0", "n_certain")
     )
     return tallies.groupBy("label").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
 

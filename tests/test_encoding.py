@@ -116,6 +116,20 @@ def test_codes_follow_byte_order_whether_inline_or_joined(spark, n_extra):
     assert found == expected | {"null": -1, "new": -2}
 
 
+@pytest.mark.parametrize("width", [3, 40])
+def test_key_like_categories_among_few_or_many_others(spark, width):
+    def cats(i):
+        return [f"{i:04}", *(f"{i % (2 + column):02}" for column in range(width - 2)), f"{999 - i}"]
+
+    n_rows = MAX_INLINE_VALUES + 1
+    records = literal_table(spark, [(i, [], cats(i), "x") for i in range(n_rows)], RECORDS)
+    short = literal_table(spark, [(-1, None, None, "x"), (-2, [], ["new"], "x")], RECORDS)
+    coded = Encoding.fit(records, Layout(0, width)).encode(records.union(short))
+    expected = [(-2, (-2, *[-1] * (width - 1))), (-1, (-1,) * width)]
+    expected += [(i, (*map(int, cats(i)[:-1]), n_rows - 1 - i)) for i in range(n_rows)]
+    assert tuples(coded, "id", "features") == expected
+
+
 def test_text_in_another_encoding_stays_distinct(spark):
     latin1 = F.unhex(F.concat(F.lit("E"), F.col("id").cast("string"))).cast("string")
     rows = spark.range(3).withColumn("column", latin1)
