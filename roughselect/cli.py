@@ -45,6 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one selection, print its features and return the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("roughselect").setLevel(logging.INFO)
     settings = replace(
         settings_from_text(args.blocks, args.iterations, args.buckets),
         seed=args.seed,

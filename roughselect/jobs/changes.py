@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from roughselect.functions.literals import literal_table
 from roughselect.jobs.datasets import N_CODED_FEATURES, listed_candidates
 from roughselect.operators.changes import IncrementalScores, merge_changes, screen_changes
+from roughselect.plans.parallelism import spread
 from roughselect.sources.filesystem import output_folder
-from roughselect.sources.tables import read_table, spread
+from roughselect.sources.tables import read_table
 from roughselect.sources.versions import VersionedTable
 
 

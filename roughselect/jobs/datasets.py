@@ -13,7 +13,8 @@ from roughselect.operators.candidates import Candidates
 from roughselect.operators.decision_table import DecisionTable
 from roughselect.operators.encoding import Encoding
 from roughselect.operators.records import Layout, NamedColumns, TextFormat, labelled
-from roughselect.sources.tables import read_table, spread
+from roughselect.plans.parallelism import spread
+from roughselect.sources.tables import read_table
 
 TEXT_FORMATS = {
     "mixed_lines": TextFormat(",", n_numeric=8),

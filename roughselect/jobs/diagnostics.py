@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roughselect.functions.binning import MISSING
 from roughselect.functions.feature_sets import as_text, comma_joined
 from roughselect.functions.literals import literal_table
 from roughselect.jobs.datasets import (
     N_BANDS,
     N_CODED_FEATURES,
-    READINGS,
+    READING_COLUMNS,
     block_plan,
     coded_table,
     inspection_table,
@@ -22,17 +20,16 @@ from roughselect.jobs.datasets import (
     spectra_table,
 )
 from roughselect.operators import measures, pairs, search
-from roughselect.operators.bins import EqualWidthBins
 from roughselect.operators.blocks import DEFAULT_SEED, Block, cut_blocks, with_blocks
-from roughselect.operators.decision_table import DecisionTable
+from roughselect.operators.encoding import Encoding
 from roughselect.operators.ensemble import intersect_selections
 from roughselect.operators.losses import feature_losses
 from roughselect.operators.records import labelled
 from roughselect.operators.selection import Settings, information_loss, iteration_selections, select
+from roughselect.plans.parallelism import spread
 from roughselect.plans.reuse import map_concurrently
 from roughselect.runs.report import RunReport
 from roughselect.sources.filesystem import output_folder
-from roughselect.sources.tables import spread
 
 
 def feature_blocks(
@@ -66,20 +63,8 @@ def bucket_count_sweep(
 ) -> DataFrame:
     """Score every set of readings under each bucket count, all from one fit and one scan."""
     records = labelled(reading_records(spark, data_dir))
-    finest = EqualWidthBins.fit(records, len(READINGS), max(bucket_counts))
-    variants = [
-        F.struct(
-            F.lit(count).alias("n_buckets"),
-            replace(finest, n_buckets=count).codes().alias("features"),
-        )
-        for count in bucket_counts
-    ]
-    rows = spread(records).select(F.array(*variants).alias("variants"), "label")
-    table = DecisionTable.of(
-        rows.select(F.inline("variants"), "label"),
-        len(READINGS),
-        [(MISSING, top) for top in finest.top_codes],
-    )
+    encoding = Encoding.fit(records, READING_COLUMNS.layout)
+    table = encoding.bucket_variants(spread(records), bucket_counts)
     scores = search.score_all_subsets(table, by=["n_buckets"], include_full=True)
     subset = comma_joined("subset").alias("subset")
     return scores.select("n_buckets", subset, "n_classes", "pos_count")

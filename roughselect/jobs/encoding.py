@@ -21,6 +21,7 @@ from roughselect.operators.bins import EqualWidthBins
 from roughselect.operators.dictionaries import Dictionaries
 from roughselect.operators.encoding import DEFAULT_BUCKETS, Encoding
 from roughselect.operators.records import labelled, unlabelled
+from roughselect.runs.quarantine import quarantine
 from roughselect.sources.filesystem import output_folder
 from roughselect.sources.tables import read_table
 from roughselect.sources.versions import VersionedTable, publish
@@ -49,7 +50,7 @@ def encode_label(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Code each spectrum's label and save the dictionary; unlabelled ones go to ``quarantine``."""
     folder = output_folder(spark, output_dir, "encode_label")
     spectra = read_table(spark, data_dir, "spectra")
-    publish(unlabelled(spectra), f"{folder}/quarantine")
+    quarantine(unlabelled(spectra), folder)
     fitted = Dictionaries.fit(spectra, ["label"])
     publish(fitted.entries, f"{folder}/dictionaries")
     coded = fitted.encode(labelled(spectra).withColumn("text", F.col("label")), ["label"])

@@ -19,8 +19,9 @@ from roughselect.operators import ensemble, estimates, measures
 from roughselect.operators.blocks import with_blocks
 from roughselect.operators.encoding import DEFAULT_BUCKETS
 from roughselect.operators.search import count_candidates
+from roughselect.plans.parallelism import spread
 from roughselect.sources.filesystem import output_folder
-from roughselect.sources.tables import read_table, spread
+from roughselect.sources.tables import read_table
 from roughselect.sources.versions import publish
 
 

@@ -16,7 +16,7 @@ from roughselect.jobs.datasets import (
     reading_records,
 )
 from roughselect.operators import approximations, measures, neighborhoods, tolerance
-from roughselect.sources.tables import spread
+from roughselect.plans.parallelism import spread
 
 # The inspection features in production use: temperature, vibration, clearance and alarm.
 DEPLOYED_FEATURES = (0, 1, 3, 4)

@@ -19,11 +19,12 @@ from roughselect.operators import projections
 from roughselect.operators.blocks import with_blocks
 from roughselect.operators.records import OK, profile_fields, split_lines
 from roughselect.plans.numbering import number_rows
+from roughselect.plans.parallelism import spread
 from roughselect.plans.reuse import map_concurrently
 from roughselect.runs.text_files import parsed_records, store_decision_table
 from roughselect.sources.filesystem import output_folder
 from roughselect.sources.lines import TextFiles, find_lines
-from roughselect.sources.tables import read_table, spread
+from roughselect.sources.tables import read_table
 from roughselect.sources.versions import VersionedTable, publish
 
 

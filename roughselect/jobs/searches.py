@@ -23,11 +23,11 @@ from roughselect.operators import ensemble, measures, search
 from roughselect.operators.blocks import Block, with_blocks
 from roughselect.operators.candidates import Candidates
 from roughselect.operators.selection import Settings, iteration_selections
+from roughselect.runs.quarantine import quarantine
 from roughselect.runs.text_files import parsed_records
 from roughselect.sources.filesystem import output_folder
 from roughselect.sources.lines import find_lines
 from roughselect.sources.tables import read_table
-from roughselect.sources.versions import publish
 
 
 def _subset() -> Column:
@@ -36,7 +36,7 @@ def _subset() -> Column:
 
 def _screened_candidates(spark: SparkSession, data_dir: str, folder: str) -> Candidates:
     candidates = listed_candidates(spark, data_dir)
-    publish(candidates.skipped, f"{folder}/skipped")
+    quarantine(candidates.skipped, folder, "skipped")
     return candidates
 
 
@@ -163,7 +163,7 @@ def pick_reducts(
 
 def _screened_plan(spark: SparkSession, data_dir: str, folder: str) -> list[Block]:
     plan = block_plan(spark, data_dir)
-    publish(ensemble.narrow_blocks(spark, plan), f"{folder}/skipped")
+    quarantine(ensemble.narrow_blocks(spark, plan), folder, "skipped")
     return plan
 
 

@@ -23,8 +23,9 @@ from roughselect.jobs.datasets import (
 from roughselect.operators.decision_table import DecisionTable
 from roughselect.operators.records import labelled, sound_lines
 from roughselect.operators.selection import Settings
+from roughselect.plans.parallelism import leaves_cores_idle, n_cores
 from roughselect.sources.filesystem import output_folder
-from roughselect.sources.tables import leaves_cores_idle, read_table, stream_table
+from roughselect.sources.tables import read_table, stream_table
 from roughselect.sources.versions import VersionedTable
 from roughselect.streaming import ingest, monitors, scoring
 from roughselect.streaming.running import drain
@@ -33,7 +34,7 @@ from roughselect.streaming.running import drain
 def _coded_stream(spark: SparkSession, data_dir: str) -> DecisionTable:
     stream = stream_table(spark, data_dir, "coded_rows")
     if leaves_cores_idle(read_table(spark, data_dir, "coded_rows")):
-        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+        stream = stream.repartition(n_cores(stream))
     return DecisionTable.of(stream, N_CODED_FEATURES)
 
 

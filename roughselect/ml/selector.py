@@ -21,7 +21,7 @@ from roughselect.functions.feature_sets import FeatureSet, feature_set
 from roughselect.operators.encoding import Encoding
 from roughselect.operators.records import Layout, labelled
 from roughselect.operators.selection import Settings, select
-from roughselect.sources.tables import spread
+from roughselect.plans.parallelism import spread
 
 
 def _param(name: str, doc: str, converter) -> Param:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from roughselect.errors import InputError, SettingsError
 from roughselect.functions.feature_sets import FeatureSet
 from roughselect.functions.literals import constant
+from roughselect.plans.parallelism import spread_summary
 from roughselect.plans.reuse import checkpoint
 
 _ALL_BITS = -1
@@ -124,10 +125,10 @@ class DecisionTable:
         """The table, packed if some of ``sets`` are wide enough for that to pay."""
         return self.packed() if any(len(features) > _MAX_PLAIN_KEY for features in sets) else self
 
-    def compacted(self, by: Sequence[str] = ()) -> DecisionTable:
-        """One weighted row for each distinct feature vector, label and group of ``by``."""
-        merged = self.rows.groupBy(*by, "features", "label").agg(F.sum("n_rows").alias("n_rows"))
-        return self.with_rows(merged)
+    def compacted(self) -> DecisionTable:
+        """One weighted row for each distinct pair of feature vector and label."""
+        merged = self.rows.groupBy("features", "label").agg(F.sum("n_rows").alias("n_rows"))
+        return self.with_rows(spread_summary(merged))
 
     def keyed(self, sets: Sequence[FeatureSet]) -> KeyedRows:
         """Every row once for each feature set, with the key of its class under that set.
@@ -199,8 +200,7 @@ class KeyedRows:
 
     def spread(self) -> KeyedRows:
         """Dealt out to all cores, ahead of a roll-up that multiplies a few bytes many times."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return self.with_rows(self.rows.repartition(cores))
+        return self.with_rows(spread_summary(self.rows))
 
     def merged(self, by: Sequence[str] = ()) -> KeyedRows:
         """One row for each class and group of ``by``; ``label`` is null if its labels differ.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import partial
 
@@ -13,6 +14,7 @@ from roughselect.functions.arrays import take
 from roughselect.functions.binning import MISSING
 from roughselect.functions.feature_sets import FeatureSet
 from roughselect.functions.literals import literal_table
+from roughselect.functions.literals import constant
 from roughselect.operators.bins import Bins, EqualWidthBins
 from roughselect.operators.decision_table import DecisionTable
 from roughselect.operators.dictionaries import UNSEEN, Dictionaries
@@ -105,10 +107,25 @@ class Encoding:
         Coded labels aggregate faster; ``text_labels`` is for results that show the label.
         """
         rows = self.encode_features(records) if text_labels else self.encode(records)
+        return DecisionTable.of(rows, self.layout.n_features, self._code_ranges())
+
+    def bucket_variants(self, records: DataFrame, bucket_counts: Sequence[int]) -> DecisionTable:
+        """The numeric features of the labelled records, once for each value of ``n_buckets``."""
+        variants = F.map_from_arrays(
+            constant(list(bucket_counts), "array<int>"),
+            F.array(*(self.with_buckets(count).bins.codes() for count in bucket_counts)),
+        )
+        rows = (
+            self.dictionaries.encode(labelled(records), ["label"])
+            .withColumn("variants", variants)
+            .select(F.explode("variants").alias("n_buckets", "features"), "label")
+        )
+        code_ranges = self.with_buckets(max(bucket_counts))._code_ranges()
+        return DecisionTable.of(rows, self.layout.n_numeric, code_ranges[: self.layout.n_numeric])
+
+    def _code_ranges(self) -> list[tuple[int, int]]:
         sizes = [self.dictionaries.sizes.get(name, 0) for name in _category_names(self.layout)]
-        code_ranges = [(MISSING, top) for top in self.bins.top_codes]
-        code_ranges += [(UNSEEN, size - 1) for size in sizes]
-        return DecisionTable.of(rows, self.layout.n_features, code_ranges)
+        return [(MISSING, top) for top in self.bins.top_codes] + [(UNSEEN, n - 1) for n in sizes]
 
 
 def _name(feature: int) -> str:

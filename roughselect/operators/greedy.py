@@ -20,6 +20,7 @@ from roughselect.operators.bins import Bins
 from roughselect.operators.decision_table import DecisionTable, sole_label
 from roughselect.operators.measures import confused_pairs, pos_counts, score_classes
 from roughselect.plans.joins import lookup_join
+from roughselect.plans.parallelism import n_cores, spread_summary
 from roughselect.plans.reuse import cached, checkpoint
 
 # Up to about this many class keys per core, a job's time is mostly its fixed cost.
@@ -61,7 +62,7 @@ def _working_copy(table: DecisionTable) -> Iterator[DecisionTable]:
 
 
 def _cheap_keys(table: DecisionTable) -> int:
-    return _CHEAP_KEYS_PER_CORE * table.spark.sparkContext.defaultParallelism
+    return _CHEAP_KEYS_PER_CORE * n_cores(table.rows)
 
 
 def forward_selection(table: DecisionTable) -> list[Addition]:
@@ -139,7 +140,7 @@ def small_reduct(table: DecisionTable) -> FeatureSet:
     """
     table = table.packed()
     verdict = F.coalesce(sole_label().cast("long"), F.lit(_CONFLICT))
-    distinct = table.rows.groupBy("features").agg(verdict.alias("label"))
+    distinct = spread_summary(table.rows.groupBy("features").agg(verdict.alias("label")))
     with cached(distinct.withColumn("n_rows", F.lit(1).cast("long"))) as rows:
         work = table.with_rows(rows)
         grown = _grow(work, _FewestConfusedPairs(table.all_features).choose)

@@ -12,9 +12,9 @@ from roughselect.errors import SettingsError
 from roughselect.operators.encoding import Encoding
 from roughselect.operators.records import Layout, labelled
 from roughselect.operators.selection import Selection, Settings, select
+from roughselect.plans.parallelism import spread
 from roughselect.plans.reuse import map_concurrently
 from roughselect.runs.report import Refusal
-from roughselect.sources.tables import spread
 
 log = logging.getLogger(__name__)
 

@@ -16,8 +16,8 @@ from roughselect.operators.encoding import Encoding
 from roughselect.operators.ensemble import with_survivors
 from roughselect.operators.records import Layout, labelled
 from roughselect.operators.selection import Selection, Settings, count_votes, iteration_selections
+from roughselect.plans.parallelism import spread
 from roughselect.runs.report import RunReport
-from roughselect.sources.tables import spread
 from roughselect.sources.versions import VersionedTable
 
 _RUN_NAME = "resumable"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Container, Iterator
 from contextlib import contextmanager
 
@@ -21,11 +22,14 @@ from roughselect.operators.records import (
 )
 from roughselect.operators.selection import Selection, Settings, select
 from roughselect.plans.numbering import number_rows
+from roughselect.plans.parallelism import spread
 from roughselect.plans.reuse import cached
+from roughselect.runs.quarantine import quarantine
 from roughselect.runs.report import RunReport
 from roughselect.sources.lines import Lines, write_lines
-from roughselect.sources.tables import spread
-from roughselect.sources.versions import VersionedTable, publish
+from roughselect.sources.versions import VersionedTable
+
+log = logging.getLogger(__name__)
 
 
 @contextmanager
@@ -40,7 +44,7 @@ def parsed_records(
     if_rejected = {column: F.when(F.col("status") != OK, F.col(column)) for column in unwanted}
     parsed = parse_lines(spread(lines.rows), separator, layout).withColumns(if_rejected)
     with cached(parsed):
-        publish(rejected_lines(parsed), f"{output_dir}/quarantine")
+        quarantine(rejected_lines(parsed), output_dir)
         yield sound_lines(parsed).drop(*unwanted)
 
 
@@ -92,6 +96,7 @@ def reduce_lines(
             written = spark.read.schema(reduced.schema).parquet(f"{folder}/lines")
             write_lines(written, f"{folder}/text", "reduced")
             selection.table(spark).write.parquet(f"{folder}/selection")
+    log.info("the reduced file is in %s/text", folder)
     RunReport(spark, output_dir).append(run, selection)
     return selection
 

@@ -8,9 +8,9 @@ from roughselect.errors import InputError
 from roughselect.operators.encoding import Encoding
 from roughselect.operators.records import NamedColumns, labelled, unlabelled
 from roughselect.operators.selection import Selection, Settings, select
+from roughselect.plans.parallelism import spread
+from roughselect.runs.quarantine import quarantine
 from roughselect.runs.report import RunReport
-from roughselect.sources.tables import spread
-from roughselect.sources.versions import publish
 
 
 def select_from_columns(
@@ -19,7 +19,7 @@ def select_from_columns(
     """Select among ``columns`` and report the run. Rows without a label go to ``quarantine``."""
     records = labelled(columns.records(table))
     settings.check(columns.layout.n_features)
-    publish(unlabelled(table, columns.label), f"{output_dir}/quarantine")
+    quarantine(unlabelled(table, columns.label), output_dir)
     encoding = Encoding.fit(records, columns.layout, settings.n_buckets)
     if not encoding.n_labels:
         raise InputError("the table has no labelled rows")

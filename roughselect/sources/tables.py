@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from roughselect.sources import filesystem
 
 LINES_SCHEMA = "line_id bigint, line string"
 
@@ -31,7 +28,6 @@ SCHEMAS = {
     "run_requests": "request_id bigint, n_blocks string, n_iterations string, n_buckets string",
 }
 
-_SMALL_BYTES_PER_CORE = 32 * 1024 * 1024
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
@@ -48,24 +44,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(pattern)
-
-
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether ``scan`` reads so few and such small files that some cores would get no rows."""
-    spark = scan.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, scan.inputFiles()
-    if not 0 < len(files) < cores:
-        return False
-    return sum(filesystem.file_size(spark, file) for file in files) < cores * _SMALL_BYTES_PER_CORE
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of a few small files out to all cores. Larger inputs are not shuffled.
-
-    Spark sizes tasks by bytes read, but a search does hundreds of operations for each row. Rows are
-    dealt by their place in the files, which is the same on a retry and needs no sort.
-    """
-    if not leaves_cores_idle(scan):
-        return scan
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, F.monotonically_increasing_id())
