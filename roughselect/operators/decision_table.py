@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,10 +132,12 @@ class DecisionTable:
         merged = self.rows.groupBy("features", "label").agg(F.sum("n_rows").alias("n_rows"))
         return self.with_rows(spread_summary(merged))
 
-    def keyed(self, sets: Sequence[FeatureSet]) -> KeyedRows:
+    def keyed(self, sets: Sequence[FeatureSet], sets_per_scan: int | None = None) -> KeyedRows:
         """Every row once for each feature set, with the key of its class under that set.
 
         Unless the table is packed, the key columns are the set's codes in its listed order.
+        ``sets_per_scan`` bounds how many sets' classes a task must hold while merging, at the price
+        of reading the rows several times.
         """
         check_features({feature for features in sets for feature in features}, self.n_features)
         layouts = [_masks_by_entry(self.fields, features) for features in sets]
@@ -147,11 +151,15 @@ class DecisionTable:
             for set_id, layout in enumerate(layouts)
         ]
         recipe_type = "array<struct<set_id:int,_entries:array<int>,_masks:array<bigint>>>"
-        rows = self.rows.select("*", F.inline(constant(recipes, recipe_type))).selectExpr(
-            "*", *(f"features[_entries[{i}]] & _masks[{i}] AS key_{i}" for i in range(width))
-        )
-        entries = [list(layout) for layout in layouts]
-        return KeyedRows(rows.drop("_entries", "_masks"), self.fields, entries, width)
+        codes = [f"features[_entries[{i}]] & _masks[{i}] AS key_{i}" for i in range(width)]
+
+        def scan(share: Sequence[dict]) -> DataFrame:
+            rows = self.rows.select("*", F.inline(constant(share, recipe_type)))
+            return rows.selectExpr("*", *codes).drop("_entries", "_masks")
+
+        shares = batched(recipes, sets_per_scan) if recipes and sets_per_scan else [recipes]
+        rows = reduce(DataFrame.union, map(scan, shares))
+        return KeyedRows(rows, self.fields, [list(layout) for layout in layouts], width)
 
     def classes(self, sets: Sequence[FeatureSet], by: Sequence[str] = ()) -> KeyedRows:
         """The classes of each feature set, within each group of the columns ``by``."""

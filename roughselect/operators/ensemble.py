@@ -1,6 +1,6 @@
 """The block ensemble: search every block, pick one reduct in each, unite, then intersect.
 
-Iterations are a column, not a loop, so any number of them costs one pass over the table.
+Iterations are a column, not a loop, so they share one Spark job and, mostly, one scan.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from roughselect.operators.search import count_candidates, leading_subsets, redu
 ITERATION = ["seed", "iteration"]
 BLOCK = [*ITERATION, "block"]
 _BLOCK_SCHEMA = "seed bigint, iteration bigint, block bigint"
+_BLOCKS_PER_SCAN = 128
 
 
 def distinct_blocks(plan: Sequence[Block]) -> list[FeatureSet]:
@@ -38,7 +39,10 @@ def block_reducts(
 ) -> DataFrame:
     """All reducts of every block of ``plan``, one of each block marked as ``picked``."""
     blocks = distinct_blocks(plan)
-    return reducts_of_classes(table.suited_to(blocks).classes(blocks), plan, include_full)
+    # A wider table is dearer to read again, so more blocks share each scan of it.
+    per_scan = max(_BLOCKS_PER_SCAN, 3 * table.n_features)
+    classes = table.suited_to(blocks).keyed(blocks, per_scan).merged()
+    return reducts_of_classes(classes, plan, include_full)
 
 
 def reducts_of_classes(

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import given
 
-from roughselect import DecisionTable, SettingsError
+from roughselect import DecisionTable, InputError, SettingsError
 from roughselect.functions.feature_sets import subsets_of
 from roughselect.functions.literals import literal_table
 from roughselect.operators import approximations, measures
@@ -63,6 +63,16 @@ def test_scores_follow_the_definition_packed_or_not(spark, rows):
     assert measures.pos_counts(table.packed().compacted(), sets) == expected
 
 
+def test_sets_may_be_split_over_several_scans(spark):
+    table, sets = decision_table(spark, INFLUENZA), subsets_of(range(3), range(4))
+    assert tuples(table.keyed(sets, sets_per_scan=3).rows) == tuples(table.keyed(sets).rows)
+
+
+def test_null_codes_are_refused_before_packing(spark):
+    with pytest.raises(InputError, match="feature 1 has null codes"):
+        decision_table(spark, [([0, None], 0)]).packed()
+
+
 def test_packing_is_exact_for_wide_tables_and_extreme_codes(spark):
     rng = random.Random(3)
     domains = [[7], [0, 1], [-1, 6], [-(2**31), -1, 2**31 - 1], [1000, 1016]] * 30
