@@ -5,8 +5,9 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -38,14 +39,25 @@ def _parser() -> argparse.ArgumentParser:
     add("--remainder", choices=["drop", "spread"], default="drop", help="for leftover features")
     add("--include-full", action="store_true", help="let a block keep all of its features")
     add("--write-reduced", action="store_true", help="write the file with the selection only")
+    add("--delimiter", default=",", help="text between the fields of that file (default: a comma)")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one selection, print its features and return the exit status."""
-    args = _parser().parse_args(argv)
+def run_command(action: Callable[[SparkSession], None]) -> int:
+    """Call ``action`` with a session and return the exit status. A refusal is one line of text."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("roughselect").setLevel(logging.INFO)
+    try:
+        action(SparkSession.builder.appName("roughselect").getOrCreate())
+    except (InputError, SettingsError) as refusal:
+        print(f"refused: {refusal}", file=sys.stderr)
+        return REFUSED
+    return 0
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one selection and print its features."""
+    args = _parser().parse_args(argv)
     settings = replace(
         settings_from_text(args.blocks, args.iterations, args.buckets),
         seed=args.seed,
@@ -53,13 +65,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         include_full=args.include_full,
     )
     text_format = TextFormat(args.separator, integer_or_default(args.numeric, None))
-    run = reduce_lines if args.write_reduced else select_from_lines
-    spark = SparkSession.builder.appName("roughselect").getOrCreate()
-    try:
+    select = select_from_lines
+    if args.write_reduced:
+        select = partial(reduce_lines, delimiter=args.delimiter)
+
+    def run(spark: SparkSession) -> None:
         lines = read_lines(spark, args.input)
-        selection = run(lines, text_format, settings, args.output, run=args.input)
-    except (InputError, SettingsError) as refusal:
-        print(f"refused: {refusal}", file=sys.stderr)
-        return REFUSED
-    print(as_text(selection.features))
-    return 0
+        print(as_text(select(lines, text_format, settings, args.output, run=args.input).features))
+
+    return run_command(run)

@@ -55,7 +55,10 @@ def find_reducts(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def find_reducts_complement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """As :func:`find_reducts`, ranked by complement score: each list's least informative sets."""
+    """From each list of candidates, return the smallest of the least informative ones.
+
+    This is :func:`find_reducts` ranked by the complement score.
+    """
     folder = output_folder(spark, output_dir, "find_reducts_complement")
     table, candidates = coded_table(spark, data_dir), _screened_candidates(spark, data_dir, folder)
     scores = measures.with_complement(measures.dependency(table, candidates.sets), table)
@@ -187,7 +190,10 @@ def union_reducts(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def union_reducts_complement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """As :func:`union_reducts`, ranked by complement score: the least informative subsets."""
+    """Unite the least informative subsets of the planned blocks, for each iteration.
+
+    This is :func:`union_reducts` ranked by the complement score.
+    """
     folder = output_folder(spark, output_dir, "union_reducts_complement")
     plan = _screened_plan(spark, data_dir, folder)
     return _united(ensemble.complement_block_reducts(coded_table(spark, data_dir), plan), plan)

@@ -1,26 +1,19 @@
 """Every job whose result SQL can state must give exactly that result."""
 
 import importlib
-import inspect
-import pkgutil
 
 import pytest
 
-from roughselect import jobs
+from roughselect.jobs.catalog import all_jobs
 from tests.support import assert_matches_sql
 
 
 def _jobs_with_sql():
     """Each job beside the constant of the same name in its ``*_sql`` module."""
-    for found in pkgutil.iter_modules(jobs.__path__):
-        if found.name.endswith("_sql") or found.name == "datasets":
-            continue
-        module = importlib.import_module(f"{jobs.__name__}.{found.name}")
-        statements = vars(importlib.import_module(f"{module.__name__}_sql"))
-        for name, job in inspect.getmembers(module, inspect.isfunction):
-            is_job = inspect.getmodule(job) is module and not name.startswith("_")
-            if is_job and name.upper() in statements:
-                yield pytest.param(job, statements[name.upper()], id=name)
+    for name, job in all_jobs().items():
+        statements = vars(importlib.import_module(f"{job.__module__}_sql"))
+        if name.upper() in statements:
+            yield pytest.param(job, statements[name.upper()], id=name)
 
 
 JOBS = list(_jobs_with_sql())

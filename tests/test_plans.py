@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roughselect import Settings, SettingsError, select
 from roughselect.jobs import diagnostics, encoding, measures, preparation, searches
 from roughselect.jobs.datasets import coded_table
+from roughselect.operators.measures import score_classes
 from roughselect.plans.bounds import collect_settings, measure_bytes
 from roughselect.plans.joins import lookup_join
 from roughselect.plans.numbering import number_rows
@@ -80,6 +81,25 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_results_survive_the_loss_of_all_that_executors_hold(spark, small_data, monkeypatch):
+    def lose_shuffles_and_caches():
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+
+    def score_after_a_loss(classes):
+        lose_shuffles_and_caches()
+        return score_classes(classes)
+
+    jobs = searches.best_subsets, preparation.assign_row_ids, encoding.encode_categories
+    expected = [tuples(job(spark, small_data)) for job in jobs]
+    monkeypatch.setattr("roughselect.operators.search.score_classes", score_after_a_loss)
+    results = [job(spark, small_data) for job in jobs]
+    lose_shuffles_and_caches()
+    assert list(map(tuples, results)) == expected
+
+
 def test_a_callers_cache_is_left_alone(spark):
     rows = spark.range(77)
     with cached(rows):

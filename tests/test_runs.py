@@ -23,7 +23,7 @@ from roughselect import (
     select,
     select_from_lines,
 )
-from roughselect.jobs import preparation, searches, selection
+from roughselect.jobs import catalog, preparation, searches, selection
 from roughselect.jobs.datasets import SPECTRA_LAYOUT, spectra_records, spectra_table
 from roughselect.runs import resumable
 from tests.support import read_rows, tuples
@@ -86,6 +86,18 @@ def test_bad_settings_are_refused_before_anything_is_written(spark, file, tmp_pa
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(("job", "n_rows"), [("feature_ranges", 50), ("union_reducts", 10)])
+def test_a_named_job_runs_from_the_command_line(spark, small_data, out, job, n_rows):
+    assert catalog.main([job, small_data, out]) == 0
+    assert latest(spark, f"{out}/result").count() == n_rows
+
+
+def test_the_help_says_what_each_job_is_for(capsys):
+    with pytest.raises(SystemExit):
+        catalog.main(["--help"])
+    assert "  core_features\n      Find the coded features" in capsys.readouterr().out
+
+
 def test_a_file_without_a_sound_line_is_refused(spark, file, out):
     with pytest.raises(InputError, match="every line was rejected"):
         select_from_lines(read_lines(spark, file), TextFormat(";"), Settings(), out)
