@@ -17,7 +17,7 @@ from roughselect.errors import SettingsError
 from roughselect.functions.feature_sets import FeatureSet
 from roughselect.functions.literals import literal_table
 from roughselect.operators.decision_table import DecisionTable
-from roughselect.plans.joins import lookup_join
+from roughselect.plans.joins import exclude, lookup_join
 from roughselect.plans.reuse import checkpoint
 from roughselect.sources.versions import VersionedTable
 
@@ -41,7 +41,7 @@ def screen_changes(changes: DataFrame, n_features: int, quarantine: VersionedTab
     if not quarantine.versions():
         quarantine.write(unusable)
     else:
-        unseen = checkpoint(unusable.join(quarantine.appended(), "change_id", "left_anti"))
+        unseen = checkpoint(exclude(unusable, quarantine.appended(), "change_id"))
         if not unseen.isEmpty():
             quarantine.write(unseen)
     return changes.where(flaw.isNull())
@@ -59,7 +59,7 @@ def _effective(changes: DataFrame, applied: DataFrame | None) -> DataFrame:
     if applied is not None:
         newest = applied.groupBy("row_id").agg(F.max(_recency())).toDF("applied_row", "newest")
         outdated = (F.col("row_id") == F.col("applied_row")) & (_recency() <= F.col("newest"))
-        winners = winners.join(newest, outdated, "left_anti")
+        winners = winners.join(newest.hint("merge"), outdated, "left_anti")
     return checkpoint(winners)
 
 

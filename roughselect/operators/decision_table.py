@@ -26,6 +26,7 @@ from roughselect.plans.reuse import checkpoint
 _ALL_BITS = -1
 _WORD_BITS = 63
 _MAX_PLAIN_KEY = 8
+_TYPICAL_FEATURES_PER_WORD = 12
 
 
 class Field(NamedTuple):
@@ -124,8 +125,10 @@ class DecisionTable:
         return self
 
     def suited_to(self, sets: Sequence[FeatureSet]) -> DecisionTable:
-        """The table, packed if some of ``sets`` are wide enough for that to pay."""
-        return self.packed() if any(len(features) > _MAX_PLAIN_KEY for features in sets) else self
+        """The table, packed if that promises to shorten the keys of ``sets`` enough to pay."""
+        likely_words = self.n_features // _TYPICAL_FEATURES_PER_WORD
+        widest = max(map(len, sets), default=0)
+        return self.packed() if widest > max(_MAX_PLAIN_KEY, likely_words) else self
 
     def compacted(self) -> DecisionTable:
         """One weighted row for each distinct pair of feature vector and label."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roughselect.functions.arrays import zip_to_width
 from roughselect.functions.binning import MISSING
 from roughselect.functions.literals import constant, literal_table
-from roughselect.plans.joins import lookup_join
+from roughselect.plans.joins import exclude, lookup_join
 from roughselect.plans.numbering import number_rows
 from roughselect.plans.reuse import checkpoint
 from roughselect.sources.versions import VersionedTable
@@ -186,7 +186,7 @@ def extend_dictionaries(
     taken = {}
     if started:
         known = stored.appended()
-        arrivals = arrivals.join(known, ["column_name", "value"], "left_anti")
+        arrivals = exclude(arrivals, known, "column_name", "value")
         taken = dict(known.groupBy("column_name").count().collect())
     arrivals = checkpoint(arrivals)
     if started and arrivals.isEmpty():

@@ -57,13 +57,13 @@ def lookup_join(
     return joined.drop("_salt", "_lookup_salt", *twins.values())
 
 
-def exclude(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose evenly spread ``key`` is not among ``ids``.
+def exclude(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose evenly spread ``keys`` do not occur in ``others``.
 
-    The join is always shuffled, since Spark underestimates tables that come from an ``explode``
-    and could otherwise try to broadcast a huge one.
+    The join is always shuffled. Spark underestimates compressed text and the output of an
+    ``explode``, and could otherwise try to broadcast a huge table.
     """
-    return rows.join(ids.select(key).hint("merge"), key, "left_anti")
+    return rows.join(others.select(*keys).hint("merge"), list(keys), "left_anti")
 
 
 def _bucket(keys: Sequence[str], n_buckets: int) -> Column:

@@ -7,7 +7,7 @@ from hypothesis import given
 from pyspark.sql import functions as F
 
 from roughselect import SettingsError
-from roughselect.jobs.searches import score_subsets
+from roughselect.jobs.searches import exhaustive_reducts, score_subsets
 from roughselect.operators import search
 from tests import brute_force
 from tests.strategies import few_examples, tables
@@ -72,6 +72,11 @@ def test_scoring_all_subsets(spark, n_features):
     assert dict(tuples(scores, "subset", "pos_count")) == expected
 
 
+def test_the_known_reduct_of_the_line_items(spark, small_data, medium_data):
+    assert tuples(exhaustive_reducts(spark, small_data)) == [("0,1,2,3,4", 5, 5660)]
+    assert tuples(exhaustive_reducts(spark, medium_data)) == [("0,1,2,3,4", 5, 32703)]
+
+
 def test_a_search_with_too_many_candidates_is_refused(spark, small_data):
     wide = decision_table(spark, [([0] * 40, 0)])
     for start in (search.search_table, search.score_all_subsets):
