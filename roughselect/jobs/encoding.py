@@ -21,6 +21,7 @@ from roughselect.operators.bins import EqualWidthBins
 from roughselect.operators.dictionaries import Dictionaries
 from roughselect.operators.encoding import DEFAULT_BUCKETS, Encoding
 from roughselect.operators.records import labelled, unlabelled
+from roughselect.plans.parallelism import spread
 from roughselect.runs.quarantine import quarantine
 from roughselect.sources.filesystem import output_folder
 from roughselect.sources.tables import read_table
@@ -67,7 +68,7 @@ def bin_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     records = spectra_records(spark, data_dir)
     fitted = EqualWidthBins.fit(records, N_BANDS, DEFAULT_BUCKETS).explicit()
     publish(fitted.table(spark), f"{output_folder(spark, output_dir, 'bin_edges')}/bins")
-    return fitted.occupancy(records)
+    return fitted.occupancy(spread(records))
 
 
 def bin_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ class IncrementalScores:
 
     The state is the number of rows per class and label. Counts can be taken back, unlike a
     class's lowest and highest label, so a delete can make a class pure again. Each version adds
-    only the differences that its changes make.
+    only the differences that its changes make. ``base`` must be the same in every run.
     """
 
     stored: VersionedTable

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 from dataclasses import asdict, dataclass
@@ -63,11 +64,16 @@ class ResumableSelection:
     def _table(self, name: str) -> VersionedTable:
         return VersionedTable(self.records.sparkSession, f"{self.output_dir}/{name}")
 
+    def _signature(self) -> str:
+        """All that saved iterations depend on: the settings, the layout and the input's files."""
+        files = hashlib.sha256("\n".join(sorted(self.records.inputFiles())).encode()).hexdigest()
+        return json.dumps(asdict(self.settings) | asdict(self.layout) | {"files": files})
+
     def _encoding(self) -> Encoding:
         """The saved encoding, or on a first start a newly fitted and saved one."""
         setup = self._table("setup")
         spark = setup.spark
-        wanted = json.dumps(asdict(self.settings) | asdict(self.layout), sort_keys=True)
+        wanted = self._signature()
         if setup.versions():
             found = setup.latest("settings").first().settings
             if found != wanted:

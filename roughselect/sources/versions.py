@@ -13,6 +13,7 @@ Creating a marker is atomic on object stores too, where renaming a folder is not
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -34,11 +35,15 @@ class VersionedTable:
 
     spark: SparkSession
     folder: str
-    horizon: int | None = None
+    visible: range = range(sys.maxsize)
 
     def before(self, version: int) -> VersionedTable:
         """The table as it was before ``version``, which is what a replayed batch must see."""
-        return replace(self, horizon=version)
+        return replace(self, visible=range(self.visible.start, version))
+
+    def since(self, version: int) -> VersionedTable:
+        """The table without the versions before ``version``."""
+        return replace(self, visible=range(version, self.visible.stop))
 
     def versions(self) -> list[int]:
         """The committed version numbers, ascending."""
@@ -81,7 +86,7 @@ class VersionedTable:
     def _committed(self) -> list[tuple[int, str]]:
         names = filesystem.list_names(self.spark, f"{self.folder}/_committed")
         numbered = [(int(name.split("-")[0]), name) for name in names]
-        return [entry for entry in numbered if self.horizon is None or entry[0] < self.horizon]
+        return [(version, name) for version, name in numbered if version in self.visible]
 
     def _folders(self) -> list[str]:
         folders = [f"{self.folder}/{name}" for _, name in self._committed()]

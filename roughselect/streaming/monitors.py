@@ -1,6 +1,7 @@
 """Watching a deployed selection on rows that may come late, twice or out of order.
 
-A batch writes only the weeks or classes that it touches.
+A batch writes only the weeks or classes that it touches. Now and then one carries all the others
+forward too, so that no reader has to go back further than that.
 """
 
 from __future__ import annotations
@@ -17,10 +18,22 @@ from roughselect.plans.reuse import cached
 from roughselect.sources.versions import VersionedTable
 from roughselect.streaming.running import commit_batches, first_deliveries
 
+SNAPSHOT_EVERY = 32
 
-def _history(table: VersionedTable, part: str, touched: DataFrame, key: str) -> DataFrame:
-    """All that earlier batches stored about the values of ``key`` in ``touched``."""
-    return lookup_join(table.appended(part), touched.select(key).distinct(), [key], "left_semi")
+
+def _since_snapshot(table: VersionedTable) -> VersionedTable:
+    newest = max(table.versions(), default=0)
+    return table.since(newest - newest % SNAPSHOT_EVERY)
+
+
+def _history(
+    table: VersionedTable, part: str, batch_id: int, touched: DataFrame, key: str
+) -> DataFrame:
+    """What earlier batches stored about the keys in ``touched``; for a snapshot, about all keys."""
+    stored = _since_snapshot(table.before(batch_id)).appended(part)
+    if batch_id % SNAPSHOT_EVERY == 0:
+        return stored
+    return lookup_join(stored, touched.select(key).distinct(), [key], "left_semi")
 
 
 def track_dependency(
@@ -31,14 +44,17 @@ def track_dependency(
     The rows must have an id column, so that only true copies are equal. Read the result with
     :func:`current_dependency`.
     """
+    share = [period, *features, "label"]
 
     def upsert(batch: DataFrame, batch_id: int, folder: str) -> None:
-        arrivals = batch.groupBy(period, *features, "label").agg(F.count("*").alias("n_rows"))
-        with cached(arrivals) as counts:
-            counts.write.parquet(f"{folder}/counts")
-            earlier = table.before(batch_id)
-            if earlier.versions():
-                counts = counts.unionByName(_history(earlier, "counts", counts, period))
+        arrivals = batch.groupBy(*share).agg(F.count("*").alias("n_rows"))
+        with cached(arrivals):
+            counts = saved = arrivals
+            if batch_id > 0:
+                counts = arrivals.unionByName(_history(table, "counts", batch_id, arrivals, period))
+                if batch_id % SNAPSHOT_EVERY == 0:
+                    saved = counts.groupBy(*share).agg(F.sum("n_rows").alias("n_rows"))
+            saved.write.parquet(f"{folder}/counts")
             classes = counts.groupBy(period, *features).agg(
                 F.sum("n_rows").alias("n_rows"), (F.min("label") == F.max("label")).alias("pure")
             )
@@ -53,7 +69,7 @@ def track_dependency(
 
 def current_dependency(table: VersionedTable, period: str) -> DataFrame:
     """The newest ``n_rows``, ``pos_count`` and ``gamma`` of each period."""
-    return table.upserted([period], "scores")
+    return _since_snapshot(table).upserted([period], "scores")
 
 
 def track_conflicts(sightings: DataFrame, table: VersionedTable) -> DataStreamWriter:
@@ -69,10 +85,9 @@ def track_conflicts(sightings: DataFrame, table: VersionedTable) -> DataStreamWr
 
     def upsert(batch: DataFrame, batch_id: int, folder: str) -> None:
         seen = batch.select("class_key", F.struct(*order, *details).alias("sighting"))
-        earlier = table.before(batch_id)
-        if earlier.versions():
+        if batch_id > 0:
             remembered = F.explode(F.array_compact(F.array("first", "conflict"))).alias("sighting")
-            history = _history(earlier, "", batch, "class_key")
+            history = _history(table, "", batch_id, batch, "class_key")
             seen = seen.union(history.select("class_key", remembered))
         firsts = seen.groupBy("class_key", "sighting.label").agg(F.min("sighting").alias("first"))
         # A window holds one row for each label of a class.
@@ -87,4 +102,4 @@ def track_conflicts(sightings: DataFrame, table: VersionedTable) -> DataStreamWr
 
 def current_alerts(table: VersionedTable) -> DataFrame:
     """The ``first`` and ``conflict`` sightings of each class that has two or more labels."""
-    return table.upserted(["class_key"]).where(F.col("conflict").isNotNull())
+    return _since_snapshot(table).upserted(["class_key"]).where(F.col("conflict").isNotNull())

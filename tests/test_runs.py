@@ -117,7 +117,9 @@ def test_a_rerun_replaces_the_reduced_file(spark, file, out, tmp_path):
     assert tuples(saved.where("selected"), "feature") == [(1,)]
 
 
-def test_a_stopped_selection_resumes_without_redoing_work(spark, small_data, out, monkeypatch):
+def test_a_stopped_selection_resumes_without_redoing_work(
+    spark, small_data, medium_data, out, monkeypatch
+):
     searched = []
     search = resumable.iteration_selections
 
@@ -139,6 +141,8 @@ def test_a_stopped_selection_resumes_without_redoing_work(spark, small_data, out
     assert RunReport(spark, out).read().count() == 1
     with pytest.raises(SettingsError, match="was started with"):
         replace(run, settings=replace(settings, n_buckets=5)).run()
+    with pytest.raises(SettingsError, match="was started with"):
+        replace(run, records=spectra_records(spark, medium_data)).run()
 
 
 def test_requests_are_reported_with_their_refusals_and_kept(spark, small_data, out):

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from roughselect import VersionedTable
 from roughselect.jobs import streams, streams_sql
 from roughselect.sources import filesystem
+from roughselect.streaming import monitors
 from roughselect.streaming.ingest import ingested_lines
 from tests.support import assert_matches_sql, read_rows, tuples
 
@@ -18,7 +19,8 @@ N_DELIVERIES = 3
 class Inbox:
     """A data folder into which one table is delivered part by part, in no particular order."""
 
-    def __init__(self, source, folder, table):
+    def __init__(self, source, folder, table, n_parts=N_DELIVERIES):
+        self.n_parts = n_parts
         self.rows = pq.read_table(f"{source}/{table}.parquet")
         self.arrivals = folder / f"{table}.parquet"
         self.arrivals.mkdir(parents=True)
@@ -27,7 +29,7 @@ class Inbox:
             shutil.copy(f"{source}/{static}.parquet", folder)
 
     def deliver(self, part):
-        rows = self.rows.take(list(range(part, len(self.rows), N_DELIVERIES)))
+        rows = self.rows.take(list(range(part, len(self.rows), self.n_parts)))
         pq.write_table(rows, self.arrivals / f"{part}.parquet")
 
 
@@ -74,6 +76,18 @@ def test_crashes_neither_lose_nor_double_rows(
     assert_matches_sql(run(), getattr(streams_sql, name.upper()), awkward_data)
 
 
+@pytest.mark.parametrize("name", ["stream_weekly_dependency", "stream_conflict_alerts"])
+def test_snapshots_carry_untouched_rows_forward(
+    spark, awkward_data, tmp_path, out, monkeypatch, name
+):
+    monkeypatch.setattr(monitors, "SNAPSHOT_EVERY", 2)
+    inbox = Inbox(awkward_data, tmp_path / "inbox", "inspections", n_parts=6)
+    for part in range(6):
+        inbox.deliver(part)
+        result = getattr(streams, name)(spark, inbox.path, out)
+    assert_matches_sql(result, getattr(streams_sql, name.upper()), awkward_data)
+
+
 def test_the_selection_is_reported_once_per_batch(spark, small_data, tmp_path, out):
     inbox = Inbox(small_data, tmp_path / "inbox", "coded_rows")
     for part in range(2):
