@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from roughselect.functions.literals import constant
 
 
-def take(values: Column, indices: Sequence[int]) -> Column:
-    """The entries of an array at ``indices``, in that order; null where it is too short."""
+def once_per_row(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed only once.
+
+    Catalyst inlines a column that is mentioned once, even into a lambda, where it would then be
+    computed again for every element.
+    """
+    return F.transform(F.array(value), use)[0]
 
-    def pick(array: Column) -> Column:
-        return F.transform(constant(list(indices), "array<int>"), lambda index: F.get(array, index))
 
-    # Mentioned inside the lambda, ``values`` would be computed again for every index.
-    return F.transform(F.array(values), pick)[0]
+def take(values: Column, indices: Sequence[int]) -> Column:
+    """The entries of an array at ``indices``, in that order; null where it is too short."""
+    wanted = constant(list(indices), "array<int>")
+    return once_per_row(values, lambda array: F.transform(wanted, lambda i: F.get(array, i)))
 
 
 def zip_to_width(

@@ -17,9 +17,9 @@ from roughselect.functions.numbers import is_missing
 
 MISSING = -1
 
-# Comparisons that are spelled out become generated code, which is several times faster than a
-# lambda. Beyond this many, that code would be too large for the JVM to compile.
-_MAX_UNROLLED_EDGES = 100
+# Comparisons that are spelled out become generated code, which is faster than a lambda. Beyond
+# this many, the method around them may pass the 8,000 bytes up to which the JVM optimises code.
+_MAX_UNROLLED_EDGES = 48
 _MAX_SCANNED_EDGES = 24
 
 

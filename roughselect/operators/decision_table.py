@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from roughselect.errors import InputError, SettingsError
 from roughselect.functions.feature_sets import FeatureSet
 from roughselect.functions.literals import constant
+from roughselect.functions.packing import arrange, pack
 from roughselect.plans.parallelism import spread_summary
 from roughselect.plans.reuse import checkpoint
 
 _ALL_BITS = -1
-_WORD_BITS = 63
 _MAX_PLAIN_KEY = 8
 _TYPICAL_FEATURES_PER_WORD = 12
 
@@ -105,18 +105,13 @@ class DecisionTable:
         """
         if self.is_packed:
             return self
-        fields, words, used = [], [["0L"]], 0
-        for feature, (lowest, highest) in enumerate(self.code_ranges or self._measure_codes()):
-            # The low bits are enough to tell consecutive codes apart, negative ones included.
-            bits = (highest - lowest).bit_length()
-            if used + bits > _WORD_BITS:
-                words.append([])
-                used = 0
-            words[-1].append(f"shiftleft(features[{feature}] & {2**bits - 1}L, {used})")
-            fields.append(Field(len(words) - 1, (2**bits - 1) << used))
-            used += bits
-        packed = F.array(*(F.expr(" | ".join(parts)) for parts in words))
-        return DecisionTable(self.rows.withColumn("features", packed), fields)
+        words = arrange(self.code_ranges or self._measure_codes())
+        fields = [
+            Field(entry, slot.mask << slot.shift)
+            for entry, word in enumerate(words)
+            for slot in word
+        ]
+        return DecisionTable(self.rows.withColumn("features", pack("features", words)), fields)
 
     def plain(self) -> DecisionTable:
         """The table itself, for an operator that reads codes back out of class keys."""

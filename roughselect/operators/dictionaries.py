@@ -26,8 +26,8 @@ UNSEEN = -2
 # A dictionary within both limits is written into the plan; others are joined.
 MAX_INLINE_VALUES = 256
 MAX_INLINE_BYTES = 256 * 1024
-# Up to this many lookups are spelled out as generated code; more share one lambda.
-MAX_UNROLLED_COLUMNS = 16
+# Up to this many lookups become generated code. More would make it too large, and share a lambda.
+MAX_UNROLLED_COLUMNS = 4
 
 _ENTRY_SCHEMA = "column_name string, value string, code bigint, n_rows bigint"
 _INLINE_TYPE = "struct<known:array<string>,codes:array<bigint>>"

@@ -6,14 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from roughselect import Settings, SettingsError, select
+from roughselect import Encoding, Layout, Settings, SettingsError, select
 from roughselect.jobs import diagnostics, encoding, measures, preparation, searches
 from roughselect.jobs.datasets import coded_table
 from roughselect.operators.measures import score_classes
 from roughselect.plans.bounds import collect_settings, measure_bytes
 from roughselect.plans.joins import lookup_join
 from roughselect.plans.numbering import number_rows
-from roughselect.plans.reuse import cached, shared_folder
+from roughselect.plans.reuse import cached, checkpoint, shared_folder
 from tests.support import physical_plan, tuples
 
 
@@ -134,6 +134,21 @@ def test_scoring_many_subsets_scans_the_needed_columns_once(spark, small_data):
     assert "lot_code" not in scan and "inspection_id" not in scan
 
 
+@pytest.mark.usefixtures("fixed_partitions")
+@pytest.mark.parametrize("layout", [Layout(4, 4), Layout(4, 16), Layout(8, 7), Layout(82, 0)])
+def test_generated_code_stays_small_enough_for_the_jvm_to_optimise(spark, layout, capsys):
+    records = spark.range(100).select(
+        F.array_repeat(F.col("id") / 7, layout.n_numeric).alias("reals"),
+        F.array_repeat((F.col("id") % 5).cast("string"), layout.n_categorical).alias("cats"),
+        (F.col("id") % 2).cast("string").alias("label"),
+    )
+    records = checkpoint(records)
+    table = Encoding.fit(records, layout).decision_table(records).packed()
+    table.classes([table.all_features]).rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 def test_the_number_of_spark_jobs_does_not_grow_with_the_iterations(spark, small_data):
     def count_jobs(n_iterations):
         group = f"{n_iterations} iterations"
