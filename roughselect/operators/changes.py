@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,12 @@ from roughselect.functions.literals import literal_table
 from roughselect.operators.decision_table import DecisionTable
 from roughselect.plans.joins import exclude, lookup_join
 from roughselect.plans.reuse import checkpoint
+from roughselect.sources.filesystem import fingerprint
 from roughselect.sources.versions import VersionedTable
 
 _ROW = ["row_id", "features", "label"]
 _CLASS = ["set_id", "codes"]
-_SCORES_SCHEMA = "set_id int, subset array<int>, pos_count bigint"
+_SCORES_SCHEMA = "set_id int, subset array<int>, pos_count bigint, base string"
 
 
 def screen_changes(changes: DataFrame, n_features: int, quarantine: VersionedTable) -> DataFrame:
@@ -106,6 +108,8 @@ class IncrementalScores:
         saved = sorted(state.latest("scores").collect())
         if [tuple(row.subset) for row in saved] != list(self.sets):
             raise SettingsError(f"{self.stored.folder} holds the scores of other feature sets")
+        if saved and saved[0].base != fingerprint(self.base):
+            raise SettingsError(f"{self.stored.folder} holds the scores of another table")
         return [row.pos_count for row in saved]
 
     def update(self, changes: DataFrame) -> list[int]:
@@ -137,7 +141,7 @@ class IncrementalScores:
             counts.write.parquet(f"{folder}/counts")
             gains = self._gains(spark.read.schema(counts.schema).parquet(f"{folder}/counts"))
             scores = [score + gains.get(set_id, 0) for set_id, score in enumerate(scores)]
-            rows = zip(range(len(scores)), self.sets, scores)
+            rows = zip(count(), self.sets, scores, repeat(fingerprint(self.base)))
             literal_table(spark, rows, _SCORES_SCHEMA).write.parquet(f"{folder}/scores")
             applied.write.parquet(f"{folder}/applied")
         return scores

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import time
 from dataclasses import asdict, dataclass
@@ -19,6 +18,7 @@ from roughselect.operators.records import Layout, labelled
 from roughselect.operators.selection import Selection, Settings, count_votes, iteration_selections
 from roughselect.plans.parallelism import spread
 from roughselect.runs.report import RunReport
+from roughselect.sources.filesystem import fingerprint
 from roughselect.sources.versions import VersionedTable
 
 _RUN_NAME = "resumable"
@@ -66,7 +66,7 @@ class ResumableSelection:
 
     def _signature(self) -> str:
         """All that saved iterations depend on: the settings, the layout and the input's files."""
-        files = hashlib.sha256("\n".join(sorted(self.records.inputFiles())).encode()).hexdigest()
+        files = fingerprint(self.records)
         return json.dumps(asdict(self.settings) | asdict(self.layout) | {"files": files})
 
     def _encoding(self) -> Encoding:

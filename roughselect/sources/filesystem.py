@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from roughselect.plans.reuse import shared_folder
 
@@ -41,6 +42,11 @@ def exact_path(uri: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A digest of the names of the files behind ``rows``, to tie saved state to its input."""
+    return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
     filesystem, location = _locate(spark, path)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roughselect import SettingsError, VersionedTable
 from roughselect.functions.literals import literal_table
+from roughselect.jobs.changes import merge_coded_changes, rescore_after_changes
 from roughselect.jobs.changes_sql import MERGE_CODED_CHANGES
 from roughselect.operators.changes import IncrementalScores, merge_changes, screen_changes
 from roughselect.sources import filesystem
@@ -75,6 +76,25 @@ def test_a_delete_makes_a_class_certain_again(spark, base, out):
         IncrementalScores(stored, base, 1, [()]).update(deletion)
 
 
+def test_scores_of_another_table_are_refused(spark, small_data, medium_data, out):
+    def state(data_dir):
+        base = read_table(spark, data_dir, "coded_rows")
+        return IncrementalScores(VersionedTable(spark, out), base, 24, [(0,)])
+
+    state(small_data).update(feed(spark))
+    with pytest.raises(SettingsError, match="another table"):
+        state(medium_data).update(feed(spark))
+
+
+def test_rerunning_the_jobs_changes_nothing(spark, small_data, tmp_path):
+    for job in (merge_coded_changes, rescore_after_changes):
+        folder = tmp_path / job.__name__
+        first = tuples(job(spark, small_data, str(folder)))
+        files = set(folder.rglob("*"))
+        assert tuples(job(spark, small_data, str(folder))) == first
+        assert set(folder.rglob("*")) == files
+
+
 def test_a_feed_in_overlapping_parts(spark, awkward_data, out):
     base = read_table(spark, awkward_data, "coded_rows")
     quarantine, merged, scores = (VersionedTable(spark, f"{out}/{name}") for name in "qms")
