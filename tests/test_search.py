@@ -41,6 +41,16 @@ def test_leading_subsets(spark, include_full, within_pct, rows):
     assert tuples(found, "block_id", "subset", "pos_count") == sorted(expected)
 
 
+@pytest.mark.parametrize("include_full", [False, True])
+def test_reducts_of_a_wide_block_with_few_rows(spark, include_full):
+    rng = random.Random(11)
+    rows = [([rng.randrange(6) for _ in range(12)], rng.randrange(3)) for _ in range(25)]
+    table = decision_table(spark, rows)
+    found = search.search_table(table, include_full=include_full, smallest_only=True)
+    expected = brute_force.reducts(rows, range(12), include_full)
+    assert [subset for (subset,) in tuples(found, "subset")] == expected
+
+
 @few_examples
 @given(tables(n_features=6, min_rows=15))
 def test_reducts_per_group(spark, rows):
