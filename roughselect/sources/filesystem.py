@@ -53,6 +53,16 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def replace_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a writer has just put into ``folder`` the suffix of their format."""
+    for name in list_names(spark, folder):
+        if name.endswith(old):
+            filesystem, location = _locate(spark, f"{folder}/{name}")
+            _, target = _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")
+            if not filesystem.rename(location, target):
+                raise OSError(f"could not rename {folder}/{name}")
+
+
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """Where a job writes: the caller's folder, or else a new one in the shared folder."""
     return chosen or f"{shared_folder(spark)}/roughselect/{job}-{uuid.uuid4().hex}"
