@@ -39,6 +39,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are already beyond Unicode, and thousands would make ``int`` raise.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{8})[0-9]*")
 
 
 def text_lines(html: str) -> list[tuple[int, str]]:
@@ -66,7 +68,7 @@ def text_lines(html: str) -> list[tuple[int, str]]:
     for text, _, is_end, name, attributes in zip(*(parts[field::5] for field in range(5))):
         zone = open_elements[-1][1]
         if text and zone != FURNITURE:
-            pieces.append(unescape(text))
+            pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             line_zone = zone
         if not name:
             continue
