@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roughselect.llm.alignment import common_subsequence
@@ -26,15 +26,17 @@ from roughselect.plans.parallelism import spread
 from roughselect.plans.reuse import checkpoint
 
 _URL = r"^(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)"
+# Where neighbours lie in the order of paths, by preference.
+_STEPS = (-1, 1, -2, 2)
 
 
 def extract_main_text(pages: DataFrame, copy_share: float = 0.98) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_shared_lines`` for every row of ``pages``.
 
-    A page's neighbours are the paths before and after its own within its host. It is aligned with
-    the one whose path starts more like its own, the earlier on a tie, and ``n_shared_lines`` are
-    deleted. A neighbour that has ``copy_share`` of its text is a copy and is passed over. If a
-    main region or an article is marked, only lines inside it remain. They are joined by newlines.
+    A page's neighbours are the two paths before and after its own within its host. It is aligned
+    with the one whose path starts most like its own, the closest and then the earlier on a tie, and
+    ``n_shared_lines`` are deleted. A neighbour that has ``copy_share`` of its text is a copy and is
+    passed over. If a main region or an article is marked, only the lines inside it remain.
 
     Pages with the same host and path count as one address, so a hot one is only one neighbour.
     A page without a neighbour, as with a null url, is judged by its markup alone. A null html gives
@@ -46,15 +48,11 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.98) -> DataFrame:
     host = F.lower(F.regexp_extract(text_of("url"), _URL, 1)).alias("host")
     path = F.rtrim(F.regexp_extract(text_of("url"), _URL, 2), F.lit("/")).alias("path")
     hashes = F.arrow_udf(_line_hashes, "array<long>")(bytes_of("html")).alias("lines")
-    outlines = checkpoint(pages.select(*key, host, path, hashes).where("host != ''"))
-
-    def shared(paths: pa.Array, lines: pa.Array, neighbours: pa.Array) -> pa.Array:
-        found = map(_shared_lines, values(paths), values(lines), values(neighbours))
-        return pa.array(found, pa.list_(pa.list_(pa.int32())))
-
-    alignments = F.arrow_udf(shared, "array<array<int>>")("path", "lines", "neighbours")
-    paired = shuffle_join(outlines, checkpoint(_neighbours(outlines)), ["host", "path"])
-    aligned = paired.select(*ROW_KEY, alignments.alias("alignments")).distinct()
+    # A range sort numbers the addresses, so a large host is spread over many tasks.
+    addresses = pages.select(host, path).where("host != ''").distinct()
+    ranks = number_rows(addresses, ["host", "path"], "rank")
+    outlines = shuffle_join(pages.select(*key, host, path, hashes), ranks, ["host", "path"])
+    aligned = _alignments(checkpoint(outlines))
 
     def remaining(packed: pa.Array, found: pa.Array) -> pa.Array:
         fields = pa.struct([("text", pa.string()), ("n_shared_lines", pa.int32())])
@@ -66,18 +64,22 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.98) -> DataFrame:
     return joined.select("page_id", "url", result.alias("main")).select("page_id", "url", "main.*")
 
 
-def _neighbours(outlines: DataFrame) -> DataFrame:
-    """For each ``host`` and ``path``, the path and lines of the addresses on either side.
-
-    Addresses are numbered by a range sort, which spreads a large host over many tasks.
-    """
-    addresses = outlines.groupBy("host", "path").agg(F.max("lines").alias("lines"))
-    ranked = number_rows(checkpoint(addresses), ["host", "path"], "rank")
-    beside: Column = F.explode(F.array(F.col("rank") - 1, F.col("rank") + 1))
-    offers = ranked.select("host", beside.alias("rank"), F.struct("path", "lines").alias("other"))
-    pairs = shuffle_join(ranked.select("host", "rank", "path"), offers, ["host", "rank"])
-    others = F.sort_array(F.collect_list("other")).alias("neighbours")
-    return pairs.groupBy("host", "rank", "path").agg(others).drop("rank")
+def _alignments(outlines: DataFrame) -> DataFrame:
+    """For each page, the positions of the lines it shares with each neighbour, nearest first."""
+    addresses = outlines.groupBy("host", "rank", "path").agg(F.max("lines").alias("other_lines"))
+    steps = F.posexplode(F.lit(list(_STEPS))).alias("preference", "step")
+    offers = (
+        addresses.where(F.size("other_lines") > 0)
+        .select("*", steps)
+        .withColumn("rank", F.col("rank") - F.col("step"))
+        .withColumnRenamed("path", "other_path")
+    )
+    likeness = F.arrow_udf(_common_prefixes, "int")("path", "other_path")
+    shared = F.arrow_udf(_shared_lines, "array<int>")("lines", "other_lines")
+    option = F.struct((-likeness).alias("distance"), "preference", shared.alias("shared"))
+    pairs = shuffle_join(outlines, offers, ["host", "rank"]).select(*ROW_KEY, option.alias("pair"))
+    alignments = F.sort_array(F.collect_set("pair"))["shared"].alias("alignments")
+    return pairs.groupBy(*ROW_KEY).agg(alignments)
 
 
 def _parsed(pages: pa.Array) -> Iterator[list[tuple[int, str]]]:
@@ -85,7 +87,8 @@ def _parsed(pages: pa.Array) -> Iterator[list[tuple[int, str]]]:
 
 
 def _line_hashes(pages: pa.Array) -> pa.Array:
-    hashes = ([xxhash.xxh3_64_intdigest(text.encode()) >> 1 for _, text in page] for page in _parsed(pages))
+    digest = xxhash.xxh3_64_intdigest
+    hashes = ([digest(text.encode()) >> 1 for _, text in page] for page in _parsed(pages))
     return pa.array(hashes, pa.list_(pa.int64()))
 
 
@@ -95,10 +98,13 @@ def _packed_lines(pages: pa.Array) -> pa.Array:
     return pa.array((compress(text.encode()) for text in texts), pa.binary())
 
 
-def _shared_lines(path: str, lines: list[int], neighbours: list[dict]) -> list[list[int]]:
-    """The positions of the lines aligned with each neighbour, the nearer one first."""
-    neighbours.sort(key=lambda other: -len(os.path.commonprefix([path, other["path"]])))
-    return [common_subsequence(lines, other["lines"]) for other in neighbours if other["lines"]]
+def _common_prefixes(paths: pa.Array, others: pa.Array) -> pa.Array:
+    prefixes = map(os.path.commonprefix, zip(values(paths), values(others)))
+    return pa.array(map(len, prefixes), pa.int32())
+
+
+def _shared_lines(lines: pa.Array, others: pa.Array) -> pa.Array:
+    return pa.array(map(common_subsequence, values(lines), values(others)), pa.list_(pa.int32()))
 
 
 def _delete_shared(packed: pa.Array, found: pa.Array, copy_share: float) -> Iterator[tuple]:
