@@ -70,7 +70,7 @@ def score_documents(
     # Blocks of the reference have negative numbers. They give counts but ask for none.
     number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
     block = F.when(F.col("scored"), number).otherwise(-1 - number).alias("block")
-    blocks = texts.select(block, "doc_id", compressed(bytes_of()).alias("packed")).groupBy("block")
+    blocks = texts.select(block, "doc_id", compressed(bytes_of()).alias("packed"))
 
     def explode(rows: pa.Table) -> pa.Table:
         return _explode_block(rows, order, n_partitions, leave_out)
@@ -78,9 +78,10 @@ def score_documents(
     def score(rows: pa.Table, counts: pa.Table) -> pa.Table:
         return _score_block(rows, counts, order, backoff, leave_out)
 
-    ngrams = blocks.applyInArrow(explode, _NGRAMS)
+    ngrams = blocks.groupBy("block").applyInArrow(explode, _NGRAMS)
     counts = ngrams.groupBy("partition").applyInArrow(_join_to_count_table, _COUNTS)
-    scores = blocks.cogroup(counts.groupBy("block")).applyInArrow(score, _SCORES)
+    asking = blocks if leave_out else blocks.where("block >= 0")
+    scores = asking.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_tokens")))
 
 
