@@ -15,8 +15,8 @@ N-grams are identified by a 64-bit hash. Nothing is pruned, sampled or broadcast
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,7 @@ def score_documents(
     reference: DataFrame | None = None,
     order: int = 3,
     backoff: float = 0.4,
-    block_bytes: int = 4 << 20,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_backoffs``, ``log10_score`` and ``perplexity`` of every row.
 
@@ -110,10 +110,13 @@ def _explode_block(rows: pa.Table, order: int, n_partitions: int, leave_out: boo
 def _join_to_count_table(ngrams: pa.Table) -> pa.Table:
     """Sum one partition's n-grams over all blocks, and give each block the sums of its own."""
     keys = [np.cumsum(gaps) for gaps in _unpack(ngrams["keys"])]
-    entry = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    count_table = np.bincount(entry, np.concatenate(_unpack(ngrams["counts"])))
-    joined = _pack(count_table[entry], offsets(list(map(len, keys))))
-    answers = pa.table([ngrams["block"], ngrams["partition"], joined], ["block", "partition", "counts"])
+    order, in_order = _stable_sort(np.concatenate(keys))
+    firsts = np.flatnonzero(run_heads(in_order))
+    count_table = np.add.reduceat(np.concatenate(_unpack(ngrams["counts"]))[order], firsts)
+    joined = np.empty_like(in_order)
+    joined[order] = np.repeat(count_table, np.diff(firsts, append=len(order)))
+    packed = _pack(joined, offsets(list(map(len, keys))))
+    answers = ngrams.select(["block", "partition"]).append_column("counts", packed)
     return answers.filter(ngrams["block"].to_numpy() >= 0)
 
 
@@ -122,26 +125,11 @@ def _score_block(
 ) -> pa.Table:
     """Score every token of a block with the counts that came back, and sum by document."""
     tokens, doc = _tokens(rows)
-    counts = np.concatenate(_unpack(answers.sort_by("partition")["counts"])).astype(np.float64)
-    asked = np.sort(np.concatenate([keys[exists] for keys, exists in _ngrams(tokens, order)]))
-    asked = asked[run_heads(asked)]
-
-    def lookup(keys: np.ndarray, exists: np.ndarray) -> np.ndarray:
-        distinct, entry = np.unique(keys[exists], return_inverse=True)
-        found = counts[np.searchsorted(asked, distinct)][entry]
-        if leave_out:
-            in_doc = doc[exists] * len(distinct) + entry
-            _, pair, own = np.unique(in_doc, return_inverse=True, return_counts=True)
-            found -= own[pair]
-        seen = np.zeros(len(tokens))
-        seen[exists] = found
-        return seen
-
-    levels = _ngrams(tokens, order)
-    everything, seen = lookup(*next(levels)), lookup(*next(levels))
+    levels = _counts_by_token(tokens, doc if leave_out else None, answers, order)
+    everything, seen = next(levels)[0], next(levels)[0]
     frequency, backoffs = (seen + 1) / (everything + 1), np.zeros(len(tokens))
-    for keys, exists in levels:
-        context, seen = np.roll(seen, 1), lookup(keys, exists)
+    for longer, exists in levels:
+        context, seen = np.roll(seen, 1), longer
         np.divide(seen, np.maximum(context, seen), out=frequency, where=seen > 0)
         backoffs += exists & (seen == 0)
 
@@ -158,6 +146,56 @@ def _score_block(
     )
 
 
+def _counts_by_token(
+    tokens: np.ndarray, doc: np.ndarray | None, answers: pa.Table, order: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """As ``_ngrams``, with each key replaced by its count outside the token's own ``doc``."""
+    *levels, distinct = zip(*starmap(_grouped_by_key, _ngrams(tokens, order)))
+    counts = _match_answers(distinct, answers)
+    del distinct
+    for exists, places, heads, totals in zip(*levels, counts):
+        found = totals[np.cumsum(heads, dtype=np.int32) - 1]
+        if doc is not None:
+            own = np.diff(np.flatnonzero(heads | run_heads(doc[places])), append=len(places))
+            found -= np.repeat(own, own)
+        seen = np.zeros(len(tokens))
+        seen[places] = found
+        yield seen, exists
+
+
+def _grouped_by_key(keys: np.ndarray, exists: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``exists``, the n-grams' places by key, which of those start a key, and the distinct keys."""
+    order, in_order = _stable_sort(keys[exists])
+    heads = run_heads(in_order)
+    return exists, np.flatnonzero(exists).astype(np.int32)[order], heads, in_order[heads]
+
+
+def _match_answers(distinct: Sequence[np.ndarray], answers: pa.Table) -> list[np.ndarray]:
+    """The counts of each array of keys. They were asked for together, in ascending order."""
+    order, asked = _stable_sort(np.concatenate(distinct))
+    entry = np.cumsum(run_heads(asked), dtype=np.int32) - 1
+    counts = asked.view(np.int64)
+    counts[order] = np.concatenate(_unpack(answers.sort_by("partition")["counts"]))[entry]
+    return np.split(counts, offsets(list(map(len, distinct)))[1:-1])
+
+
+def _stable_sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of hashes, and the hashes in that order.
+
+    Sorting numbers is several times faster than ``argsort``, so each position rides in the low bits
+    of its hash. The rare hashes that differ only in those bits are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low_bits).view(np.int64)
+    in_order = keys[order]
+    if (in_order[1:] < in_order[:-1]).any():
+        repair = np.argsort(in_order, kind="stable")
+        return order[repair], in_order[repair]
+    return order, in_order
+
+
 def _tokens(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, with a start mark before each text, and the row of each."""
     parts = []
@@ -165,7 +203,7 @@ def _tokens(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         words = text.lower().split()
         parts += [_TEXT_START, np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)]
     tokens = np.concatenate(parts)
-    return tokens, np.cumsum(tokens == _TEXT_START) - 1
+    return tokens, np.cumsum(tokens == _TEXT_START, dtype=np.int32) - 1
 
 
 def _ngrams(tokens: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -184,10 +222,17 @@ def _ngrams(tokens: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.nda
 
 
 def _pack(numbers: np.ndarray, bounds: np.ndarray | list[int]) -> pa.Array:
-    """Slices of numbers, stored by byte plane so that their leading zeros compress away."""
-    compress = zstandard.ZstdCompressor(1).compress
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)
-    return pa.array([compress(planes[a:b].T.tobytes()) for a, b in pairwise(bounds)], pa.binary())
+    """Slices of numbers by byte plane. Each plane is coded alone, so leading zeros cost nothing."""
+    compressor, packed = zstandard.ZstdCompressor(1), []
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    for start, end in pairwise(bounds):
+        stream = compressor.compressobj(8 * int(end - start))
+        blocks = [
+            stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            for plane in planes[:, start:end]
+        ]
+        packed.append(b"".join(blocks) + stream.flush())
+    return pa.array(packed, pa.binary())
 
 
 def _unpack(column: pa.ChunkedArray) -> list[np.ndarray]:
