@@ -2,7 +2,7 @@
 
 1. Equal vectors become one weighted *node*, and nodes are dealt into overlapping cluster shards.
 2. A graph is built on every shard, and each node's adjacency lists are united.
-3. In each of its shards, a node searches the united graph from the medoid. What it finds is
+3. In each of its shards, a node searches the united graph from the medoids. What it finds is
    verified in double precision. A pair counts in the first shard that holds both, so links are
    summed and contracted inside the task and never listed.
 4. A sample of nodes is compared with all rows, and the search is widened if it missed too much.
@@ -174,7 +174,7 @@ def _search_blocks(
         radius = _RANGE_SLACK * (1 - min_cosine) + 1e-5
         for start in range(0, len(askers), proximity_graph.QUERIES_AT_ONCE):
             some = askers[start : start + proximity_graph.QUERIES_AT_ONCE]
-            entries = np.full((len(some), 1), proximity_graph.medoid(points))
+            entries = np.tile(proximity_graph.medoids(points), (len(some), 1))
             if same_block:
                 entries = np.column_stack([entries, some])
             queries = exact[some].astype(np.float32)

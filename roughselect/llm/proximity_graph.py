@@ -14,32 +14,44 @@ NONE = -1
 QUERIES_AT_ONCE = 512
 
 _GATHERED_VALUES = 1 << 21
+_N_MEDOIDS = 16
 
 
-def medoid(points: np.ndarray) -> int:
-    """The position of the point nearest to the mean."""
-    return int((points @ points.sum(0)).argmax())
+def medoids(points: np.ndarray) -> np.ndarray:
+    """Where searches start: the point nearest to the mean of each cell around the first points.
+
+    A single medoid would lie in the largest group of near copies, which a search rarely leaves.
+    """
+    cell = (points @ points[:_N_MEDOIDS].T).argmax(1)
+    inside = np.unique(cell)[:, None] == cell
+    return np.where(inside, inside @ points @ points.T, -np.inf).argmax(1)
 
 
 def build(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.ndarray:
     """Insert the points in their order, in batches that double.
 
-    A new node searches the graph so far from the medoid and is linked, both ways, to what pruning
+    A new node searches the graph so far from the medoids and is linked, both ways, to what pruning
     leaves of the nodes it met. A node whose list overflows is pruned again.
     """
-    entry = medoid(points)
+    entries = medoids(points)
     graph = np.full((len(points), degree), NONE)
-    waiting = np.delete(np.arange(len(points)), entry)
-    size = 1
+    others = np.where(np.eye(len(entries)), NONE, entries)
+    graph[entries] = robust_prune(points, entries, others, degree, alpha)
+    waiting = np.delete(np.arange(len(points)), entries)
     while len(waiting):
+        size = min(len(points) - len(waiting), QUERIES_AT_ONCE)
         new, waiting = waiting[:size], waiting[size:]
-        size = min(2 * size, QUERIES_AT_ONCE)
-        met = greedy_search(points, graph, points[new], np.full((len(new), 1), entry), beam)
+        met = greedy_search(points, graph, points[new], np.tile(entries, (len(new), 1)), beam)
+        # Nodes of one batch cannot meet in the graph yet, so each is offered its nearest fellows.
+        fellows = new[np.argsort(points[new] @ points[new].T, axis=1)[:, -degree // 4 - 1 :]]
+        met = np.hstack([met, np.where(fellows == new[:, None], NONE, fellows)])
         graph[new] = robust_prune(points, new, met, degree, alpha)
 
         row, column = np.nonzero(graph[new] != NONE)
         targets, target = np.unique(graph[new][row, column], return_inverse=True)
-        lists = _compact(np.hstack([graph[targets], adjacency(target, new[row], len(targets))]))
+        owner, slot = np.nonzero(graph[targets] != NONE)
+        ends = np.append(new[row], graph[targets[owner], slot])
+        lists = adjacency(np.append(target, owner), ends, len(targets), degree + 1)
         graph[targets] = lists[:, :degree]
         full = lists[:, degree] != NONE
         graph[targets[full]] = robust_prune(points, targets[full], lists[full], degree, alpha)
@@ -132,21 +144,17 @@ def range_search(
     return np.nonzero(found)
 
 
-def adjacency(sources: np.ndarray, targets: np.ndarray, n_nodes: int) -> np.ndarray:
-    """Edges as a padded matrix with one row for each of ``n_nodes`` sources."""
+def adjacency(sources: np.ndarray, targets: np.ndarray, n_nodes: int, width: int = 1) -> np.ndarray:
+    """Distinct edges as a matrix of ``n_nodes`` rows, padded to at least ``width`` columns."""
     order = np.lexsort([targets, sources])
     sources, targets = sources[order], targets[order]
     distinct = run_heads(sources, targets)
     degrees = np.bincount(sources[distinct], minlength=n_nodes)
-    matrix = np.full((n_nodes, degrees.max(initial=1)), NONE)
+    matrix = np.full((n_nodes, degrees.max(initial=width)), NONE)
     matrix[unroll(degrees)] = targets[distinct]
     return matrix
 
 
-def _compact(lists: np.ndarray) -> np.ndarray:
-    return np.take_along_axis(lists, np.argsort(lists == NONE, axis=1, kind="stable"), 1)
-
-
 def _distances(points: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """One minus the cosine between each query and the nodes in its row; infinite for padding."""
     distances = np.full(nodes.shape, np.inf, np.float32)
