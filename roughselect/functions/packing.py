@@ -27,16 +27,17 @@ class Slot(NamedTuple):
 def arrange(code_ranges: Sequence[tuple[int, int]]) -> list[list[Slot]]:
     """The slots of each word, given the lowest and highest code of each feature.
 
-    The low bits are enough to tell consecutive codes apart, negative ones included.
+    The low bits are enough to tell consecutive codes apart, negative ones included. Codes that need
+    all 64 bits get a word of their own.
     """
     words: list[list[Slot]] = [[]]
     used = 0
     for feature, (lowest, highest) in enumerate(code_ranges):
         bits = (highest - lowest).bit_length()
-        if used + bits > _WORD_BITS:
+        if used and used + bits > _WORD_BITS:
             words.append([])
             used = 0
-        words[-1].append(Slot(feature, 2**bits - 1, used))
+        words[-1].append(Slot(feature, 2**bits - 1 if bits <= _WORD_BITS else -1, used))
         used += bits
     return words
 

@@ -14,6 +14,7 @@ from roughselect.operators.decision_table import DecisionTable
 from roughselect.operators.encoding import Encoding
 from roughselect.operators.records import Layout, NamedColumns, TextFormat, labelled
 from roughselect.plans.parallelism import spread
+from roughselect.runs.quarantine import quarantine
 from roughselect.sources.tables import read_table
 
 TEXT_FORMATS = {
@@ -98,6 +99,15 @@ def listed_candidates(spark: SparkSession, data_dir: str) -> Candidates:
     return Candidates.screen(read_table(spark, data_dir, "candidate_lists"), N_CODED_FEATURES)
 
 
+def screened_candidates(
+    spark: SparkSession, data_dir: str, folder: str, n_features: int = N_CODED_FEATURES
+) -> Candidates:
+    """The callers' feature sets. Unsound ones are written to ``skipped`` in ``folder``."""
+    candidates = Candidates.screen(read_table(spark, data_dir, "candidate_lists"), n_features)
+    quarantine(candidates.skipped, folder, "skipped")
+    return candidates
+
+
 def block_plan(spark: SparkSession, data_dir: str) -> list[Block]:
     """A caller's own blocks over the coded table."""
     return read_plan(read_table(spark, data_dir, "block_plans"))

@@ -11,18 +11,22 @@ from roughselect.functions.feature_sets import comma_joined, feature_set
 from roughselect.jobs.datasets import (
     DECLARED_LAYOUTS,
     LINEITEM_COLUMNS,
+    N_BANDS,
     N_CODED_FEATURES,
     TEXT_FORMATS,
     block_plan,
     coded_table,
     fitted_table,
     inspection_table,
-    listed_candidates,
+    screened_candidates,
 )
 from roughselect.operators import ensemble, measures, search
 from roughselect.operators.blocks import Block, with_blocks
-from roughselect.operators.candidates import Candidates
+from roughselect.operators.decision_table import DecisionTable
+from roughselect.operators.dictionaries import Dictionaries
+from roughselect.operators.records import labelled
 from roughselect.operators.selection import Settings, iteration_selections
+from roughselect.plans.parallelism import spread
 from roughselect.runs.quarantine import quarantine
 from roughselect.runs.text_files import parsed_records
 from roughselect.sources.filesystem import output_folder
@@ -34,19 +38,13 @@ def _subset() -> Column:
     return comma_joined("subset").alias("subset")
 
 
-def _screened_candidates(spark: SparkSession, data_dir: str, folder: str) -> Candidates:
-    candidates = listed_candidates(spark, data_dir)
-    quarantine(candidates.skipped, folder, "skipped")
-    return candidates
-
-
 def find_reducts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From each list of candidates, return the smallest of those with the highest score.
 
     Unsound candidates are written to ``skipped`` with a reason.
     """
     folder = output_folder(spark, output_dir, "find_reducts")
-    candidates = _screened_candidates(spark, data_dir, folder)
+    candidates = screened_candidates(spark, data_dir, folder)
     scores = candidates.attach(measures.dependency(coded_table(spark, data_dir), candidates.sets))
     found = search.reducts(scores, ["list_name"])
     return found.select("candidate_id", "list_name", _subset(), "n_features", "pos_count")
@@ -60,12 +58,29 @@ def find_reducts_complement(
     This is :func:`find_reducts` ranked by the complement score.
     """
     folder = output_folder(spark, output_dir, "find_reducts_complement")
-    table, candidates = coded_table(spark, data_dir), _screened_candidates(spark, data_dir, folder)
+    table, candidates = coded_table(spark, data_dir), screened_candidates(spark, data_dir, folder)
     scores = measures.with_complement(measures.dependency(table, candidates.sets), table)
     found = search.reducts(candidates.attach(scores), ["list_name"], "complement")
     return found.select("candidate_id", "list_name", _subset(), "n_features", "complement")
 
 
+def float_coded_reducts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score the candidates on the spectra's raw values, without binning, and mark the reducts.
+
+    Unsound candidates are written to ``skipped`` with a reason.
+    """
+    folder = output_folder(spark, output_dir, "float_coded_reducts")
+    candidates = screened_candidates(spark, data_dir, folder, N_BANDS)
+    rows = labelled(read_table(spark, data_dir, "spectra")).selectExpr("bands AS features", "label")
+    coded = Dictionaries.fit(rows, ["label"]).encode(spread(rows), ["label"])
+    classes = DecisionTable.of(coded, N_BANDS).classes(candidates.sets)
+    scores = measures.with_subsets(measures.score_classes(classes), candidates.sets)
+    is_reduct = search.is_reduct(["list_name"]).alias("is_reduct")
+    return candidates.attach(scores).select("candidate_id", "n_classes", "pos_count", is_reduct)
+
+
 def score_subsets(
     spark: SparkSession, data_dir: str, max_candidates: int = search.MAX_CANDIDATES
 ) -> DataFrame:

@@ -35,6 +35,20 @@ FROM (SELECT *, {COMPLEMENT} AS complement FROM sets JOIN scores USING (subset))
 QUALIFY rank() OVER (PARTITION BY list_name ORDER BY complement DESC, n_features) = 1
 """
 
+FLOAT_CODED_REDUCTS = f"""
+WITH decisions AS (
+    SELECT [coalesce(bands[i] + 0, 'NaN'::DOUBLE) FOR i IN range(1, 51)] AS features, label
+    FROM spectra WHERE label IS NOT NULL),
+sets AS (
+    SELECT candidate_id, list_name, list_sort(features) AS subset FROM candidate_lists
+    WHERE len(features) = len(list_distinct(features))
+      AND list_min(features) >= 0 AND list_max(features) < 50),
+{scores("sets")}
+SELECT candidate_id, n_classes, pos_count,
+       rank() OVER (PARTITION BY list_name ORDER BY pos_count DESC, n_features) = 1 AS is_reduct
+FROM sets JOIN scores USING (subset)
+"""
+
 SCORE_SUBSETS = f"""
 WITH {INSPECTIONS}, {all_subsets(8)}, {scores("sets")}
 SELECT {_SUBSET}, n_features, pos_count FROM scores

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from roughselect.functions.feature_sets import FeatureSet, as_text, comma_joined
-from roughselect.functions.literals import literal_table
-from roughselect.jobs.datasets import READINGS, coded_table, reading_cuts, spectra_table
+from roughselect.functions.literals import constant, literal_table
+from roughselect.jobs.datasets import (
+    READINGS,
+    block_plan,
+    coded_table,
+    reading_cuts,
+    screened_candidates,
+    spectra_table,
+)
 from roughselect.operators import greedy, measures
 from roughselect.operators.bins import Bins
+from roughselect.operators.blocks import with_blocks
 from roughselect.operators.records import NamedColumns, labelled
 from roughselect.operators.selection import select_recursively
 from roughselect.plans.reuse import cached
@@ -25,6 +34,26 @@ def forward_candidates(
     return scores.select("feature", comma_joined("subset").alias("subset"), "pos_count", "gain")
 
 
+def extend_from_pools(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Extend every candidate by each feature of each planned block, and mark a block's best.
+
+    Unsound candidates are written to ``skipped`` with a reason.
+    """
+    folder = output_folder(spark, output_dir, "extend_from_pools")
+    candidates, pools = screened_candidates(spark, data_dir, folder), block_plan(spark, data_dir)
+    table = coded_table(spark, data_dir).packed().compacted()
+    offered = (feature for pool in pools for feature in pool.features)
+    scores = candidates.attach(measures.extend_sets(table, candidates.sets, offered))
+    holders = [[i for i, pool in enumerate(pools) if f in pool.features] for f in table.all_features]
+    pool = F.explode(constant(holders, "array<array<int>>")[F.col("feature")])
+    key = ["candidate_id", "iteration", "block"]
+    best = (F.col("gain") == F.max("gain").over(Window.partitionBy(*key))).alias("best")
+    placed = with_blocks(scores.withColumn("pool", pool), pools, "pool")
+    return placed.select(*key, "feature", "pos_count", "gain", best)
+
+
 def greedy_forward_reduct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow a feature set by its best extension until it scores as all coded features do."""
     additions = greedy.forward_selection(coded_table(spark, data_dir))

@@ -1,6 +1,6 @@
-"""The one result of :mod:`roughselect.jobs.stepwise` that takes a single step, in DuckDB SQL."""
+"""The results of :mod:`roughselect.jobs.stepwise` that take a single step, in DuckDB SQL."""
 
-from roughselect.jobs.datasets_sql import CODED, scores, text
+from roughselect.jobs.datasets_sql import CODED, SCORED_CANDIDATES, scores, text
 
 FORWARD_CANDIDATES = f"""
 WITH {CODED},
@@ -12,3 +12,18 @@ SELECT feature, {text("subset")} AS subset, pos_count,
        pos_count - (SELECT pos_count FROM scores WHERE n_features = 3) AS gain
 FROM sets JOIN scores USING (subset) WHERE n_features = 4
 """
+
+EXTEND_FROM_POOLS = f"""
+WITH {SCORED_CANDIDATES},
+extensions AS (
+    SELECT candidate_id, iteration, block, feature, pos_count AS own,
+           list_sort(list_append(subset, feature)) AS subset
+    FROM sets JOIN scores USING (subset),
+         (SELECT DISTINCT * FROM (SELECT iteration, block, unnest(features) AS feature
+                                  FROM block_plans))
+    WHERE NOT list_contains(sets.subset, feature)),
+{scores("extensions", name="extended")}
+SELECT candidate_id, iteration, block, feature, pos_count, pos_count - own AS gain,
+       pos_count = max(pos_count) OVER (PARTITION BY candidate_id, iteration, block) AS best
+FROM extensions JOIN extended USING (subset)
+"""

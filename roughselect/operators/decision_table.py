@@ -16,8 +16,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
 from roughselect.errors import InputError, SettingsError
+from roughselect.functions.arrays import with_width
 from roughselect.functions.feature_sets import FeatureSet
 from roughselect.functions.literals import constant
 from roughselect.functions.packing import arrange, pack
@@ -35,6 +37,10 @@ class Field(NamedTuple):
     entry: int
     mask: int
 
+    @property
+    def n_bits(self) -> int:
+        return (self.mask % 2**64).bit_count()
+
 
 def sole_label() -> Column:
     """Aggregate: the label that all rows share, or null if they differ or one is already null."""
@@ -68,7 +74,18 @@ class DecisionTable:
         n_features: int,
         code_ranges: Sequence[tuple[int, int]] | None = None,
     ) -> DecisionTable:
-        """The labelled ones of ``rows``, whose ``features`` are ``n_features`` non-null codes."""
+        """The labelled ones of ``rows``, whose ``features`` are ``n_features`` codes.
+
+        Integer codes must not be null. Floating-point codes are taken as they are: they are equal
+        if they are the same number, and null, NaN and absent ones together are one further code.
+        """
+        kind = rows.schema["features"].dataType
+        code_type = getattr(kind, "elementType", None)
+        if isinstance(code_type, (FloatType, DoubleType)):
+            numbers = with_width(F.col("features"), n_features)
+            rows, code_ranges = rows.withColumn("features", F.transform(numbers, _as_integer)), None
+        elif not isinstance(code_type, IntegralType):
+            raise InputError(f"features must be an array of codes, not {kind.simpleString()}")
         if "n_rows" not in rows.columns:
             rows = rows.withColumn("n_rows", F.lit(1).cast("long"))
         fields = [Field(entry, _ALL_BITS) for entry in range(n_features)]
@@ -248,6 +265,11 @@ class KeyedRows:
         return [F.expr(f"{code} & {masks}[{i}]") for i, code in enumerate(self.codes)]
 
 
+def _as_integer(number: Column) -> Column:
+    """One long per double. On a single 64-bit word XXH64 is a permutation, so it cannot collide."""
+    return F.xxhash64(F.coalesce(number + 0.0, F.lit(float("nan"))))
+
+
 def _masks_by_entry(fields: Sequence[Field], features: Iterable[int]) -> dict[int, int]:
     masks: dict[int, int] = {}
     for feature in features:

@@ -51,7 +51,7 @@ def _group_features(table: DecisionTable) -> tuple[list[FeatureSet], list[int]]:
     groups: list[FeatureSet] = []
     key_like, used = [], 0
     for feature, field in enumerate(table.fields):
-        bits = field.mask.bit_count()
+        bits = field.n_bits
         if bits > MAX_GROUP_BITS:
             key_like.append(feature)
         elif groups and used + bits <= MAX_GROUP_BITS:

@@ -7,6 +7,7 @@ positive region. Each function scores a whole list of sets in one plan and ident
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,15 +66,30 @@ def with_complement(scores: DataFrame, table: DecisionTable) -> DataFrame:
     return scores.withColumn("complement", n_labels * F.col("n_rows") - F.col("pos_count"))
 
 
-def score_extensions(table: DecisionTable, current: FeatureSet) -> DataFrame:
-    """For each ``feature`` outside ``current``: the extended subset, its score and its ``gain``."""
-    features = [feature for feature in table.all_features if feature not in current]
-    scores = dependency(table, [current, *(feature_set([*current, added]) for added in features)])
-    # The window holds one score per feature, all of which have the table's n_rows.
-    current_count = F.first("pos_count").over(Window.partitionBy("n_rows").orderBy("set_id"))
-    feature = constant([None, *features], "array<int>")[F.col("set_id")]
-    gain = F.col("pos_count") - current_count
-    return scores.withColumns({"feature": feature, "gain": gain}).where("set_id > 0")
+def score_extensions(
+    table: DecisionTable, current: FeatureSet, pool: Iterable[int] | None = None
+) -> DataFrame:
+    """For each ``feature`` outside ``current``: the extended subset, its score and its ``gain``.
+
+    Features come from ``pool``, by default from the whole table.
+    """
+    return extend_sets(table, [current], table.all_features if pool is None else pool)
+
+
+def extend_sets(table: DecisionTable, sets: Sequence[FeatureSet], pool: Iterable[int]) -> DataFrame:
+    """:func:`score_extensions` for each ``set_id``. A subset reached twice is scored once."""
+    pool = feature_set(pool)
+    uses: dict[FeatureSet, list[dict]] = defaultdict(list)
+    for set_id, current in enumerate(sets):
+        uses[feature_set(current)].append({"_base": set_id, "feature": None})
+        for added in sorted({*pool} - {*current}):
+            uses[feature_set([*current, added])].append({"_base": set_id, "feature": added})
+    use = constant(list(uses.values()), "array<array<struct<_base:int,feature:int>>>")
+    scores = dependency(table, list(uses)).select("*", F.inline(use[F.col("set_id")]))
+    # The window holds one score per feature, and that of the set itself, which is the lowest.
+    gain = F.col("pos_count") - F.min("pos_count").over(Window.partitionBy("_base"))
+    extended = scores.withColumns({"gain": gain, "set_id": F.col("_base")})
+    return extended.where(F.col("feature").isNotNull()).drop("_base")
 
 
 def approximation_quality(table: DecisionTable, sets: Sequence[FeatureSet]) -> DataFrame:

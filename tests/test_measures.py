@@ -150,3 +150,22 @@ def test_neighborhoods_are_exact_however_points_pile_up(spark, witnesses):
     records = literal_table(spark, rows + ignored, "reals array<double>, label string")
     found = neighborhood_dependency(records, [1.0, 0.3], witnesses)
     assert tuples(found) == brute_force.neighborhood_dependency(rows, [1.0, 0.3])
+
+
+def test_floating_point_codes_are_taken_as_they_are(spark):
+    alike = ["0.0", "-0.0"], ["NaN", None], ["0.1"], ["0.10000000000000002"], ["inf"], ["-inf"]
+    rows = [([text, "1"], label) for texts in alike for label, text in enumerate(texts)]
+    texts = literal_table(spark, [*rows, (None, 0), ([], 1)], "features array<string>, label int")
+    with pytest.raises(InputError, match="array of codes"):
+        DecisionTable.of(texts, 2)
+    table = DecisionTable.of(texts.selectExpr("cast(features AS array<double>)", "label"), 2)
+    for variant in (table, table.packed()):
+        scores = measures.dependency(variant, [(0,), (0, 1)])
+        assert tuples(scores, "set_id", "n_classes", "pos_count") == [(0, 6, 4), (1, 7, 4)]
+
+
+def test_extensions_come_from_the_callers_pool(spark):
+    table = decision_table(spark, INFLUENZA)
+    before, after = (brute_force.pos_count(INFLUENZA, subset) for subset in ([1], [1, 2]))
+    extended = measures.score_extensions(table, (1,), pool=[2, 1])
+    assert tuples(extended, "feature", "pos_count", "gain") == [(2, after, after - before)]
