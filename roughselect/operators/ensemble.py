@@ -6,6 +6,8 @@ Iterations are a column, not a loop, so they share one Spark job and, mostly, on
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ ITERATION = ["seed", "iteration"]
 BLOCK = [*ITERATION, "block"]
 _BLOCK_SCHEMA = "seed bigint, iteration bigint, block bigint"
 _BLOCKS_PER_SCAN = 128
+# A longer plan is searched in several passes, so that no literal or collected result grows with it.
+BLOCKS_PER_PASS = 4096
 
 
 def distinct_blocks(plan: Sequence[Block]) -> list[FeatureSet]:
@@ -38,11 +42,15 @@ def block_reducts(
     table: DecisionTable, plan: Sequence[Block], include_full: bool = False
 ) -> DataFrame:
     """All reducts of every block of ``plan``, one of each block marked as ``picked``."""
-    blocks = distinct_blocks(plan)
     # A wider table is dearer to read again, so more blocks share each scan of it.
     per_scan = max(_BLOCKS_PER_SCAN, 3 * table.n_features)
-    classes = table.suited_to(blocks).keyed(blocks, per_scan).merged()
-    return reducts_of_classes(classes, plan, include_full)
+
+    def search(share: Sequence[Block]) -> DataFrame:
+        blocks = distinct_blocks(share)
+        classes = table.suited_to(blocks).keyed(blocks, per_scan).merged()
+        return reducts_of_classes(classes, share, include_full)
+
+    return reduce(DataFrame.union, map(search, list(batched(plan, BLOCKS_PER_PASS)) or [()]))
 
 
 def reducts_of_classes(
@@ -89,9 +97,10 @@ def union_reducts(tied: DataFrame, plan: Sequence[Block]) -> DataFrame:
         tied.sparkSession, iterations, "seed bigint, iteration bigint, subset array<int>"
     )
     picks = tied.where("picked").select(*ITERATION, "subset").unionByName(nothing)
-    # One pick per block, and the blocks were counted against the budget before the search.
+    if len(plan) <= BLOCKS_PER_PASS:
+        picks = picks.coalesce(1)
     united = F.array_sort(F.array_distinct(F.flatten(F.collect_list("subset"))))
-    return picks.coalesce(1).groupBy(*ITERATION).agg(united.alias("selection"))
+    return picks.groupBy(*ITERATION).agg(united.alias("selection"))
 
 
 def intersect_selections(selections: DataFrame, n_features: int) -> DataFrame:

@@ -39,11 +39,17 @@ Grid = Callable[[int, Column], Column]
 
 
 def neighborhood_dependency(
-    records: DataFrame, radii: Sequence[float], witnesses: int = WITNESSES_PER_CELL
+    records: DataFrame,
+    radii: Sequence[float],
+    witnesses: int = WITNESSES_PER_CELL,
+    max_dimensions: int = MAX_DIMENSIONS,
 ) -> DataFrame:
-    """For each label: ``n_rows`` and ``n_certain`` among the records whose reals are all finite."""
-    if not 1 <= len(radii) <= MAX_DIMENSIONS or min(radii) <= 0:
-        raise SettingsError(f"give a positive radius for each of 1 to {MAX_DIMENSIONS} features")
+    """For each label: ``n_rows`` and ``n_certain`` among the records whose reals are all finite.
+
+    The cells to visit multiply with each feature, so more than ``max_dimensions`` are refused.
+    """
+    if not 1 <= len(radii) <= max_dimensions or min(radii) <= 0:
+        raise SettingsError(f"give a positive radius for each of 1 to {max_dimensions} features")
     axes = _axes(len(radii))
     coordinates = [finite_or_null(F.get("reals", i)).alias(name) for i, name in enumerate(axes)]
     shares = records.select(*coordinates, "label").dropna().groupBy(*axes, "label").count()

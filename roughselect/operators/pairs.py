@@ -6,22 +6,18 @@ counter per pair before the shuffle.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roughselect.functions.feature_sets import FeatureSet, subsets_of
 from roughselect.operators.decision_table import DecisionTable
 from roughselect.operators.measures import rows_where, with_subsets
-from roughselect.operators.search import check_budget
 from roughselect.plans.joins import lookup_join
 from roughselect.plans.reuse import checkpoint
 
 
 def feature_pairs(table: DecisionTable) -> list[FeatureSet]:
     """All ascending pairs of the table's features."""
-    check_budget(math.comb(table.n_features, 2))
     return subsets_of(table.all_features, [2])
 
 

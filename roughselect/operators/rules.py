@@ -19,7 +19,7 @@ from roughselect.functions.literals import constant, literal_table
 from roughselect.operators.decision_table import DecisionTable, KeyedRows
 from roughselect.operators.measures import with_class_size, with_subsets
 from roughselect.operators.pairs import feature_pairs
-from roughselect.operators.search import check_budget, count_candidates
+from roughselect.operators.search import MAX_CANDIDATES, check_budget, count_candidates
 from roughselect.plans.joins import exclude, lookup_join
 from roughselect.plans.reuse import cached, checkpoint
 
@@ -49,20 +49,27 @@ def decision_rules(table: DecisionTable, features: FeatureSet) -> DataFrame:
     )
 
 
-def minimal_rules(table: DecisionTable, features: FeatureSet) -> DataFrame:
+def minimal_rules(
+    table: DecisionTable, features: FeatureSet, limit: int = MAX_CANDIDATES
+) -> DataFrame:
     """All certain rules over ``features`` from which no condition can be dropped.
 
     A rule that contains a certain rule is certain too, so it is enough to look up the rules that
     are one condition shorter. Subsets are numbered by their bit masks, which makes that easy.
+    Every subset is listed, and more than ``limit`` of them are refused.
     """
     features = feature_set(features)
-    check_budget(count_candidates(len(features), include_full=True))
+    check_budget(count_candidates(len(features), include_full=True), limit)
     slots = [
         [feature if mask >> i & 1 else None for i, feature in enumerate(features)]
         for mask in range(2 ** len(features))
     ]
-    subsets = [(0, tuple(feature for feature in used if feature is not None)) for used in slots]
-    classes = table.plain().classes([features]).spread().rolled_up(subsets)
+    subsets = [tuple(feature for feature in used if feature is not None) for used in slots]
+    # Dropping one half of the features at a time merges classes between the two steps.
+    n_low = 1 << len(features) // 2
+    halfway = [(0, subset) for subset in subsets[n_low - 1 :: n_low]]
+    classes = table.plain().classes([features]).spread().rolled_up(halfway)
+    classes = classes.rolled_up([(mask // n_low, subset) for mask, subset in enumerate(subsets)])
     mask = F.col("set_id")
     certain = classes.rows.where(F.col("label").isNotNull() & (mask > 0))
     certain = checkpoint(certain.withColumn("rule_id", F.monotonically_increasing_id()))

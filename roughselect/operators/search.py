@@ -12,6 +12,8 @@ whole blocks; every subset is rolled up from those.
 from __future__ import annotations
 
 from collections.abc import Callable, Container, Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +26,10 @@ from roughselect.operators.frontier import Frontier
 from roughselect.operators.measures import rows_where, score_classes, with_subsets
 from roughselect.plans.reuse import cached, checkpoint
 
+# The default limit of the operators that must list every subset. Pruned searches have none.
 MAX_CANDIDATES = 1 << 22
+# Bounds one job's literal and what it sends back. More candidates take more jobs.
+CANDIDATES_PER_JOB = 1 << 15
 
 Candidate = tuple[int, FeatureSet]
 
@@ -66,17 +71,18 @@ def leading_subsets(
 
     ``block_classes`` are the classes of ``blocks``, and ``block_id`` is a position in that list.
     With ``smallest_only`` just the narrowest of them are returned, which at 100% are the reducts.
-    One score per tried candidate is collected.
+    One score per tried candidate is collected, a bounded number at a time.
     """
-    check_budget(sum(count_candidates(len(block), include_full) for block in blocks))
     leaders: list[dict[FeatureSet, int]] = [{} for _ in blocks]
     best = [0] * len(blocks)
 
     def keep_leaders(candidates: Sequence[Candidate]) -> set[Candidate]:
-        scores = score_classes(block_classes.rolled_up(candidates)).select("set_id", "pos_count")
+        scored = []
+        for share in batched(candidates, CANDIDATES_PER_JOB):
+            scores = score_classes(block_classes.rolled_up(share)).select("set_id", "pos_count")
+            scored += [(count, share[set_id]) for set_id, count in scores.collect()]
         kept = set()
-        for set_id, count in sorted(scores.collect(), key=lambda score: -score.pos_count):
-            block_id, subset = candidates[set_id]
+        for count, (block_id, subset) in sorted(scored, reverse=True):
             best[block_id] = max(best[block_id], count)
             if count > 0 and 100 * count >= within_pct * best[block_id]:
                 leaders[block_id][subset] = count
@@ -99,7 +105,9 @@ def leading_subsets(
             if len(subset) == narrowest or not smallest_only
         ]
     schema = "block_id int, subset array<int>, n_features int, pos_count bigint"
-    return literal_table(block_classes.rows.sparkSession, records, schema)
+    spark = block_classes.rows.sparkSession
+    shares = list(batched(records, CANDIDATES_PER_JOB)) or [()]
+    return reduce(DataFrame.union, (literal_table(spark, share, schema) for share in shares))
 
 
 def search_table(
@@ -110,7 +118,6 @@ def search_table(
     smallest_only: bool = False,
 ) -> DataFrame:
     """:func:`leading_subsets` for one block of all features."""
-    check_budget(count_candidates(table.n_features, include_full))
     return leading_subsets(
         table.packed().classes([table.all_features]),
         [table.all_features],
@@ -151,7 +158,6 @@ def reducts_per_group(table: DecisionTable, by: Sequence[str]) -> DataFrame:
     The group is part of the class key, so a large group spreads over all tasks. Scores stay
     distributed however many groups there are; only the subsets still in the race are collected.
     """
-    check_budget(count_candidates(table.n_features))
     if table.n_features < 2:
         raise SettingsError("a search needs at least two features")
     everything = [table.all_features]
@@ -160,11 +166,12 @@ def reducts_per_group(table: DecisionTable, by: Sequence[str]) -> DataFrame:
 
     def keep_leaders(candidates: Sequence[Candidate]) -> set[Candidate]:
         nonlocal leaders
-        scores = _with_candidates(score_classes(classes.rolled_up(candidates, by), by), candidates)
-        if leaders is not None:
-            scores = scores.unionByName(leaders)
         tied = F.col("pos_count") == F.max("pos_count").over(Window.partitionBy(*by))
-        leaders = checkpoint(scores.withColumn("_tied", tied).where("_tied").drop("_tied"))
+        for share in batched(candidates, CANDIDATES_PER_JOB):
+            scores = _with_candidates(score_classes(classes.rolled_up(share, by), by), share)
+            if leaders is not None:
+                scores = scores.unionByName(leaders)
+            leaders = checkpoint(scores.withColumn("_tied", tied).where("_tied").drop("_tied"))
         return {(0, tuple(row.subset)) for row in leaders.select("subset").distinct().collect()}
 
     with cached(classes.rows):
@@ -207,7 +214,7 @@ def all_subset_classes(
     candidates, final_steps = [], []
     for block_id, block in enumerate(blocks):
         # Features with few codes are dropped last, since dropping them merges the fewest classes.
-        tail = sorted(block, key=lambda f: table.fields[f].mask.bit_count())[: len(block) // 2]
+        tail = sorted(block, key=lambda f: table.fields[f].n_bits)[: len(block) // 2]
         for subset in subsets_of(block, range(1, len(block) + include_full)):
             parent = halfway.setdefault((block_id, feature_set([*subset, *tail])), len(halfway))
             candidates.append((block_id, subset))
@@ -237,13 +244,15 @@ def score_all_subsets(
     return _with_candidates(score_classes(classes, by), candidates)
 
 
-def variable_precision_reducts(table: DecisionTable, majority_pct: int) -> DataFrame:
+def variable_precision_reducts(
+    table: DecisionTable, majority_pct: int, limit: int = MAX_CANDIDATES
+) -> DataFrame:
     """The best proper subsets of each size by a score that tolerates stray labels.
 
     ``tolerant_count`` counts all rows of the classes whose commonest label holds ``majority_pct``
     percent of them. Adding a feature can lower it, so no subset can be skipped.
     """
-    shares, candidates = all_subset_classes(table, by=["label"])
+    shares, candidates = all_subset_classes(table, by=["label"], limit=limit)
     classes = shares.rows.groupBy(*shares.key).agg(
         F.sum("n_rows").alias("n_rows"), F.max("n_rows").alias("majority")
     )

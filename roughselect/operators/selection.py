@@ -6,6 +6,8 @@ import logging
 import time
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import batched
+from operator import add
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +19,14 @@ from roughselect.operators.blocks import DEFAULT_SEED, Block, cut_blocks, deal_o
 from roughselect.operators.decision_table import DecisionTable
 from roughselect.operators.encoding import DEFAULT_BUCKETS
 from roughselect.operators.ensemble import (
+    BLOCKS_PER_PASS,
     block_reducts,
     intersect_selections,
     union_reducts,
     with_survivors,
 )
 from roughselect.operators.measures import pos_counts
-from roughselect.operators.search import check_budget, count_candidates
+from roughselect.operators.search import count_candidates
 
 log = logging.getLogger(__name__)
 
@@ -61,17 +64,12 @@ class Settings:
                 raise SettingsError(f"{name} must be positive, not {getattr(self, name)}")
         if self.remainder not in ("drop", "spread"):
             raise SettingsError(f"remainder must be 'drop' or 'spread', not {self.remainder!r}")
-        width, n_leftover = divmod(n_features, self.n_blocks)
+        width = n_features // self.n_blocks
         shape = f"{n_features} features in {self.n_blocks} blocks make blocks of {width}"
         if not count_candidates(width, self.include_full):
             raise SettingsError(f"{shape}, which is too few to choose from")
         if max_width is not None and width > max_width:
             raise SettingsError(f"{shape}, more than the {max_width} allowed")
-        n_wider = n_leftover if self.remainder == "spread" else 0
-        per_iteration = (self.n_blocks + n_wider) * count_candidates(width, self.include_full)
-        # A single block is the same in every iteration, and is searched only once.
-        n_searches = self.n_iterations if self.n_blocks > 1 else 1
-        check_budget(max(per_iteration * n_searches, self.n_iterations))
 
     def plan(self, n_features: int, iterations: Iterable[int] | None = None) -> list[Block]:
         """The blocks of all iterations, or of the given ones."""
@@ -126,12 +124,22 @@ def count_votes(selections: DataFrame, n_features: int) -> list[int]:
     return [votes for _, votes in sorted(counted.collect())]
 
 
-def select(table: DecisionTable, settings: Settings = Settings()) -> Selection:
-    """Run the block ensemble on a decision table."""
+def select(
+    table: DecisionTable, settings: Settings = Settings(), blocks_per_pass: int = BLOCKS_PER_PASS
+) -> Selection:
+    """Run the block ensemble on a decision table.
+
+    Iterations are planned and searched about ``blocks_per_pass`` blocks at a time and their votes
+    are added up, so a run of any length needs the same memory.
+    """
     started = time.monotonic()
-    plan = settings.plan(table.n_features)
-    selections = iteration_selections(table, plan, settings.include_full)
-    votes = count_votes(selections, table.n_features)
+    settings.check(table.n_features)
+    votes = [0] * table.n_features
+    per_pass = max(1, blocks_per_pass // settings.n_blocks)
+    for iterations in batched(range(settings.n_iterations), per_pass):
+        plan = settings.plan(table.n_features, iterations)
+        selections = iteration_selections(table, plan, settings.include_full)
+        votes = list(map(add, votes, count_votes(selections, table.n_features)))
     return Selection(settings, votes, time.monotonic() - started)
 
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roughselect.errors import SettingsError
 from roughselect.functions.binning import MISSING
 from roughselect.functions.feature_sets import FeatureSet
 from roughselect.functions.literals import constant
 from roughselect.operators.decision_table import DecisionTable, sole_label
-from roughselect.operators.search import check_budget
+from roughselect.plans.bounds import collect_settings
 from roughselect.plans.joins import lookup_join
 from roughselect.plans.reuse import checkpoint
 
+_PATTERN_BITS = 63
+
 
 def tolerant_dependency(table: DecisionTable, features: FeatureSet) -> DataFrame:
     """For each label: its ``n_rows`` and how many of them are certain, strictly and tolerantly.
@@ -24,18 +27,20 @@ def tolerant_dependency(table: DecisionTable, features: FeatureSet) -> DataFrame
     features it is plain equality on the features that both know. Each class is therefore viewed
     once from every pattern that occurs, the views are merged, and an equi-join does the rest.
     """
-    check_budget(2 ** len(features))
+    if len(features) > _PATTERN_BITS:
+        raise SettingsError(f"a pattern of known values holds at most {_PATTERN_BITS} features")
     shares = table.plain().classes([features], by=["label"]).checkpointed()
     codes = shares.codes
-    known = sum((F.col(code) != MISSING).cast("int") * (1 << i) for i, code in enumerate(codes))
+    known = sum((F.col(code) != MISSING).cast("long") * (1 << i) for i, code in enumerate(codes))
     classes = checkpoint(shares.merged().rows.withColumn("pattern", known))
-    patterns = [row.pattern for row in classes.select("pattern").distinct().collect()]
+    occurring = collect_settings(classes.select("pattern").distinct(), "patterns of known values")
+    patterns = [row.pattern for row in occurring]
 
     shared = F.col("pattern").bitwiseAND(F.col("other_pattern"))
     visible = {
         f"seen_{i}": F.getbit(shared, F.lit(i)) * F.col(code) for i, code in enumerate(codes)
     }
-    other_pattern = F.explode(constant(patterns, "array<int>"))
+    other_pattern = F.explode(constant(patterns, "array<bigint>"))
     views = classes.withColumn("other_pattern", other_pattern).withColumns(visible)
     counterparts = views.groupBy(
         F.col("other_pattern").alias("pattern"), F.col("pattern").alias("other_pattern"), *visible

@@ -8,12 +8,18 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from roughselect.errors import SettingsError
 
-MAX_SETTINGS_ROWS = 1_000_000
+SETTINGS_ROWS_SETTING = "spark.roughselect.maxSettingsRows"
+DEFAULT_SETTINGS_ROWS = 1_000_000
 _FIELD_BYTES = 8
 
 
-def collect_settings(rows: DataFrame, what: str, limit: int = MAX_SETTINGS_ROWS) -> list[Row]:
-    """All rows of a table of settings. One that is larger than ``limit`` is refused, not cut."""
+def collect_settings(rows: DataFrame, what: str, limit: int | None = None) -> list[Row]:
+    """All rows of a table of settings. One that is larger than ``limit`` is refused, not cut.
+
+    The limit defaults to ``spark.roughselect.maxSettingsRows``.
+    """
+    if limit is None:
+        limit = int(rows.sparkSession.conf.get(SETTINGS_ROWS_SETTING, str(DEFAULT_SETTINGS_ROWS)))
     collected = rows.limit(limit + 1).collect()
     if len(collected) > limit:
         raise SettingsError(f"more than {limit:,} {what}; split them over several runs")

@@ -89,8 +89,7 @@ def test_the_known_reduct_of_the_line_items(spark, small_data, medium_data):
 
 def test_a_search_with_too_many_candidates_is_refused(spark, small_data):
     wide = decision_table(spark, [([0] * 40, 0)])
-    for start in (search.search_table, search.score_all_subsets):
-        with pytest.raises(SettingsError, match="use more blocks"):
-            start(wide)
+    with pytest.raises(SettingsError, match="use more blocks"):
+        search.score_all_subsets(wide)
     with pytest.raises(SettingsError, match="253 allowed"):
         score_subsets(spark, small_data, max_candidates=253)

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from roughselect import Encoding, Layout, Settings, SettingsError, select
-from roughselect.runs.requests import settings_from_text
+from roughselect.functions.literals import literal_table
+from roughselect.operators import ensemble, search
+from roughselect.runs.requests import run_requests, settings_from_text
 from tests.support import coded_pairs, decision_table
 
 # The label is the sum of features 1 and 4 modulo 3, so no other feature says anything about it.
@@ -30,6 +32,29 @@ def test_more_iterations_only_remove_features(spark, small_data):
     assert set(many) < set(few)
 
 
+def test_votes_are_the_same_however_the_search_is_sliced(spark, small_data, monkeypatch):
+    table, settings = decision_table(spark, coded_pairs(small_data)), Settings(4, n_iterations=3)
+    whole = select(table, settings).votes
+    assert select(table, settings, blocks_per_pass=1).votes == whole
+    monkeypatch.setattr(ensemble, "BLOCKS_PER_PASS", 7)
+    monkeypatch.setattr(search, "CANDIDATES_PER_JOB", 16)
+    assert select(table, settings).votes == whole
+
+
+def test_a_long_run_of_wide_blocks_is_accepted(spark):
+    # Each row differs from the first in one band and in its label, so every band matters.
+    rows = [([float(band == odd) for band in range(50)], [], str(odd < 0)) for odd in range(-1, 50)]
+    records = literal_table(spark, rows, "reals array<double>, cats array<string>, label string")
+    settings = Settings(n_blocks=4, n_iterations=257)
+    outcome = run_requests(records, Layout(50, 0), [settings], max_width=12)[settings]
+    assert sum(outcome.votes) == 257 * 4 * 11
+
+
+def test_one_block_may_be_wide_when_pruning_ends_the_search(spark):
+    rows = [([int(feature == odd) for feature in range(40)], int(odd < 0)) for odd in range(-1, 39)]
+    assert select(decision_table(spark, rows)).features == tuple(range(39))
+
+
 def test_row_order_and_the_names_of_codes_do_not_matter(spark, small_data):
     rows = coded_pairs(small_data)
     renamed = [([100 - 3 * code for code in codes], -label) for codes, label in reversed(rows)]
@@ -65,7 +90,6 @@ def test_leftover_features_are_dropped_or_spread(caplog, n_features, n_blocks, w
         (Settings(n_blocks=10, n_iterations=0), "n_iterations must be positive"),
         (Settings(n_blocks=10, n_buckets=0), "n_buckets must be positive"),
         (Settings(n_blocks=10, remainder="keep"), "remainder"),
-        (Settings(n_blocks=1), "use more blocks"),
     ],
 )
 def test_settings_that_cannot_run_are_refused(settings, complaint):
