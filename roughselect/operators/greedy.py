@@ -26,8 +26,6 @@ from roughselect.plans.reuse import cached, checkpoint
 # Up to about this many class keys per core, a job's time is mostly its fixed cost.
 _CHEAP_KEYS_PER_CORE = 150_000
 _MAX_LOOKAHEAD = 6
-_SHORTLIST = 12
-_FEW_OPEN_ROWS = 5_000
 _CONFLICT = -(2**63)
 
 
@@ -68,7 +66,7 @@ def _cheap_keys(table: DecisionTable) -> int:
 def forward_selection(table: DecisionTable) -> list[Addition]:
     """Add the best feature, the lowest on ties, until the score is that of all features."""
 
-    def highest_score(open_rows: DecisionTable, current: FeatureSet, _n_open: int) -> Addition:
+    def highest_score(open_rows: DecisionTable, current: FeatureSet) -> Addition:
         options = [(*current, feature) for feature in table.all_features if feature not in current]
         score = pos_counts(open_rows, options)
         best = max(options, key=score.get)
@@ -79,9 +77,9 @@ def forward_selection(table: DecisionTable) -> list[Addition]:
 
 
 def _grow(
-    table: DecisionTable, choose: Callable[[DecisionTable, FeatureSet, int], Addition]
+    table: DecisionTable, choose: Callable[[DecisionTable, FeatureSet], Addition]
 ) -> list[Addition]:
-    """Add the feature that ``choose`` names, given the number of uncertain rows, while any helps.
+    """Add the feature that ``choose`` names, for as long as any helps.
 
     A row whose class has one label stays certain whatever is added. Once such rows are the
     majority they are set aside, so late steps, whose classes are many, read only what is open.
@@ -96,7 +94,7 @@ def _grow(
         n_open, n_certain = n_rows - reached, reached - set_aside
         if n_certain > n_open and n_certain * table.n_features > _cheap_keys(table):
             table, set_aside = _uncertain_rows(table, current), reached
-        feature, count = choose(table, current, n_open)
+        feature, count = choose(table, current)
         current, reached = (*current, feature), set_aside + count
         additions.append(Addition(feature, reached))
     return additions
@@ -112,63 +110,64 @@ def _uncertain_rows(table: DecisionTable, features: FeatureSet) -> DecisionTable
 def backward_elimination(table: DecisionTable) -> list[Trial]:
     """Try each feature once, from the last to the first, and drop it if the score stays whole.
 
-    Every trial depends on those before it. While the table is small next to the cluster, one job
-    scores all outcomes of the next few trials; a large table gets one trial per job.
+    Features are taken in groups. A row that is certain without the whole group is certain in each
+    of the group's trials, so a large table is shuffled once per group and only its other rows go on
+    to the trials. While those are few, one job scores all outcomes of several trials.
     """
-    current, order, trials = table.all_features, table.all_features[::-1], []
+    current, trials = table.all_features, []
     with _working_copy(table) as work:
-        sets_per_job = _cheap_keys(work) // max(1, work.rows.count())
-        lookahead = max(1, min(sets_per_job.bit_length(), _MAX_LOOKAHEAD))
+        n_distinct, n_rows = _sizes(work)
         target = pos_counts(work, [current])[current]
-        for upcoming in batched(order, lookahead):
-            outcomes = subsets_of(upcoming, range(1, len(upcoming) + 1))
-            score = pos_counts(work, [feature_set({*current} - {*gone}) for gone in outcomes])
-            for feature in upcoming:
-                narrower = without(current, feature)
-                trials.append(Trial(feature, score[narrower], kept=score[narrower] < target))
-                if not trials[-1].kept:
-                    current = narrower
+        for group in batched(table.all_features[::-1], _MAX_LOOKAHEAD):
+            open_rows, n_open, open_weight = work, n_distinct, n_rows
+            if _lookahead(work, n_distinct) < len(group):
+                open_rows = _uncertain_rows(work, feature_set({*current} - {*group}))
+                n_open, open_weight = _sizes(open_rows)
+            for upcoming in batched(group, _lookahead(work, n_open)):
+                outcomes = subsets_of(upcoming, range(1, len(upcoming) + 1))
+                sets = [feature_set({*current} - {*gone}) for gone in outcomes]
+                open_score = pos_counts(open_rows, sets)
+                for feature in upcoming:
+                    score = n_rows - open_weight + open_score[without(current, feature)]
+                    trials.append(Trial(feature, score, kept=score < target))
+                    if not trials[-1].kept:
+                        current = without(current, feature)
     return trials
 
 
+def _sizes(table: DecisionTable) -> tuple[int, int]:
+    """How many rows the table has, and how many they stand for."""
+    n_distinct, n_rows = table.rows.agg(F.count("*"), F.sum("n_rows")).first()
+    return n_distinct, n_rows or 0
+
+
+def _lookahead(table: DecisionTable, n_distinct: int) -> int:
+    """The number of trials whose outcomes one job can score on so many rows at little cost."""
+    return max(1, (_cheap_keys(table) // max(1, n_distinct)).bit_length())
+
+
 def small_reduct(table: DecisionTable) -> FeatureSet:
     """A small set that scores as all features do and has no feature to spare.
 
-    It is grown by the feature that leaves the fewest pairs of rows still to be told apart, which
-    guides the first steps too, where every ``pos_count`` is near 0, and then pruned. Rows that
-    conflict on all features need only be told from certain rows, so they count as one label.
+    Each step tries every remaining feature and adds the one that leaves the fewest pairs of rows
+    still to be told apart, the lowest on ties. That guides the first steps too, where every
+    ``pos_count`` is near 0. The set is then pruned. Rows that conflict on all features need only be
+    told from certain rows, so they count as one label.
     """
     table = table.packed()
     verdict = F.coalesce(sole_label().cast("long"), F.lit(_CONFLICT))
     distinct = spread_summary(table.rows.groupBy("features").agg(verdict.alias("label")))
     with cached(distinct.withColumn("n_rows", F.lit(1).cast("long"))) as rows:
         work = table.with_rows(rows)
-        grown = _grow(work, _FewestConfusedPairs(table.all_features).choose)
+        grown = _grow(work, _fewest_confused_pairs)
         return feature_set(_pruned(work, tuple(addition.feature for addition in grown)))
 
 
-class _FewestConfusedPairs:
-    """Chooses extensions, remembering what share of the pairs each feature left when last tried.
-
-    That share changes little between steps. So while many rows are uncertain, and a trial is
-    costly, only the most promising features are tried again.
-    """
-
-    def __init__(self, features: FeatureSet) -> None:
-        self.share_left = dict.fromkeys(features, 0.0)
-
-    def choose(self, table: DecisionTable, current: FeatureSet, n_open: int) -> Addition:
-        options = sorted(self.share_left, key=self.share_left.get)
-        if current and n_open > _FEW_OPEN_ROWS:
-            options = options[:_SHORTLIST]
-        sets = [current, *((*current, feature) for feature in options)]
-        now, *extended = sorted(confused_pairs(table, sets).collect())
-        scores = dict(zip(options, extended))
-        for feature, score in scores.items():
-            self.share_left[feature] = score.pairs_confused / now.pairs_confused
-        best = min(options, key=lambda feature: (scores[feature].pairs_confused, feature))
-        del self.share_left[best]
-        return Addition(best, scores[best].pos_count)
+def _fewest_confused_pairs(table: DecisionTable, current: FeatureSet) -> Addition:
+    options = [(*current, feature) for feature in table.all_features if feature not in current]
+    scores = confused_pairs(table, options).collect()
+    best = min(scores, key=lambda score: (score.pairs_confused, score.set_id))
+    return Addition(options[best.set_id][-1], best.pos_count)
 
 
 def _pruned(table: DecisionTable, features: FeatureSet) -> FeatureSet:

@@ -2,6 +2,8 @@
 
 import hashlib
 import math
+import random
+from collections import Counter
 
 import pytest
 from hypothesis import example, given
@@ -129,3 +131,20 @@ def test_recursive_block_selection(spark, data_dir):
             survivors += min((digest(number, block, text(subset)), subset) for subset in tied)[1]
         expected.append((number, text(survivors), len(survivors)))
     assert tuples(stepwise.recursive_block_selection(spark, data_dir)) == expected
+
+
+def test_every_feature_is_tried_at_every_step_of_a_large_table(spark):
+    # Feature 15 splits the rows least, and says nothing until features 0 and 1 are known.
+    draw = random.Random(0)
+    sizes = [5, 4, *[3] * 13, 2]
+    vectors = {tuple(map(draw.randrange, sizes)) for _ in range(6000)}
+    rows = [(codes, (codes[0] + codes[1] + codes[15]) % 2) for codes in vectors]
+
+    def confused(subset):
+        shares = Counter((tuple(codes[f] for f in subset), label) for codes, label in rows)
+        return sum(n * shares[key, 1] for (key, label), n in shares.items() if label == 0)
+
+    grown = []
+    while confused(grown):
+        grown.append(min(range(16), key=lambda feature: confused([*grown, feature])))
+    assert greedy.small_reduct(decision_table(spark, rows)) == tuple(grown) == (0, 1, 15)
