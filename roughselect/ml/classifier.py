@@ -1,48 +1,49 @@
 """Naive Bayes on feature codes, as the yardstick for what a selection keeps.
 
 It trains in one aggregation, needs no tuning, and treats codes as categories rather than numbers.
-Hashing keeps the model at a fixed size even if a feature is nearly a key.
+Every pair of feature and code seen in training is a term of its own; unseen ones are ignored.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roughselect.errors import InputError
 from roughselect.functions.arrays import take
 from roughselect.functions.feature_sets import FeatureSet
+from roughselect.functions.literals import constant
+from roughselect.plans.bounds import collect_settings
 
-_HASHED_TERMS = 1 << 14
-# Smoothing applies to the empty hash slots too, so it has to be light.
-_SMOOTHING = 0.01
-
-
-def naive_bayes(label_index: str) -> Pipeline:
-    """Predicts ``prediction`` from the non-null ``codes``; ``label_index`` counts labels from 0."""
-    term = "if(code IS NULL, NULL, xxhash64(i, code))"
-    terms = f"SELECT *, array_compact(transform(codes, (code, i) -> {term})) AS terms FROM __THIS__"
-    return Pipeline(
-        stages=[
-            SQLTransformer(statement=terms),
-            HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=_HASHED_TERMS),
-            NaiveBayes(featuresCol="term_counts", labelCol=label_index, smoothing=_SMOOTHING),
-        ]
-    )
+# A row without codes has one constant term, which leaves the decision to the labels' shares.
+_TERMS = """
+    SELECT *, if(size(codes) = 0, array(''), transform(codes, (code, i) -> i || ':' || code)) terms
+    FROM __THIS__
+"""
+_ALL_TERMS = 2**31 - 1
 
 
 def fit_classifier(training: DataFrame) -> PipelineModel:
-    """A model that maps ``codes`` to ``predicted``, the text of one of the training labels."""
-    indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="keep")
-    labels = indexer.fit(training)
-    if not labels.labels:
+    """A model that maps ``codes`` to ``predicted``, the text of one of the training labels.
+
+    The lowest label wins a tie.
+    """
+    text = F.col("label").cast("string")
+    distinct = collect_settings(training.select("label", text).distinct(), "labels")
+    labels = [name for _, name in sorted(distinct)]
+    if not labels:
         raise InputError("there are no training rows")
-    model = naive_bayes("label_index").fit(labels.transform(training))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
-    return PipelineModel([*model.stages, namer])
+    stages = [
+        SQLTransformer(statement=_TERMS),
+        CountVectorizer(inputCol="terms", outputCol="term_counts", vocabSize=_ALL_TERMS),
+        NaiveBayes(featuresCol="term_counts", labelCol="label_index"),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
+    ]
+    index = F.array_position(constant(labels, "array<string>"), text) - 1
+    return Pipeline(stages=stages).fit(training.select("codes", index.alias("label_index")))
 
 
 def predict_from(

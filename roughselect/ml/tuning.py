@@ -2,7 +2,7 @@
 
 Every fold fits its own encoding, selection and classifier. Within a fold the settings share what
 they can, which ``CrossValidator`` cannot: one fit serves all bucket counts, one search all
-iteration counts, and one classifier all selections.
+iteration counts, and settings that select the same features share their classifier.
 """
 
 from __future__ import annotations
@@ -14,20 +14,19 @@ from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roughselect.errors import InputError, SettingsError
 from roughselect.functions.feature_sets import FeatureSet
-from roughselect.functions.literals import constant
-from roughselect.ml.classifier import fit_classifier, naive_bayes
+from roughselect.ml.classifier import fit_classifier, predict_from
 from roughselect.ml.selector import RoughSetSelector
 from roughselect.operators.decision_table import DecisionTable
 from roughselect.operators.encoding import Encoding
 from roughselect.operators.ensemble import with_survivors
 from roughselect.operators.records import Layout, labelled
 from roughselect.operators.selection import Settings, iteration_selections
-from roughselect.plans.reuse import cached, map_concurrently
+from roughselect.plans.reuse import checkpoint, map_concurrently
 
 
 class FoldScore(NamedTuple):
@@ -58,20 +57,21 @@ class Evaluation:
         return fmean(fold.n_selected for fold in self.folds)
 
 
+def fold_of(n_folds: int) -> Column:
+    """A record's fold. It goes by the features, so no record is tested on its own copy."""
+    return F.pmod(F.xxhash64("reals", "cats"), F.lit(n_folds))
+
+
 def evaluate_settings(
     records: DataFrame, layout: Layout, grid: Sequence[Settings], n_folds: int = 3
 ) -> list[Evaluation]:
-    """Cross-validate each of ``grid``; the most accurate comes first, then the most selective.
-
-    Folds go by a hash of the features, so a repeated record is never tested on its own copy.
-    """
+    """Cross-validate each of ``grid``; the most accurate comes first, then the most selective."""
     if not grid:
         raise SettingsError("there are no settings to choose from")
     for settings in grid:
         settings.check(layout.n_features)
     spark = records.sparkSession
-    features_hash = F.xxhash64("reals", "cats")
-    records = labelled(records).withColumn("fold", F.pmod(features_hash, F.lit(n_folds)))
+    records = labelled(records).withColumn("fold", fold_of(n_folds))
     folds = sorted(row.fold for row in records.select("fold").distinct().collect())
     if len(folds) < 2:
         raise InputError("there are too few distinct records to cross-validate")
@@ -83,11 +83,11 @@ def evaluate_settings(
 
     def score(task: tuple[int, int]) -> dict[Settings, FoldScore]:
         fold, n_buckets = task
-        with cached(encodings[fold].with_buckets(n_buckets).encode(records)) as coded:
-            held_out = F.col("fold") == fold
-            training = DecisionTable.of(coded.where(~held_out), layout.n_features)
-            variants = [settings for settings in grid if settings.n_buckets == n_buckets]
-            return _score_fold(training, coded.where(held_out), variants)
+        coded = checkpoint(encodings[fold].with_buckets(n_buckets).encode(records))
+        held_out = F.col("fold") == fold
+        training = DecisionTable.of(coded.where(~held_out), layout.n_features)
+        variants = [settings for settings in grid if settings.n_buckets == n_buckets]
+        return _score_fold(training, coded.where(held_out), variants)
 
     tasks = product(folds, sorted({settings.n_buckets for settings in grid}))
     scored = map_concurrently(spark, score, tasks)
@@ -101,23 +101,16 @@ def evaluate_settings(
 def _score_fold(
     training: DecisionTable, held_out: DataFrame, grid: Sequence[Settings]
 ) -> dict[Settings, FoldScore]:
-    """Select and train on ``training``, and test all of ``grid`` in one pass over ``held_out``.
+    """Select on ``training``, fit a classifier on each distinct selection, and test it."""
+
+    def score(features: FeatureSet) -> FoldScore:
+        predictions = predict_from(features, training.rows, held_out, "guess")
+        right = F.count_if(F.col("guess") == F.col("label"))
+        return FoldScore(*predictions.agg(F.count("*"), right).first(), len(features))
 
-    Naive Bayes learns each feature by itself, so hiding features from a model of all of them
-    stands in for training on the rest; only the smoothing differs slightly.
-    """
     selections = _select_for_each(training, grid)
-    model = naive_bayes("label").fit(training.rows.withColumnRenamed("features", "codes"))
-    masks = [[feature in chosen for feature in training.all_features] for chosen in selections]
-    each_mask = F.posexplode(constant(masks, "array<array<boolean>>")).alias("position", "mask")
-    visible = F.zip_with("mask", "features", lambda shown, code: F.when(shown, code))
-    predictions = model.transform(held_out.select("*", each_mask).withColumn("codes", visible))
-    right = F.col("prediction") == F.col("label")
-    counts = predictions.groupBy("position").agg(F.count("*"), F.count_if(right))
-    return {
-        grid[position]: FoldScore(n_rows, n_correct, len(selections[position]))
-        for position, n_rows, n_correct in counts.collect()
-    }
+    scores = {features: score(features) for features in set(selections)}
+    return {settings: scores[features] for settings, features in zip(grid, selections)}
 
 
 def _select_for_each(table: DecisionTable, grid: Sequence[Settings]) -> list[FeatureSet]:

@@ -14,9 +14,10 @@ from roughselect.jobs.datasets import DECLARED_LAYOUTS
 from roughselect.jobs.datasets_sql import selection
 from roughselect.ml import RoughSetSelector
 from roughselect.ml.classifier import predict_from
-from roughselect.ml.tuning import evaluate_settings
+from roughselect.ml.tuning import evaluate_settings, fit_model, fold_of
 from roughselect.operators.records import parse_lines, sound_lines
 from roughselect.operators.rules import RuleClassifier
+from roughselect.plans.reuse import checkpoint
 from roughselect.sources.tables import read_table
 from tests.support import decision_table, run_sql, tuples
 
@@ -56,6 +57,8 @@ def test_an_empty_selection_predicts_the_commonest_label(spark):
     table = decision_table(spark, [([0], 70), ([1], 70), ([2], -3)])
     assert tuples(predict_from((), table.rows, table.rows, "guess"), "guess") == [(70,)] * 3
     assert tuples(RuleClassifier.fit(table, ()).predict(table.rows), "predicted") == [(70,)] * 3
+    tied = decision_table(spark, [([0], 10), ([1], 9)])
+    assert tuples(predict_from((), tied.rows, tied.rows, "guess"), "guess") == [(9,)] * 2
 
 
 def test_both_classifiers_beat_the_commonest_label(spark, medium_data, out):
@@ -99,6 +102,23 @@ def test_tuning_prefers_the_bucket_count_that_can_see_the_label(spark):
     assert sum(fold.n_rows for fold in best.folds) == 700
 
 
+def test_each_folds_score_is_that_of_a_model_fitted_on_its_training_rows(spark, small_data):
+    layout = DECLARED_LAYOUTS["mixed_lines"]
+    records = sound_lines(parse_lines(read_table(spark, small_data, "mixed_lines"), ",", layout))
+    records = checkpoint(records)
+    for found in evaluate_settings(records, layout, [Settings(3, 2), Settings(5, 1)], n_folds=2):
+        for fold, score in enumerate(found.folds):
+            model = fit_model(records.where(fold_of(2) != fold), found.settings)
+            tested = tuples(model.transform(records.where(fold_of(2) == fold)), "label", "predicted")
+            n_correct = sum(label == predicted for label, predicted in tested)
+            assert score == (len(tested), n_correct, len(model.stages[0].features))
+
+
+def test_codes_of_a_large_domain_never_merge(spark):
+    rows = spark.range(20_000).selectExpr("array(int(id)) AS features", "int(id % 2) AS label")
+    assert predict_from((0,), rows, rows, "guess").where("guess != label").isEmpty()
+
+
 def test_the_tuned_model_classifies_another_file(spark, medium_data, small_data, out):
     evaluations = models.tune_selection_settings(spark, medium_data, out).collect()
     (best,) = [row for row in evaluations if row.is_best]
