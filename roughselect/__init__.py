@@ -1,6 +1,6 @@
 """Rough-set feature selection on Spark: find the few columns that determine a table's label."""
 
-from roughselect.errors import InputError, SettingsError
+from roughselect.errors import ConflictError, InputError, SettingsError
 from roughselect.operators.decision_table import DecisionTable
 from roughselect.operators.encoding import Encoding
 from roughselect.operators.records import Layout, NamedColumns, TextFormat
@@ -13,6 +13,7 @@ from roughselect.sources.lines import read_lines
 from roughselect.sources.versions import VersionedTable
 
 __all__ = [
+    "ConflictError",
     "DecisionTable",
     "Encoding",
     "InputError",

@@ -1,4 +1,4 @@
-"""The two ways in which a job refuses to run."""
+"""The ways in which a job refuses to run."""
 
 
 class SettingsError(ValueError):
@@ -7,3 +7,7 @@ class SettingsError(ValueError):
 
 class InputError(ValueError):
     """The data lacks what the job needs, such as rows or a column of the right type."""
+
+
+class ConflictError(RuntimeError):
+    """Another writer committed the same version first."""

@@ -1,7 +1,8 @@
 """Jobs that read a table as a stream of arriving files.
 
 Each handles the files that are there, stops, and returns its current result. Run on a schedule with
-the same ``output_dir``, it takes up only the files that are new.
+the same ``output_dir``, it takes up only the files that are new. A run whose candidates, cut points
+or settings differ from the first one's is refused.
 """
 
 from __future__ import annotations
@@ -38,11 +39,12 @@ def _coded_stream(spark: SparkSession, data_dir: str) -> DecisionTable:
     return DecisionTable.of(stream, N_CODED_FEATURES)
 
 
-def _judged_inspections(spark: SparkSession, data_dir: str, *readings: str) -> DataFrame:
-    """The stream of labelled inspections, with the ``codes`` of ``readings`` at the cut points."""
-    inspections = labelled(stream_table(spark, data_dir, "inspections"))
-    codes = reading_cuts(spark, data_dir, readings).codes()
-    return inspections.withColumn("reals", F.array(*readings)).withColumn("codes", codes)
+def _judged_inspections(table: VersionedTable, data_dir: str, *readings: str) -> DataFrame:
+    """The labelled inspections, with ``codes`` at the cut points that ``table`` started with."""
+    cuts = reading_cuts(table.spark, data_dir, readings)
+    table.pin(set_of_cut_points=cuts.edges)
+    inspections = labelled(stream_table(table.spark, data_dir, "inspections"))
+    return inspections.withColumn("reals", F.array(*readings)).withColumn("codes", cuts.codes())
 
 
 def stream_ingest_lines(
@@ -83,7 +85,7 @@ def stream_reducts(spark: SparkSession, data_dir: str, output_dir: str | None =
     table = VersionedTable(spark, f"{output_folder(spark, output_dir, 'stream_reducts')}/scores")
     candidates = listed_candidates(spark, data_dir)
     drain(spark, scoring.track_reducts(_coded_stream(spark, data_dir), candidates, table))
-    return table.latest().select("candidate_id", "pos_count", "is_reduct")
+    return table.latest("scores").select("candidate_id", "pos_count", "is_reduct")
 
 
 def stream_select_features(
@@ -106,7 +108,7 @@ def stream_weekly_dependency(
     """
     folder = output_folder(spark, output_dir, "stream_weekly_dependency")
     table = VersionedTable(spark, f"{folder}/weeks")
-    inspections = _judged_inspections(spark, data_dir, "temperature", "vibration", "clearance")
+    inspections = _judged_inspections(table, data_dir, "temperature", "vibration", "clearance")
     rows = inspections.where(F.col("measured_at").isNotNull()).select(
         "inspection_id",
         F.trunc(F.col("measured_at").cast("date"), "week").alias("week_start"),
@@ -124,7 +126,7 @@ def stream_conflict_alerts(
     """Alert when a machine gets another verdict for the same temperature, vibration and alarm."""
     folder = output_folder(spark, output_dir, "stream_conflict_alerts")
     table = VersionedTable(spark, f"{folder}/alerts")
-    sightings = _judged_inspections(spark, data_dir, "temperature", "vibration").select(
+    sightings = _judged_inspections(table, data_dir, "temperature", "vibration").select(
         # The alarm comes last, so any text is safe there, and null differs from the empty text.
         F.concat_ws(":", "machine_id", comma_joined("codes"), "alarm").alias("class_key"),
         F.col("arrived_at").alias("seen_at"),

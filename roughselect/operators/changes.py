@@ -3,29 +3,29 @@
 A change is a row of ``change_id``, ``row_id``, ``op``, ``features``, ``label`` and ``changed_at``.
 For each row the latest change wins, then the highest id. Winning changes are remembered, deletes
 included, so one that comes late or twice has no effect however the feed is cut into runs.
+All state lies in hash buckets, and a run reads and rewrites only those that its changes touch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roughselect.errors import SettingsError
 from roughselect.functions.feature_sets import FeatureSet
 from roughselect.functions.literals import literal_table
-from roughselect.operators.decision_table import DecisionTable
+from roughselect.operators.decision_table import DecisionTable, KeyedRows
+from roughselect.operators.measures import score_classes
 from roughselect.plans.joins import exclude, lookup_join
 from roughselect.plans.reuse import checkpoint
+from roughselect.sources.buckets import BucketedTable
 from roughselect.sources.filesystem import fingerprint
 from roughselect.sources.versions import VersionedTable
 
 _ROW = ["row_id", "features", "label"]
-_CLASS = ["set_id", "codes"]
-_SCORES_SCHEMA = "set_id int, subset array<int>, pos_count bigint, base string"
+_STORED = [*_ROW, "change_id", "changed_at", "op"]
 
 
 def screen_changes(changes: DataFrame, n_features: int, quarantine: VersionedTable) -> DataFrame:
@@ -53,48 +53,71 @@ def _recency() -> Column:
     return F.struct("changed_at", "change_id")
 
 
-def _effective(changes: DataFrame, applied: DataFrame | None) -> DataFrame:
-    """Each row's winning change, if it is newer than all those ``applied`` to that row."""
-    content = [column for column in changes.columns if column != "row_id"]
-    winner = F.max_by(F.struct(*content), _recency()).alias("winner")
-    winners = changes.groupBy("row_id").agg(winner).select("row_id", "winner.*")
-    if applied is not None:
-        newest = applied.groupBy("row_id").agg(F.max(_recency())).toDF("applied_row", "newest")
-        outdated = (F.col("row_id") == F.col("applied_row")) & (_recency() <= F.col("newest"))
-        winners = winners.join(newest.hint("merge"), outdated, "left_anti")
-    return checkpoint(winners)
+def _winners(changes: DataFrame) -> DataFrame:
+    winner = F.max_by(F.struct(*_STORED), _recency()).alias("winner")
+    return checkpoint(changes.groupBy("row_id").agg(winner).select("winner.*"))
+
+
+def _effective(winners: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``winners`` that are newer than the change which last wrote their stored row."""
+    written = rows.where(F.isnotnull("change_id")).select("row_id", _recency())
+    outdated = (F.col("row_id") == F.col("written_row")) & (_recency() <= F.col("newest"))
+    written = written.toDF("written_row", "newest").hint("merge")
+    return checkpoint(winners.join(written, outdated, "left_anti"))
 
 
 def _apply(rows: DataFrame, winners: DataFrame) -> DataFrame:
-    """``rows`` after one change per row. They are not shuffled while the changes are few."""
+    """Stored ``rows`` after one change per row. A deleted row stays, with the op ``delete``."""
     untouched = lookup_join(rows, winners.select("row_id"), ["row_id"], "left_anti")
-    return untouched.unionByName(winners.where(F.col("op") == "upsert").select(*rows.columns))
+    return untouched.unionByName(winners)
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("op") == "upsert")
+
+
+def _unchanged(base: DataFrame, changes: DataFrame) -> DataFrame:
+    rows = base.select(*_ROW, F.lit("upsert").alias("op"))
+    return changes.select(*_STORED).limit(0).unionByName(rows, allowMissingColumns=True)
+
+
+def _rows_in(stored: VersionedTable) -> BucketedTable:
+    return BucketedTable(stored, "rows", ["row_id"])
+
+
+def merged_rows(stored: VersionedTable) -> DataFrame:
+    """The current rows, each with the ``change_id`` that last wrote it, or null."""
+    return _live(_rows_in(stored).read()).select(*_ROW, "change_id")
 
 
 def merge_changes(stored: VersionedTable, base: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge usable ``changes`` into ``stored``, which starts as ``base``, and return its rows.
 
-    The rows and the changes behind them are committed as one version, so until that is complete
-    readers see the one before. Each row has the ``change_id`` that last wrote it, or null.
+    Until the new version is complete, readers see the one before. Another ``base`` than that of
+    the first run is refused.
     """
-    started = bool(stored.versions())
-    effective = _effective(changes, stored.appended("applied") if started else None)
-    if not (started and effective.isEmpty()):
-        unchanged = base.select(*_ROW, F.lit(None).cast("long").alias("change_id"))
-        merged = _apply(stored.latest("rows") if started else unchanged, effective)
-        with stored.commit() as folder:
-            merged.write.parquet(f"{folder}/rows")
-            effective.write.parquet(f"{folder}/applied")
-    return stored.latest("rows")
+    stored.pin(table=fingerprint(base))
+    version, winners = stored.next_version(), _winners(changes)
+    if version == 0:
+        with stored.commit(version) as folder:
+            merged = _apply(_unchanged(base, changes), winners)
+            _rows_in(stored).create(folder, merged, base.count() + winners.count())
+        return merged_rows(stored)
+    touched = _rows_in(stored).touched_by(winners)
+    effective = _effective(winners, touched.rows)
+    if not effective.isEmpty():
+        with stored.commit(version) as folder:
+            touched.replace(folder, _apply(touched.rows, effective))
+    return merged_rows(stored)
 
 
 @dataclass(frozen=True)
 class IncrementalScores:
     """The scores of ``sets`` on the rows ``base`` plus all changes so far, kept in ``stored``.
 
-    The state is the number of rows per class and label. Counts can be taken back, unlike a
-    class's lowest and highest label, so a delete can make a class pure again. Each version adds
-    only the differences that its changes make. ``base`` must be the same in every run.
+    The state is the rows, and their number per class and label. Counts can be taken back, unlike a
+    class's lowest and highest label, so a delete can make a class pure again. Other ``sets`` or
+    another ``base`` than those of the first run are refused.
     """
 
     stored: VersionedTable
@@ -104,61 +127,60 @@ class IncrementalScores:
 
     def scores(self, version: int | None = None) -> list[int]:
         """The ``pos_count`` of each set now, or as of ``version``; version 0 scores ``base``."""
+        self._pin()
         state = self.stored if version is None else self.stored.before(version + 1)
-        saved = sorted(state.latest("scores").collect())
-        if [tuple(row.subset) for row in saved] != list(self.sets):
-            raise SettingsError(f"{self.stored.folder} holds the scores of other feature sets")
-        if saved and saved[0].base != fingerprint(self.base):
-            raise SettingsError(f"{self.stored.folder} holds the scores of another table")
-        return [row.pos_count for row in saved]
+        return [row.pos_count for row in sorted(state.latest("scores").collect())]
 
     def update(self, changes: DataFrame) -> list[int]:
-        """Take in usable ``changes`` and return the scores. Only touched classes are regrouped."""
+        """Take in usable ``changes`` and return the scores."""
+        self._pin()
         if not self.stored.versions():
-            self._commit(self.base, changes.limit(0), [0] * len(self.sets))
-        scores = self.scores()
-        changed_before = len(self.stored.versions()) > 1
-        applied = self.stored.upserted(["row_id"], "applied") if changed_before else None
-        effective = _effective(changes, applied)
+            self._start(_unchanged(self.base, changes))
+        version, scores, winners = self.stored.next_version(), self.scores(), _winners(changes)
+        rows = _rows_in(self.stored).touched_by(winners)
+        effective = _effective(winners, rows.rows)
         if effective.isEmpty():
             return scores
 
-        rows = self.base.select(*_ROW)
-        rows = _apply(rows, applied) if changed_before else rows
-        leaving = lookup_join(rows, effective.select("row_id"), ["row_id"], "left_semi")
-        entering = effective.where(F.col("op") == "upsert").select(*_ROW)
-        moves = leaving.selectExpr("*", "-1 AS n_rows").union(entering.selectExpr("*", "1"))
-        return self._commit(moves, effective.select(*changes.columns), scores)
-
-    def _commit(self, moves: DataFrame, applied: DataFrame, scores: Sequence[int]) -> list[int]:
-        """Add ``moves``, whose weights may be negative, as a version, and return its scores."""
-        spark = self.stored.spark
-        # Keys are spelled out, not packed, because later changes may bring codes never seen before.
-        shares = DecisionTable.of(moves, self.n_features).classes(self.sets, by=["label"])
-        codes = F.concat_ws(",", *shares.codes).alias("codes")
-        counts = shares.rows.where(F.col("n_rows") != 0).select("set_id", codes, "label", "n_rows")
-        with self.stored.commit() as folder:
-            counts.write.parquet(f"{folder}/counts")
-            gains = self._gains(spark.read.schema(counts.schema).parquet(f"{folder}/counts"))
-            scores = [score + gains.get(set_id, 0) for set_id, score in enumerate(scores)]
-            rows = zip(count(), self.sets, scores, repeat(fingerprint(self.base)))
-            literal_table(spark, rows, _SCORES_SCHEMA).write.parquet(f"{folder}/scores")
-            applied.write.parquet(f"{folder}/applied")
+        leaving = lookup_join(rows.rows, effective.select("row_id"), ["row_id"], "left_semi")
+        moves = leaving.selectExpr("*", "-1 AS n_rows").union(effective.selectExpr("*", "1"))
+        differences = self._shares(_live(moves)).checkpointed()
+        counts = BucketedTable(self.stored, "counts", differences.key).touched_by(differences.rows)
+        classes = differences.rows.select(*differences.key, F.lit(True).alias("touched")).distinct()
+        marked = lookup_join(counts.rows, classes, differences.key, "left")
+        before = differences.with_rows(marked.where("touched").drop("touched"))
+        summed = before.with_rows(before.rows.unionByName(differences.rows)).merged(["label"])
+        after = summed.with_rows(summed.rows.where("n_rows > 0")).checkpointed()
+
+        lost, gained = self._certain(before), self._certain(after)
+        scores = [score - loss + gain for score, loss, gain in zip(scores, lost, gained)]
+        with self.stored.commit(version) as folder:
+            rows.replace(folder, _apply(rows.rows, effective))
+            untouched = marked.where(F.isnull("touched")).drop("touched")
+            counts.replace(folder, untouched.unionByName(after.rows))
+            self._save(scores, folder)
         return scores
 
-    def _gains(self, differences: DataFrame) -> dict[int, int]:
-        """By how much adding ``differences`` to the stored counts changes each set's score."""
-        counts = differences.withColumn("n_before", F.lit(0))
-        if self.stored.versions():
-            touched = differences.select(*_CLASS).distinct()
-            stored = lookup_join(self.stored.appended("counts"), touched, _CLASS, "left_semi")
-            counts = counts.unionByName(stored.withColumn("n_before", F.col("n_rows")))
-
-        def certain(size: str) -> Column:
-            return F.when(F.count_if(F.col(size) > 0) == 1, F.sum(size)).otherwise(0)
-
-        shares = counts.groupBy(*_CLASS, "label").agg(
-            F.sum("n_rows").alias("n_after"), F.sum("n_before").alias("n_before")
-        )
-        gain = (certain("n_after") - certain("n_before")).alias("gain")
-        return dict(shares.groupBy(*_CLASS).agg(gain).groupBy("set_id").sum("gain").collect())
+    def _pin(self) -> None:
+        self.stored.pin(table=fingerprint(self.base), list_of_feature_sets=self.sets)
+
+    def _start(self, rows: DataFrame) -> None:
+        shares = self._shares(rows).checkpointed()
+        with self.stored.commit(0) as folder:
+            _rows_in(self.stored).create(folder, rows, rows.count())
+            counts = BucketedTable(self.stored, "counts", shares.key)
+            counts.create(folder, shares.rows, shares.rows.count())
+            self._save(self._certain(shares), folder)
+
+    def _shares(self, rows: DataFrame) -> KeyedRows:
+        """Rows per class and label. Keys are not packed, as later changes may bring new codes."""
+        return DecisionTable.of(rows, self.n_features).classes(self.sets, by=["label"])
+
+    def _certain(self, shares: KeyedRows) -> list[int]:
+        found = dict(score_classes(shares.merged()).select("set_id", "pos_count").collect())
+        return [found.get(set_id, 0) for set_id in range(len(self.sets))]
+
+    def _save(self, scores: Sequence[int], folder: str) -> None:
+        rows = [(set_id, self.sets[set_id], score) for set_id, score in enumerate(scores)]
+        schema = "set_id int, subset array<int>, pos_count bigint"
+        literal_table(self.stored.spark, rows, schema).write.parquet(f"{folder}/scores")

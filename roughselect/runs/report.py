@@ -50,7 +50,7 @@ class RunReport:
         self.append_all([(run, outcome)])
 
     def append_all(self, outcomes: Iterable[tuple[str, Selection | Refusal]]) -> None:
-        self.table.write(report_rows(self.table.spark, outcomes))
+        self.table.append(report_rows(self.table.spark, outcomes))
 
     def read(self) -> DataFrame:
         return self.table.appended()

@@ -5,9 +5,12 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from contextlib import closing
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roughselect.plans.reuse import shared_folder
 
@@ -43,8 +46,54 @@ def exact_path(uri: str) -> str:
 
 
 def fingerprint(rows: DataFrame) -> str:
-    """A digest of the names of the files behind ``rows``, to tie saved state to its input."""
-    return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
+    """A digest that ties saved state to its input.
+
+    It covers the name, length and modification time of every file behind ``rows``. Rows that come
+    from no file are read and digested themselves, in any order.
+    """
+    facts: list[object] = []
+    for uri in sorted(rows.inputFiles()):
+        filesystem, location = _locate(rows.sparkSession, unquote(uri))
+        status = filesystem.getFileStatus(location)
+        facts.append((uri, status.getLen(), status.getModificationTime()))
+    if not facts:
+        content = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
+        facts = list(rows.agg(F.count("*"), F.sum(content)).first())
+    return hashlib.sha256(repr(facts).encode()).hexdigest()
+
+
+def claim(spark: SparkSession, path: str, owner: str) -> bool:
+    """Create a file that names ``owner``, unless it exists. Returns whether this call made it."""
+    filesystem, location = _locate(spark, path)
+    # Hadoop's local file system checks and creates in two steps, where Java's own call is atomic.
+    is_local = filesystem.getUri().getScheme() == "file"
+    if is_local and not filesystem.pathToFile(location).createNewFile():
+        return False
+    try:
+        _write(filesystem.create(location, is_local), owner)
+    except Py4JJavaError:
+        if is_local or not filesystem.exists(location):
+            raise
+        return False
+    return True
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which must not exist yet."""
+    filesystem, location = _locate(spark, path)
+    _write(filesystem.create(location, False), text)
+
+
+def _write(stream, text: str) -> None:
+    with closing(stream):
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def touch(spark: SparkSession, path: str) -> None:

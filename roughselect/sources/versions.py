@@ -6,23 +6,29 @@ Each write goes to a new numbered folder and counts once its marker exists::
     table/00000001-9b2c11de/part-*.parquet     stopped half-way: no marker, never read
     table/00000001-c07e4a15/part-*.parquet
     table/_committed/00000000-3fa85f64
+    table/_committed/00000000                  the claim, which holds "00000000-3fa85f64"
     table/_committed/00000001-c07e4a15
+    table/_committed/00000001
 
-Creating a marker is atomic on object stores too, where renaming a folder is not.
+Creating a file is atomic on object stores too, where renaming a folder is not. If two writers
+finish the same version, the one that creates the claim has it and the other fails.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import sys
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roughselect.errors import InputError
+from roughselect.errors import ConflictError, InputError, SettingsError
 from roughselect.sources import filesystem
 
 
@@ -49,14 +55,35 @@ class VersionedTable:
         """The committed version numbers, ascending."""
         return [version for version, _ in self._committed()]
 
+    def next_version(self) -> int:
+        """The number after the newest. An update takes it before it reads, and commits under it."""
+        return max(self.versions(), default=-1) + 1
+
+    def pin(self, **settings: object) -> None:
+        """Tie the table to what its content depends on, and refuse to go on with other values."""
+        pinned = filesystem.list_names(self.spark, f"{self.folder}/_settings")
+        for name, value in settings.items():
+            digest = hashlib.sha256(json.dumps(value, sort_keys=True).encode()).hexdigest()
+            found = [marker for marker in pinned if marker.startswith(f"{name}-")]
+            if not found:
+                filesystem.touch(self.spark, f"{self.folder}/_settings/{name}-{digest}")
+            elif found != [f"{name}-{digest}"]:
+                what = name.replace("_", " ")
+                raise SettingsError(f"{self.folder} was started with another {what}")
+
     @contextmanager
     def commit(self, version: int | None = None) -> Iterator[str]:
-        """A new folder to write to, which becomes a version if the block ends without an error."""
+        """A new folder to write to, which becomes a version if the block ends without an error.
+
+        Raises ``ConflictError`` if another writer has committed that version meanwhile.
+        """
         if version is None:
-            version = max(self.versions(), default=-1) + 1
+            version = self.next_version()
         name = f"{version:08d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.folder}/{name}"
         filesystem.touch(self.spark, f"{self.folder}/_committed/{name}")
+        if not filesystem.claim(self.spark, self._claim(version), name):
+            raise ConflictError(f"another writer has committed version {version} of {self.folder}")
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Commit ``rows`` as the next version and return them as read from there."""
@@ -64,6 +91,12 @@ class VersionedTable:
             rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def append(self, rows: DataFrame) -> DataFrame:
+        """As :meth:`write`, for rows that do not depend on other versions: a conflict is retried."""
+        while True:
+            with suppress(ConflictError):
+                return self.write(rows)
+
     def latest_folder(self) -> str:
         """Where the newest version lies."""
         return self._folders()[-1]
@@ -83,10 +116,21 @@ class VersionedTable:
         newest = F.max_by(F.struct(*others), F.col("_metadata.file_path")).alias("_newest")
         return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(*rows.columns)
 
+    def _claim(self, version: int) -> str:
+        return f"{self.folder}/_committed/{version:08d}"
+
     def _committed(self) -> list[tuple[int, str]]:
-        names = filesystem.list_names(self.spark, f"{self.folder}/_committed")
-        numbered = [(int(name.split("-")[0]), name) for name in names]
-        return [(version, name) for version, name in numbered if version in self.visible]
+        finished = defaultdict(list)
+        for name in filesystem.list_names(self.spark, f"{self.folder}/_committed"):
+            number, is_marker, _ = name.partition("-")
+            if is_marker and int(number) in self.visible:
+                finished[int(number)].append(name)
+        return [(version, self._winner(version, names)) for version, names in finished.items()]
+
+    def _winner(self, version: int, names: Sequence[str]) -> str:
+        if len(names) > 1 and filesystem.exists(self.spark, self._claim(version)):
+            return filesystem.read_text(self.spark, self._claim(version)) or names[0]
+        return names[0]
 
     def _folders(self) -> list[str]:
         folders = [f"{self.folder}/{name}" for _, name in self._committed()]
@@ -97,4 +141,4 @@ class VersionedTable:
 
 def publish(rows: DataFrame, folder: str) -> DataFrame:
     """Make ``rows`` the newest version of the table in ``folder`` and return them from there."""
-    return VersionedTable(rows.sparkSession, folder).write(rows)
+    return VersionedTable(rows.sparkSession, folder).append(rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ def ingest_lines(lines: DataFrame, separator: str, layout: Layout, folder: str)
     The partition ``ok`` is the typed table, and the others are the quarantine, which keeps the
     text. One commit covers both, so every line ends up in exactly one of them, once.
     """
+    VersionedTable(lines.sparkSession, folder).pin(separator=separator, layout=asdict(layout))
     parsed = parse_lines(lines, separator, layout)
     slim = parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line")))
     writer = slim.writeStream.format("parquet").partitionBy("status")
@@ -37,8 +39,10 @@ def ingested_lines(spark: SparkSession, folder: str) -> DataFrame:
 def encode_rows(records: DataFrame, bins: Bins, table: VersionedTable) -> DataStreamWriter:
     """Append each record to ``table`` once, with ``codes`` in place of ``reals``.
 
-    The records must have an id column, so that only true copies are equal.
+    The records must have an id column, so that only true copies are equal. Other ``bins`` than
+    those of the first run are refused.
     """
+    table.pin(set_of_cut_points=bins.edges)
     coded = records.withColumn("codes", bins.codes()).drop("reals")
 
     def append(batch: DataFrame, _batch_id: int, folder: str) -> None:
@@ -54,6 +58,7 @@ def profile_features(
 
     The state has one entry for each numeric column and one for each distinct category.
     """
+    table.pin(list_of_columns=[numeric, categorical])
     no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
     cells = [(name, no_text, F.col(name).cast("double")) for name in numeric]
     cells += [(name, F.col(name).cast("string"), no_number) for name in categorical]

@@ -1,7 +1,8 @@
 """Watching a deployed selection on rows that may come late, twice or out of order.
 
-A batch writes only the weeks or classes that it touches. Now and then one carries all the others
-forward too, so that no reader has to go back further than that.
+A batch writes only the weeks that it touches. Now and then one carries all the others forward too,
+so that no reader has to go back further than that. Classes under watch for conflicts grow with the
+data, so they lie in hash buckets, and a batch reads and rewrites only those that it touches.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from roughselect.operators.measures import rows_where
 from roughselect.plans.joins import lookup_join
 from roughselect.plans.reuse import cached
+from roughselect.sources.buckets import BucketedTable
 from roughselect.sources.versions import VersionedTable
 from roughselect.streaming.running import commit_batches, first_deliveries
 
@@ -45,6 +47,7 @@ def track_dependency(
     :func:`current_dependency`.
     """
     share = [period, *features, "label"]
+    table.pin(list_of_columns=share)
 
     def upsert(batch: DataFrame, batch_id: int, folder: str) -> None:
         arrivals = batch.groupBy(*share).agg(F.count("*").alias("n_rows"))
@@ -85,21 +88,30 @@ def track_conflicts(sightings: DataFrame, table: VersionedTable) -> DataStreamWr
 
     def upsert(batch: DataFrame, batch_id: int, folder: str) -> None:
         seen = batch.select("class_key", F.struct(*order, *details).alias("sighting"))
-        if batch_id > 0:
-            remembered = F.explode(F.array_compact(F.array("first", "conflict"))).alias("sighting")
-            history = _history(table, "", batch_id, batch, "class_key")
-            seen = seen.union(history.select("class_key", remembered))
-        firsts = seen.groupBy("class_key", "sighting.label").agg(F.min("sighting").alias("first"))
-        # A window holds one row for each label of a class.
-        in_order = Window.partitionBy("class_key").orderBy("first")
-        ranked = firsts.withColumns(
-            {"conflict": F.lead("first").over(in_order), "place": F.row_number().over(in_order)}
-        )
-        ranked.where("place = 1").select("class_key", "first", "conflict").write.parquet(folder)
+        if batch_id == 0:
+            _classes_in(table).create(folder, _first_two(seen), seen.count())
+            return
+        touched = _classes_in(table).touched_by(seen)
+        remembered = F.explode(F.array_compact(F.array("first", "conflict")))
+        touched.replace(folder, _first_two(seen.union(touched.rows.select("class_key", remembered))))
 
     return commit_batches(sightings, "append", table, upsert)
 
 
+def _classes_in(table: VersionedTable) -> BucketedTable:
+    return BucketedTable(table, "classes", ["class_key"])
+
+
+def _first_two(seen: DataFrame) -> DataFrame:
+    firsts = seen.groupBy("class_key", "sighting.label").agg(F.min("sighting").alias("first"))
+    # A window holds one row for each label of a class.
+    in_order = Window.partitionBy("class_key").orderBy("first")
+    ranked = firsts.withColumns(
+        {"conflict": F.lead("first").over(in_order), "place": F.row_number().over(in_order)}
+    )
+    return ranked.where("place = 1").select("class_key", "first", "conflict")
+
+
 def current_alerts(table: VersionedTable) -> DataFrame:
     """The ``first`` and ``conflict`` sightings of each class that has two or more labels."""
-    return _since_snapshot(table).upserted(["class_key"]).where(F.col("conflict").isNotNull())
+    return _classes_in(table).read().where(F.col("conflict").isNotNull())

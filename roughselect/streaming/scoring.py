@@ -1,14 +1,18 @@
 """Scores, reducts and selections over all the rows that have streamed in so far.
 
 A class's size and label merge associatively, so the aggregation that a batch search uses is also
-the stream's state. A row is read once; after each batch the search runs on the classes alone.
+the stream's state, and a row is read once. The classes of narrow blocks are few and are searched
+whole after each batch. Those of wide candidates grow with the rows, so they lie in hash buckets and
+a batch rescores only the buckets that it touches.
 """
 
 from __future__ import annotations
 
 import time
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roughselect.operators.candidates import Candidates
@@ -17,7 +21,9 @@ from roughselect.operators.ensemble import distinct_blocks, reducts_of_classes,
 from roughselect.operators.measures import score_classes, with_subsets
 from roughselect.operators.search import is_reduct
 from roughselect.operators.selection import Selection, Settings, count_votes
+from roughselect.plans.reuse import cached
 from roughselect.runs.report import report_rows
+from roughselect.sources.buckets import BucketedTable
 from roughselect.sources.versions import VersionedTable
 from roughselect.streaming.running import commit_batches
 
@@ -25,22 +31,46 @@ from roughselect.streaming.running import commit_batches
 def track_reducts(
     stream: DecisionTable, candidates: Candidates, table: VersionedTable
 ) -> DataStreamWriter:
-    """After each batch, write every candidate's ``pos_count`` and ``is_reduct`` to ``table``."""
-    classes = stream.classes(candidates.sets)
+    """After each batch, commit every candidate's ``pos_count`` and ``is_reduct`` as ``scores``.
 
-    def rank(state: DataFrame, _batch_id: int, folder: str) -> None:
-        scores = with_subsets(score_classes(classes.with_rows(state)), candidates.sets)
-        ranked = candidates.attach(scores).withColumn("is_reduct", is_reduct(["list_name"]))
-        ranked.drop("set_id").coalesce(1).write.parquet(folder)
+    Other ``candidates`` than those of the first run are refused.
+    """
+    proposers = [sorted(tuple(one.values()) for one in some) for some in candidates.proposers]
+    table.pin(candidate_list=[candidates.sets, proposers])
 
-    return commit_batches(classes.rows, "complete", table, rank)
+    def rank(batch: DataFrame, batch_id: int, folder: str) -> None:
+        arrivals = stream.with_rows(batch).classes(candidates.sets)
+        state = BucketedTable(table, "classes", arrivals.key)
+
+        def subtotals(classes: DataFrame, sign: int = 1) -> DataFrame:
+            scores = score_classes(arrivals.with_rows(classes))
+            return scores.select("set_id", (sign * F.col("pos_count")).alias("pos_count"))
+
+        with cached(arrivals.rows):
+            if batch_id == 0:
+                parts = subtotals(state.create(folder, arrivals.rows, arrivals.rows.count()))
+            else:
+                touched = state.touched_by(arrivals.rows)
+                merged = arrivals.with_rows(touched.rows.unionByName(arrivals.rows)).merged()
+                earlier = table.latest("scores").select("set_id", "pos_count").distinct()
+                rewritten = subtotals(touched.replace(folder, merged.rows))
+                parts = earlier.union(subtotals(touched.rows, -1)).union(rewritten)
+        totals = parts.groupBy("set_id").agg(F.sum("pos_count").alias("pos_count"))
+        scores = candidates.attach(with_subsets(totals, candidates.sets))
+        scores.withColumn("is_reduct", is_reduct(["list_name"])).write.parquet(f"{folder}/scores")
+
+    return commit_batches(stream.rows, "append", table, rank)
 
 
 def track_selection(
     stream: DecisionTable, settings: Settings, table: VersionedTable
 ) -> DataStreamWriter:
-    """After each batch, commit the features' ``votes`` and one ``report`` row to ``table``."""
+    """After each batch, commit the features' ``votes`` and one ``report`` row to ``table``.
+
+    Other ``settings`` than those of the first run are refused.
+    """
     plan = settings.plan(stream.n_features)
+    table.pin(n_features=stream.n_features, **asdict(settings))
     classes = stream.classes(distinct_blocks(plan))
 
     def select(state: DataFrame, batch_id: int, folder: str) -> None:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from roughselect.plans.joins import BROADCAST_BYTES_SETTING
+from roughselect.sources.buckets import BUCKET_ROWS_SETTING, BucketedTable
 from tests.awkward_data import write_awkward_tables
 
 
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that a result which depends on the session's zone is caught.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
@@ -26,14 +28,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def given_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +62,22 @@ def nothing_broadcast(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def buckets_read(spark, monkeypatch):
+    """Make buckets of saved state small, and note the part and buckets that each update reads."""
+    reads, touched_by = [], BucketedTable.touched_by
+
+    def watched(table, arrivals):
+        touched = touched_by(table, arrivals)
+        reads.append((table.part, {file.split("/")[-2] for file in touched.rows.inputFiles()}))
+        return touched
+
+    monkeypatch.setattr(BucketedTable, "touched_by", watched)
+    spark.conf.set(BUCKET_ROWS_SETTING, "50")
+    yield reads
+    spark.conf.unset(BUCKET_ROWS_SETTING)
+
+
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")

@@ -62,3 +62,9 @@ def coded_pairs(data_dir):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def buckets_written(table, version, part):
+    """The names of the bucket folders that one version of a ``VersionedTable`` holds."""
+    folder = Path(table.before(version + 1).latest_folder()) / part
+    return {path.name for path in folder.glob("_bucket=*")}

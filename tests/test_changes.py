@@ -1,5 +1,8 @@
 """A change feed must give the same table and scores however it is cut, ordered or repeated."""
 
+import shutil
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,11 +10,16 @@ from roughselect import SettingsError, VersionedTable
 from roughselect.functions.literals import literal_table
 from roughselect.jobs.changes import merge_coded_changes, rescore_after_changes
 from roughselect.jobs.changes_sql import MERGE_CODED_CHANGES
-from roughselect.operators.changes import IncrementalScores, merge_changes, screen_changes
+from roughselect.operators.changes import (
+    IncrementalScores,
+    merge_changes,
+    merged_rows,
+    screen_changes,
+)
 from roughselect.sources import filesystem
 from roughselect.sources.tables import SCHEMAS, read_table
 from tests import brute_force
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, buckets_written, tuples
 
 
 @pytest.fixture
@@ -61,7 +69,7 @@ def test_a_stop_during_a_merge_leaves_the_earlier_table(spark, base, out, monkey
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(filesystem, "touch", stop)
         merge_changes(stored, base, changes)
-    assert tuples(stored.latest("rows")) == before
+    assert tuples(merged_rows(stored)) == before
     assert tuples(merge_changes(stored, base, changes)) == [*before, (4, (5,), 5, 1)]
 
 
@@ -72,7 +80,7 @@ def test_a_delete_makes_a_class_certain_again(spark, base, out):
     assert state.update(deletion) == state.update(deletion) == [2]
     assert state.scores(version=0) == [1]
     assert stored.versions() == [0, 1]
-    with pytest.raises(SettingsError, match="other feature sets"):
+    with pytest.raises(SettingsError, match="another list of feature sets"):
         IncrementalScores(stored, base, 1, [()]).update(deletion)
 
 
@@ -86,6 +94,49 @@ def test_scores_of_another_table_are_refused(spark, small_data, medium_data, out
         state(medium_data).update(feed(spark))
 
 
+def test_a_base_replaced_in_place_is_refused(spark, small_data, medium_data, tmp_path):
+    def runs(source):
+        shutil.copyfile(f"{source}/coded_rows.parquet", tmp_path / "coded_rows.parquet")
+        base = read_table(spark, str(tmp_path), "coded_rows")
+        yield IncrementalScores(VersionedTable(spark, f"{tmp_path}/s"), base, 24, [(0,)]).update
+        yield partial(merge_changes, VersionedTable(spark, f"{tmp_path}/m"), base)
+
+    for run in runs(small_data):
+        run(feed(spark))
+    for run in runs(medium_data):
+        with pytest.raises(SettingsError, match="another table"):
+            run(feed(spark))
+
+
+def test_rows_without_files_are_known_by_their_content(base):
+    assert filesystem.fingerprint(base) == filesystem.fingerprint(base.repartition(2))
+    assert filesystem.fingerprint(base) != filesystem.fingerprint(base.replace(1, 7))
+
+
+def test_ten_changes_read_and_rewrite_only_their_buckets(spark, out, buckets_read):
+    base = spark.range(1500).selectExpr("id row_id", "array(int(id / 2)) features", "int(id % 2) label")
+    stored = VersionedTable(spark, out)
+    changes = feed(spark, *((i, 100 * i, "upsert", [50 * i], 1, 1) for i in range(10)))
+    assert IncrementalScores(stored, base, 1, [(0,)]).update(changes) == [20]
+    assert [part for part, _ in buckets_read] == ["rows", "counts"]
+    for part, buckets in buckets_read:
+        assert len(buckets_written(stored, 0, part)) == 30
+        assert buckets_written(stored, 1, part) == buckets and len(buckets) <= 10
+
+    merged = merge_changes(stored, base, feed(spark, (10, 1, "delete", None, None, 2)))
+    assert len(buckets_written(stored, 2, "rows")) == len(buckets_read[-1][1]) == 1
+    labels = [(i, int(i % 2 or i in range(0, 1000, 100))) for i in range(1500) if i != 1]
+    assert tuples(merged, "row_id", "label") == labels
+
+
+def test_a_growing_table_gets_more_buckets(spark, base, out, buckets_read):
+    stored = VersionedTable(spark, out)
+    merge_changes(stored, base, feed(spark))
+    arrivals = feed(spark, *((i, i, "upsert", [0], 0, 1) for i in range(3, 200)))
+    assert tuples(merge_changes(stored, base, arrivals), "row_id") == [(i,) for i in range(1, 200)]
+    assert [len(buckets_written(stored, version, "rows")) for version in (0, 1)] == [1, 4]
+
+
 def test_rerunning_the_jobs_changes_nothing(spark, small_data, tmp_path):
     for job in (merge_coded_changes, rescore_after_changes):
         folder = tmp_path / job.__name__

@@ -3,12 +3,14 @@
 The files here, including their broken lines, are made up for the tests.
 """
 
+import shutil
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from roughselect import (
+    ConflictError,
     Encoding,
     InputError,
     ResumableSelection,
@@ -25,6 +27,7 @@ from roughselect import (
 )
 from roughselect.jobs import catalog, preparation, searches, selection
 from roughselect.jobs.datasets import SPECTRA_LAYOUT, spectra_records, spectra_table
+from roughselect.plans.reuse import map_concurrently
 from roughselect.runs import resumable
 from tests.support import read_rows, tuples
 
@@ -65,6 +68,33 @@ def test_an_unfinished_version_is_never_read(spark, out):
     assert table.before(1).versions() == [0]
 
 
+def test_overlapping_commits_never_share_a_version(spark, out):
+    table = VersionedTable(spark, out)
+    with pytest.raises(ConflictError), table.commit() as slower:
+        spark.range(5).write.parquet(slower)
+        table.write(spark.range(1))
+    assert table.versions() == [0]
+    assert tuples(table.latest()) == tuples(table.appended()) == [(0,)]
+
+
+def test_concurrent_appends_are_all_kept(spark, out):
+    table = VersionedTable(spark, out)
+    map_concurrently(spark, lambda n: table.append(spark.range(n, n + 1, 1, 1)), range(4))
+    assert table.versions() == [0, 1, 2, 3]
+    assert tuples(table.appended()) == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_file_replaced_in_place_is_not_resumed(spark, small_data, medium_data, tmp_path, out):
+    def start(source):
+        shutil.copyfile(f"{source}/spectra.parquet", tmp_path / "spectra.parquet")
+        records = spectra_records(spark, str(tmp_path))
+        ResumableSelection(records, SPECTRA_LAYOUT, Settings(n_blocks=10), out).run(stop_after=0)
+
+    start(small_data)
+    with pytest.raises(SettingsError, match="was started with"):
+        start(medium_data)
+
+
 def test_the_command_line_selects_quarantines_and_reports(spark, file, out, capsys):
     arguments = [file, out, "--separator", ";", "--numeric", "2"]
     assert cli.main([*arguments, "--iterations", "3", "--buckets", "4"]) == 0

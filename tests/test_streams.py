@@ -2,16 +2,18 @@
 
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from roughselect import VersionedTable
+from roughselect import DecisionTable, Settings, SettingsError, VersionedTable
 from roughselect.jobs import streams, streams_sql
 from roughselect.sources import filesystem
-from roughselect.streaming import monitors
+from roughselect.sources.tables import stream_table
+from roughselect.streaming import monitors, scoring
 from roughselect.streaming.ingest import ingested_lines
-from tests.support import assert_matches_sql, read_rows, tuples
+from tests.support import assert_matches_sql, buckets_written, read_rows, tuples
 
 N_DELIVERIES = 3
 
@@ -26,12 +28,16 @@ class Inbox:
         self.arrivals.mkdir(parents=True)
         self.path = str(folder)
         for static in ("cut_points", "candidate_lists"):
-            shutil.copy(f"{source}/{static}.parquet", folder)
+            shutil.copyfile(f"{source}/{static}.parquet", folder / f"{static}.parquet")
 
     def deliver(self, part):
         rows = self.rows.take(list(range(part, len(self.rows), self.n_parts)))
         pq.write_table(rows, self.arrivals / f"{part}.parquet")
 
+    def keep_first(self, static, n_rows):
+        path = f"{self.path}/{static}.parquet"
+        pq.write_table(pq.read_table(path)[:n_rows], path)
+
 
 def crash_at_commit(monkeypatch, run, after_marker):
     touch = filesystem.touch
@@ -76,6 +82,52 @@ def test_crashes_neither_lose_nor_double_rows(
     assert_matches_sql(run(), getattr(streams_sql, name.upper()), awkward_data)
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "static"),
+    [
+        ("stream_encode_rows", "inspections", "cut_points"),
+        ("stream_weekly_dependency", "inspections", "cut_points"),
+        ("stream_conflict_alerts", "inspections", "cut_points"),
+        ("stream_reducts", "coded_rows", "candidate_lists"),
+    ],
+)
+def test_changed_static_tables_are_refused(spark, small_data, tmp_path, out, name, table, static):
+    inbox = Inbox(small_data, tmp_path / "inbox", table, n_parts=50)
+    inbox.deliver(0)
+    getattr(streams, name)(spark, inbox.path, out)
+    inbox.keep_first(static, 5)
+    with pytest.raises(SettingsError, match="was started with another"):
+        getattr(streams, name)(spark, inbox.path, out)
+
+
+def test_a_changed_seed_is_refused(spark, small_data, out):
+    stream = DecisionTable.of(stream_table(spark, small_data, "coded_rows"), 24)
+    scoring.track_selection(stream, Settings(n_blocks=6), VersionedTable(spark, out))
+    with pytest.raises(SettingsError, match="another seed"):
+        scoring.track_selection(stream, Settings(n_blocks=6, seed=7), VersionedTable(spark, out))
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "output"),
+    [("stream_reducts", "coded_rows", "scores"), ("stream_conflict_alerts", "inspections", "alerts")],
+)
+def test_a_small_batch_reads_only_the_touched_state(
+    spark, small_data, tmp_path, out, buckets_read, name, table, output
+):
+    inbox = Inbox(small_data, tmp_path / "inbox", table)
+    wide = {"candidate_id": [0], "list_name": ["wide"], "features": [list(range(12))]}
+    listed = f"{inbox.path}/candidate_lists.parquet"
+    pq.write_table(pa.table(wide, schema=pq.read_schema(listed)), listed)
+    for part, rows in enumerate([inbox.rows[3:], inbox.rows[:3]]):
+        pq.write_table(rows, inbox.arrivals / f"{part}.parquet")
+        result = getattr(streams, name)(spark, inbox.path, out)
+    assert_matches_sql(result, getattr(streams_sql, name.upper()), inbox.path)
+    ((_, touched),) = buckets_read
+    state = VersionedTable(spark, f"{out}/{output}")
+    assert len(touched) <= 3 < 10 < len(buckets_written(state, 0, "classes"))
+    assert buckets_written(state, 1, "classes") == touched
+
+
 @pytest.mark.parametrize("name", ["stream_weekly_dependency", "stream_conflict_alerts"])
 def test_snapshots_carry_untouched_rows_forward(
     spark, awkward_data, tmp_path, out, monkeypatch, name
