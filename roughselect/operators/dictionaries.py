@@ -1,11 +1,13 @@
 """Dense integer codes for text columns.
 
 Codes follow the byte order of the values, so they do not depend on row order or partitioning.
-A column may be nearly a key: its dictionary then stays a distributed table throughout.
+Small and mid-sized dictionaries become hash tables inside the plan. A column may also be nearly a
+key: its dictionary then stays a distributed table, and all such columns share one join.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -13,7 +15,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from roughselect.functions.arrays import zip_to_width
+from roughselect.functions.arrays import take, zip_to_width
 from roughselect.functions.binning import MISSING
 from roughselect.functions.literals import constant, literal_table
 from roughselect.plans.joins import exclude, lookup_join
@@ -23,9 +25,14 @@ from roughselect.sources.versions import VersionedTable
 
 UNSEEN = -2
 
-# A dictionary within both limits is written into the plan; others are joined.
-MAX_INLINE_VALUES = 256
-MAX_INLINE_BYTES = 256 * 1024
+# Dictionaries of up to so many values are written into the plan, the smallest first, while all of
+# them together stay within so many bytes. The others are joined.
+MAX_INLINE_VALUES = 4096
+MAX_INLINE_BYTES = 4 * 1024 * 1024
+# A dictionary up to this size is searched from its commonest value; a larger one is hashed first.
+MAX_SEARCHED_VALUES = 256
+_VALUES_PER_BUCKET = 8
+_ENTRY_BYTES = 16
 # Up to this many lookups become generated code. More would make it too large, and share a lambda.
 MAX_UNROLLED_COLUMNS = 4
 
@@ -99,29 +106,40 @@ class Dictionaries:
 
     def encode(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace each of ``columns`` by its codes."""
+        large = [column for column in columns if self._is_large(column)]
+        codes = {}
         for column in columns:
-            if self._is_large(column):
-                rows = self._join(rows, column, column)
+            if column in large:
+                codes[column] = F.col("_joined")[large.index(column)]
+            elif len(buckets := self._buckets(column)) > 1:
+                table = constant(buckets, f"array<{_INLINE_TYPE}>")
+                codes[column] = _look_up_hashed(F.col(column), table)
             else:
-                dictionary = constant(self._inline(column), _INLINE_TYPE)
-                rows = rows.withColumn(column, _look_up(F.col(column), dictionary))
-        return rows
+                codes[column] = _look_up(F.col(column), constant(buckets[0], _INLINE_TYPE))
+        if large:
+            rows = self._join(rows, {column: F.col(column) for column in large})
+        return rows.withColumns(codes).drop("_joined")
 
     def encode_array(self, rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
         """Replace the array ``column`` by its codes, with a dictionary's name for each position."""
-        width = len(names)
-        dictionaries = constant([self._inline(name) for name in names], f"array<{_INLINE_TYPE}>")
-        if width <= MAX_UNROLLED_COLUMNS:
-            codes = F.array(*(_look_up(F.get(column, i), dictionaries[i]) for i in range(width)))
+        width, tables = len(names), [self._buckets(name) for name in names]
+        searched = constant([buckets[0] for buckets in tables], f"array<{_INLINE_TYPE}>")
+        if any(len(buckets) > 1 for buckets in tables):
+            hashed = constant(tables, f"array<array<{_INLINE_TYPE}>>")
+            codes = zip_to_width(column, hashed, width, _look_up_hashed)
+        elif width <= MAX_UNROLLED_COLUMNS:
+            codes = F.array(*(_look_up(F.get(column, i), searched[i]) for i in range(width)))
         else:
-            codes = zip_to_width(column, dictionaries, width, _look_up)
-        rows = rows.withColumn("_codes", codes.cast("array<bigint>"))
-        for i, name in enumerate(names):
-            if self._is_large(name):
-                rows = self._join(rows.withColumn("_large", F.get(column, i)), "_large", name)
-                before, after = F.slice("_codes", 1, i), F.slice("_codes", i + 2, width)
-                rows = rows.withColumn("_codes", F.concat(before, F.array("_large"), after))
-        return rows.withColumn(column, F.col("_codes")).drop("_codes", "_large")
+            codes = zip_to_width(column, searched, width, _look_up)
+        codes = codes.cast("array<bigint>")
+
+        large = [i for i, name in enumerate(names) if self._is_large(name)]
+        if not large:
+            return rows.withColumn(column, codes)
+        rows = self._join(rows, {names[i]: F.get(column, i) for i in large})
+        moved = {i: place for place, i in enumerate(large, start=width)}
+        arranged = take(F.concat(codes, "_joined"), [moved.get(i, i) for i in range(width)])
+        return rows.withColumn(column, arranged).drop("_joined")
 
     def decode(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace the codes in ``column`` by their values."""
@@ -132,15 +150,37 @@ class Dictionaries:
     def _is_large(self, name: str) -> bool:
         return name in self.sizes and name not in self.inline
 
-    def _inline(self, name: str) -> dict[str, list]:
-        """A small dictionary, commonest value first because it is searched from the start."""
+    def _buckets(self, name: str) -> list[dict[str, list]]:
+        """An inline dictionary by hash bucket, each with its commonest value first."""
         entries = sorted(self.inline.get(name, ()), key=lambda row: -row.n_rows)
-        return {"known": [row.value for row in entries], "codes": [row.code for row in entries]}
-
-    def _join(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        codes = self._of(name).select("value", "code").toDF(column, "_code")
-        code = F.coalesce("_code", _unknown(F.col(column)))
-        return lookup_join(rows, codes, [column], "left").withColumn(column, code).drop("_code")
+        n_buckets = len(entries) // _VALUES_PER_BUCKET if len(entries) > MAX_SEARCHED_VALUES else 1
+        buckets = [{"known": [], "codes": []} for _ in range(n_buckets)]
+        for row in entries:
+            bucket = buckets[zlib.crc32(row.value.encode()) % n_buckets]
+            bucket["known"].append(row.value)
+            bucket["codes"].append(row.code)
+        return buckets
+
+    def _join(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Add ``_joined``, the codes of ``values`` in the dictionaries that they are named after.
+
+        Several columns are unpivoted, so that any number of them takes one lookup.
+        """
+        position = F.array_position(constant(list(values), "array<string>"), F.col("column_name"))
+        codes = self.entries.where(position > 0).select(position - 1, "value", "code")
+        codes = codes.toDF("_position", "_value", "_code")
+        code = F.coalesce("_code", _unknown(F.col("_value"))).alias("code")
+        if len(values) == 1:
+            keyed = rows.withColumn("_value", *values.values())
+            joined = lookup_join(keyed, codes.drop("_position"), ["_value"], "left")
+            return joined.withColumn("_joined", F.array(code)).drop("_value", "_code")
+
+        numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+        cell = F.posexplode(F.array(*values.values())).alias("_position", "_value")
+        cells = lookup_join(numbered.select("_row", cell), codes, ["_position", "_value"], "left")
+        in_order = F.sort_array(F.collect_list(F.struct("_position", code)))
+        coded = cells.groupBy("_row").agg(in_order["code"].alias("_joined"))
+        return numbered.join(coded.hint("merge"), "_row").drop("_row")
 
     def _of(self, name: str) -> DataFrame:
         return self.entries.where(F.col("column_name") == name)
@@ -155,20 +195,26 @@ def _look_up(value: Column, dictionary: Column) -> Column:
     return F.coalesce(F.get(dictionary["codes"], position), _unknown(value))
 
 
+def _look_up_hashed(value: Column, buckets: Column) -> Column:
+    bucket = F.crc32(value.cast("binary")) % F.size(buckets)
+    return _look_up(value, buckets[bucket.cast("int")])
+
+
 def _split_by_size(entries: DataFrame) -> tuple[dict[str, int], dict[str, list[Row]]]:
     """Every column's number of values, and all entries of the columns that measure as small."""
+    n_bytes = F.sum(F.octet_length("value") + _ENTRY_BYTES).alias("n_bytes")
     # Text that is not valid UTF-8 would change on its way through Python, so it is joined too.
-    fits = (
-        (F.count("*") <= MAX_INLINE_VALUES)
-        & (F.sum(F.octet_length("value")) <= MAX_INLINE_BYTES)
-        & F.bool_and(F.is_valid_utf8("value"))
-    )
-    measured = entries.groupBy("column_name").agg(F.count("*"), fits).collect()
-    small: dict[str, list[Row]] = {column: [] for column, _, is_small in measured if is_small}
+    summaries = n_bytes, F.count("*"), F.bool_and(F.is_valid_utf8("value"))
+    measured = entries.groupBy("column_name").agg(*summaries).collect()
+    small: dict[str, list[Row]] = {}
+    room = MAX_INLINE_BYTES
+    for column, size, n_values, is_valid in sorted(measured, key=lambda row: row.n_bytes):
+        if is_valid and n_values <= MAX_INLINE_VALUES and size <= room:
+            small[column], room = [], room - size
     if small:
         for row in entries.where(F.col("column_name").isin(*small)).collect():
             small[row.column_name].append(row)
-    return {column: size for column, size, _ in measured}, small
+    return {column: n_values for column, _, n_values, _ in measured}, small
 
 
 def extend_dictionaries(

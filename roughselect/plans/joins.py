@@ -49,7 +49,7 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), matches, how).drop(*twins.values())
 
     salts = _salts_per_bucket(rows, keys)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _salts_of(keys, salts))
+    salted = rows.withColumn("_salt", F.pmod(_row_hash(rows), _salts_of(keys, salts)))
     every_salt = F.sequence(F.lit(0), _salts_of(list(twins.values()), salts) - 1)
     copies = lookup.withColumn("_lookup_salt", F.explode(every_salt))
     matches.append(F.col("_salt") == F.col("_lookup_salt"))
@@ -66,6 +66,12 @@ def exclude(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return rows.join(others.select(*keys).hint("merge"), list(keys), "left_anti")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """Differs from row to row and, unlike a counter, is the same when a retry reorders the rows."""
+    hashable = [rows[name] for name, kind in rows.dtypes if "map<" not in kind]
+    return F.hash(F.spark_partition_id(), *hashable)
+
+
 def _bucket(keys: Sequence[str], n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
 

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from roughselect import Encoding, InputError, Layout, NamedColumns, SettingsError, VersionedTable
 from roughselect.functions.literals import literal_table
 from roughselect.operators.bins import Bins, EqualWidthBins
-from roughselect.operators.dictionaries import MAX_INLINE_VALUES, Dictionaries, extend_dictionaries
+from roughselect.operators.dictionaries import (
+    MAX_INLINE_VALUES,
+    MAX_SEARCHED_VALUES,
+    Dictionaries,
+    extend_dictionaries,
+)
 from tests.support import tuples
 
 RECORDS = "id int, reals array<double>, cats array<string>, label string"
@@ -103,13 +108,13 @@ def test_a_mixed_table_and_its_saved_encoding(spark, out):
     ]
 
 
-@pytest.mark.parametrize("n_extra", [0, MAX_INLINE_VALUES])
-def test_codes_follow_byte_order_whether_inline_or_joined(spark, n_extra):
+@pytest.mark.parametrize("n_extra", [0, MAX_SEARCHED_VALUES, MAX_INLINE_VALUES])
+def test_codes_follow_byte_order_whether_searched_hashed_or_joined(spark, n_extra):
     values = ["", "1", "1.0", "B", "a", "\uffff", "😀", "x" * 70_000]
     values += [f"v{i}" for i in range(n_extra)]
     rows = literal_table(spark, [(v, v) for v in values * 2], "text string, column string")
     fitted = Dictionaries.fit(rows.repartition(3), ["column"])
-    assert bool(fitted.inline) == (n_extra == 0)
+    assert bool(fitted.inline) == (n_extra < MAX_INLINE_VALUES)
     others = literal_table(spark, [("null", None), ("new", "new")], "text string, column string")
     expected = {value: code for code, value in enumerate(sorted(values, key=str.encode))}
     found = dict(fitted.encode(rows.union(others), ["column"]).collect())
@@ -117,11 +122,11 @@ def test_codes_follow_byte_order_whether_inline_or_joined(spark, n_extra):
 
 
 @pytest.mark.parametrize("width", [3, 40])
-def test_key_like_categories_among_few_or_many_others(spark, width):
+@pytest.mark.parametrize("n_rows", [MAX_SEARCHED_VALUES + 1, MAX_INLINE_VALUES + 1])
+def test_key_like_categories_among_few_or_many_others(spark, width, n_rows):
     def cats(i):
-        return [f"{i:04}", *(f"{i % (2 + column):02}" for column in range(width - 2)), f"{999 - i}"]
+        return [f"{i:04}", *(f"{i % (2 + column):02}" for column in range(width - 2)), f"{9999 - i}"]
 
-    n_rows = MAX_INLINE_VALUES + 1
     records = literal_table(spark, [(i, [], cats(i), "x") for i in range(n_rows)], RECORDS)
     short = literal_table(spark, [(-1, None, None, "x"), (-2, [], ["new"], "x")], RECORDS)
     coded = Encoding.fit(records, Layout(0, width)).encode(records.union(short))

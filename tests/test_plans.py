@@ -1,6 +1,7 @@
 """Skew, size checks and the shape of the physical plans."""
 
 import re
+import uuid
 from types import SimpleNamespace
 
 import pytest
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from roughselect import Encoding, Layout, Settings, SettingsError, select
 from roughselect.jobs import diagnostics, encoding, measures, preparation, searches
 from roughselect.jobs.datasets import coded_table
+from roughselect.operators import dictionaries
 from roughselect.operators.measures import score_classes
-from roughselect.plans.bounds import collect_settings, measure_bytes
+from roughselect.plans.bounds import SETTINGS_ROWS_SETTING, collect_settings, measure_bytes
 from roughselect.plans.joins import lookup_join
 from roughselect.plans.numbering import number_rows
 from roughselect.plans.reuse import cached, checkpoint, shared_folder
@@ -52,8 +54,11 @@ def test_a_salted_join_matches_keys_of_different_widths(spark):
 
 
 @pytest.mark.usefixtures("nothing_broadcast", "fixed_partitions")
-def test_a_hot_key_is_joined_by_several_tasks(spark):
-    joined = lookup_join(*skewed_tables(spark), ["key"]).withColumn("task", F.spark_partition_id())
+@pytest.mark.parametrize("n_partitions", [1, 16])
+def test_a_hot_key_is_joined_by_several_tasks(spark, n_partitions):
+    rows, lookup = skewed_tables(spark)
+    joined = lookup_join(rows.coalesce(n_partitions), lookup, ["key"])
+    joined = joined.withColumn("task", F.spark_partition_id())
     assert joined.where("key = 0").select("task").distinct().count() >= 3
 
 
@@ -73,6 +78,12 @@ def test_sizes_count_the_length_of_text(spark):
 def test_oversized_settings_are_refused_rather_than_cut(spark):
     with pytest.raises(SettingsError, match="more than 3 blocks"):
         collect_settings(spark.range(4), "blocks", limit=3)
+    spark.conf.set(SETTINGS_ROWS_SETTING, "2")
+    try:
+        with pytest.raises(SettingsError, match="more than 2 blocks"):
+            collect_settings(spark.range(4), "blocks")
+    finally:
+        spark.conf.unset(SETTINGS_ROWS_SETTING)
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -149,12 +160,31 @@ def test_generated_code_stays_small_enough_for_the_jvm_to_optimise(spark, layout
     assert 0 < max(map(int, sizes)) < 8000
 
 
+def count_jobs(spark, run):
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    run()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
 def test_the_number_of_spark_jobs_does_not_grow_with_the_iterations(spark, small_data):
-    def count_jobs(n_iterations):
-        group = f"{n_iterations} iterations"
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
-        select(coded_table(spark, small_data), Settings(n_blocks=6, n_iterations=n_iterations))
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
-
-    assert count_jobs(2) == count_jobs(40) > 0
+    def jobs_for(n_iterations):
+        settings = Settings(n_blocks=6, n_iterations=n_iterations)
+        return count_jobs(spark, lambda: select(coded_table(spark, small_data), settings))
+
+    assert jobs_for(2) == jobs_for(40) > 0
+
+
+@pytest.mark.usefixtures("fixed_partitions")
+@pytest.mark.parametrize("max_inline", [100, dictionaries.MAX_INLINE_VALUES])
+def test_the_number_of_spark_jobs_does_not_grow_with_the_categories(spark, monkeypatch, max_inline):
+    def jobs_for(width):
+        columns = [f"c{i}" for i in range(width)]
+        rows = spark.range(600).selectExpr(*(f"string(id % 300) AS {name}" for name in columns))
+        fit = dictionaries.Dictionaries.fit
+        return count_jobs(spark, lambda: fit(rows, columns).encode(rows, columns).collect())
+
+    monkeypatch.setattr(dictionaries, "MAX_INLINE_VALUES", max_inline)
+    assert jobs_for(5) == jobs_for(50) > 0
