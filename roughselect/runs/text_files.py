@@ -110,7 +110,7 @@ def store_decision_table(
     layout = text_format.layout_of(lines)
     with parsed_records(lines, text_format.separator, layout, output_dir, ["line_id"]) as records:
         encoding = _fit(records, layout, n_buckets)
-        rows = encoding.encode(number_rows(records, ["line_id"], "row_id"))
+        rows = number_rows(encoding.encode(records), ["line_id"], "row_id")
         with stored.commit() as folder:
             rows.select("line_id", "row_id", "features", "label").write.parquet(f"{folder}/rows")
             encoding.save(spark, f"{folder}/encoding")
