@@ -6,18 +6,21 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roughselect.llm.batches import values
+from roughselect.llm.columns import shuffle_join
 from roughselect.plans.joins import lookup_join
 from roughselect.plans.reuse import checkpoint
 
-_MEMBERS = "shard long, node long, vector binary"
+_ASSIGNED = "shard long, node long, vector binary, size long, child long, centrality double"
 _MAX_CHILDREN = 512
 _SAMPLE_ROWS = 8192
 _ROWS_PER_SLICE = 4096
 _LLOYD_STEPS = 5
+_MAX_SHARE_OF_PARENT = 0.75
+_ROUNDING = 1e-6
 
 
 def unit_vectors(column: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
@@ -26,51 +29,95 @@ def unit_vectors(column: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -
 
 
 def overlapping_shards(
-    nodes: DataFrame, shard_size: int, overlap: int, same_cluster: float
+    nodes: DataFrame, shard_size: int, overlap: int, min_cosine: float
 ) -> DataFrame:
     """Each ``node`` and ``vector`` once per ``shard`` it is in, with that shard's ``size``.
 
     There is one root per vector length. A shard above ``shard_size`` is split: centroids are fitted
-    on a sample of about 8,192 of its rows, and every row goes to its ``overlap`` nearest. Centroids
-    with a cosine above ``same_cluster`` are merged, so that near copies stay together. A shard that
-    kept most of its parent's rows is such a group, and is left as large as it is.
+    on a sample of about 8,192 of its rows, and every row goes to its ``overlap`` nearest. Its
+    cosine with the centroid is its ``centrality``. Centroids within ``min_cosine`` are merged, so
+    that near copies stay together. A shard that kept most of its parent's rows is such a group,
+    and is left as large as it is.
     """
-    members = nodes.select(F.length("vector").cast("long").alias("shard"), "node", "vector")
-    members = members.withColumn("parent_size", F.lit(None).cast("long"))
+    members = nodes.select(
+        F.length("vector").cast("long").alias("shard"),
+        "node",
+        "vector",
+        F.lit(None).cast("double").alias("centrality"),
+        F.lit(None).cast("long").alias("parent_size"),
+    )
+    shrank = F.col("size") <= _MAX_SHARE_OF_PARENT * F.col("parent_size")
+    splits = (F.col("size") > shard_size) & F.coalesce(shrank, F.lit(True))
     finished = None
     while True:
         sizes = members.groupBy("shard").agg(F.count("*").alias("size"))
         sized = lookup_join(members, sizes, ["shard"])
-        shrank = F.coalesce(F.col("size") <= 0.75 * F.col("parent_size"), F.lit(True))
-        splits = (F.col("size") > shard_size) & shrank
         leaves = sized.where(~splits).drop("parent_size")
         finished = leaves if finished is None else finished.unionByName(leaves)
         if sized.where(splits).isEmpty():
             return finished
-        members = checkpoint(_split(sized.where(splits), shard_size, overlap, same_cluster))
+        members = checkpoint(_split(sized.where(splits), shard_size, overlap, min_cosine))
+
 
+def tight_balls(shards: DataFrame, shard_size: int, min_cosine: float) -> DataFrame:
+    """The ``ball`` of each ``node`` within half the linking angle of an oversized shard's centre.
+
+    By the triangle inequality all nodes of a ball are linked, so they need not be compared.
+    """
+    is_central = F.col("centrality") >= math.sqrt((1 + min_cosine) / 2) + _ROUNDING
+    central = shards.where((F.col("size") > shard_size) & is_central)
+    return checkpoint(central.groupBy("node").agg(F.min("shard").alias("ball")))
 
-def _split(members: DataFrame, shard_size: int, overlap: int, same_cluster: float) -> DataFrame:
+
+def in_blocks(shards: DataFrame, balls: DataFrame, shard_size: int) -> DataFrame:
+    """Cut each shard into ``n_blocks`` of about ``shard_size``, with no ball sharing a ``block``.
+
+    A node has to meet all blocks but those of its ball, from ``skip_from`` up to ``skip_to``.
+    """
+    own, end = F.col("own_blocks"), F.col("end")
+    if balls.isEmpty():
+        n_blocks = F.ceil(F.col("size") / shard_size)
+        members = shards.withColumns(dict.fromkeys(["own_blocks", "end", "n_blocks"], n_blocks))
+        in_ball = F.lit(False)
+    else:
+        members = shuffle_join(shards, balls, "node", "left")
+        members = checkpoint(members.withColumn("in_ball", F.isnotnull("ball")).fillna(0, "ball"))
+        part, in_shard = ["shard", "in_ball", "ball"], Window.partitionBy("shard")
+        parts = members.groupBy(part).agg(F.ceil(F.count("*") / shard_size).alias("own_blocks"))
+        parts = parts.withColumns(
+            {"end": F.sum(own).over(in_shard.orderBy(part)), "n_blocks": F.sum(own).over(in_shard)}
+        )
+        members, in_ball = lookup_join(members, parts, part), F.col("in_ball")
+    return members.select(
+        "shard",
+        (end - own + F.pmod("node", own)).alias("block"),
+        "n_blocks",
+        F.when(in_ball, end - own).otherwise(end).alias("skip_from"),
+        end.alias("skip_to"),
+        "node",
+        "vector",
+    )
+
+
+def _split(members: DataFrame, shard_size: int, overlap: int, min_cosine: float) -> DataFrame:
     def fit(sample: pa.Table) -> pa.Table:
         size = sample["size"][0].as_py()
         n_children = min(math.ceil(2 * overlap * size / shard_size), _MAX_CHILDREN)
         points = unit_vectors(sample.sort_by("draw")["vector"], np.float32)
-        centroids = _k_means(points, n_children, same_cluster).tobytes()
+        centroids = _k_means(points, n_children, min_cosine).tobytes()
         return pa.table({"shard": sample["shard"][:1], "size": [size], "centroids": [centroids]})
 
     def assign(rows: pa.Table, fitted: pa.Table) -> pa.Table:
-        if not len(rows):
-            return rows.select(["shard", "node", "vector", "size"]).append_column(
-                "child", pa.array([], pa.int64())
-            )
-        points = unit_vectors(rows["vector"])
-        centroids = np.frombuffer(fitted["centroids"][0].as_py(), np.float32)
-        cosines = points @ centroids.reshape(-1, points.shape[1]).T
-        nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :overlap]
-        copies = rows.take(np.repeat(np.arange(len(rows)), nearest.shape[1]))
-        return copies.select(["shard", "node", "vector", "size"]).append_column(
-            "child", pa.array(nearest.ravel())
-        )
+        cosines = np.empty((0, 0))
+        if len(rows):
+            points = unit_vectors(rows["vector"])
+            centroids = np.frombuffer(fitted["centroids"][0].as_py(), np.float32)
+            cosines = points @ centroids.reshape(-1, points.shape[1]).T
+        nearest = np.argsort(-cosines, axis=1)[:, :overlap]
+        row, child = np.repeat(np.arange(len(rows)), nearest.shape[1]), nearest.ravel()
+        copies = rows.select(["shard", "node", "vector", "size"]).take(row)
+        copies = copies.append_column("child", pa.array(child))
+        return copies.append_column("centrality", pa.array(cosines[row, child]))
 
     draw = F.xxhash64("node", "shard")
     sampled = members.withColumn("draw", draw).where(F.pmod("draw", "size") < _SAMPLE_ROWS)
@@ -78,19 +125,18 @@ def _split(members: DataFrame, shard_size: int, overlap: int, same_cluster: floa
     n_slices = F.ceil(F.col("size") / _ROWS_PER_SLICE)
     fitted = checkpoint(fitted).withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     slices = members.withColumn("slice", F.pmod(draw, n_slices)).groupBy("shard", "slice")
-    assigned = slices.cogroup(fitted.groupBy("shard", "slice")).applyInArrow(
-        assign, f"{_MEMBERS}, size long, child long"
-    )
-    child = F.xxhash64("shard", "child").alias("shard")
-    return assigned.select(child, "node", "vector", F.col("size").alias("parent_size"))
+    assigned = slices.cogroup(fitted.groupBy("shard", "slice")).applyInArrow(assign, _ASSIGNED)
+    child, parent_size = F.xxhash64("shard", "child"), F.col("size").alias("parent_size")
+    return assigned.select(child.alias("shard"), "node", "vector", "centrality", parent_size)
 
 
-def _k_means(points: np.ndarray, n_centroids: int, same_cluster: float) -> np.ndarray:
+def _k_means(points: np.ndarray, n_centroids: int, min_cosine: float) -> np.ndarray:
     centroids = points[:n_centroids]
     for step in range(_LLOYD_STEPS + 1):
         if step:
+            # A centroid that attracts no point keeps its direction.
             sums = 1e-3 * centroids
             np.add.at(sums, (points @ centroids.T).argmax(1), points)
             centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        centroids = centroids[~np.tril(centroids @ centroids.T > same_cluster, -1).any(1)]
+        centroids = centroids[~np.tril(centroids @ centroids.T > min_cosine, -1).any(1)]
     return centroids

@@ -7,7 +7,8 @@
    summed and contracted inside the task and never listed.
 4. A sample of nodes is compared with all rows, and the search is widened if it missed too much.
 
-A shard that clustering cannot split is cut into blocks, and every two blocks meet in one task.
+A shard that clustering cannot split is a crowd of near copies. Links within its tight centre are
+counted without comparing anything. For the others it is cut into blocks, which meet two at a time.
 """
 
 from __future__ import annotations
@@ -19,24 +20,27 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roughselect.errors import SettingsError
 from roughselect.llm import proximity_graph
 from roughselect.llm.batches import values
-from roughselect.llm.cluster_shards import overlapping_shards, unit_vectors
-from roughselect.llm.columns import shuffle_join
+from roughselect.llm.cluster_shards import in_blocks, overlapping_shards, tight_balls, unit_vectors
+from roughselect.llm.columns import shuffle_join, shuffle_partitions
 from roughselect.llm.components import connected_components, stars
-from roughselect.plans.parallelism import n_cores
 from roughselect.plans.reuse import checkpoint
 
 logger = logging.getLogger(__name__)
 
+_PLACE = ("shard", "block", "n_blocks", "skip_from", "skip_to")
+_LISTS = ", ".join(f"{name} long" for name in (*_PLACE, "node")) + ", neighbours array<long>"
 _FINDINGS = "node long, n_links long, linked long"
 # The search walks through nodes up to this many times the linking distance away.
 _RANGE_SLACK = 1.5
 _AUDITED_ROWS_AT_ONCE = 2048
+_TALLIED_ROWS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -68,8 +72,8 @@ def near_duplicate_vectors(
 
     A row links with nothing if its ``embedding`` is null, empty or zero or has a null or non-finite
     component, or if its id is null. Vectors of different lengths never link. Repeated rows are
-    copies of each other; different vectors under one id end in one component. Other columns are
-    ignored, and an empty table gives no rows.
+    copies of each other, and different vectors under one id are judged separately. Other columns
+    are ignored, and an empty table gives no rows.
     """
     if not 0 < min_cosine <= 1 or min(settings.overlap, settings.max_attempts) < 1:
         raise SettingsError("min_cosine must be in (0, 1], and overlap and max_attempts positive")
@@ -106,8 +110,8 @@ def near_duplicate_vectors(
 def _search(nodes: DataFrame, min_cosine: float, settings: GraphSettings) -> DataFrame:
     """Per task and node: the rows linked to it there, and a node of the same component."""
     shards = overlapping_shards(nodes, settings.shard_size, settings.overlap, min_cosine)
-    n_blocks = F.ceil(F.col("size") / settings.shard_size)
-    members = shards.withColumns({"block": F.pmod("node", n_blocks), "n_blocks": n_blocks})
+    balls = tight_balls(shards, settings.shard_size, min_cosine)
+    members = in_blocks(shards, balls, settings.shard_size)
 
     def build(rows: pa.Table) -> pa.Table:
         return _build_block(rows.sort_by("node"), settings)
@@ -115,27 +119,35 @@ def _search(nodes: DataFrame, min_cosine: float, settings: GraphSettings) -> Dat
     def search(key: tuple, rows: pa.Table) -> pa.Table:
         return _search_blocks(rows.sort_by("node"), key[1] == key[2], min_cosine, settings)
 
-    lists = _grouped(members, "shard", "block").applyInArrow(
-        build, "shard long, block long, n_blocks long, node long, neighbours array<long>"
-    )
+    lists = _grouped(members, "shard", "block").applyInArrow(build, _LISTS)
     graph = lists.groupBy("node").agg(
         F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
-        F.collect_list(F.struct("shard", "block", "n_blocks")).alias("places"),
-    )
-    placed = shuffle_join(nodes, graph, "node").select(
-        "node", "weight", "vector", "neighbours", F.col("places.shard").alias("shards"), F.inline("places")
+        F.collect_list("shard").alias("shards"),
+        F.collect_list(F.struct(*_PLACE)).alias("places"),
     )
-    meetings = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    meetings = meetings.withColumns(
+    placed = shuffle_join(nodes, graph, "node").select("*", F.inline("places")).drop("places")
+    before, after = _range(F.lit(0), F.col("skip_from")), _range(F.col("skip_to"), F.col("n_blocks"))
+    meetings = placed.withColumn("other", F.explode(F.concat(before, after))).withColumns(
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     )
-    return _grouped(meetings, "shard", "low", "high").applyInArrow(search, _FINDINGS)
+    searched = _grouped(meetings, "shard", "low", "high").applyInArrow(search, _FINDINGS)
+    return searched if balls.isEmpty() else searched.union(_links_within(balls, nodes))
+
+
+def _links_within(balls: DataFrame, nodes: DataFrame) -> DataFrame:
+    members = checkpoint(shuffle_join(balls, nodes.select("node", "weight"), "node"))
+    totals = members.groupBy("ball").agg(F.sum("weight").alias("total"), F.min("node").alias("hub"))
+    joined = shuffle_join(members, checkpoint(totals), "ball")
+    return joined.select("node", F.col("total") - F.col("weight"), "hub")
 
 
-def _grouped(rows: DataFrame, *keys: str):
-    """Groups over a fixed number of tasks: their work is large for their bytes."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, n_cores(rows)), *keys).groupBy(*keys)
+def _range(start: Column, end: Column) -> Column:
+    return F.array_remove(F.sequence(start, end), end)
+
+
+def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
+    """Groups in tasks that Spark may not merge by size, since their work is large for it."""
+    return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
 
 
 def _normalize(vectors: pa.Array) -> pa.Array:
@@ -156,7 +168,7 @@ def _build_block(rows: pa.Table, settings: GraphSettings) -> pa.Table:
     graph = proximity_graph.build(points, settings.degree, settings.beam, settings.alpha)
     nodes = rows["node"].to_numpy()
     lists = [nodes[row[row != proximity_graph.NONE]] for row in graph]
-    places = rows.select(["shard", "block", "n_blocks", "node"])
+    places = rows.select([*_PLACE, "node"])
     return places.append_column("neighbours", pa.array(lists, pa.list_(pa.int64())))
 
 
@@ -164,31 +176,36 @@ def _search_blocks(
     rows: pa.Table, same_block: bool, min_cosine: float, settings: GraphSettings
 ) -> pa.Table:
     """Search the graph of the ``high`` block for the nodes of the ``low`` one."""
-    nodes, weights, block = (rows[name].to_numpy() for name in ("node", "weight", "block"))
+    block = rows["block"].to_numpy()
     askers, targets = (np.flatnonzero(block == rows[side].to_numpy()) for side in ("low", "high"))
     links = np.zeros((len(rows), len(rows)), bool)
-    if len(askers) and len(targets):
-        exact = unit_vectors(rows["vector"])
-        points = exact[targets].astype(np.float32)
-        graph = _local_graph(rows.take(targets))
-        radius = _RANGE_SLACK * (1 - min_cosine) + 1e-5
-        for start in range(0, len(askers), proximity_graph.QUERIES_AT_ONCE):
-            some = askers[start : start + proximity_graph.QUERIES_AT_ONCE]
-            entries = np.tile(proximity_graph.medoids(points), (len(some), 1))
-            if same_block:
-                entries = np.column_stack([entries, some])
-            queries = exact[some].astype(np.float32)
-            query, node = proximity_graph.range_search(
-                points, graph, queries, entries, settings.beam, radius
-            )
-            links[some[query], targets[node]] = links[targets[node], some[query]] = True
-        np.fill_diagonal(links, False)
-        _verify(links, exact, rows["shards"].to_pylist(), rows["shard"][0].as_py(), min_cosine)
-
+    if not len(askers) or not len(targets):
+        return _tally(links, rows)
+    exact = unit_vectors(rows["vector"])
+    points, graph = exact[targets].astype(np.float32), _local_graph(rows.take(targets))
+    medoids = proximity_graph.medoids(points)
+    radius = _RANGE_SLACK * (1 - min_cosine) + 1e-5
+    for start in range(0, len(askers), proximity_graph.QUERIES_AT_ONCE):
+        some = askers[start : start + proximity_graph.QUERIES_AT_ONCE]
+        entries = np.tile(medoids, (len(some), 1))
+        if same_block:
+            entries = np.column_stack([entries, some])
+        query, node = proximity_graph.range_search(
+            points, graph, exact[some].astype(np.float32), entries, settings.beam, radius
+        )
+        links[some[query], targets[node]] = links[targets[node], some[query]] = True
+    np.fill_diagonal(links, False)
+    _verify(links, exact, rows["shards"].to_pylist(), rows["shard"][0].as_py(), min_cosine)
+    return _tally(links, rows)
+
+
+def _tally(links: np.ndarray, rows: pa.Table) -> pa.Table:
+    """For each linked node: the rows behind its partners, and the least node that it reaches."""
+    nodes, weights = rows["node"].to_numpy(), rows["weight"].to_numpy()
     n_links, linked = np.zeros(len(rows), np.int64), nodes.copy()
     leaves = roots = np.empty(0, np.int64)
-    for start in range(0, len(rows), proximity_graph.QUERIES_AT_ONCE // 4):
-        first, second = np.nonzero(links[start : start + proximity_graph.QUERIES_AT_ONCE // 4])
+    for start in range(0, len(rows), _TALLIED_ROWS_AT_ONCE):
+        first, second = np.nonzero(links[start : start + _TALLIED_ROWS_AT_ONCE])
         first += start
         np.add.at(n_links, first, weights[second])
         np.add.at(n_links, second, weights[first])
@@ -238,7 +255,7 @@ def _audit(nodes: DataFrame, degrees: DataFrame, min_cosine: float, audit_size:
 
 
 def _count_links(
-    queries, min_cosine: float, batches: Iterator[pa.RecordBatch]
+    queries: Broadcast, min_cosine: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Brute force: the rows of a partition that each sampled node links with."""
     sampled = np.array([node for node, _ in queries.value], np.int64)

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from roughselect.llm import jobs, proximity_graph
+from roughselect.llm.cluster_shards import in_blocks, overlapping_shards, tight_balls
 from roughselect.llm.embedding_dedup import GraphSettings, near_duplicate_vectors
 from tests.llm.corpus import components, table
 from tests.support import as_bag
@@ -17,7 +18,8 @@ def planted():
     """Strangers, pairs on either side of the threshold, a chain, and a third in one tight group."""
     random = np.random.default_rng(3)
     strangers = units(random.normal(size=(700, 32)))
-    partners = strangers[:250] + 0.3 * units(random.normal(size=(250, 32))) * random.uniform(0.7, 1.3, (250, 1))
+    nudges = units(random.normal(size=(250, 32))) * random.uniform(0.7, 1.3, (250, 1))
+    partners = strangers[:250] + 0.3 * nudges
     angles = 0.25 * np.arange(12)[:, None]
     chain = np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1]
     crowd = strangers[-1] + 0.01 * random.normal(size=(450, 32))
@@ -39,7 +41,7 @@ def test_graph_is_bounded_and_leads_from_the_medoids_to_near_points():
 def test_recall_against_brute_force_without_false_links(spark, shard_size):
     vectors = planted()
     close = (units(vectors) @ units(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
-    root = components(np.argwhere(np.triu(close)).tolist())
+    root = {i: i for i in range(len(vectors))} | components(np.argwhere(np.triu(close)).tolist())
     settings = GraphSettings(shard_size=shard_size, audit_size=2000, max_attempts=1)
     frame = table(spark, list(enumerate(vectors.tolist())), VECTORS)
     found = sorted(near_duplicate_vectors(frame, settings=settings).collect())
@@ -48,12 +50,21 @@ def test_recall_against_brute_force_without_false_links(spark, shard_size):
     assert (n_links <= n_true).all()
     for kind in (n_true > 100, (n_true > 0) & (n_true <= 100)):
         assert n_links[kind].sum() >= 0.95 * n_true[kind].sum()
-    assert all(root.get(r.component_id, r.component_id) == root.get(r.vec_id, r.vec_id) for r in found)
-    assert np.mean([r.component_id == root.get(r.vec_id, r.vec_id) for r in found]) > 0.98
+    assert all(root[row.component_id] == root[row.vec_id] for row in found)
+    assert np.mean([row.component_id == root[row.vec_id] for row in found]) > 0.98
     recall = np.mean(n_links[n_true > 0] / n_true[n_true > 0])
     assert found[0].audited_recall == pytest.approx(recall, abs=0.01)
 
 
+def test_the_blocks_of_a_tight_crowd_do_not_meet_each_other(spark):
+    vectors = units(1 + 0.05 * np.random.default_rng(0).normal(size=(1000, 16)))
+    rows = table(spark, [(i, vector.tobytes()) for i, vector in enumerate(vectors)], "i long, v binary")
+    shards = overlapping_shards(rows.selectExpr("i AS node", "v AS vector"), 100, 3, 0.95)
+    blocks = in_blocks(shards, tight_balls(shards, 100, 0.95), 100)
+    found = as_bag(blocks[["block", "n_blocks", "skip_from", "skip_to"]].collect())
+    assert found == {(block, 10, 0, 10): 100 for block in range(10)}
+
+
 def test_a_failed_audit_widens_the_search(spark, caplog):
     frame = table(spark, list(enumerate(planted().tolist())), VECTORS)
     settings = GraphSettings(shard_size=600, overlap=1, min_recall=0.98)
