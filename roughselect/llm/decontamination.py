@@ -2,7 +2,8 @@
 
 Documents are hash-joined to the items on *seeds*, stretches of ``min_match`` tokens. A pair whose
 seeds could cover enough of the item is tiled (see ``tiling``), and the share of the item's tokens
-under tiles decides. The corpus is read once and never shuffled.
+under tiles decides. A benchmark that measures as small is broadcast, and the corpus is read once
+and never shuffled. A larger one is cut into slices, each joined to the corpus in a pass of its own.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 from itertools import chain, repeat
 
 import numpy as np
@@ -22,7 +25,7 @@ from pyspark.sql.types import DataType
 
 from roughselect.errors import SettingsError
 from roughselect.llm.batches import bundles, offsets, values
-from roughselect.llm.columns import bytes_of
+from roughselect.llm.columns import ROW_KEY, bytes_of, row_key, shuffle_join
 from roughselect.llm.tiling import greedy_tiles
 from roughselect.plans.bounds import measure_bytes
 from roughselect.plans.parallelism import spread
@@ -36,46 +39,65 @@ _SEED_BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTES_AT_ONCE = 1 << 18
 
 
-def benchmark_matches(
-    benchmark: DataFrame,
-    min_match: int = 4,
-    min_coverage: float = 0.5,
-    index_bytes: int = 8 << 20,
-) -> Column:
-    """A column of the items of ``benchmark`` (``item_id``, ``text``) found in the column ``text``.
+@dataclass(frozen=True)
+class Matching:
+    """An item is found if tiles of at least ``min_match`` tokens cover ``min_coverage`` of it.
 
-    Each entry has the ``item_id``, its ``coverage`` and the ``tiles``, as token positions. Tokens
-    are case-folded runs of letters and digits. An item is found if tiles of at least ``min_match``
-    tokens cover ``min_coverage`` of its tokens, so a null item, or one shorter than a tile, is
-    never found. Repeated items count once. A null or empty text has no matches.
-
-    The benchmark is measured and broadcast in slices of about ``index_bytes`` of text. Every slice
-    is joined to every document, so their number changes no result.
+    ``index_bytes`` is the benchmark text that a task holds at once. It changes no result.
     """
-    if min_match < 1 or not 0 < min_coverage <= 1:
-        raise SettingsError("min_match must be positive, and min_coverage above 0 and at most 1")
-    items = benchmark.select(F.col("item_id").cast("long"), bytes_of().alias("data")).distinct()
-    n_slices = max(1, math.ceil(measure_bytes(items) / index_bytes))
-    slices = (
-        items.where(F.pmod(F.xxhash64("item_id", "data"), F.lit(n_slices)) == number).collect()
-        for number in range(n_slices)
-    )
-    indexes = (_SeedIndex(rows, min_match, min_coverage) for rows in slices)
-    return F.sort_array(F.concat(*map(_probe, indexes)))
 
+    min_match: int = 4
+    min_coverage: float = 0.5
+    index_bytes: int = 8 << 20
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``doc_id`` and the ``matches`` of ``benchmark_matches``, for every row of ``docs``.
+    def __post_init__(self) -> None:
+        if self.min_match < 1 or not 0 < self.min_coverage <= 1:
+            raise SettingsError("min_match must be positive, and min_coverage in (0, 1]")
 
-    Repeated rows and null ids get a result like any other row, and other columns are ignored.
-    """
-    matches = benchmark_matches(benchmark, **options)
-    return spread(docs.select("doc_id", "text")).select("doc_id", matches.alias("matches"))
 
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
+    """``doc_id`` and ``matches``, the items of ``benchmark`` (``item_id``, ``text``) in each row.
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` in which no item is found, with all their columns."""
-    return docs.where(F.size(benchmark_matches(benchmark, **options)) == 0)
+    A match has the ``item_id``, its ``coverage`` and the ``tiles``, as token positions. Tokens are
+    case-folded runs of letters and digits. A null item, or one shorter than a tile, is never found,
+    and a repeated item counts once. A null or empty text has no matches. Repeated rows and null ids
+    get a result like any other row, other columns are ignored, and an empty table gives no rows.
+    """
+    texts, probes = spread(docs.select("doc_id", "text")), _probes(benchmark, matching)
+    if len(probes) == 1:
+        return texts.select("doc_id", F.sort_array(probes[0]).alias("matches"))
+    found = _hits(texts, probes).groupBy(*ROW_KEY).agg(F.collect_set("match").alias("found"))
+    rows = texts.select(*row_key("doc_id", "text"), "doc_id")
+    joined = shuffle_join(rows, found, ROW_KEY, "left")
+    return joined.select("doc_id", F.sort_array(F.coalesce("found", F.array())).alias("matches"))
+
+
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
+    """The rows of ``docs`` in which ``find_contamination`` finds nothing, with all columns."""
+    probes = _probes(benchmark, matching)
+    if len(probes) == 1:
+        return docs.where(F.size(probes[0]) == 0)
+    rows = docs.select(*row_key("doc_id", "text"), F.struct("*").alias("row"))
+    return shuffle_join(rows, _hits(docs, probes), ROW_KEY, "left_anti").select("row.*")
+
+
+def _hits(docs: DataFrame, probes: Sequence[Column]) -> DataFrame:
+    key = row_key("doc_id", "text")
+    passes = (docs.select(*key, F.explode(probe).alias("match")) for probe in probes)
+    return reduce(DataFrame.union, passes)
+
+
+def _probes(benchmark: DataFrame, matching: Matching) -> list[Column]:
+    """For each slice of the benchmark, a column of its matches in the column ``text``."""
+    items = benchmark.select(F.col("item_id").cast("long"), bytes_of().alias("data")).distinct()
+    n_slices = max(1, math.ceil(measure_bytes(items) / matching.index_bytes))
+    share = F.pmod(F.xxhash64("item_id", "data"), F.lit(n_slices))
+    slices = (items.where(share == number).collect() for number in range(n_slices))
+    return [_probe(_SeedIndex(rows, matching.min_match, matching.min_coverage)) for rows in slices]
 
 
 def _probe(index: _SeedIndex) -> Column:
@@ -151,7 +173,7 @@ class _SeedIndex:
         return found
 
     def _encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All token numbers, with 0 for unknown words and after each text, and the texts' bounds."""
+        """Token numbers, with 0 for unknown words and after each text, and the texts' bounds."""
         words = [[*_words(text), ""] for text in texts]
         numbers = map(self.vocabulary.get, chain.from_iterable(words), repeat(0))
         return np.fromiter(numbers, np.uint32), offsets(list(map(len, words)))

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roughselect.llm import jobs
-from roughselect.llm.decontamination import decontaminate, find_contamination
+from roughselect.llm.decontamination import Matching, decontaminate, find_contamination
 from roughselect.llm.tiling import greedy_tiles
 from tests.llm.corpus import odd_documents, prose, table
 from tests.support import physical_plan, read_rows
@@ -46,7 +46,7 @@ def test_whole_reordered_and_restyled_items_are_found(spark, index_bytes):
         (7, prose(5, 20)),
     ]
     docs = table(spark, rows + odd_documents())
-    found = find_contamination(docs, items, index_bytes=index_bytes).collect()
+    found = find_contamination(docs, items, Matching(index_bytes=index_bytes)).collect()
     assert len(found) == len(rows + odd_documents())
     assert {row.doc_id: row.matches for row in found if row.matches} == {
         1: [(7, 1.0, [(0, 30, 40)])],
@@ -55,7 +55,7 @@ def test_whole_reordered_and_restyled_items_are_found(spark, index_bytes):
         4: [(7, 0.5, [(0, 30_011, 10), (20, 30_000, 10)])],
         7: [(None, 1.0, [(0, 0, 20)])],
     }
-    clean = decontaminate(docs, items, index_bytes=index_bytes)
+    clean = decontaminate(docs, items, Matching(index_bytes=index_bytes))
     assert clean.columns == docs.columns
     assert clean.count() == len(found) - 5
 
