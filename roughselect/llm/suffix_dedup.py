@@ -50,7 +50,7 @@ _CUT = "spans array<struct<start: int, end: int>>, kept binary"
 
 _BYTES_AT_ONCE = 1 << 21
 _SUFFIXES_AT_ONCE = 1 << 16
-# Each pass shrinks a crowd by ``max_bucket``. The last one, which no real corpus needs, splits none.
+# Each pass shrinks a crowd by ``max_bucket``. The last, which no real corpus needs, splits none.
 _MAX_PASSES = 8
 
 
@@ -132,7 +132,7 @@ def _shared_passages(texts: DataFrame, window: int, anchor: int, limit: float) -
     crowded = F.col("n") > limit
     # A power of two, so that neighbouring anchors with nearly equal counts still agree.
     n_slices = F.when(crowded, F.pow(2, F.ceil(F.log2(F.col("n") / limit)))).otherwise(1)
-    task = F.xxhash64("home", crowded, F.pmod(tile, n_slices.cast("long")))
+    task = F.xxhash64("home", n_slices, F.pmod(tile, n_slices.cast("long")))
     route = F.array("start", "end", task, crowded.cast("long"))
     routes = shared.groupBy(*_TEXT_KEY).agg(F.flatten(F.collect_set(route)).alias("routes"))
     packed = texts.select(*_TEXT_KEY, compressed(F.col("data")).alias("packed"))
