@@ -90,6 +90,8 @@ def text_lines(html: str) -> list[tuple[int, str]]:
 
 
 def _zone(name: str, attributes: str, outer: int) -> int:
+    if name == "main":
+        return MAIN
     if outer == FURNITURE or name in _FURNITURE or (name == "header" and outer == UNMARKED):
         return FURNITURE
     role = None
@@ -107,4 +109,4 @@ def _zone(name: str, attributes: str, outer: int) -> int:
         return PROSE if name in _PROSE else outer
     if "article" in (name, role):
         return _ARTICLE
-    return MAIN if "main" in (name, role) else outer
+    return MAIN if role == "main" else outer

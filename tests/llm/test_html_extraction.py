@@ -41,6 +41,7 @@ def test_alignment_is_a_longest_common_subsequence(left, right):
         ('<div class="ad"><div>x</div>y</div><div class="read has-sidebar">z</div>', ["z"]),
         ("<header>site</header><article><header><h1>t</h2></header><p hidden>h<p>b", ["t", "b"]),
         ('<p>a <span class="sponsored">x</span> b<section id="comments"><article><p>c', ["a b"]),
+        ('<div class="sidebar-layout">s<main>m</main></div>', ["m"]),
     ],
 )
 def test_text_lines(markup, expected):
