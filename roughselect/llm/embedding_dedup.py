@@ -126,7 +126,8 @@ def _search(nodes: DataFrame, min_cosine: float, settings: GraphSettings) -> Dat
         F.collect_list(F.struct(*_PLACE)).alias("places"),
     )
     placed = shuffle_join(nodes, graph, "node").select("*", F.inline("places")).drop("places")
-    before, after = _range(F.lit(0), F.col("skip_from")), _range(F.col("skip_to"), F.col("n_blocks"))
+    before = _range(F.lit(0), F.col("skip_from"))
+    after = _range(F.col("skip_to"), F.col("n_blocks"))
     meetings = placed.withColumn("other", F.explode(F.concat(before, after))).withColumns(
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     )

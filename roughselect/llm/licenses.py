@@ -36,7 +36,7 @@ class Banding:
     rows_per_band: int = 1
     miss_probability: float = 0.001
 
-    def __post_init__(self):
+    def __post_init__(self) -> None:
         if not 0 < self.stride <= self.window or min(self.piece, self.rows_per_band) < 1:
             raise SettingsError("sizes must be positive, and the stride at most the window")
         if not 0 < self.miss_probability < 1:
@@ -66,7 +66,8 @@ def scan_licenses(
     Words are lower-cased runs of letters and digits. Containment is the share of a template's
     distinct shingles that occur in one place: at least a template's length, and at most about
     three, to either side of the window that retrieved it. A template needs ``shingle_words``
-    words; the default fits the shortest customary notice. Only those places are shuffled.
+    words; the default fits the shortest customary notice. Only those places are shuffled, and only
+    the caller's own list of templates is broadcast.
 
     Null and empty texts, and an empty table, give no rows. Rows with the same id, null included,
     count as one document. Other columns are ignored.
@@ -78,9 +79,10 @@ def scan_licenses(
 
     texts = spread(docs.select("doc_id", "text")).select("doc_id", _words(text_of()).alias("words"))
     last = F.greatest(F.size("words") - shingle_words, F.lit(0))
-    windows = texts.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(banding.stride))))
+    start = F.explode(F.sequence(F.lit(0), last, F.lit(banding.stride)))
     starts = [F.col("start") + shift for shift in range(banding.window)]
-    retrieved = _with_bands(windows, starts, shingle_words, banding).join(F.broadcast(index), "band")
+    bands = _with_bands(texts.withColumn("start", start), starts, shingle_words, banding)
+    retrieved = bands.join(F.broadcast(index), "band")
 
     # Snapped to a grid, so that the many hits of one occurrence name the same place.
     reach = F.col("n_words") + banding.window
@@ -101,7 +103,7 @@ def _words(text: Column) -> Column:
 
 def _shingles(words: Column, shingle_words: int) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, shingle_words), " "))
+    return F.transform(starts, lambda at: F.array_join(F.slice(words, at, shingle_words), " "))
 
 
 def _wordings(

@@ -43,9 +43,12 @@ def lexical_richness() -> Column:
 
 
 def share_budget(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], budget: Fraction, max_epochs: float
+    sizes: Mapping[Source, int],
+    weights: Mapping[Source, float],
+    budget: Fraction,
+    max_epochs: float,
 ) -> dict[Source, Fraction]:
-    """Share ``budget`` by weight. What a source cannot give in ``max_epochs`` goes to the others."""
+    """Share ``budget`` by weight. What a source cannot give in ``max_epochs`` goes to others."""
     if not all(0 <= weight < float("inf") for weight in weights.values()):
         raise SettingsError("source weights must be finite and not negative")
     shares = {source: Fraction(weights[source]) for source in sizes if weights.get(source)}
@@ -96,7 +99,7 @@ def mix_sources(
     seed: int = 42,
     max_sources: int = 100_000,
 ) -> Mix:
-    """Plan a mix of ``budget_share`` times the words of ``docs`` (``doc_id``, ``text``, ``source``).
+    """Plan a mix of ``budget_share`` times the words of ``docs``, by their ``source``.
 
     ``weights`` maps sources to weights, or makes that map from the list of all sources in code
     point order with null last. A source without a weight gives nothing. ``quality`` is an

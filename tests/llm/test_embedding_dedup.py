@@ -58,7 +58,7 @@ def test_recall_against_brute_force_without_false_links(spark, shard_size):
 
 def test_the_blocks_of_a_tight_crowd_do_not_meet_each_other(spark):
     vectors = units(1 + 0.05 * np.random.default_rng(0).normal(size=(1000, 16)))
-    rows = table(spark, [(i, vector.tobytes()) for i, vector in enumerate(vectors)], "i long, v binary")
+    rows = table(spark, enumerate(map(bytes, vectors)), "i long, v binary")
     shards = overlapping_shards(rows.selectExpr("i AS node", "v AS vector"), 100, 3, 0.95)
     blocks = in_blocks(shards, tight_balls(shards, 100, 0.95), 100)
     found = as_bag(blocks[["block", "n_blocks", "skip_from", "skip_to"]].collect())

@@ -14,6 +14,7 @@ from tests.llm.corpus import prose, table
 from tests.support import as_bag, read_rows
 
 PAGES = "page_id long, url string, html string"
+FRAGMENTS = [*"<>/=\"' &;!-ap", "<p>", "</p>", "<nav>", "<h1>", "&#", "9" * 5000]
 LINES = st.lists(st.integers(0, 4), max_size=14)
 
 
@@ -24,7 +25,8 @@ def test_alignment_is_a_longest_common_subsequence(left, right):
     def longest(i, j):
         if i == len(left) or j == len(right):
             return 0
-        return max(longest(i + 1, j), longest(i, j + 1), longest(i + 1, j + 1) + (left[i] == right[j]))
+        paired = longest(i + 1, j + 1) + (left[i] == right[j])
+        return max(longest(i + 1, j), longest(i, j + 1), paired)
 
     places, rest = common_subsequence(left, right), iter(right)
     assert places == sorted(set(places)) and len(places) == longest(0, 0)
@@ -34,8 +36,10 @@ def test_alignment_is_a_longest_common_subsequence(left, right):
 @pytest.mark.parametrize(
     "markup, expected",
     [
-        ("<p>a <b>b</b>c\n\t d<br>e<p>f &amp;amp; &#233;&lt;p&gt;", ["a bc d", "e", "f &amp; é<p>"]),
-        ('<title>t</title><SCRIPT>x="</p>"</script ><style>p{}</style><!-- <p>c --> a < b', ["a < b"]),
+        ("<p>a <b>b</b>c\n\t d<br>e<p>f", ["a bc d", "e", "f"]),
+        ("&amp;amp; &#233;&lt;p&gt; &#" + "0" * 5000 + "65;", ["&amp; é<p> A"]),
+        ('<title>t</title><SCRIPT>x="</p>"</script ><style>p{}</style>', []),
+        ("<!-- <p>c --> a < b", ["a < b"]),
         ('<a title="a > b" href=/x/>link</a> text<p class', ["link text"]),
         ("<nav><ul><li>m<li>n</nav>a</div></span><form><p>f</form><footer>f", ["a"]),
         ('<div class="ad"><div>x</div>y</div><div class="read has-sidebar">z</div>', ["z"]),
@@ -49,7 +53,7 @@ def test_text_lines(markup, expected):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' &;!-ap", "<p>", "</p>", "<nav>", "<h1>", "&#", "9" * 5000])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_raises(pieces):
     assert all(text and "\n" not in text for _, text in text_lines("".join(pieces)))
 

@@ -20,7 +20,7 @@ def brute_force(rows, templates=TEMPLATES):
     for doc_id, text in rows:
         own = shingles(text)
         for name, wordings in templates.items():
-            best = max(len(own & shingles(wording)) / len(shingles(wording)) for wording in wordings)
+            best = max(len(own & wanted) / len(wanted) for wanted in map(shingles, wordings))
             if best >= 0.8:
                 found[doc_id, name] = best
     return found

@@ -40,7 +40,8 @@ def assert_meets_targets(allotted, rows):
     assert as_bag((r.doc_id, r.size) for r in allotted) == as_bag((i, size(t)) for i, t, _ in rows)
     for source, target in targets_by_resharing(sizes).items():
         own, epochs = by_source[source], target // (sizes[source] or 1)
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in own)
+        assert all(r.source_size == sizes[source] for r in own)
+        assert all(r.target == pytest.approx(target) for r in own)
         assert all(r.copies in (epochs, epochs + 1) and r.taken <= 3 * r.size for r in own)
         assert abs(sum(r.taken for r in own) - target) <= max(r.size for r in own) / 2
 

@@ -24,7 +24,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, small_data, tmp_pat
     words = " ".join(row[1] for row in rows if quality.get(row[0]) == 1).split()[::-7]
     clean, copied, passage, a, b, c = (" ".join(words[n : n + 300]) for n in range(0, 1800, 300))
     leak = read_rows(small_data, "benchmark")[0]["text"]
-    planted = [clean, copied, copied.replace(" ", "  ", 3), f"{a} {passage}", f"{b} {passage}", f"{c} {leak}"]
+    planted = [clean, copied, copied.replace(" ", "  ", 3)]
+    planted += [f"{a} {passage}", f"{b} {passage}", f"{c} {leak}"]
     rows += [(500 + n, text, "en", "src0", len(text)) for n, text in enumerate(planted)]
     rows += [(doc_id, text, None, None, None) for doc_id, text in odd_documents()]
 
@@ -33,17 +34,16 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, small_data, tmp_pat
     assert all(stage.columns == table(spark, [], DOCUMENTS).columns for stage in stages[:-1])
     good, unique, stripped, unleaked, _ = ({r.doc_id: r for r in s.collect()} for s in stages)
 
-    assert all((doc_id in good) == bool(label) for doc_id, label in quality.items() if label)
+    assert all(doc_id in good for doc_id, label in quality.items() if label)
     assert sum(doc_id in good for doc_id, label in quality.items() if not label) <= 3
     assert set(range(500, 506)) <= set(good) and set(range(500, 506)) - set(unique) == {502}
     assert stripped[503].text.strip() == a and stripped[503].n_chars == len(stripped[503].text)
     assert 505 in stripped and 505 not in unleaked
     assert (unleaked[500].text, unleaked[501].text) == (clean, copied)
 
-    taken = mixed.collect()
-    assert all(row.doc_id in unleaked and row.epoch < 3 for row in taken)
-    before, after = (sum(len((r.text or "").split()) for r in some) for some in (stages[3].collect(), taken))
-    assert after == pytest.approx(before, abs=max(len((r.text or "").split()) for r in unleaked.values()))
+    assert all(row.doc_id in unleaked and row.epoch < 3 for row in mixed.collect())
+    before, after = ([len((r.text or "").split()) for r in s.collect()] for s in stages[3:])
+    assert sum(after) == pytest.approx(sum(before), abs=max(before))
 
 
 def test_empty_corpus(spark, small_data, tmp_path):

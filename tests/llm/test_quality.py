@@ -58,7 +58,8 @@ def test_odd_rows_are_scored_by_their_text_alone(spark):
     kept = classifier.keep(docs)
     assert kept.columns == docs.columns
     assert kept.count() == sum(row.score >= 0.5 for row in scored)
-    again = QualityClassifier.fit(docs.repartition(3), table(spark, labels, LABELS, 1), 24, n_steps=40)
+    reordered = table(spark, labels[::-1], LABELS)
+    again = QualityClassifier.fit(docs.repartition(3), reordered, 24, n_steps=40)
     assert all(map(np.array_equal, again.network, classifier.network))
 
 

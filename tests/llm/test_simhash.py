@@ -54,7 +54,7 @@ def test_crowded_buckets_lose_no_pair(spark, max_distance, max_bucket):
     draw = random.Random(1)
     weak = [-1 << 63, *(1 << bit for bit in draw.sample(range(63), 13))]
     prints = {12345 ^ sum(draw.sample(weak, draw.randint(0, 4))) for _ in range(300)}
-    frame = table(spark, [(value,) for value in prints], "value long").selectExpr("value fingerprint")
+    frame = table(spark, zip(prints), "value long").selectExpr("value fingerprint")
     pairs = combinations(sorted(prints), 2)
     expected = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_distance]
     assert as_bag(close_pairs(frame, max_distance, max_bucket).collect()) == as_bag(expected)

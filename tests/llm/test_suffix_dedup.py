@@ -1,4 +1,5 @@
 import hashlib
+import os
 import re
 from collections import Counter
 
@@ -29,15 +30,17 @@ def brute_force(rows, length):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.text("abc", min_size=8, max_size=60), st.integers(1, 8), st.sampled_from([251, MERSENNE_31]))
+@given(
+    st.text("abc", min_size=8, max_size=60), st.integers(1, 8), st.sampled_from([251, MERSENNE_31])
+)
 def test_suffix_sort_is_exact_even_with_a_modulus_that_collides(letters, depth, modulus):
     text = letters.encode()
     starts = np.arange(len(text) - depth + 1)
     suffixes, shared = sort_suffixes(text, starts, starts % 2, depth, modulus)
     assert list(suffixes) == sorted(starts, key=lambda at: (at % 2, text[at : at + depth]))
     for before, after, length in zip(suffixes, suffixes[1:], shared[1:]):
-        agree = [n for n in range(depth + 1) if text[before : before + n] == text[after : after + n]]
-        assert length == (max(agree) if before % 2 == after % 2 else 0)
+        common = os.path.commonprefix([text[before:], text[after:]])[:depth]
+        assert length == (len(common) if before % 2 == after % 2 else 0)
 
 
 def test_a_collision_is_not_confirmed():
@@ -81,11 +84,13 @@ def test_matches_brute_force(spark, length, max_bucket):
 
 def test_strip_keeps_columns_and_whole_characters_and_drops_emptied_rows(spark):
     passage = prose("shared", 60)
-    rows = [(1, f"xé{passage}é"), (2, f"yũ{passage}ñ z"), (3, passage), (4, None), (5, " "), (6, "é")]
+    rows = [(1, f"xé{passage}é"), (2, f"yũ{passage}ñ z"), (3, passage)]
+    rows += [(4, None), (5, " "), (6, "é")]
     docs = table(spark, rows)
     stripped = strip_repeats(docs)
     assert stripped.columns == docs.columns
-    assert dict(stripped[["doc_id", "text"]].collect()) == {1: "x", 2: "y z", 4: None, 5: " ", 6: "é"}
+    texts = dict(stripped[["doc_id", "text"]].collect())
+    assert texts == {1: "x", 2: "y z", 4: None, 5: " ", 6: "é"}
 
 
 def test_empty_table(spark):

@@ -30,7 +30,8 @@ ROWS = [
 def record(kind, name, block=b"", **links):
     content_type = "application/warc-fields" if kind == "metadata" else "application/http"
     headers = {"WARC-Type": kind, "WARC-Record-ID": name, "Content-Type": content_type}
-    return encode_record(headers | {f"WARC-{k}".replace("_", "-"): v for k, v in links.items()}, block)
+    headers |= {f"WARC-{link}".replace("_", "-"): target for link, target in links.items()}
+    return encode_record(headers, block)
 
 
 def test_round_trip_gives_every_payload_back(spark, out):
@@ -42,7 +43,8 @@ def test_round_trip_gives_every_payload_back(spark, out):
     )
     assert all(row.request.head.startswith("GET ") and len(row.metadata) == 1 for row in captures)
     assert all(r.response.declared_digest == f"sha1:{r.content.payload_digest}" for r in captures)
-    assert {i for i, r in zip(ids, captures) if r.response.type == "revisit"} == {"1", "4", "7", None}
+    revisits = {i for i, r in zip(ids, captures) if r.response.type == "revisit"}
+    assert revisits == {"1", "4", "7", None}
 
     n_members = 0
     for file in Path(out).glob("*.warc.gz"):
@@ -87,12 +89,14 @@ def test_damage_is_reported_and_reading_goes_on():
     # Deliberately corrupted for the test.
     member = record("response", "<r>", b"0123456789")
     sound = gzip.decompress(member)
-    archive = b"junk\nmore\n" + sound + b"WARC/1.0\r\nA: b\r\n c\r\n\r\nlost\r\n" + sound + sound[:-9]
+    no_length = b"WARC/1.0\r\nA: b\r\n c\r\n\r\nlost\r\n"
+    archive = b"junk\nmore\n" + sound + no_length + sound + sound[:-9]
     records = list(decode_records(archive))
     errors = ["bytes outside a record", None, "no valid Content-Length", None, "block cut short"]
     assert [found.error for found in records] == errors
     assert records[2].headers == {"a": ["b c"]}
-    assert [found.error for found in decode_records(member + member[:30])] == [None, "broken compression"]
+    cut_short = decode_records(member + member[:30])
+    assert [found.error for found in cut_short] == [None, "broken compression"]
 
 
 def test_empty_table(spark, out):
@@ -107,5 +111,6 @@ def test_job_lists_responses_and_revisits(spark, tmp_path):
     for (page_id, _, html), original in zip(ROWS, originals):
         payload = (html or "").encode()
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected.append((page_id, len(payload), digest, "revisit" if original else "response", original))
+        kind = "revisit" if original else "response"
+        expected.append((page_id, len(payload), digest, kind, original))
     assert as_bag(jobs.warc_round_trip(spark, str(tmp_path)).collect()) == as_bag(expected)
