@@ -46,7 +46,7 @@ def extend_from_pools(
     table = coded_table(spark, data_dir).packed().compacted()
     offered = (feature for pool in pools for feature in pool.features)
     scores = candidates.attach(measures.extend_sets(table, candidates.sets, offered))
-    holders = [[i for i, pool in enumerate(pools) if f in pool.features] for f in table.all_features]
+    holders = [[i for i, p in enumerate(pools) if f in p.features] for f in table.all_features]
     pool = F.explode(constant(holders, "array<array<int>>")[F.col("feature")])
     key = ["candidate_id", "iteration", "block"]
     best = (F.col("gain") == F.max("gain").over(Window.partitionBy(*key))).alias("best")

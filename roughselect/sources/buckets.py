@@ -117,5 +117,5 @@ class Touched:
     others: Mapping[int, _Bucket]
 
     def replace(self, folder: str, rows: DataFrame) -> DataFrame:
-        """Put ``rows`` in their place, in the ``folder`` of a commit, and return them from there."""
+        """Put ``rows`` in their place, in the ``folder`` of a commit, and read them back."""
         return self.table._write(folder, rows, self.n_buckets, self.others)

@@ -92,7 +92,7 @@ class VersionedTable:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """As :meth:`write`, for rows that do not depend on other versions: a conflict is retried."""
+        """As :meth:`write`, for rows that depend on no other version: a conflict is retried."""
         while True:
             with suppress(ConflictError):
                 return self.write(rows)

@@ -93,7 +93,8 @@ def track_conflicts(sightings: DataFrame, table: VersionedTable) -> DataStreamWr
             return
         touched = _classes_in(table).touched_by(seen)
         remembered = F.explode(F.array_compact(F.array("first", "conflict")))
-        touched.replace(folder, _first_two(seen.union(touched.rows.select("class_key", remembered))))
+        history = touched.rows.select("class_key", remembered)
+        touched.replace(folder, _first_two(seen.union(history)))
 
     return commit_batches(sightings, "append", table, upsert)
 

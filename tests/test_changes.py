@@ -114,7 +114,8 @@ def test_rows_without_files_are_known_by_their_content(base):
 
 
 def test_ten_changes_read_and_rewrite_only_their_buckets(spark, out, buckets_read):
-    base = spark.range(1500).selectExpr("id row_id", "array(int(id / 2)) features", "int(id % 2) label")
+    columns = "id AS row_id", "array(int(id / 2)) AS features", "int(id % 2) AS label"
+    base = spark.range(1500).selectExpr(*columns)
     stored = VersionedTable(spark, out)
     changes = feed(spark, *((i, 100 * i, "upsert", [50 * i], 1, 1) for i in range(10)))
     assert IncrementalScores(stored, base, 1, [(0,)]).update(changes) == [20]

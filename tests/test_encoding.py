@@ -125,7 +125,7 @@ def test_codes_follow_byte_order_whether_searched_hashed_or_joined(spark, n_extr
 @pytest.mark.parametrize("n_rows", [MAX_SEARCHED_VALUES + 1, MAX_INLINE_VALUES + 1])
 def test_key_like_categories_among_few_or_many_others(spark, width, n_rows):
     def cats(i):
-        return [f"{i:04}", *(f"{i % (2 + column):02}" for column in range(width - 2)), f"{9999 - i}"]
+        return [f"{i:04}", *(f"{i % size:02}" for size in range(2, width)), f"{9999 - i}"]
 
     records = literal_table(spark, [(i, [], cats(i), "x") for i in range(n_rows)], RECORDS)
     short = literal_table(spark, [(-1, None, None, "x"), (-2, [], ["new"], "x")], RECORDS)

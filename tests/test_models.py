@@ -109,7 +109,8 @@ def test_each_folds_score_is_that_of_a_model_fitted_on_its_training_rows(spark,
     for found in evaluate_settings(records, layout, [Settings(3, 2), Settings(5, 1)], n_folds=2):
         for fold, score in enumerate(found.folds):
             model = fit_model(records.where(fold_of(2) != fold), found.settings)
-            tested = tuples(model.transform(records.where(fold_of(2) == fold)), "label", "predicted")
+            held_out = records.where(fold_of(2) == fold)
+            tested = tuples(model.transform(held_out), "label", "predicted")
             n_correct = sum(label == predicted for label, predicted in tested)
             assert score == (len(tested), n_correct, len(model.stages[0].features))
 

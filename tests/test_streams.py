@@ -109,7 +109,10 @@ def test_a_changed_seed_is_refused(spark, small_data, out):
 
 @pytest.mark.parametrize(
     ("name", "table", "output"),
-    [("stream_reducts", "coded_rows", "scores"), ("stream_conflict_alerts", "inspections", "alerts")],
+    [
+        ("stream_reducts", "coded_rows", "scores"),
+        ("stream_conflict_alerts", "inspections", "alerts"),
+    ],
 )
 def test_a_small_batch_reads_only_the_touched_state(
     spark, small_data, tmp_path, out, buckets_read, name, table, output
