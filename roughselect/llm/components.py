@@ -33,14 +33,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     n_tasks = edges.count() // _EDGES_PER_TASK
     placement = (n_tasks, "node") if n_tasks > shuffle_partitions(links) else ("node",)
-    unsettled = edges
-    while not unsettled.isEmpty():
-        placed = edges.select("node", "parent").repartition(*placement)
-        edges = checkpoint(_jump(checkpoint(placed.mapInArrow(_contract, _EDGES))))
-        unsettled = edges.groupBy("node").agg(
-            (F.bool_or("jumped") | (F.min("parent") != F.max("parent"))).alias("open")
-        ).where("open")
-    return edges.select("node", F.col("parent").alias("component_id")).distinct()
+    while True:
+        edges = checkpoint(edges.repartition(*placement).mapInArrow(_contract, _EDGES))
+        nodes = checkpoint(_least_parents(edges))
+        unsettled = nodes.where(~F.col("settled"))
+        if unsettled.isEmpty():
+            return nodes.select("node", F.col("least").alias("component_id"))
+        above = unsettled.select(F.col("node").alias("parent"), "least")
+        jumped = shuffle_join(edges, above, "parent", "left")
+        edges = jumped.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,11 +69,9 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": node, "parent": parent})
 
 
-def _jump(edges: DataFrame) -> DataFrame:
-    above = edges.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("ancestor"))
-    above = checkpoint(above).withColumnRenamed("via", "parent")
-    return shuffle_join(edges, above, "parent", "left").select(
-        "node",
-        F.coalesce("ancestor", "parent").alias("parent"),
-        F.isnotnull("ancestor").alias("jumped"),
-    )
+def _least_parents(edges: DataFrame) -> DataFrame:
+    """Each node's ``least`` parent. It is ``settled`` if it has no other, and no children."""
+    as_parents = edges.select("parent", F.lit(None))
+    settled = (F.min("parent") == F.max("parent")) & F.bool_and(F.isnotnull("parent"))
+    nodes = edges.union(as_parents).groupBy("node")
+    return nodes.agg(F.min("parent").alias("least"), settled.alias("settled")).dropna()

@@ -53,7 +53,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     rows each get a result. A null id never names a component; one with only such ids has a null
     name. Other columns are ignored, and an empty table gives no rows.
     """
-    grouped = _with_components(docs, shingle_words, max_distance)
+    grouped = checkpoint(_with_components(docs, shingle_words, max_distance))
     names = checkpoint(grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")))
     return shuffle_join(grouped, names, "group").select("doc_id", "fingerprint", "component_id")
 
@@ -118,7 +118,7 @@ def _with_components(docs: DataFrame, shingle_words: int, max_distance: int) ->
             fingerprint(bytes_of(), shingle_words).alias("fingerprint"),
         )
     )
-    roots = checkpoint(connected_components(close_pairs(prints, max_distance)))
+    roots = connected_components(close_pairs(prints, max_distance))
     rooted = shuffle_join(prints, roots.toDF("fingerprint", "root"), "fingerprint", "left")
     return rooted.withColumn("group", F.coalesce("root", "fingerprint"))
 
