@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain, repeat
@@ -148,20 +148,26 @@ class _SeedIndex:
             hits[owner][first, end].append(place)
         return [self._tile_items(tokens[start:], seeds) for start, seeds in zip(bounds, hits)]
 
-    def _tile_items(self, tokens: np.ndarray, seeds: dict[tuple, list[int]]) -> list[tuple]:
-        reachable, seed_starts = defaultdict(set), defaultdict(list)
-        for (first, end), starts in seeds.items():
-            for item, place in zip(self.seed_items[first:end], self.seed_places[first:end]):
-                reachable[item].update(range(place, place + self.min_match))
-                seed_starts[item].append(starts)
+    def _candidates(self, seeds: Collection[tuple[int, int]]) -> Sequence[int]:
+        """The items that these ranges of the index cover well enough to be worth tiling."""
+        if not seeds:
+            return []
+        starts = np.concatenate([self.seed_places[first:end] for first, end in seeds])
+        covered = np.unique(starts[:, None] + np.arange(self.min_match))
+        owners = np.searchsorted(self.bounds, covered, "right") - 1
+        items, n_covered = np.unique(owners, return_counts=True)
+        lengths = self.bounds[items + 1] - self.bounds[items] - 1
+        return items[n_covered / lengths >= self.min_coverage]
 
+    def _tile_items(self, tokens: np.ndarray, seeds: dict[tuple, list[int]]) -> list[tuple]:
+        """One text's matches. ``seeds`` maps a range of the index to its places in the text."""
         found = []
-        for item, covered in reachable.items():
+        for item in self._candidates(seeds):
             pattern = self.tokens[self.bounds[item] : self.bounds[item + 1] - 1]
-            if len(covered) / len(pattern) < self.min_coverage:
-                continue
+            starts = np.concatenate(
+                [places for span, places in seeds.items() if item in self.seed_items[slice(*span)]]
+            )
             # Tiles lie under seeds. Each stretch between those shrinks to one unmatchable token.
-            starts = np.concatenate(seed_starts[item])
             under_seeds = np.unique(starts[:, None] + np.arange(self.min_match))
             places = np.union1d(under_seeds, starts + self.min_match)
             text = np.where(np.isin(places, under_seeds), tokens[places], 0)
