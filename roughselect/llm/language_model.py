@@ -39,14 +39,14 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 def score_documents(
     docs: DataFrame,
-    reference: DataFrame | None = None,
+    training: DataFrame | None = None,
     order: int = 3,
     backoff: float = 0.4,
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_backoffs``, ``log10_score`` and ``perplexity`` of every row.
 
-    Counts come from the texts of ``reference``. Without one, each document is scored by all the
+    Counts come from the texts of ``training``. Without them, each document is scored by all the
     *other* rows of ``docs``, since it would otherwise find every n-gram in itself.
 
     Tokens are parted by ASCII white space, with A-Z lower-cased, and a start mark precedes the
@@ -61,13 +61,13 @@ def score_documents(
     if order < 1 or not 0 < backoff <= 1:
         raise SettingsError("order must be positive, and backoff above 0 and at most 1")
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.lit(True).alias("scored"))
-    if reference is not None:
-        texts = texts.union(reference.select(F.col("doc_id").cast("long"), "text", F.lit(False)))
+    if training is not None:
+        texts = texts.union(training.select(F.col("doc_id").cast("long"), "text", F.lit(False)))
     total_bytes = texts.agg(F.sum(F.length(bytes_of()) + 16)).first()[0] or 0
     n_blocks = max(math.ceil(total_bytes / block_bytes), shuffle_partitions(docs))
-    n_partitions, leave_out = n_blocks, reference is None
+    n_partitions, leave_out = n_blocks, training is None
 
-    # Blocks of the reference have negative numbers. They give counts but ask for none.
+    # Blocks of training text have negative numbers. They give counts but ask for none.
     number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
     block = F.when(F.col("scored"), number).otherwise(-1 - number).alias("block")
     blocks = texts.select(block, "doc_id", compressed(bytes_of()).alias("packed"))

@@ -22,10 +22,10 @@ def ngram_counts(texts, order):
     return counts
 
 
-def brute_force(rows, order, reference=None):
-    counts = ngram_counts([text for _, text in (rows if reference is None else reference)], order)
+def brute_force(rows, order, training=None):
+    counts = ngram_counts([text for _, text in (rows if training is None else training)], order)
     for doc_id, text in rows:
-        own = ngram_counts([text] if reference is None else [], order)
+        own = ngram_counts([text] if training is None else [], order)
         words, total, backoffs = tokens(text), 0.0, 0
         for end in range(2, len(words) + 1):
             gram = tuple(words[max(0, end - order) : end])
@@ -58,10 +58,10 @@ def test_leave_one_out_matches_brute_force(spark, order, block_bytes):
     assert_scores(scores, brute_force(rows, order))
 
 
-@pytest.mark.parametrize("reference", [ROWS[:20], []])
-def test_counts_can_come_from_another_corpus(spark, reference):
-    scores = score_documents(table(spark, ROWS[15:]), table(spark, reference))
-    assert_scores(scores, brute_force(ROWS[15:], 3, reference))
+@pytest.mark.parametrize("training", [ROWS[:20], []])
+def test_counts_can_come_from_another_corpus(spark, training):
+    scores = score_documents(table(spark, ROWS[15:]), table(spark, training))
+    assert_scores(scores, brute_force(ROWS[15:], 3, training))
 
 
 def test_empty_table(spark):
