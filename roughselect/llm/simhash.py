@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roughselect.errors import SettingsError
-from roughselect.functions.literals import literal_table
+from roughselect.functions.literals import constant, literal_table
 from roughselect.llm.batches import values
 from roughselect.llm.columns import ROW_KEY, bytes_of, row_key, shuffle_join
 from roughselect.llm.components import connected_components
@@ -28,6 +28,7 @@ _BITS = 64
 _ALL_BITS = -1
 # At distance 2 this gives 15 keys of about 43 bits, which billions of texts rarely share by chance.
 _BLOCKS_PER_KEY = 4
+_MASK_LISTS = "array<array<long>>"
 _SHINGLES_AT_ONCE = 1 << 15
 
 
@@ -80,16 +81,16 @@ def close_pairs(prints: DataFrame, max_distance: int = 2, max_bucket: int = 256)
     """
     if not 0 <= max_distance < max_bucket.bit_length():
         raise SettingsError("max_distance must be at least 0, and 2^max_distance <= max_bucket")
-    spark = prints.sparkSession
     bucket = ["ignored", "shared"]
     pending = prints.select("fingerprint").distinct().withColumn("free", F.lit(_ALL_BITS))
     crowded_masks = [_ALL_BITS]
-    pairs = literal_table(spark, [], "left long, right long")
+    pairs = literal_table(prints.sparkSession, [], "left long, right long")
     while crowded_masks:
-        choices = [(free, mask) for free in crowded_masks for mask in _masks(free, max_distance)]
-        masks = F.broadcast(literal_table(spark, choices, "free long, ignored long"))
+        choices = constant([_masks(free, max_distance) for free in crowded_masks], _MASK_LISTS)
+        own = F.array_position(constant(crowded_masks, "array<long>"), F.col("free")).cast("int")
+        copies = pending.withColumn("ignored", F.explode(F.element_at(choices, own)))
         shared = F.col("fingerprint").bitwiseAND(F.bitwise_not("ignored")).alias("shared")
-        keyed = pending.join(masks, "free").select("fingerprint", "ignored", shared)
+        keyed = copies.select("fingerprint", "ignored", shared)
         sizes = checkpoint(keyed.groupBy(bucket).count().where("count > 1"))
         members = checkpoint(shuffle_join(keyed, sizes, bucket))
 
@@ -123,13 +124,13 @@ def _with_components(docs: DataFrame, shingle_words: int, max_distance: int) ->
     return rooted.withColumn("group", F.coalesce("root", "fingerprint"))
 
 
-def _masks(free: int, max_distance: int) -> set[int]:
+def _masks(free: int, max_distance: int) -> list[int]:
     """Cut the ``free`` bits into blocks, and unite every ``max_distance`` of them, as longs."""
     weights = [1 << bit for bit in range(_BITS - 1)] + [-1 << _BITS - 1]
     bits = [weight for weight in weights if free & weight]
     n_blocks = min(len(bits), max_distance + _BLOCKS_PER_KEY)
     blocks = [sum(bits[block::n_blocks]) for block in range(n_blocks)]
-    return set(map(sum, combinations(blocks, max_distance)))
+    return list(map(sum, combinations(blocks, max_distance)))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
