@@ -36,7 +36,14 @@ from roughselect.llm.batches import (
     unroll,
     values,
 )
-from roughselect.llm.columns import ROW_KEY, bytes_of, compressed, row_key, shuffle_join
+from roughselect.llm.columns import (
+    ROW_KEY,
+    bytes_of,
+    compressed,
+    row_key,
+    shuffle_join,
+    shuffle_partitions,
+)
 from roughselect.llm.suffix_sort import sort_suffixes
 from roughselect.plans.parallelism import spread
 from roughselect.plans.reuse import checkpoint
@@ -50,7 +57,8 @@ _CUT = "spans array<struct<start: int, end: int>>, kept binary"
 
 _BYTES_AT_ONCE = 1 << 21
 _SUFFIXES_AT_ONCE = 1 << 16
-# Each pass shrinks a crowd by ``max_bucket``. The last, which no real corpus needs, splits none.
+_MIN_SLICE = 32
+# Each pass leaves one suffix per slice. The last, which no real corpus needs, splits no crowd.
 _MAX_PASSES = 8
 
 
@@ -130,8 +138,11 @@ def _shared_passages(texts: DataFrame, window: int, anchor: int, limit: float) -
     shared = shuffle_join(runs, checkpoint(anchors.where("n > 1")), "key")
 
     crowded = F.col("n") > limit
-    # A power of two, so that neighbouring anchors with nearly equal counts still agree.
-    n_slices = F.when(crowded, F.pow(2, F.ceil(F.log2(F.col("n") / limit)))).otherwise(1)
+    # A crowd goes to all tasks if it is large enough. The number of slices is a power of two, so
+    # that neighbouring anchors with nearly equal counts still agree.
+    widely = F.least(F.col("n") / _MIN_SLICE, F.lit(shuffle_partitions(texts)))
+    wanted = F.greatest(F.col("n") / limit, widely)
+    n_slices = F.when(crowded, F.pow(2, F.ceil(F.log2(wanted)))).otherwise(1)
     task = F.xxhash64("home", n_slices, F.pmod(tile, n_slices.cast("long")))
     route = F.array("start", "end", task, crowded.cast("long"))
     routes = shared.groupBy(*_TEXT_KEY).agg(F.flatten(F.collect_set(route)).alias("routes"))
