@@ -91,6 +91,9 @@ def close_pairs(prints: DataFrame, max_distance: int = 2, max_bucket: int = 256)
         copies = pending.withColumn("ignored", F.explode(F.element_at(choices, own)))
         shared = F.col("fingerprint").bitwiseAND(F.bitwise_not("ignored")).alias("shared")
         keyed = copies.select("fingerprint", "ignored", shared)
+        if len(crowded_masks) > 1:
+            # Several crowded buckets can have the same sub-bucket.
+            keyed = keyed.distinct()
         sizes = checkpoint(keyed.groupBy(bucket).count().where("count > 1"))
         members = checkpoint(shuffle_join(keyed, sizes, bucket))
 

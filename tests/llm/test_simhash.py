@@ -49,11 +49,15 @@ def test_one_row_of_each_group_stays(spark):
     assert as_bag(kept[["doc_id", "text"]].collect()) == as_bag(firsts)
 
 
-@pytest.mark.parametrize("max_distance, max_bucket", [(0, 256), (2, 256), (2, 4), (3, 32)])
-def test_crowded_buckets_lose_no_pair(spark, max_distance, max_bucket):
+@pytest.mark.parametrize(
+    "max_distance, max_bucket, n_weak_bits",
+    [(0, 256, 14), (2, 256, 14), (2, 64, 14), (1, 2, 14), (2, 4, 3), (3, 32, 6)],
+)
+def test_crowded_buckets_lose_no_pair(spark, max_distance, max_bucket, n_weak_bits):
     draw = random.Random(1)
-    weak = [-1 << 63, *(1 << bit for bit in draw.sample(range(63), 13))]
-    prints = {12345 ^ sum(draw.sample(weak, draw.randint(0, 4))) for _ in range(300)}
+    weak = [-1 << 63, *(1 << bit for bit in [3, 9, 39, *draw.sample(range(10, 39), 10)])]
+    weak = weak[:n_weak_bits]
+    prints = {12345 ^ sum(draw.sample(weak, draw.randint(0, 3))) for _ in range(300)}
     frame = table(spark, zip(prints), "value long").selectExpr("value fingerprint")
     pairs = combinations(sorted(prints), 2)
     expected = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_distance]
