@@ -36,12 +36,17 @@ def bin_codes(reals: str, edges: Sequence[Sequence[float]]) -> Column:
 
     def count_below(value: Column, own: Column) -> Column:
         if longest <= _MAX_SCANNED_EDGES:
-            return F.size(F.filter(own, lambda edge: value > edge))
+            return _scan(value, own)
         return _bisect(value, lambda k: F.get(own, k), longest)
 
     return _each_value(reals, constant(edges, "array<array<double>>"), len(edges), count_below)
 
 
+def bin_codes_by_row(reals: str, edges: Column, n_features: int) -> Column:
+    """As :func:`bin_codes` for a column of ``edges``, which may differ from row to row."""
+    return _each_value(reals, edges, n_features, _scan)
+
+
 def equal_width_codes(
     reals: str, grids: Sequence[tuple[float, float] | None], n_edges: int
 ) -> Column:
@@ -73,6 +78,10 @@ def _each_value(
     return zip_to_width(reals, models, n_features, code)
 
 
+def _scan(value: Column, edges: Column) -> Column:
+    return F.size(F.filter(edges, lambda edge: value > edge))
+
+
 def _bisect(value: Column, edge_at: Callable[[Column], Column], n_edges: int) -> Column:
     """Binary search. ``edge_at`` maps a position to its edge, or to null past the last one."""
     strides = [1 << power for power in reversed(range(n_edges.bit_length()))]

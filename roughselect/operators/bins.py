@@ -23,18 +23,18 @@ from roughselect.plans.bounds import collect_settings
 _MAX_LISTED_BUCKETS = 100
 
 
-def feature_values(records: DataFrame, n_features: int) -> DataFrame:
+def feature_values(records: DataFrame, n_features: int, keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``feature`` and ``value`` for each record and numeric feature."""
     values = with_width(F.col("reals"), n_features)
-    return records.select(F.posexplode(values).alias("feature", "value"))
+    return records.select(*keep, F.posexplode(values).alias("feature", "value"))
 
 
-def feature_ranges(records: DataFrame, n_features: int) -> DataFrame:
+def feature_ranges(records: DataFrame, n_features: int, by: Sequence[str] = ()) -> DataFrame:
     """Each numeric feature's finite extremes and counts of finite, infinite and missing values."""
     value = F.col("value")
     return (
-        feature_values(records, n_features)
-        .groupBy("feature")
+        feature_values(records, n_features, by)
+        .groupBy(*by, "feature")
         .agg(
             F.min(finite_or_null(value)).alias("lo"),
             F.max(finite_or_null(value)).alias("hi"),

@@ -83,10 +83,10 @@ def _for_each_use(rows: DataFrame, position: str, uses: Sequence[Sequence[Block]
     return rows.select(F.inline(literal[F.col(position)]), "*").drop(position)
 
 
-def mark_picks(tied: DataFrame) -> DataFrame:
+def mark_picks(tied: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``picked``, true for one reduct of each block: an even choice that can be repeated."""
     lot = F.md5(F.concat_ws(":", *BLOCK, comma_joined("subset")))
-    draw = Window.partitionBy(*BLOCK).orderBy(lot)
+    draw = Window.partitionBy(*by, *BLOCK).orderBy(lot)
     return tied.withColumn("picked", F.row_number().over(draw) == 1)
 
 
