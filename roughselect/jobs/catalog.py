@@ -22,6 +22,8 @@ from roughselect.jobs import (
     selection,
     stepwise,
     streams,
+    validation,
+    vocabulary,
 )
 from roughselect.sources.versions import publish
 
@@ -40,6 +42,8 @@ _MODULES = (
     changes,
     models,
     streams,
+    validation,
+    vocabulary,
 )
 
 

@@ -81,6 +81,11 @@ def _requests(rows):
     return rows + [dict(zip(names, (-i, *arguments))) for i, arguments in enumerate(typed)]
 
 
+def _documents(rows, rng):
+    added = [rows[0] | {"text": text, "lang": text[:3]} for text in _TEXTS]
+    return _with_nulls(rows, list(rows[0]), rng) + added + [rows[1]] * (len(rows) // 2)
+
+
 def write_awkward_tables(source, target):
     rng = random.Random(7)
     odd_edges = [{"reading": "vibration", "edge": x} for x in (math.nan, math.inf, -math.inf)]
@@ -104,6 +109,7 @@ def write_awkward_tables(source, target):
         "block_plans": lambda rows: rows + odd_blocks,
         "cut_points": lambda rows: rows + odd_edges,
         "run_requests": _requests,
+        "documents": lambda rows: _documents(rows, rng),
     }
     for name, alter in alterations.items():
         table = pq.read_table(source / f"{name}.parquet")

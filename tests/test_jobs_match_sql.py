@@ -20,7 +20,7 @@ JOBS = list(_jobs_with_sql())
 
 
 def test_all_statements_are_found():
-    assert len(JOBS) == 78
+    assert len(JOBS) == 82
 
 
 @pytest.mark.parametrize(("job", "sql"), JOBS)
