@@ -3,20 +3,14 @@
 Documents are hash-joined to the items on *seeds*, stretches of ``min_match`` tokens. A pair whose
 seeds could cover enough of the item is tiled (see ``tiling``), and the share of the item's tokens
 under tiles decides. A benchmark that measures as small is broadcast, and the corpus is read once
-and never shuffled. A larger one is cut into slices, each joined to the corpus in a pass of its own.
+and never shuffled. A larger one stays distributed and is joined by shuffle (see ``seed_join``).
 """
 
 from __future__ import annotations
 
-import math
-import re
-from collections import defaultdict
-from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import chain, repeat
+from itertools import chain
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,18 +18,19 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from roughselect.errors import SettingsError
-from roughselect.llm.batches import bundles, offsets, values
+from roughselect.llm.batches import bundles, values
 from roughselect.llm.columns import ROW_KEY, bytes_of, row_key, shuffle_join
-from roughselect.llm.tiling import greedy_tiles
+from roughselect.llm.seed_index import SeedIndex
+from roughselect.llm.seed_join import candidate_pairs
 from roughselect.plans.bounds import measure_bytes
+from roughselect.plans.joins import lookup_join
 from roughselect.plans.parallelism import spread
+from roughselect.plans.reuse import checkpoint
 
 _MATCHES = (
     "array<struct<item_id: long, coverage: double, "
     "tiles: array<struct<item_token: int, doc_token: int, length: int>>>>"
 )
-_TOKEN = re.compile(r"\w+")
-_SEED_BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTES_AT_ONCE = 1 << 18
 
 
@@ -51,8 +46,8 @@ class Matching:
     index_bytes: int = 8 << 20
 
     def __post_init__(self) -> None:
-        if self.min_match < 1 or not 0 < self.min_coverage <= 1:
-            raise SettingsError("min_match must be positive, and min_coverage in (0, 1]")
+        if min(self.min_match, self.index_bytes) < 1 or not 0 < self.min_coverage <= 1:
+            raise SettingsError("sizes must be positive, and min_coverage in (0, 1]")
 
 
 def find_contamination(
@@ -65,10 +60,11 @@ def find_contamination(
     and a repeated item counts once. A null or empty text has no matches. Repeated rows and null ids
     get a result like any other row, other columns are ignored, and an empty table gives no rows.
     """
-    texts, probes = spread(docs.select("doc_id", "text")), _probes(benchmark, matching)
-    if len(probes) == 1:
-        return texts.select("doc_id", F.sort_array(probes[0]).alias("matches"))
-    found = _hits(texts, probes).groupBy(*ROW_KEY).agg(F.collect_set("match").alias("found"))
+    texts, items = spread(docs.select("doc_id", "text")), _items(benchmark)
+    if measure_bytes(items) <= matching.index_bytes:
+        return texts.select("doc_id", F.sort_array(_probe(items, matching)).alias("matches"))
+    hits = _joined_hits(texts, items, matching)
+    found = checkpoint(hits.groupBy(*ROW_KEY).agg(F.collect_set("match").alias("found")))
     rows = texts.select(*row_key("doc_id", "text"), "doc_id")
     joined = shuffle_join(rows, found, ROW_KEY, "left")
     return joined.select("doc_id", F.sort_array(F.coalesce("found", F.array())).alias("matches"))
@@ -78,117 +74,52 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows of ``docs`` in which ``find_contamination`` finds nothing, with all columns."""
-    probes = _probes(benchmark, matching)
-    if len(probes) == 1:
-        return docs.where(F.size(probes[0]) == 0)
+    items = _items(benchmark)
+    if measure_bytes(items) <= matching.index_bytes:
+        return docs.where(F.size(_probe(items, matching)) == 0)
+    leaks = _joined_hits(docs, items, matching).select(*ROW_KEY).distinct()
     rows = docs.select(*row_key("doc_id", "text"), F.struct("*").alias("row"))
-    return shuffle_join(rows, _hits(docs, probes), ROW_KEY, "left_anti").select("row.*")
+    return shuffle_join(rows, checkpoint(leaks), ROW_KEY, "left_anti").select("row.*")
 
 
-def _hits(docs: DataFrame, probes: Sequence[Column]) -> DataFrame:
-    key = row_key("doc_id", "text")
-    passes = (docs.select(*key, F.explode(probe).alias("match")) for probe in probes)
-    return reduce(DataFrame.union, passes)
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("long"), bytes_of().alias("data")).distinct()
 
 
-def _probes(benchmark: DataFrame, matching: Matching) -> list[Column]:
-    """For each slice of the benchmark, a column of its matches in the column ``text``."""
-    items = benchmark.select(F.col("item_id").cast("long"), bytes_of().alias("data")).distinct()
-    n_slices = max(1, math.ceil(measure_bytes(items) / matching.index_bytes))
-    share = F.pmod(F.xxhash64("item_id", "data"), F.lit(n_slices))
-    slices = (items.where(share == number).collect() for number in range(n_slices))
-    return [_probe(_SeedIndex(rows, matching.min_match, matching.min_coverage)) for rows in slices]
-
-
-def _probe(index: _SeedIndex) -> Column:
-    result_type = DataType.fromDDL(_MATCHES)
-    arrow_type = to_arrow_type(result_type)
+def _probe(items: DataFrame, matching: Matching) -> Column:
+    """The matches in the column ``text`` of ``items``, which are few enough to broadcast."""
+    index = SeedIndex(items.collect(), matching.min_match, matching.min_coverage)
+    arrow_type = to_arrow_type(DataType.fromDDL(_MATCHES))
 
     def matches(texts: pa.Array) -> pa.Array:
         parts = map(index.matches, bundles(values(texts), len, _BYTES_AT_ONCE))
         return pa.array(list(chain.from_iterable(parts)), arrow_type)
 
-    return F.arrow_udf(matches, result_type)(bytes_of())
-
-
-def _words(data: bytes) -> list[str]:
-    return _TOKEN.findall(data.decode(errors="replace").casefold())
-
-
-class _SeedIndex:
-    """The build side of the seed join: the tokens of some items, and their seeds by hash."""
-
-    def __init__(self, items: Sequence[tuple], min_match: int, min_coverage: float):
-        self.min_match, self.min_coverage = min_match, min_coverage
-        self.item_ids = [item_id for item_id, _ in items]
-        words = dict.fromkeys(word for _, data in items for word in _words(data))
-        self.vocabulary = {word: number for number, word in enumerate(words, 1)}
-        self.tokens, self.bounds = self._encode([data for _, data in items])
-        places, hashes = self._seeds(self.tokens)
-        order = np.argsort(hashes)
-        self.seed_hashes, self.seed_places = hashes[order], places[order]
-        self.seed_items = np.searchsorted(self.bounds, self.seed_places, "right") - 1
-        # One flag for each value of a hash's top bits turns away most probes without a search.
-        bits = len(hashes).bit_length() + 4
-        self.shift, self.occupied = np.uint64(64 - bits), np.zeros(1 << bits, bool)
-        self.occupied[hashes >> self.shift] = True
-
-    def matches(self, texts: Sequence[bytes]) -> list[list[tuple]]:
-        """For each text, the id, coverage and tiles of every item found in it."""
-        tokens, bounds = self._encode(texts)
-        places, hashes = self._seeds(tokens)
-        likely = self.occupied[hashes >> self.shift]
-        places, hashes = places[likely], hashes[likely]
-        low, high = (np.searchsorted(self.seed_hashes, hashes, side) for side in ("left", "right"))
-        owners = np.searchsorted(bounds, places, "right") - 1
-
-        hits: list[dict] = [defaultdict(list) for _ in texts]
-        joined = np.stack([owners, low, high, places - bounds[owners]], 1)[low < high]
-        for owner, first, end, place in joined.tolist():
-            hits[owner][first, end].append(place)
-        return [self._tile_items(tokens[start:], seeds) for start, seeds in zip(bounds, hits)]
-
-    def _candidates(self, seeds: Collection[tuple[int, int]]) -> Sequence[int]:
-        """The items that these ranges of the index cover well enough to be worth tiling."""
-        if not seeds:
-            return []
-        starts = np.concatenate([self.seed_places[first:end] for first, end in seeds])
-        covered = np.unique(starts[:, None] + np.arange(self.min_match))
-        owners = np.searchsorted(self.bounds, covered, "right") - 1
-        items, n_covered = np.unique(owners, return_counts=True)
-        lengths = self.bounds[items + 1] - self.bounds[items] - 1
-        return items[n_covered / lengths >= self.min_coverage]
-
-    def _tile_items(self, tokens: np.ndarray, seeds: dict[tuple, list[int]]) -> list[tuple]:
-        """One text's matches. ``seeds`` maps a range of the index to its places in the text."""
-        found = []
-        for item in self._candidates(seeds):
-            pattern = self.tokens[self.bounds[item] : self.bounds[item + 1] - 1]
-            starts = np.concatenate(
-                [places for span, places in seeds.items() if item in self.seed_items[slice(*span)]]
-            )
-            # Tiles lie under seeds. Each stretch between those shrinks to one unmatchable token.
-            under_seeds = np.unique(starts[:, None] + np.arange(self.min_match))
-            places = np.union1d(under_seeds, starts + self.min_match)
-            text = np.where(np.isin(places, under_seeds), tokens[places], 0)
-            tiles = greedy_tiles(pattern.tolist(), text.tolist(), self.min_match)
-            coverage = sum(tile.length for tile in tiles) / len(pattern)
-            if coverage >= self.min_coverage:
-                spans = [(start, int(places[at]), length) for start, at, length in sorted(tiles)]
-                found.append((self.item_ids[item], coverage, spans))
-        return found
-
-    def _encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Token numbers, with 0 for unknown words and after each text, and the texts' bounds."""
-        words = [[*_words(text), ""] for text in texts]
-        numbers = map(self.vocabulary.get, chain.from_iterable(words), repeat(0))
-        return np.fromiter(numbers, np.uint32), offsets(list(map(len, words)))
-
-    def _seeds(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and hash of every stretch of ``min_match`` known tokens."""
-        count = max(0, len(tokens) - self.min_match + 1)
-        hashes, known = np.zeros(count, np.uint64), np.ones(count, bool)
-        for shift in range(self.min_match):
-            hashes = (hashes + tokens[shift : shift + count]) * _SEED_BASE
-            known &= tokens[shift : shift + count] > 0
-        return np.flatnonzero(known), hashes[known]
+    return F.arrow_udf(matches, _MATCHES)(bytes_of())
+
+
+def _joined_hits(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """A ``ROW_KEY`` and a ``match`` for each item in each document, without collecting items.
+
+    A document meets its candidates in blocks of about ``index_bytes``, however many they are.
+    """
+    texts = docs.select(*row_key("doc_id", "text"), bytes_of().alias("data"))
+    items = items.withColumn("item", F.xxhash64("item_id", "data"))
+    limits = matching.min_match, matching.min_coverage
+    pairs = checkpoint(candidate_pairs(texts, items, *limits, matching.index_bytes))
+    offers = lookup_join(pairs, items, ["item"])
+    n_blocks = F.ceil(F.sum(F.length("data")) / matching.index_bytes).alias("n_blocks")
+    sized = shuffle_join(offers, checkpoint(offers.groupBy(*ROW_KEY).agg(n_blocks)), ROW_KEY)
+    blocks = sized.groupBy(*ROW_KEY, F.pmod("item", "n_blocks").alias("block"))
+    blocks = checkpoint(blocks.agg(F.collect_list(F.struct("item_id", "data")).alias("items")))
+    arrow_type = to_arrow_type(DataType.fromDDL(_MATCHES))
+
+    def in_text(text: bytes, block: list[dict]) -> list[tuple]:
+        index = SeedIndex([(item["item_id"], item["data"]) for item in block], *limits)
+        return index.matches([text])[0]
+
+    def matches(texts: pa.Array, blocks: pa.Array) -> pa.Array:
+        return pa.array(list(map(in_text, values(texts), values(blocks))), arrow_type)
+
+    found = F.arrow_udf(matches, _MATCHES)("data", "items")
+    return shuffle_join(texts, blocks, ROW_KEY).select(*ROW_KEY, F.explode(found).alias("match"))

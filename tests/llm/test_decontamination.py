@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -6,6 +7,7 @@ from hypothesis import strategies as st
 
 from roughselect.llm import jobs
 from roughselect.llm.decontamination import Matching, decontaminate, find_contamination
+from roughselect.llm.seed_join import candidate_pairs
 from roughselect.llm.tiling import greedy_tiles
 from tests.llm.corpus import odd_documents, prose, table
 from tests.support import physical_plan, read_rows
@@ -66,6 +68,51 @@ def test_empty_tables(spark):
     assert find_contamination(table(spark, []), items).collect() == []
 
 
+def test_empty_tables_when_the_benchmark_is_not_broadcast(spark):
+    docs, joined = table(spark, [(1, "a b c d")]), Matching(index_bytes=1)
+    assert find_contamination(docs, table(spark, [(1, None)], ITEMS), joined).collect() == [(1, [])]
+    assert decontaminate(table(spark, []), table(spark, [(1, "a b c d")], ITEMS), joined).isEmpty()
+
+
+@pytest.mark.parametrize("min_match, min_coverage", [(2, 0.7), (3, 0.5), (1, 1.0)])
+def test_the_shuffled_seed_join_loses_no_match(spark, nothing_broadcast, min_match, min_coverage):
+    draw = random.Random(min_match)
+    items, texts = (
+        [draw.choices(range(1, 7), [8, 4, 2, 1, 1, 1], k=draw.randint(1, 14)) for _ in range(60)]
+        for _ in range(2)
+    )
+    expected = {
+        (doc_id, item_id): coverage
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (coverage := sum(n for *_, n in slow_tiles(item, text, min_match)) / len(item))
+        >= min_coverage
+    }
+    item_rows, doc_rows = (
+        [(number, " ".join(map(str, tokens))) for number, tokens in enumerate(sequences)]
+        for sequences in (items, texts)
+    )
+    matching = Matching(min_match, min_coverage, index_bytes=64)
+    found = find_contamination(table(spark, doc_rows), table(spark, item_rows, ITEMS), matching)
+    matches = {(row.doc_id, m.item_id): m.coverage for row in found.collect() for m in row.matches}
+    assert matches == expected and 0 < len(expected) < len(items) * len(texts) / 2
+
+
+def test_a_phrase_of_all_items_and_all_documents_pairs_none_of_them(spark):
+    phrase = prose("instruction", 8)
+    questions = [f"{phrase} " + " ".join(f"q{n}w{k}" for k in range(12)) for n in range(200)]
+    texts = [questions[17], *(f"{prose(n, 20)} {phrase}" for n in range(1, 200))]
+    items, docs = table(spark, enumerate(questions), ITEMS), table(spark, enumerate(texts))
+    pairs = candidate_pairs(
+        docs.selectExpr("doc_id AS id", "0 AS tag", "binary(text) AS data"),
+        items.selectExpr("item_id AS item", "binary(text) AS data"),
+        min_match=4,
+        min_coverage=0.5,
+        filter_bytes=1024,
+    )
+    assert pairs.collect() == [(0, 0, 17)]
+
+
 def test_job_matches_tiling_without_the_seed_index(spark, small_data):
     numbers = {}
 
