@@ -6,7 +6,7 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
@@ -40,26 +40,51 @@ def decode_records(archive: bytes) -> Iterator[Record]:
     stream: BinaryIO = io.BytesIO(archive)
     if archive.startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
-    lost = False
     try:
-        while line := stream.readline():
-            if line.startswith(b"WARC/"):
-                record = _read_record(stream)
-                lost = record.error is not None
-                yield record
-            elif line.strip() and not lost:
-                lost = True
-                yield Record({}, b"", "bytes outside a record")
+        yield from _read_records(stream)
     except (EOFError, OSError, zlib.error):
         yield Record({}, b"", "broken compression")
 
 
+def decode_pieces(pieces: Iterable[bytes]) -> Iterator[Record]:
+    """As ``decode_records``, for an inflated file that arrives in pieces, cut anywhere."""
+    return _read_records(io.BufferedReader(_Concatenation(pieces)))
+
+
 def split_http(block: bytes) -> tuple[str, bytes]:
     """The head of an HTTP message as text, and its body as it was sent."""
     head, *body = _END_OF_HEAD.split(block, maxsplit=1)
     return head.decode("latin-1"), b"".join(body)
 
 
+class _Concatenation(io.RawIOBase):
+    """Pieces of bytes as one stream, which holds a single piece at a time."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self.pieces, self.rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self.rest or memoryview(next(self.pieces, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self.rest = rest[:size], rest[size:]
+        return size
+
+
+def _read_records(stream: BinaryIO) -> Iterator[Record]:
+    lost = False
+    while line := stream.readline():
+        if line.startswith(b"WARC/"):
+            record = _read_record(stream)
+            lost = record.error is not None
+            yield record
+        elif line.strip() and not lost:
+            lost = True
+            yield Record({}, b"", "bytes outside a record")
+
+
 def _read_record(stream: BinaryIO) -> Record:
     headers: dict[str, list[str]] = {}
     latest = [""]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from roughselect.llm.batches import bundles
+from roughselect.llm.batches import bundles, rows_of
 from roughselect.llm.columns import shuffle_join
-from roughselect.llm.warc_format import Record, decode_records, split_http
+from roughselect.llm.warc_format import Record, decode_pieces, decode_records, split_http
 from roughselect.llm.warc_writer import payload_digest
 from roughselect.plans.reuse import checkpoint
+from roughselect.sources.filesystem import exact_path
 
 _RECORDS = (
     "file string, record_id string, type string, uri string, date string, "
@@ -24,22 +27,37 @@ _RECORDS = (
 )
 _CAPTURE_TYPES = ("response", "revisit", "resource")
 _COMPANION_TYPES = ("request", "metadata")
+_RECORD_START = b"WARC/1."
 _BYTES_AT_ONCE = 1 << 22
 _ROW_BYTES = 512
 
 
-def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, payloads: bool = True, whole_file_bytes: int = 256 << 20
+) -> DataFrame:
     """One row per record of the ``.warc`` and ``.warc.gz`` files under ``path``.
 
     ``head`` is the head of an HTTP message or the text of a block of fields. The ``payload`` is
     the rest of the block; its size and SHA-1 are computed from the bytes that were read, also if
     ``payloads`` is false and it is left null. Damaged records are rows with an ``error``.
-    A task holds one compressed file at a time, which Spark limits to 2 GB.
+
+    A compressed file above ``whole_file_bytes`` is inflated by Spark and streamed through its task,
+    so it may have any size; broken compression is then an error of Spark's reader, and fails the
+    job. A task holds any other file whole, which Spark limits to 2 GB.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
     schema = StructType.fromDDL(_RECORDS)
-    parse = partial(_parse_files, to_arrow_schema(schema), payloads)
-    return files.select("path", "content").mapInArrow(parse, schema)
+    layout = to_arrow_schema(schema), payloads
+    # Filters on ``_metadata`` choose among the files before any content is read.
+    uri, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    is_streamed = (size > whole_file_bytes) & uri.endswith(".gz")
+    whole = files.where(~is_streamed).select(uri, "content")
+    records = whole.mapInArrow(partial(_parse_files, *layout), schema)
+    if streamed := [exact_path(row[0]) for row in files.where(is_streamed).select(uri).collect()]:
+        lines = spark.read.text(streamed, lineSep=_RECORD_START.decode())
+        pieces = lines.select(uri, F.col("value").cast("binary"))
+        records = records.union(pieces.mapInArrow(partial(_parse_pieces, *layout), schema))
+    return records
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -132,6 +150,24 @@ def _parse_files(
         for path, content in zip(*batch.columns)
         for record in decode_records(content.as_py())
     )
+    return _in_batches(rows, schema)
+
+
+def _parse_pieces(
+    schema: pa.Schema, payloads: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Spark never splits a gzip file, so its pieces come in order and are joined up again."""
+    rows = (
+        _record_row(path, record, payloads)
+        for path, pieces in groupby(rows_of(batches), itemgetter(0))
+        for record in decode_pieces(
+            _RECORD_START + piece if number else piece for number, (_, piece) in enumerate(pieces)
+        )
+    )
+    return _in_batches(rows, schema)
+
+
+def _in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for bundle in bundles(rows, lambda row: _ROW_BYTES + len(row[-1] or b""), _BYTES_AT_ONCE):
         yield pa.record_batch(list(zip(*bundle)), schema=schema)
 

@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import zlib
 from pathlib import Path
 
@@ -99,6 +100,25 @@ def test_damage_is_reported_and_reading_goes_on():
     assert [found.error for found in cut_short] == [None, "broken compression"]
 
 
+def test_large_files_are_streamed_and_give_the_same_records(spark, tmp_path):
+    # Made up for the test: binary blocks, some of which imitate the start of a record.
+    blocks = [random.Random(1).randbytes(50_000), b"\r\n\r\nWARC/1.1\r\n", b"WWARC/1.WARC/1."]
+    members = [record("resource", f"<{n}>", b"\n\n" + block) for n, block in enumerate(blocks)]
+    for name in ("a [1].warc.gz", "b%20.warc.gz"):
+        (tmp_path / name).write_bytes(gzip.compress(b"junk\n") + b"".join(members))
+    (tmp_path / "small.warc.gz").write_bytes(members[1])
+    (tmp_path / "plain.warc").write_bytes(gzip.decompress(members[2]) * 20)
+    whole = read_records(spark, str(tmp_path)).collect()
+
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "10000")
+    try:
+        streamed = read_records(spark, str(tmp_path), whole_file_bytes=1000).collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert sorted(streamed, key=repr) == sorted(whole, key=repr) and len(whole) == 29
+    assert {row.payload for row in streamed if not row.error} == set(blocks)
+
+
 def test_empty_table(spark, out):
     write_warc(table(spark, [], PAGES), out)
     assert read_records(spark, out).collect() == read_captures(spark, out).collect() == []
