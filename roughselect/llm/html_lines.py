@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html import unescape
 
 # Markup says nothing; it marks the main region; it marks prose in an article; it marks the rest.
@@ -20,6 +21,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _FURNITURE = frozenset("aside button dialog footer form menu nav select svg template".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LAYOUT = frozenset("article div form section table td".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
 # Words that sites customarily use, in classes, ids and roles, for what surrounds an article.
@@ -48,10 +50,21 @@ def text_lines(html: str) -> list[tuple[int, str]]:
 
     Character references are decoded, white space becomes one space, and empty blocks are left out.
     Broken markup never raises: open elements end with their parent, stray end tags are ignored.
+
+    Some sites wrap the whole page in a form, or in a class such as ``sidebar-left``. So if nothing
+    marked is left, the layout around the first article with a headline is not taken for furniture.
     """
+    lines, wrappers = _parse(html, ())
+    if wrappers and all(zone == UNMARKED for zone, _ in lines):
+        lines, _ = _parse(html, wrappers)
+    return lines
+
+
+def _parse(html: str, plain: Container[int]) -> tuple[list[tuple[int, str]], set[int] | None]:
+    """The lines with the tags numbered ``plain`` unmarked, and the tags that hid a headline."""
     lines: list[tuple[int, str]] = []
     pieces: list[str] = []
-    open_elements, n_open = [("", UNMARKED)], Counter()
+    open_elements, n_open, wrappers = [("", UNMARKED, -1)], Counter(), None
 
     def end_line() -> None:
         if text := " ".join("".join(pieces).split()):
@@ -65,7 +78,8 @@ def text_lines(html: str) -> list[tuple[int, str]]:
 
     line_zone = UNMARKED
     parts = [*_MARKUP.split(html), None, None, None, None]
-    for text, _, is_end, name, attributes in zip(*(parts[field::5] for field in range(5))):
+    tags = zip(*(parts[field::5] for field in range(5)))
+    for number, (text, _, is_end, name, attributes) in enumerate(tags):
         zone = open_elements[-1][1]
         if text and zone != FURNITURE:
             pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
@@ -82,11 +96,16 @@ def text_lines(html: str) -> list[tuple[int, str]]:
                 close("p")
             if name in _ENDED_BY_SIBLING and open_elements[-1][0] == name:
                 close(name)
-            zone = _zone(name, attributes, open_elements[-1][1])
-            open_elements.append(("h" if name in _HEADINGS else name, zone))
+            outer = open_elements[-1][1]
+            zone = _zone(name, attributes, outer)
+            if zone == FURNITURE and outer != FURNITURE and number in plain:
+                zone = _ARTICLE if name == "article" else outer
+            if name == "h1" and outer == FURNITURE and n_open["article"] and wrappers is None:
+                wrappers = {tag for kind, _, tag in open_elements if kind in _LAYOUT}
+            open_elements.append(("h" if name in _HEADINGS else name, zone, number))
             n_open[open_elements[-1][0]] += 1
     end_line()
-    return lines
+    return lines, wrappers
 
 
 def _zone(name: str, attributes: str, outer: int) -> int:

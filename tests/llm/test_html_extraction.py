@@ -46,6 +46,10 @@ def test_alignment_is_a_longest_common_subsequence(left, right):
         ("<header>site</header><article><header><h1>t</h2></header><p hidden>h<p>b", ["t", "b"]),
         ('<p>a <span class="sponsored">x</span> b<section id="comments"><article><p>c', ["a b"]),
         ('<div class="sidebar-layout">s<main>m</main></div>', ["m"]),
+        ('<form><nav>n</nav><div id="sidebar-left"><article><h1>t</h1>a<form>f', ["t", "a"]),
+        ('<article class="comments-open"><h1>t</h1><p>a<div class="comments">c', ["t", "a"]),
+        ('<div class="promo"><article><h1>p</h1></article></div><article><p>a', ["a"]),
+        ("<aside><article><h1>teaser</h1></article></aside>a", ["a"]),
     ],
 )
 def test_text_lines(markup, expected):
