@@ -2,7 +2,7 @@
 
 Every fold fits its own encoding, selection and classifier. Within a fold the settings share what
 they can, which ``CrossValidator`` cannot: one fit serves all bucket counts, one search all
-iteration counts, and settings that select the same features share their classifier.
+iteration counts, and one count of the training rows the classifiers of all selections.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from roughselect.errors import InputError, SettingsError
 from roughselect.functions.feature_sets import FeatureSet
-from roughselect.ml.classifier import fit_classifier, predict_from
+from roughselect.ml.classifier import fit_classifier
+from roughselect.ml.comparison import count_correct
 from roughselect.ml.selector import RoughSetSelector
 from roughselect.operators.decision_table import DecisionTable
 from roughselect.operators.encoding import Encoding
@@ -102,15 +103,13 @@ def _score_fold(
     training: DecisionTable, held_out: DataFrame, grid: Sequence[Settings]
 ) -> dict[Settings, FoldScore]:
     """Select on ``training``, fit a classifier on each distinct selection, and test it."""
-
-    def score(features: FeatureSet) -> FoldScore:
-        predictions = predict_from(features, training.rows, held_out, "guess")
-        right = F.count_if(F.col("guess") == F.col("label"))
-        return FoldScore(*predictions.agg(F.count("*"), right).first(), len(features))
-
     selections = _select_for_each(training, grid)
-    scores = {features: score(features) for features in set(selections)}
-    return {settings: scores[features] for settings, features in zip(grid, selections)}
+    distinct = sorted(set(selections))
+    tallies = dict(zip(distinct, count_correct(distinct, training.rows, held_out)))
+    return {
+        settings: FoldScore(*tallies[features], len(features))
+        for settings, features in zip(grid, selections)
+    }
 
 
 def _select_for_each(table: DecisionTable, grid: Sequence[Settings]) -> list[FeatureSet]:

@@ -14,6 +14,7 @@ from roughselect.jobs.datasets import DECLARED_LAYOUTS
 from roughselect.jobs.datasets_sql import selection
 from roughselect.ml import RoughSetSelector
 from roughselect.ml.classifier import predict_from
+from roughselect.ml.comparison import count_correct
 from roughselect.ml.tuning import evaluate_settings, fit_model, fold_of
 from roughselect.operators.records import parse_lines, sound_lines
 from roughselect.operators.rules import RuleClassifier
@@ -115,6 +116,19 @@ def test_each_folds_score_is_that_of_a_model_fitted_on_its_training_rows(spark,
             assert score == (len(tested), n_correct, len(model.stages[0].features))
 
 
+def test_classifiers_fitted_from_shared_counts_equal_those_trained_one_by_one(spark):
+    codes = "array(id % 4 - 1, pmod(hash(id), 40) * 3, id % 7 + id % 3, id DIV 90)"
+    label = "int(if(pmod(hash(id, 1), 4) = 0, id % 5, id % 4 DIV 2))"
+    rows = spark.range(900).selectExpr("id", f"{codes} AS features", f"{label} AS label")
+    # The tested rows have codes below, between and above those of the training rows.
+    training = rows.where("id BETWEEN 200 AND 700 AND features[1] != 30")
+    selections = [(), (0,), (1, 3), (1, 2, 3)]
+    shared = count_correct(selections, training, rows)
+    assert shared == count_correct(selections, training, rows, literal_weights=10)
+    assert len(set(shared)) == len(selections) and {n_rows for n_rows, _ in shared} == {900}
+    assert count_correct([(0,)], training, rows.limit(0)) == [(0, 0)]
+
+
 def test_codes_of_a_large_domain_never_merge(spark):
     rows = spark.range(20_000).selectExpr("array(int(id)) AS features", "int(id % 2) AS label")
     assert predict_from((0,), rows, rows, "guess").where("guess != label").isEmpty()
