@@ -19,7 +19,7 @@ from roughselect.functions.literals import literal_table
 from roughselect.operators.decision_table import DecisionTable, KeyedRows
 from roughselect.operators.measures import score_classes
 from roughselect.plans.joins import exclude, lookup_join
-from roughselect.plans.reuse import checkpoint
+from roughselect.plans.reuse import checkpoint, run_concurrently
 from roughselect.sources.buckets import BucketedTable
 from roughselect.sources.filesystem import fingerprint
 from roughselect.sources.versions import VersionedTable
@@ -152,12 +152,16 @@ class IncrementalScores:
         summed = before.with_rows(before.rows.unionByName(differences.rows)).merged(["label"])
         after = summed.with_rows(summed.rows.where("n_rows > 0")).checkpointed()
 
-        lost, gained = self._certain(before), self._certain(after)
-        scores = [score - loss + gain for score, loss, gain in zip(scores, lost, gained)]
+        untouched = marked.where(F.isnull("touched")).drop("touched")
         with self.stored.commit(version) as folder:
-            rows.replace(folder, _apply(rows.rows, effective))
-            untouched = marked.where(F.isnull("touched")).drop("touched")
-            counts.replace(folder, untouched.unionByName(after.rows))
+            lost, gained, *_ = run_concurrently(
+                self.stored.spark,
+                lambda: self._certain(before),
+                lambda: self._certain(after),
+                lambda: rows.replace(folder, _apply(rows.rows, effective)),
+                lambda: counts.replace(folder, untouched.unionByName(after.rows)),
+            )
+            scores = [score - loss + gain for score, loss, gain in zip(scores, lost, gained)]
             self._save(scores, folder)
         return scores
 
@@ -166,11 +170,14 @@ class IncrementalScores:
 
     def _start(self, rows: DataFrame) -> None:
         shares = self._shares(rows).checkpointed()
+        counts = BucketedTable(self.stored, "counts", shares.key)
         with self.stored.commit(0) as folder:
-            _rows_in(self.stored).create(folder, rows, rows.count())
-            counts = BucketedTable(self.stored, "counts", shares.key)
-            counts.create(folder, shares.rows, shares.rows.count())
-            self._save(self._certain(shares), folder)
+            run_concurrently(
+                self.stored.spark,
+                lambda: _rows_in(self.stored).create(folder, rows, rows.count()),
+                lambda: counts.create(folder, shares.rows, shares.rows.count()),
+                lambda: self._save(self._certain(shares), folder),
+            )
 
     def _shares(self, rows: DataFrame) -> KeyedRows:
         """Rows per class and label. Keys are not packed, as later changes may bring new codes."""

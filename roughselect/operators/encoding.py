@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import partial
@@ -18,7 +17,7 @@ from roughselect.operators.bins import Bins, EqualWidthBins
 from roughselect.operators.decision_table import DecisionTable
 from roughselect.operators.dictionaries import UNSEEN, Dictionaries
 from roughselect.operators.records import Layout, labelled
-from roughselect.plans.reuse import map_concurrently
+from roughselect.plans.reuse import run_concurrently
 
 DEFAULT_BUCKETS = 10
 _LAYOUT_SCHEMA = "n_numeric int, n_categorical int"
@@ -47,7 +46,7 @@ class Encoding:
             partial(EqualWidthBins.fit, records, layout.n_numeric, n_buckets),
             partial(Dictionaries.fit_array, records, texts, ["label", *_category_names(layout)]),
         )
-        return cls(layout, *map_concurrently(records.sparkSession, operator.call, fits))
+        return cls(layout, *run_concurrently(records.sparkSession, *fits))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Encoding:

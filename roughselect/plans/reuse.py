@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -61,3 +62,8 @@ def map_concurrently(
     with ThreadPoolExecutor(CONCURRENT_RUNS) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
         return [started.result() for started in runs]
+
+
+def run_concurrently(spark: SparkSession, *runs: Callable[[], Outcome]) -> list[Outcome]:
+    """As :func:`map_concurrently`, for runs that each do something else."""
+    return map_concurrently(spark, operator.call, runs)
