@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import batched
 from typing import NamedTuple
 
@@ -103,6 +103,11 @@ class DecisionTable:
     def all_features(self) -> FeatureSet:
         return tuple(range(self.n_features))
 
+    @cached_property
+    def size(self) -> int:
+        """How many rows are stored, whatever they stand for. They are counted once."""
+        return self.rows.count()
+
     @property
     def is_packed(self) -> bool:
         return any(field.mask != _ALL_BITS for field in self.fields)

@@ -7,7 +7,6 @@ positive region. Each function scores a whole list of sets in one plan and ident
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from roughselect.functions.feature_sets import FeatureSet, feature_set
 from roughselect.functions.literals import constant
 from roughselect.operators.decision_table import DecisionTable, KeyedRows
+from roughselect.operators.extensions import NO_FEATURE, extension_scores
 from roughselect.plans.joins import lookup_join
 
 PAIR_COUNT = "decimal(38,0)"
@@ -77,19 +77,26 @@ def score_extensions(
 
 
 def extend_sets(table: DecisionTable, sets: Sequence[FeatureSet], pool: Iterable[int]) -> DataFrame:
-    """:func:`score_extensions` for each ``set_id``. A subset reached twice is scored once."""
-    pool = feature_set(pool)
-    uses: dict[FeatureSet, list[dict]] = defaultdict(list)
-    for set_id, current in enumerate(sets):
-        uses[feature_set(current)].append({"_base": set_id, "feature": None})
-        for added in sorted({*pool} - {*current}):
-            uses[feature_set([*current, added])].append({"_base": set_id, "feature": added})
-    use = constant(list(uses.values()), "array<array<struct<_base:int,feature:int>>>")
-    scores = dependency(table, list(uses)).select("*", F.inline(use[F.col("set_id")]))
+    """:func:`score_extensions` for each ``set_id``."""
+    sets, pool = list(map(feature_set, sets)), feature_set(pool)
+    reached = [feature_set([*current, added]) for current in sets for added in pool]
+    scores = extension_scores(table.suited_to([*sets, *reached]), sets, pool)
     # The window holds one score per feature, and that of the set itself, which is the lowest.
-    gain = F.col("pos_count") - F.min("pos_count").over(Window.partitionBy("_base"))
-    extended = scores.withColumns({"gain": gain, "set_id": F.col("_base")})
-    return extended.where(F.col("feature").isNotNull()).drop("_base")
+    gain = F.col("pos_count") - F.min("pos_count").over(Window.partitionBy("set_id"))
+    extended = scores.withColumn("gain", gain).where(F.col("feature") != NO_FEATURE)
+    current = constant(sets, "array<array<int>>")[F.col("set_id")]
+    subset = F.sort_array(F.array_append(current, F.col("feature")))
+    return extended.select(
+        "set_id",
+        "n_classes",
+        "n_rows",
+        "pos_count",
+        subset.alias("subset"),
+        F.size(subset).alias("n_features"),
+        (F.col("pos_count") / F.col("n_rows")).alias("gamma"),
+        "feature",
+        "gain",
+    )
 
 
 def approximation_quality(table: DecisionTable, sets: Sequence[FeatureSet]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Comparing results, and building small inputs."""
 
 import math
+import uuid
 from collections import Counter
 from pathlib import Path
 
@@ -68,3 +69,22 @@ def buckets_written(table, version, part):
     """The names of the bucket folders that one version of a ``VersionedTable`` holds."""
     folder = Path(table.before(version + 1).latest_folder()) / part
     return {path.name for path in folder.glob("_bucket=*")}
+
+
+def stage_metrics(spark, run):
+    """Spark's totals for each stage that ``run`` executes."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    known = [stage for stage in sorted(stages) if context.statusTracker().getStageInfo(stage)]
+    return list(map(context._jsc.sc().statusStore().lastStageAttempt, known))
+
+
+def rows_shuffled(spark, run):
+    return sum(stage.shuffleWriteRecords() for stage in stage_metrics(spark, run))
