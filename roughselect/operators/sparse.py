@@ -3,23 +3,54 @@
 Such features, like the words of a corpus, grow with the data. So the shuffles, the blocks and the
 picks are all tables here. The work follows the features that are present: the rows that have none
 of a candidate's features, which are nearly all, are counted by subtraction.
+
+Nearly all features are rare. Each takes the list of its rows into the shuffle, where a task gets a
+stretch of the shuffled order and settles the blocks inside it. The few other blocks, which hold a
+frequent feature or span two stretches, are counted shard by shard of the rows.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+from hashlib import md5
+from itertools import accumulate, batched
+from operator import add
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roughselect.errors import SettingsError
+from roughselect.functions.grouping import flattened, gathered, numbered, slots, sums_by_key, totals
+from roughselect.functions.literals import constant, literal_table
 from roughselect.operators.blocks import DEFAULT_SEED
 from roughselect.operators.measures import rows_where
 from roughselect.operators.search import MAX_CANDIDATES, check_budget, count_candidates
 from roughselect.plans.joins import lookup_join
-from roughselect.plans.numbering import number_rows
+from roughselect.plans.parallelism import n_cores
 from roughselect.plans.reuse import checkpoint
+from roughselect.plans.shipping import ship_with_tasks
+
+ship_with_tasks(__name__, numbered.__module__)
 
 _BLOCK = ["iteration", "block"]
 _CANDIDATE = [*_BLOCK, "subset"]
+_MAX_RARE_ROWS = 1 << 14
+_ROWS_PER_SHARD = 1 << 14
+_SCORES_PER_GROUP = 1 << 20
+_ENTRIES_PER_GROUP = 1 << 20
+_GROUPS_PER_TASK = 8
+
+
+class _Labels(NamedTuple):
+    """The ``ends`` of runs of rows with one label, their label ``codes``, and each label's size."""
+
+    ends: np.ndarray
+    codes: np.ndarray
+    sizes: np.ndarray
 
 
 def select_sparse(
@@ -40,31 +71,218 @@ def select_sparse(
         raise SettingsError("width must be at least 2, and n_iterations positive")
     check_budget(count_candidates(width), limit)
     names = F.array_distinct(F.array_compact("features")).alias("features")
-    row = F.monotonically_increasing_id().alias("row")
-    rows = checkpoint(rows.where(F.isnotnull("label")).select(row, "label", names))
-    present = rows.select("row", "label", F.explode("features").alias("feature"))
-    features = checkpoint(present.groupBy("feature").agg(F.count("*").alias("n_rows")))
-
-    places = _places(features, width, n_iterations, seed)
-    labels = checkpoint(rows.groupBy("label").agg(F.count("*").alias("label_size")))
-    scores = _score_subsets(_patterns(present, places, width, n_iterations), labels, width)
-    ballots = _picks(scores, _with_blocks(places, width), seed).withColumn("vote", F.lit(1))
+    lists = checkpoint(_inverted(rows.where(F.isnotnull("label")).select("label", names)))
+    holders, labels = _numbered_shards(lists)
+    features = checkpoint(_features(holders))
+
+    stretches = checkpoint(_settle_stretches(features, labels, width, n_iterations, seed))
+    places = stretches.select("iteration", F.inline(F.arrays_zip("feature", "place")))
+    places = checkpoint(_with_blocks(places, width))
+    sizes = enumerate(labels.sizes.tolist())
+    label_sizes = literal_table(rows.sparkSession, sizes, "label bigint, label_size bigint")
+    scores = _score_subsets(_patterns(holders, places, labels, width), label_sizes, width)
+    picks = _picks(scores, places, seed).union(stretches.select(F.explode("picked")))
+    ballots = picks.withColumn("vote", F.lit(1))
     return (
-        features.unionByName(ballots, allowMissingColumns=True)
+        features.drop("rows")
+        .unionByName(ballots, allowMissingColumns=True)
         .groupBy("feature")
         .agg(F.max("n_rows").alias("n_rows"), F.count("vote").cast("int").alias("votes"))
         .withColumn("selected", F.col("votes") == n_iterations)
     )
 
 
-def _places(features: DataFrame, width: int, n_iterations: int, seed: int) -> DataFrame:
-    """Each feature's ``place`` in each ``iteration``, unless it is left over."""
-    iterations = F.sequence(F.lit(0), F.lit(n_iterations - 1)).cast("array<string>")
-    copies = features.select("feature", F.explode(iterations).alias("iteration"))
-    draw = F.unhex(F.md5(F.concat_ws(":", F.lit(seed), "iteration", "feature")))
-    placed = number_rows(copies.withColumn("draw", draw), ["draw"], "place", within="iteration")
-    in_blocks = placed.where(F.col("place") < features.count() // width * width)
-    return in_blocks.select("feature", F.col("iteration").cast("int"), "place")
+def _inverted(rows: DataFrame) -> DataFrame:
+    """For each shard of rows, the ``offsets`` of those that have a ``feature``.
+
+    A shard begins at row ``first`` of partition ``part`` and is ordered by label. Each ``label``
+    has such a list too, without a feature.
+    """
+    shard_rows = _ROWS_PER_SHARD
+
+    def invert(values, offsets):
+        coded = values.dictionary_encode()
+        codes = coded.indices.to_numpy()
+        bounds = np.append(0, np.cumsum(np.bincount(codes))).astype(np.int32)
+        entries = np.sort(codes.astype(np.int64) << 16 | offsets).astype(np.int16)
+        return coded.dictionary, pa.ListArray.from_arrays(bounds, entries)
+
+    def invert_shards(batches):
+        first = 0
+        for chunk in gathered(batches, shard_rows // 2):
+            for begin in range(0, len(chunk), shard_rows):
+                shard = chunk.slice(begin, shard_rows).sort_by("label")
+                offsets = np.arange(len(shard))
+                holding = offsets.repeat(_lengths(shard, "features"))
+                names, holders = invert(flattened(shard, "features"), holding)
+                labels, members = invert(shard["label"].combine_chunks(), offsets)
+                for columns in (
+                    (names, pa.nulls(len(names), labels.type), holders),
+                    (pa.nulls(len(labels), names.type), labels, members),
+                ):
+                    place = [pa.repeat(n, len(columns[0])) for n in (shard["part"][0], first)]
+                    yield pa.record_batch(dict(zip(types, [*columns, *place])))
+                first += len(shard)
+
+    types = {
+        "feature": "string",
+        "label": dict(rows.dtypes)["label"],
+        "offsets": "array<smallint>",
+        "part": "int",
+        "first": "bigint",
+    }
+    schema = ", ".join(map(" ".join, types.items()))
+    return rows.withColumn("part", F.spark_partition_id()).mapInArrow(invert_shards, schema)
+
+
+def _numbered_shards(lists: DataFrame) -> tuple[DataFrame, _Labels]:
+    """The features' lists with the ``start`` of their shard among all rows, and the rows' labels.
+
+    One count for each shard and label is collected.
+    """
+    members = lists.where(F.isnull("feature"))
+    runs = members.selectExpr("part", "first", "offsets[0]", "size(offsets) AS n", "label")
+    runs, codes = sorted(runs.collect()), {}
+    lengths = np.array([run.n for run in runs], np.int64)
+    labels = np.array([codes.setdefault(run.label, len(codes)) for run in runs], np.int64)
+    parts = np.array([run.part for run in runs], np.int64)
+    starts = [0, *np.cumsum(totals(parts, parts.max(initial=0) + 1, lengths)).tolist()]
+    start = (constant(starts, "array<bigint>")[F.col("part")] + F.col("first")).alias("start")
+    holders = lists.where(F.isnotnull("feature")).select("feature", start, "offsets")
+    return holders, _Labels(np.cumsum(lengths), labels, totals(labels, len(codes), lengths))
+
+
+def _features(holders: DataFrame) -> DataFrame:
+    """Each ``feature`` with its ``n_rows`` and, if it is rare, the list of those ``rows``."""
+    n_tasks = max(n_cores(holders), holders.count() // _ENTRIES_PER_GROUP)
+    n_rows = F.sum(F.size("offsets")).over(Window.partitionBy("feature"))
+    numbers = F.transform("offsets", lambda offset: F.col("start") + offset)
+    listed = F.flatten(F.collect_list(F.when(F.col("n_rows") <= _MAX_RARE_ROWS, numbers)))
+    sized = holders.repartition(n_tasks, "feature").withColumn("n_rows", n_rows)
+    return sized.groupBy("feature", "n_rows").agg(listed.alias("rows"))
+
+
+def _settle_stretches(
+    features: DataFrame, known: _Labels, width: int, n_iterations: int, seed: int
+) -> DataFrame:
+    """One row for each stretch of each ``iteration``, with the features that it has ``picked``.
+
+    The lists ``feature`` and ``place`` name the members of the blocks that it could not settle.
+    Draws are uniform, so equal ranges of them make even stretches. Only their sizes are collected.
+    """
+    n_features, n_entries = features.agg(F.count("*"), F.sum(F.size("rows"))).first()
+    n_scores = n_features * count_candidates(width)
+    n_stretches = 1 + max(n_scores // _SCORES_PER_GROUP, (n_entries or 0) // _ENTRIES_PER_GROUP)
+    draw = F.md5(F.concat_ws(":", F.lit(seed), "iteration", "feature"))
+    stretch = F.shiftright(F.conv(F.substring(draw, 1, 8), 16, 10).cast("long") * n_stretches, 32)
+    iterations = F.explode(F.sequence(F.lit(0), F.lit(n_iterations - 1)))
+    copies = features.withColumn("iteration", iterations).select(
+        (F.col("iteration") * n_stretches + stretch).alias("stretch"), "feature", "rows"
+    )
+    lengths = dict(sorted(copies.groupBy("stretch").count().collect()))
+    starts = dict(zip(lengths, accumulate(lengths.values(), initial=0)))
+
+    def settle(members):
+        number = members["stretch"][0].as_py()
+        iteration, first = divmod(starts[number], n_features)
+        prefix = f"{seed}:{iteration}:".encode()
+        names = members["feature"].cast(pa.binary()).to_numpy()
+        order = _ascending(_digests([prefix + name for name in names.tolist()]))
+        places = first + np.arange(len(order))
+        blocks = places // width - first // width
+        n_listed = np.bincount(blocks, _lengths(members, "rows")[order] > 0)
+        whole = n_listed[blocks] == width
+        left = ~whole & (places < n_features // width * width)
+        scores = _block_scores(members.take(order[whole]), known, width)
+        picked = _draw_picks(scores, names[order[whole]], places[whole], width, prefix)
+        return pa.table(
+            {
+                "iteration": pa.array([iteration], pa.int32()),
+                "picked": pa.array([picked], pa.list_(pa.string())),
+                "feature": pa.array([names[order[left]]], pa.list_(pa.string())),
+                "place": pa.array([places[left]], pa.list_(pa.int64())),
+            }
+        )
+
+    n_tasks = max(n_cores(features), len(starts) // _GROUPS_PER_TASK)
+    schema = "iteration int, picked array<string>, feature array<string>, place array<bigint>"
+    return copies.repartition(n_tasks, "stretch").groupBy("stretch").applyInArrow(settle, schema)
+
+
+def _lengths(rows: pa.Table, column: str) -> np.ndarray:
+    return rows[column].combine_chunks().value_lengths().fill_null(0).to_numpy()
+
+
+def _count_patterns(
+    places: np.ndarray, rows: np.ndarray, known: _Labels, width: int
+) -> tuple[np.ndarray, ...]:
+    """The block, pattern, label and number of the ``rows`` that have the features at ``places``."""
+    n_rows, n_labels = int(known.sizes.sum()), len(known.sizes)
+    blocks = places // width
+    entries = np.sort((blocks * n_rows + rows) << 6 | places - blocks * width)
+    firsts = np.flatnonzero(np.diff(entries >> 6, prepend=-1) != 0)
+    patterns = np.bitwise_or.reduceat(1 << (entries & 63), firsts)
+    blocks, rows = np.divmod(entries[firsts] >> 6, n_rows)
+    labels = known.codes[np.searchsorted(known.ends, rows, side="right")]
+    cells = (blocks * n_labels + labels) << width | patterns
+    cells, counts = sums_by_key(cells, int(cells.max(initial=0)) + 1, 1)
+    blocks, labels = np.divmod(cells >> width, n_labels)
+    return blocks, cells & (1 << width) - 1, labels, counts
+
+
+def _block_scores(members: pa.Table, known: _Labels, width: int) -> np.ndarray:
+    """As :func:`_score_subsets` for consecutive blocks of ``members``, a line for each mask."""
+    places = np.arange(len(members)).repeat(_lengths(members, "rows"))
+    rows = flattened(members, "rows").to_numpy()
+    blocks, patterns, labels, counts = _count_patterns(places, rows, known, width)
+    n_blocks, n_labels = len(members) // width, len(known.sizes)
+    shares, keys = numbered(blocks * n_labels + labels)
+    share_blocks, share_sizes = keys // n_labels, known.sizes[keys % n_labels]
+    scores = np.zeros((count_candidates(width), n_blocks), np.int64)
+    for subset in range(1, len(scores) + 1 if n_blocks else 0):
+        having = np.where(patterns & subset, counts, 0)
+        classes, keys = slots(blocks << width | patterns & subset, n_blocks << width)
+        some_label, mixed = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        some_label[classes] = labels
+        mixed[classes[some_label[classes] != labels]] = True
+        used_up = share_blocks[totals(shares, len(share_sizes), having) == share_sizes]
+        rest_is_pure = np.bincount(used_up, minlength=n_blocks) == n_labels - 1
+        rest = known.sizes.sum() - totals(blocks, n_blocks, having)
+        pure = totals(blocks, n_blocks, having * ~mixed[classes])
+        scores[subset - 1] = pure + rest * rest_is_pure
+    return scores
+
+
+def _draw_picks(
+    scores: np.ndarray, names: np.ndarray, places: np.ndarray, width: int, prefix: bytes
+) -> list[bytes]:
+    """As :func:`_picks` for the :func:`_block_scores` of consecutive blocks of ``names``."""
+    sizes = np.array([subset.bit_count() for subset in range(1, len(scores) + 1)])
+    ranks = scores * width - sizes[:, None]
+    tied = ranks == ranks.max(axis=0)
+    members = names.reshape(-1, width)
+    starts = [b"%b%d:" % (prefix, block) for block in (places[::width] // width).tolist()]
+    starts, contested = np.array(starts, object), tied.sum(axis=0) > 1
+    winners, lowest = tied.argmax(axis=0), np.full(len(members), b"\xff" * 16, "S16")
+    bits = 1 << np.arange(width)
+    for line in np.flatnonzero((tied & contested).any(axis=1)):
+        blocks = np.flatnonzero(tied[line] & contested)
+        ordered = np.sort(members[blocks][:, (line + 1) & bits != 0], axis=1)
+        subsets = map(b",".join, zip(*ordered.T.tolist()))
+        lots = _digests(map(add, starts[blocks].tolist(), subsets))
+        wins = lots < lowest[blocks]
+        winners[blocks[wins]], lowest[blocks[wins]] = line, lots[wins]
+    return members[(winners[:, None] + 1) & bits != 0].tolist()
+
+
+def _digests(texts: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join([md5(text).digest() for text in texts]), "S16")
+
+
+def _ascending(digests: np.ndarray) -> np.ndarray:
+    """The order of ``digests``. Sorting their first halves as numbers leaves little else to do."""
+    order = np.argsort(digests.view(">u8")[::2].astype(np.uint64))
+    return order[np.argsort(digests[order], kind="stable")]
 
 
 def _with_blocks(places: DataFrame, width: int) -> DataFrame:
@@ -72,18 +290,30 @@ def _with_blocks(places: DataFrame, width: int) -> DataFrame:
     return places.selectExpr("*", f"place div {width} AS block", f"int(place % {width}) AS bit")
 
 
-def _patterns(present: DataFrame, places: DataFrame, width: int, n_iterations: int) -> DataFrame:
+def _patterns(
+    holders: DataFrame, places: DataFrame, known: _Labels, width: int
+) -> DataFrame:
     """Per block and label, the ``n_rows`` with each non-zero ``pattern`` of present features."""
-    by_feature = places.groupBy("feature").pivot("iteration", [*range(n_iterations)]).max("place")
-    joined = lookup_join(present, by_feature, ["feature"])
-    own_places = F.posexplode(F.array(*by_feature.columns[1:])).alias("iteration", "place")
-    # Rows are brought together once, before the iterations multiply them.
-    n_tasks = int(present.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = joined.repartition(n_tasks, "row").select("row", "label", own_places)
-    bits = _with_blocks(placed.where(F.isnotnull("place")), width)
-    pattern = F.expr("bit_or(shiftleft(1L, bit)) AS pattern")
-    patterns = bits.groupBy("row", "label", *_BLOCK).agg(pattern)
-    return patterns.groupBy(*_BLOCK, "pattern", "label").agg(F.count("*").alias("n_rows"))
+    cell = [*_BLOCK, "pattern", "label"]
+
+    def count(lists):
+        positions, blocks = numbered(lists["block"].to_numpy())
+        own = (positions * width + lists["bit"].to_numpy()).repeat(_lengths(lists, "offsets"))
+        rows = flattened(lists, "offsets").to_numpy() + np.int64(lists["start"][0].as_py())
+        positions, *counts = _count_patterns(own, rows, known, width)
+        iteration = np.full(len(positions), lists["iteration"][0].as_py(), np.int32)
+        return pa.table([iteration, blocks[positions], *counts], [*cell, "n_rows"])
+
+    placed = lookup_join(holders, places.drop("place"), ["feature"])
+    loads = placed.groupBy("iteration", "start").agg(F.sum(F.size("offsets")).alias("n"))
+    largest, n_entries = loads.agg(F.max("n"), F.sum("n")).first()
+    n_parts = math.ceil((largest or 1) / _ENTRIES_PER_GROUP)
+    n_tasks = max(n_cores(placed), (n_entries or 0) // (_ENTRIES_PER_GROUP * _GROUPS_PER_TASK))
+    group = ["iteration", "start", "part"]
+    parts = placed.withColumn("part", F.col("block") % n_parts).drop("feature")
+    schema = "iteration int, block bigint, pattern bigint, label bigint, n_rows bigint"
+    counted = parts.repartition(n_tasks, *group).groupBy(*group).applyInArrow(count, schema)
+    return counted.groupBy(*cell).agg(F.sum("n_rows").alias("n_rows"))
 
 
 def _score_subsets(patterns: DataFrame, labels: DataFrame, width: int) -> DataFrame:

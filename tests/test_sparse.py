@@ -5,8 +5,9 @@ from itertools import combinations
 
 from roughselect import VersionedTable
 from roughselect.jobs.vocabulary import select_vocabulary
+from roughselect.operators import sparse
 from roughselect.operators.sparse import select_sparse
-from tests.support import tuples
+from tests.support import rows_shuffled, tuples
 
 ROWS = "features array<string>, label string"
 
@@ -53,3 +54,25 @@ def test_selected_words_and_the_run_are_saved(spark, small_data, out):
     report = VersionedTable(spark, f"{out}/report").appended()
     expected = (votes.count() // 4, 2, len(selected))
     assert tuples(report, "n_blocks", "n_iterations", "n_selected") == [expected]
+
+
+def long_tailed_rows(n_rows, n_names):
+    draw, names = random.Random(5), [f"w{number}é" for number in range(n_names)]
+    weights = [1 / rank for rank in range(1, n_names + 1)]
+    return [(draw.choices(names, weights, k=12), draw.choice("aab")) for _ in range(n_rows)]
+
+
+def test_frequent_features_and_blocks_between_two_tasks_are_settled_too(spark, monkeypatch):
+    monkeypatch.setattr(sparse, "_MAX_RARE_ROWS", 12)
+    monkeypatch.setattr(sparse, "_ROWS_PER_SHARD", 7)
+    monkeypatch.setattr(sparse, "_ENTRIES_PER_GROUP", 50)
+    rows = long_tailed_rows(80, 150)
+    found = select_sparse(spark.createDataFrame(rows, ROWS), n_iterations=3)
+    assert tuples(found) == dense_votes(rows, 4, 3)
+
+
+def test_a_rare_feature_is_shuffled_about_once_in_each_iteration(spark):
+    rows = long_tailed_rows(600, 5000)
+    table, found = spark.createDataFrame(rows, ROWS), []
+    shuffled = rows_shuffled(spark, lambda: found.extend(select_sparse(table).collect()))
+    assert shuffled < 25 * len(found)
