@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roughselect.functions.binning import bin_codes_by_row
+from roughselect.functions.binning import MISSING, bin_codes, bin_codes_by_row
 from roughselect.functions.literals import constant, literal_table
 from roughselect.operators.bins import Bins, EqualWidthBins, feature_ranges
 from roughselect.operators.blocks import DEFAULT_SEED
@@ -25,7 +25,7 @@ from roughselect.operators.measures import rows_where
 from roughselect.operators.records import Layout, labelled
 from roughselect.operators.search import reducts_per_group
 from roughselect.plans.bounds import collect_settings
-from roughselect.plans.parallelism import spread, spread_summary
+from roughselect.plans.parallelism import in_small_tasks, spread
 from roughselect.plans.reuse import checkpoint
 
 _MODELS = "period date, selection array<int>, edges array<array<double>>"
@@ -91,24 +91,39 @@ def _refit_table(
     """The distinct rows that each ``refit`` ``trains`` or is tested on, under its own bins."""
     # Codes of text only tell values apart, so one dictionary for all periods leaks nothing.
     texts = Encoding.fit(records, Layout(0, layout.n_categorical))
-    coded = texts.encode(spread(records).withColumn("numbers", F.col("reals")))
+    text_table = texts.decision_table(spread(records).withColumn("numbers", F.col("reals")))
+    coded = text_table.rows.select("period", "numbers", "features", "label")
+    n_copies = sum(
+        n_rows * sum(period.isoformat() <= tested for tested in periods)
+        for period, n_rows in records.groupBy("period").count().collect()
+    )
+    # Rows that look alike under the last bins mostly do under earlier ones, and merge in one task.
+    likeness = F.concat(bin_codes("numbers", edges[-1] if edges else []), "features")
     refits = F.posexplode(constant(periods, "array<date>")).alias("refit", "tested")
     own_edges = constant(edges, "array<array<array<double>>>")[F.col("refit")]
     features = F.concat(bin_codes_by_row("numbers", own_edges, layout.n_numeric), "features")
     trains = (F.col("period") < F.col("tested")).alias("trains")
-    merged = (
-        coded.select("*", refits)
+    copies = (
+        in_small_tasks(coded, n_copies, likeness)
+        .select("*", refits)
         .where("period <= tested")
-        .groupBy("refit", trains, features.alias("features"), "label")
-        .agg(F.count("*").alias("n_rows"))
+        .select("refit", trains, features.alias("features"), "label")
     )
-    return DecisionTable.of(checkpoint(spread_summary(merged)), layout.n_features)
+    top_code = max((len(own) for bins in edges for own in bins), default=0)
+    code_ranges = [(MISSING, top_code)] * layout.n_numeric + list(text_table.code_ranges)
+    table = DecisionTable.of(copies, layout.n_features, code_ranges).packed()
+    merged = table.classes([table.all_features], ["refit", "trains", "label"])
+    rows = merged.rows.withColumn("features", F.array(*merged.codes)).drop(*merged.key)
+    return table.with_rows(checkpoint(in_small_tasks(rows, n_copies, "features")))
 
 
 def _outcomes(table: DecisionTable, selections: Sequence[Sequence[int]]) -> DataFrame:
     selection = constant(selections, "array<array<int>>")[F.col("refit")]
-    key = F.transform(selection, lambda feature: F.col("features")[feature])
-    shares = table.rows.groupBy("refit", key.alias("key"), "label").agg(
+    keyed = table.keyed([table.all_features])
+    masks = constant([keyed.masks(0, own) for own in selections], "array<array<bigint>>")
+    rows = keyed.rows.withColumn("masks", masks[F.col("refit")])
+    rows = rows.withColumns(dict(zip(keyed.codes, keyed.masked_codes("masks"))))
+    shares = rows.groupBy("refit", *keyed.codes, "label").agg(
         rows_where(F.col("trains")).alias("n_old"), rows_where(~F.col("trains")).alias("n_new")
     )
     trained = F.col("n_old") > 0
@@ -119,6 +134,7 @@ def _outcomes(table: DecisionTable, selections: Sequence[Sequence[int]]) -> Data
         "n_covered": certain * F.sum("n_new"),
         "n_correct": certain * rows_where(trained, "n_new"),
     }
-    classes = shares.groupBy("refit", "key").agg(*(counts[name].alias(name) for name in counts))
+    per_class = [count.alias(name) for name, count in counts.items()]
+    classes = shares.groupBy("refit", *keyed.codes).agg(*per_class)
     totals = classes.groupBy("refit").agg(*(F.sum(name).alias(name) for name in counts))
     return totals.select("refit", selection.alias("selection"), *counts)

@@ -8,10 +8,11 @@ of the table crosses the network as one row per task, and no list of members is
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
-from itertools import batched
+from itertools import batched, starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,12 +24,20 @@ from roughselect.functions.arrays import with_width
 from roughselect.functions.feature_sets import FeatureSet
 from roughselect.functions.literals import constant
 from roughselect.functions.packing import arrange, pack
-from roughselect.plans.parallelism import spread_summary
+from roughselect.plans.parallelism import (
+    fits_one_task,
+    in_small_tasks,
+    keys_per_shuffle,
+    spread_summary,
+)
 from roughselect.plans.reuse import checkpoint
 
 _ALL_BITS = -1
 _MAX_PLAIN_KEY = 8
 _TYPICAL_FEATURES_PER_WORD = 12
+# With fewer sets in a slice a task takes more rows, which merge better, but the plan gets longer.
+_SETS_PER_SLICE = 8
+_MAX_SLICES = 32
 
 
 class Field(NamedTuple):
@@ -185,6 +194,29 @@ class DecisionTable:
         """The classes of each feature set, within each group of the columns ``by``."""
         return self.keyed(sets).merged(by)
 
+    def sliced_classes(self, sets: Sequence[FeatureSet], by: Sequence[str] = ()) -> KeyedRows:
+        """:meth:`classes` for sets that may each have about as many classes as there are rows.
+
+        A large table is dealt out to small tasks once and then grouped by a few sets at a time,
+        so that the classes which a task holds do not grow with the table.
+        """
+        if len(sets) < 2 or fits_one_task(self.size * len(sets)):
+            return self.classes(sets, by)
+        room = keys_per_shuffle(self.rows) // self.size
+        per_slice = max(min(room, _SETS_PER_SLICE, len(sets)), math.ceil(len(sets) / _MAX_SLICES))
+        table = self.with_rows(in_small_tasks(self.rows, self.size * per_slice, "features"))
+        slices = [table.classes(share, by) for share in batched(sets, per_slice)]
+        widest = max(slices, key=lambda classes: classes.width)
+
+        def aligned(number: int, classes: KeyedRows) -> DataFrame:
+            padding = dict.fromkeys(widest.codes[classes.width :], F.lit(0).cast("long"))
+            set_id = F.col("set_id") + number * per_slice
+            return classes.rows.withColumns({"set_id": set_id, **padding})
+
+        rows = reduce(DataFrame.unionByName, starmap(aligned, enumerate(slices)))
+        entries = [layout for classes in slices for layout in classes.entries]
+        return replace(widest, rows=rows, entries=entries)
+
     def _measure_codes(self) -> list[tuple[int, int]]:
         codes = self.rows.select(F.posexplode("features").alias("feature", "code"))
         summaries = F.min("code"), F.max("code"), F.bool_or(F.col("code").isNull())

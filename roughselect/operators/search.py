@@ -24,12 +24,14 @@ from roughselect.functions.literals import constant, literal_table
 from roughselect.operators.decision_table import DecisionTable, KeyedRows
 from roughselect.operators.frontier import Frontier
 from roughselect.operators.measures import rows_where, score_classes, with_subsets
+from roughselect.plans.parallelism import fits_one_task, tasks_for
 from roughselect.plans.reuse import cached, checkpoint
 
 # The default limit of the operators that must list every subset. Pruned searches have none.
 MAX_CANDIDATES = 1 << 22
 # Bounds one job's literal and what it sends back. More candidates take more jobs.
 CANDIDATES_PER_JOB = 1 << 15
+_HOMES_PER_TASK = 64
 
 Candidate = tuple[int, FeatureSet]
 
@@ -162,13 +164,17 @@ def reducts_per_group(table: DecisionTable, by: Sequence[str]) -> DataFrame:
         raise SettingsError("a search needs at least two features")
     everything = [table.all_features]
     classes = table.packed().classes(everything, by)
+    vectors = classes.rows.select(*by, F.array(*classes.codes).alias("features"), "label", "n_rows")
+    distinct = DecisionTable(vectors, classes.fields)
     leaders: DataFrame | None = None
 
     def keep_leaders(candidates: Sequence[Candidate]) -> set[Candidate]:
         nonlocal leaders
         tied = F.col("pos_count") == F.max("pos_count").over(Window.partitionBy(*by))
         for share in batched(candidates, CANDIDATES_PER_JOB):
-            scores = _with_candidates(score_classes(classes.rolled_up(share, by), by), share)
+            small = fits_one_task(distinct.size * len(share))
+            parts = [share] if small else batched(share, (len(share) + 1) // 2)
+            scores = reduce(DataFrame.union, (_score_related(distinct, part, by) for part in parts))
             if leaders is not None:
                 scores = scores.unionByName(leaders)
             leaders = checkpoint(scores.withColumn("_tied", tied).where("_tied").drop("_tied"))
@@ -179,6 +185,30 @@ def reducts_per_group(table: DecisionTable, by: Sequence[str]) -> DataFrame:
     return reducts(leaders, by)
 
 
+def _score_related(
+    table: DecisionTable, candidates: Sequence[Candidate], by: Sequence[str]
+) -> DataFrame:
+    """The scores of ``candidates`` in each group, from one shuffle of the rows where possible.
+
+    Rows that differ in a feature common to all candidates never share a class. Dealt out by those
+    features, every class lies within one task, unless that would overload a task.
+    """
+    sets = [subset for _, subset in candidates]
+    n_keys = table.size * len(sets)
+    if not fits_one_task(n_keys):
+        common = [table.fields[feature] for feature in set(sets[0]).intersection(*sets)]
+        codes = [F.col("features")[entry].bitwiseAND(mask) for entry, mask in common]
+        n_tasks = tasks_for(table.rows, n_keys)
+        home = F.pmod(F.xxhash64(F.lit(0), *by, *codes), F.lit(n_tasks * _HOMES_PER_TASK))
+        rows = table.rows.withColumn("_home", home)
+        (largest,) = rows.groupBy("_home").count().agg(F.max("count")).first()
+        if fits_one_task(largest * len(sets)):
+            dealt = table.with_rows(rows.repartition(n_tasks, "_home"))
+            classes = dealt.classes(sets, [*by, "_home"])
+            return _with_candidates(score_classes(classes, by), candidates)
+    return _with_candidates(score_classes(table.sliced_classes(sets, by), by), candidates)
+
+
 def _explore(
     frontiers: Sequence[Frontier],
     survivors_among: Callable[[Sequence[Candidate]], Container[Candidate]],

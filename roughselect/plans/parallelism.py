@@ -1,16 +1,20 @@
-"""Keeping all cores busy on small inputs. Large inputs are never shuffled for that.
+"""Keeping all cores busy on small inputs, and tasks small on large ones.
 
 Spark sizes tasks by bytes, but a search does hundreds of operations for each row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roughselect.sources import filesystem
 
 _SMALL_BYTES_PER_CORE = 32 * 1024 * 1024
+# An aggregation holds this many short keys in a few hundred megabytes.
+KEYS_PER_TASK = 2_000_000
 
 
 def n_cores(rows: DataFrame) -> int:
@@ -37,3 +41,28 @@ def spread(scan: DataFrame) -> DataFrame:
 def spread_summary(rows: DataFrame) -> DataFrame:
     """Deal out the distinct rows that an aggregation made of a small scan, by their content."""
     return rows.repartition(n_cores(rows), *rows.columns) if leaves_cores_idle(rows) else rows
+
+
+def fits_one_task(n_keys: int) -> bool:
+    """Whether a single task could aggregate so many keys in memory."""
+    return n_keys <= KEYS_PER_TASK
+
+
+def tasks_for(rows: DataFrame, n_keys: int) -> int:
+    """Enough tasks to hold ``n_keys`` keys between them, and one for each core at least."""
+    return max(n_cores(rows), math.ceil(n_keys / KEYS_PER_TASK))
+
+
+def in_small_tasks(rows: DataFrame, n_keys: int, content: Column | str) -> DataFrame:
+    """Deal out ``rows`` that will make ``n_keys`` keys, so that a task can hold all of its keys.
+
+    Rows of one partition with the same ``content`` stay together, and so still merge.
+    """
+    if fits_one_task(n_keys):
+        return rows
+    return rows.repartition(tasks_for(rows, n_keys), F.hash(F.spark_partition_id(), content))
+
+
+def keys_per_shuffle(rows: DataFrame) -> int:
+    """How many keys one aggregation may have, so that each of its final tasks can hold its own."""
+    return KEYS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -81,3 +81,11 @@ def buckets_read(spark, monkeypatch):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Let a task hold so few keys that a small table is treated like a large one."""
+    limit = 10_000
+    monkeypatch.setattr("roughselect.plans.parallelism.KEYS_PER_TASK", limit)
+    return limit

@@ -88,3 +88,9 @@ def stage_metrics(spark, run):
 
 def rows_shuffled(spark, run):
     return sum(stage.shuffleWriteRecords() for stage in stage_metrics(spark, run))
+
+
+def keys_per_task(spark, run):
+    """The most rows that the tasks of any one stage shuffle on average."""
+    stages = stage_metrics(spark, run)
+    return max(stage.shuffleWriteRecords() / max(1, stage.numTasks()) for stage in stages)
