@@ -42,17 +42,21 @@ def block_reducts(
     table: DecisionTable, plan: Sequence[Block], include_full: bool = False
 ) -> DataFrame:
     """All reducts of every block of ``plan``, one of each block marked as ``picked``."""
-    # A wider table is dearer to read again, so more blocks share each scan of it.
-    per_scan = max(_BLOCKS_PER_SCAN, 3 * table.n_features)
 
     def search(share: Sequence[Block]) -> DataFrame:
-        blocks = distinct_blocks(share)
-        classes = table.suited_to(blocks).keyed(blocks, per_scan).merged()
-        return reducts_of_classes(classes, share, include_full)
+        return reducts_of_classes(classes_of_plan(table, share), share, include_full)
 
     return reduce(DataFrame.union, map(search, list(batched(plan, BLOCKS_PER_PASS)) or [()]))
 
 
+def classes_of_plan(table: DecisionTable, plan: Sequence[Block]) -> KeyedRows:
+    """The classes of the plan's :func:`distinct_blocks`."""
+    # A wider table is dearer to read again, so more blocks share each scan of it.
+    per_scan = max(_BLOCKS_PER_SCAN, 3 * table.n_features)
+    blocks = distinct_blocks(plan)
+    return table.suited_to(blocks).keyed(blocks, per_scan).merged()
+
+
 def reducts_of_classes(
     block_classes: KeyedRows, plan: Sequence[Block], include_full: bool = False
 ) -> DataFrame:

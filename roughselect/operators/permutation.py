@@ -7,19 +7,27 @@ feature wins on shuffled labels too, whereas one that carries information does n
 from __future__ import annotations
 
 from collections import Counter
-from itertools import chain
+from collections.abc import Sequence
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roughselect.functions.feature_sets import without
+from roughselect.functions.feature_sets import feature_set, without
 from roughselect.functions.literals import constant, literal_table
+from roughselect.operators.blocks import Block
 from roughselect.operators.decision_table import DecisionTable
-from roughselect.operators.ensemble import block_reducts
-from roughselect.operators.measures import pos_counts
+from roughselect.operators.ensemble import (
+    BLOCKS_PER_PASS,
+    classes_of_plan,
+    distinct_blocks,
+    reducts_of_classes,
+)
+from roughselect.operators.measures import score_classes
+from roughselect.operators.search import CANDIDATES_PER_JOB
 from roughselect.operators.selection import Settings
 from roughselect.plans.numbering import number_rows
-from roughselect.plans.reuse import checkpoint, map_concurrently
+from roughselect.plans.reuse import cached, checkpoint, map_concurrently
 
 
 def shuffled_labels(table: DecisionTable, n_runs: int, key: str = "row_id") -> list[DecisionTable]:
@@ -49,16 +57,38 @@ def permutation_control(table: DecisionTable, settings: Settings, n_runs: int) -
     tables = [table, *shuffled_labels(table, n_runs)]
 
     def tally(run: int) -> list[tuple]:
-        picks = block_reducts(tables[run], plan, settings.include_full).where("picked").collect()
-        drops = [(f, without(row.subset, f), row.pos_count) for row in picks for f in row.subset]
-        remaining = pos_counts(tables[run], [rest for _, rest, _ in drops])
         votes, lost = Counter(), Counter()
-        for feature, rest, score in drops:
-            votes[feature] += 1
-            lost[feature] += score - remaining[rest]
+        for share in batched(plan, BLOCKS_PER_PASS):
+            for feature, loss in _picked_losses(tables[run], share, settings.include_full):
+                votes[feature] += 1
+                lost[feature] += loss
         unanimous = settings.n_iterations
         return [(run, f, votes[f], votes[f] == unanimous, lost[f]) for f in table.all_features]
 
     rows = chain.from_iterable(map_concurrently(table.spark, tally, range(len(tables))))
     schema = "run_no int, feature int, votes int, selected boolean, contribution bigint"
     return literal_table(table.spark, rows, schema)
+
+
+def _picked_losses(
+    table: DecisionTable, plan: Sequence[Block], include_full: bool
+) -> list[tuple[int, int]]:
+    """Each feature of each block's pick, with the score that the pick would lose without it.
+
+    The table is read once: the search and the losses are rolled up from the same block classes.
+    """
+    block_ids = {features: number for number, features in enumerate(distinct_blocks(plan))}
+    home = {block[:3]: block_ids[feature_set(block.features)] for block in plan}
+    classes = classes_of_plan(table, plan)
+    with cached(classes.rows):
+        picks = reducts_of_classes(classes, plan, include_full).where("picked").collect()
+        drops = [
+            (f, (home[row.seed, row.iteration, row.block], without(row.subset, f)), row.pos_count)
+            for row in picks
+            for f in row.subset
+        ]
+        remaining = {}
+        for share in batched(sorted({rest for _, rest, _ in drops}), CANDIDATES_PER_JOB):
+            scores = score_classes(classes.rolled_up(share)).select("set_id", "pos_count")
+            remaining |= {share[set_id]: count for set_id, count in scores.collect()}
+    return [(feature, score - remaining[rest]) for feature, rest, score in drops]

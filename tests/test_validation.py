@@ -1,10 +1,10 @@
 from collections import Counter
 from datetime import date
 
-from roughselect import VersionedTable
+from roughselect import DecisionTable, Settings, VersionedTable
 from roughselect.jobs.validation import backtest_monthly_refits
 from roughselect.operators.backtest import backtest
-from roughselect.operators.permutation import shuffled_labels
+from roughselect.operators.permutation import permutation_control, shuffled_labels
 from roughselect.operators.ranking import rank_by_gain
 from roughselect.operators.records import Layout
 from tests.support import decision_table, tuples
@@ -45,3 +45,17 @@ def test_backtest_saves_a_model_for_every_month(spark, small_data, out):
     models = tuples(VersionedTable(spark, f"{out}/models").latest())
     assert [(month, ",".join(map(str, chosen))) for month, chosen, _ in models] == results
     assert all(list(map(len, edges)) == [10] * 4 for _, _, edges in models)
+
+
+def test_contributions_need_no_second_pass_over_the_rows(spark, monkeypatch):
+    passes, keyed = [], DecisionTable.keyed
+
+    def watched(table, sets, *options):
+        passes.append(list(sets))
+        return keyed(table, sets, *options)
+
+    monkeypatch.setattr(DecisionTable, "keyed", watched)
+    rows = [([a, b, c], a ^ b) for a in (0, 1) for b in (0, 1) for c in (0, 1)]
+    found = tuples(permutation_control(decision_table(spark, rows), Settings(1, 2), n_runs=1))
+    assert found[:3] == [(0, 0, 2, True, 16), (0, 1, 2, True, 16), (0, 2, 0, False, 0)]
+    assert passes == [[(0, 1, 2)]] * 2
