@@ -11,13 +11,14 @@ from contextlib import contextmanager
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from roughselect.functions.feature_sets import FeatureSet, feature_set, subsets_of, without
 from roughselect.functions.literals import constant
 from roughselect.operators.bins import Bins
 from roughselect.operators.decision_table import DecisionTable, sole_label
+from roughselect.operators.extensions import NO_FEATURE, extension_scores
 from roughselect.operators.measures import confused_pairs, pos_counts, score_classes
 from roughselect.plans.joins import lookup_join
 from roughselect.plans.parallelism import n_cores, spread_summary
@@ -67,15 +68,19 @@ def forward_selection(table: DecisionTable) -> list[Addition]:
     """Add the best feature, the lowest on ties, until the score is that of all features."""
 
     def highest_score(open_rows: DecisionTable, current: FeatureSet) -> Addition:
-        options = [(*current, feature) for feature in table.all_features if feature not in current]
-        score = pos_counts(open_rows, options)
-        best = max(options, key=score.get)
-        return Addition(best[-1], score[best])
+        best = min(_options(open_rows, current), key=lambda row: (-row.pos_count, row.feature))
+        return Addition(best.feature, best.pos_count)
 
     with _working_copy(table) as work:
         return _grow(work, highest_score)
 
 
+def _options(table: DecisionTable, current: FeatureSet) -> list[Row]:
+    """The scores of ``current`` with each other ``feature``, from one shuffle of the rows."""
+    scores = extension_scores(table, [current], table.all_features)
+    return scores.where(F.col("feature") != NO_FEATURE).collect()
+
+
 def _grow(
     table: DecisionTable, choose: Callable[[DecisionTable, FeatureSet], Addition]
 ) -> list[Addition]:
@@ -164,10 +169,8 @@ def small_reduct(table: DecisionTable) -> FeatureSet:
 
 
 def _fewest_confused_pairs(table: DecisionTable, current: FeatureSet) -> Addition:
-    options = [(*current, feature) for feature in table.all_features if feature not in current]
-    scores = confused_pairs(table, options).collect()
-    best = min(scores, key=lambda score: (score.pairs_confused, score.set_id))
-    return Addition(options[best.set_id][-1], best.pos_count)
+    best = min(_options(table, current), key=lambda row: (row.pairs_confused, row.feature))
+    return Addition(best.feature, best.pos_count)
 
 
 def _pruned(table: DecisionTable, features: FeatureSet) -> FeatureSet:

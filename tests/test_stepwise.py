@@ -15,7 +15,7 @@ from roughselect.jobs.datasets_sql import SPECTRA
 from roughselect.operators import greedy, rules
 from tests import brute_force
 from tests.strategies import few_examples, tables
-from tests.support import coded_pairs, decision_table, read_rows, run_sql, tuples
+from tests.support import coded_pairs, decision_table, read_rows, rows_shuffled, run_sql, tuples
 
 ONE_LABEL = [([0, 1, 0, 1, 0], 1), ([1, 1, 0, 0, 0], 1)]
 ALL_IN_CONFLICT = [([0] * 5, 0), ([0] * 5, 1), ([1] * 5, 0), ([1] * 5, 2)]
@@ -148,3 +148,11 @@ def test_every_feature_is_tried_at_every_step_of_a_large_table(spark):
     while confused(grown):
         grown.append(min(range(16), key=lambda feature: confused([*grown, feature])))
     assert greedy.small_reduct(decision_table(spark, rows)) == tuple(grown) == (0, 1, 15)
+
+
+def test_a_step_does_not_shuffle_the_rows_once_for_each_feature(spark):
+    draw = random.Random(2)
+    rows = [([draw.randrange(1000) for _ in range(40)], draw.randrange(2)) for _ in range(1000)]
+    table, found = decision_table(spark, rows), []
+    assert rows_shuffled(spark, lambda: found.extend(greedy.small_reduct(table))) < 20 * len(rows)
+    assert_irreducible(rows, found, 40)
