@@ -45,14 +45,14 @@ def dependency(
     table: DecisionTable, sets: Sequence[FeatureSet], by: Sequence[str] = ()
 ) -> DataFrame:
     """The scores of ``sets``, with ``gamma``: the positive region as a share of the rows."""
-    scores = score_classes(table.suited_to(sets).classes(sets, by), by)
+    scores = score_classes(table.suited_to(sets).sliced_classes(sets, by), by)
     return with_subsets(scores, sets).withColumn("gamma", F.col("pos_count") / F.col("n_rows"))
 
 
 def pos_counts(table: DecisionTable, sets: Iterable[FeatureSet]) -> dict[FeatureSet, int]:
     """The score of each set, collected for a search to decide its next step."""
     distinct = list(dict.fromkeys(sets))
-    scores = score_classes(table.suited_to(distinct).classes(distinct))
+    scores = score_classes(table.suited_to(distinct).sliced_classes(distinct))
     counts = dict(scores.select("set_id", "pos_count").collect())
     return {features: counts.get(set_id, 0) for set_id, features in enumerate(distinct)}
 
@@ -101,7 +101,7 @@ def extend_sets(table: DecisionTable, sets: Sequence[FeatureSet], pool: Iterable
 
 def approximation_quality(table: DecisionTable, sets: Sequence[FeatureSet]) -> DataFrame:
     """For each set and label: the sizes of its lower and upper approximation and their ratio."""
-    shares = table.suited_to(sets).classes(sets, by=["label"])
+    shares = table.suited_to(sets).sliced_classes(sets, by=["label"])
     sized = with_class_size(shares)
     sizes = sized.groupBy("set_id", "label").agg(
         rows_where(F.col("n_rows") == F.col("class_size")).alias("n_lower"),
@@ -123,7 +123,7 @@ def confused_pairs(table: DecisionTable, sets: Sequence[FeatureSet]) -> DataFram
     No pair is formed. A class of ``n`` rows, ``n_l`` of them with label ``l``, holds
     ``(n^2 - sum of n_l^2) / 2`` such pairs. The usual ``pos_count`` comes along.
     """
-    shares = table.suited_to(sets).classes(sets, by=["label"])
+    shares = table.suited_to(sets).sliced_classes(sets, by=["label"])
     size = F.col("n_rows").cast("decimal(18,0)")
     classes = shares.rows.groupBy(*shares.key).agg(
         F.sum("n_rows").alias("n_rows"),
