@@ -75,7 +75,7 @@ def float_coded_reducts(
     candidates = screened_candidates(spark, data_dir, folder, N_BANDS)
     rows = labelled(read_table(spark, data_dir, "spectra")).selectExpr("bands AS features", "label")
     coded = Dictionaries.fit(rows, ["label"]).encode(spread(rows), ["label"])
-    classes = DecisionTable.of(coded, N_BANDS).classes(candidates.sets)
+    classes = DecisionTable.of(coded, N_BANDS).sliced_classes(candidates.sets)
     scores = measures.with_subsets(measures.score_classes(classes), candidates.sets)
     is_reduct = search.is_reduct(["list_name"]).alias("is_reduct")
     return candidates.attach(scores).select("candidate_id", "n_classes", "pos_count", is_reduct)
