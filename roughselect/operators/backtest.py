@@ -25,9 +25,10 @@ from roughselect.operators.measures import rows_where
 from roughselect.operators.records import Layout, labelled
 from roughselect.operators.search import reducts_per_group
 from roughselect.plans.bounds import collect_settings
-from roughselect.plans.parallelism import in_small_tasks, spread
+from roughselect.plans.parallelism import spread, tasks_for
 from roughselect.plans.reuse import checkpoint
 
+_HOMES_PER_TASK = 16
 _MODELS = "period date, selection array<int>, edges array<array<double>>"
 
 
@@ -88,7 +89,7 @@ def _bins_before(records: DataFrame, n_numeric: int, n_buckets: int) -> dict[dat
 def _refit_table(
     records: DataFrame, layout: Layout, periods: Sequence[str], edges: Sequence[Sequence]
 ) -> DecisionTable:
-    """The distinct rows that each ``refit`` ``trains`` or is tested on, under its own bins."""
+    """The weighted rows that each ``refit`` ``trains`` or is tested on, under its own bins."""
     # Codes of text only tell values apart, so one dictionary for all periods leaks nothing.
     texts = Encoding.fit(records, Layout(0, layout.n_categorical))
     text_table = texts.decision_table(spread(records).withColumn("numbers", F.col("reals")))
@@ -99,22 +100,25 @@ def _refit_table(
     )
     # Rows that look alike under the last bins mostly do under earlier ones, and merge in one task.
     likeness = F.concat(bin_codes("numbers", edges[-1] if edges else []), "features")
+    n_tasks = tasks_for(coded, n_copies)
+    home = F.pmod(F.hash(F.spark_partition_id(), likeness), F.lit(n_tasks * _HOMES_PER_TASK))
     refits = F.posexplode(constant(periods, "array<date>")).alias("refit", "tested")
     own_edges = constant(edges, "array<array<array<double>>>")[F.col("refit")]
     features = F.concat(bin_codes_by_row("numbers", own_edges, layout.n_numeric), "features")
     trains = (F.col("period") < F.col("tested")).alias("trains")
     copies = (
-        in_small_tasks(coded, n_copies, likeness)
+        coded.withColumn("home", home)
+        .repartition(n_tasks, "home")
         .select("*", refits)
         .where("period <= tested")
-        .select("refit", trains, features.alias("features"), "label")
+        .select("home", "refit", trains, features.alias("features"), "label")
     )
     top_code = max((len(own) for bins in edges for own in bins), default=0)
     code_ranges = [(MISSING, top_code)] * layout.n_numeric + list(text_table.code_ranges)
     table = DecisionTable.of(copies, layout.n_features, code_ranges).packed()
-    merged = table.classes([table.all_features], ["refit", "trains", "label"])
-    rows = merged.rows.withColumn("features", F.array(*merged.codes)).drop(*merged.key)
-    return table.with_rows(checkpoint(in_small_tasks(rows, n_copies, "features")))
+    merged = table.classes([table.all_features], ["home", "refit", "trains", "label"])
+    rows = merged.rows.withColumn("features", F.array(*merged.codes)).drop("home", *merged.key)
+    return table.with_rows(checkpoint(rows))
 
 
 def _outcomes(table: DecisionTable, selections: Sequence[Sequence[int]]) -> DataFrame:
@@ -123,6 +127,7 @@ def _outcomes(table: DecisionTable, selections: Sequence[Sequence[int]]) -> Data
     masks = constant([keyed.masks(0, own) for own in selections], "array<array<bigint>>")
     rows = keyed.rows.withColumn("masks", masks[F.col("refit")])
     rows = rows.withColumns(dict(zip(keyed.codes, keyed.masked_codes("masks"))))
+    rows = rows.repartition(tasks_for(rows, table.size), "refit", *keyed.codes)
     shares = rows.groupBy("refit", *keyed.codes, "label").agg(
         rows_where(F.col("trains")).alias("n_old"), rows_where(~F.col("trains")).alias("n_new")
     )
